@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,19 +34,25 @@ def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
     A format is one of ``DATE_FORMATS`` or any other Spark datetime pattern without a zone.
     """
-    return F.coalesce(*(_parse(text, name) for name in formats))
+    readings = []
+    for known, names in groupby(formats, key=_SHAPES.__contains__):
+        if known:
+            readings.append(_clock_time(_iso_text(text, name) for name in names))
+        else:
+            readings.extend(_parse_pattern(text, name) for name in names)
+    return F.coalesce(*readings)
 
 
 def fitting_format(text: Column) -> Column:
     """The name of the known format that ``text`` fits, or null. No text fits two."""
-    return F.coalesce(*(F.when(_parse(text, name).isNotNull(), name) for name in DATE_FORMATS))
+    shape = F.coalesce(*(F.when(_has_shape(text, name), name) for name in DATE_FORMATS))
+    return F.when(parse_date(text).isNotNull(), shape)
 
 
 def parse_date_as(text: Column, format_name: Column) -> Column:
     """Parse with the known format that another column names; where that is null, with whichever fits."""
-    return F.coalesce(
-        *(F.when(format_name.isNull() | (format_name == name), _parse(text, name)) for name in DATE_FORMATS)
-    )
+    unnamed = format_name.isNull()
+    return _clock_time(F.when(unnamed | (format_name == name), _iso_text(text, name)) for name in DATE_FORMATS)
 
 
 def month_start(moment: Column) -> Column:
@@ -57,13 +64,19 @@ def week_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "week")
 
 
-def _parse(text: Column, name: str) -> Column:
-    if name not in _SHAPES:
-        return _parse_pattern(text, name)
-    # The cast rejects impossible days and hours but accepts many shapes, so the shape is checked first.
+def _has_shape(text: Column, name: str) -> Column:
+    return text.rlike(rf"\A{_SHAPES[name][0]}\z")
+
+
+def _iso_text(text: Column, name: str) -> Column:
+    """The text in ISO order if it has the format's shape, else null."""
     shape, iso_order = _SHAPES[name]
-    iso_text = F.regexp_replace(text, shape, iso_order) if iso_order else text
-    return F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("timestamp_ntz"))
+    return F.when(_has_shape(text, name), F.regexp_replace(text, shape, iso_order) if iso_order else text)
+
+
+def _clock_time(iso_texts: Iterable[Column]) -> Column:
+    """Cast the one text that is not null. The cast rejects impossible days and hours, but not odd shapes."""
+    return F.coalesce(*iso_texts).try_cast("timestamp_ntz")
 
 
 def _parse_pattern(text: Column, pattern: str) -> Column:

@@ -31,7 +31,10 @@ PLACEHOLDERS = (
 
 def trimmed(text: Column) -> Column:
     """Remove white space from both ends."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # Trimming a set of characters costs several times more than seeing that there is nothing to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    unpadded = _starts_visibly(text) & _starts_visibly(last_byte)
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def is_null_marker(text: Column) -> Column:
@@ -52,13 +55,17 @@ def null_to_nan(text: Column) -> Column:
     return F.coalesce(text, F.lit("nan"))
 
 
-def standard_label(text: Column) -> Column:
-    """Trim a category and give nulls and placeholders the label ``Missing``. Case is kept."""
-    label = trimmed(text)
-    return F.when(label.isNull() | is_placeholder(label), MISSING).otherwise(label)
+def standard_label(trimmed_text: Column) -> Column:
+    """Give nulls and placeholders the label ``Missing``. Other labels keep their case."""
+    return F.when(~is_placeholder(trimmed_text), trimmed_text).otherwise(MISSING)
 
 
 def names_where(conditions: Mapping[str, Column], otherwise: str | None = "none") -> Column:
     """List, separated by commas, the names whose condition holds."""
     names = F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
     return F.when(names != "", names).otherwise(otherwise)
+
+
+def _starts_visibly(text: Column) -> Column:
+    """Whether the text begins with a printable ASCII character other than the space."""
+    return (text >= "!") & (text < "\x7f")

@@ -30,4 +30,4 @@ def _supplied_columns(spark: SparkSession, csv_path: str, layout: Layout) -> Dat
     delivery = Delivery.open(spark, csv_path, layout)
     delivery.require_all_accepted()
     delivery.log_problems()
-    return delivery.rows().select("source_order", *delivery.supplied_fields())
+    return delivery.rows().select("source_order", *delivery.totals.supplied_fields)

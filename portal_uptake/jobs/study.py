@@ -6,20 +6,26 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portal_uptake.columns import CLEAN_COLUMNS
 from portal_uptake.functions.categories import SMOKING_RULES, Rule
 from portal_uptake.plans.encounters import clean_encounters
 from portal_uptake.plans.master import build_master
 from portal_uptake.plans.patients import clean_patients
 from portal_uptake.plans.summaries import STUDY_SUMMARIES, group_rates, one_summary, write_summary
-from portal_uptake.session import materialize
+from portal_uptake.session import materialize, run_together
 from portal_uptake.sources import files
 from portal_uptake.sources.csv_outputs import write_table
-from portal_uptake.sources.deliveries import Delivery, delivered_encounters, parse_dates_per_file
+from portal_uptake.sources.deliveries import (
+    Delivery,
+    date_formats_of_extract,
+    delivered_encounters,
+    encounters_dated_per_file,
+)
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, Layout
 
 log = logging.getLogger(__name__)
@@ -79,28 +85,23 @@ def run_study(
     output, so a stopped run is simply started again. ``_run`` in the output folder holds the header matches,
     the files with problems and a status that turns ``complete`` last, with the report.
     """
-    patient_files = _open(spark, patients_path, options.patient_layout, options)
-    deliveries, encounters = [patient_files], None
+    extracts = [(patients_path, options.patient_layout)]
     if options.include_encounters and encounters_path and files.matches_anything(spark, encounters_path):
-        deliveries.append(_open(spark, encounters_path, options.encounter_layout, options))
-        encounters = _encounters(deliveries[-1], options)
+        extracts.append((encounters_path, options.encounter_layout))
     elif options.include_encounters:
         log.warning("No encounter extract at %s; the master is built from patients only", encounters_path)
+    deliveries = run_together(spark, (partial(_open, spark, path, layout, options) for path, layout in extracts))
 
     patients = clean_patients(
-        patient_files.rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules
+        deliveries[0].rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules
     )
+    encounters = _encounters(deliveries[1], options) if len(deliveries) > 1 else None
     master = materialize(build_master(patients, encounters))
     rates = materialize(group_rates(master, list(STUDY_SUMMARIES.values())))
-    report = _report(deliveries, master, rates)
+    report = _report(deliveries, master)
 
     _record_status(spark, output_dir, {"state": "writing"})
-    write_table(master.select(*patients.columns), f"{output_dir}/patients_clean")
-    write_table(master, f"{output_dir}/patient_master")
-    for name, dimension in STUDY_SUMMARIES.items():
-        write_summary(one_summary(rates, dimension), dimension, f"{output_dir}/{name}")
-    write_table(_union([d.header_matches() for d in deliveries]), f"{output_dir}/_run/header_matches")
-    write_table(_union([d.problems() for d in deliveries]), f"{output_dir}/_run/file_problems")
+    _write_outputs(output_dir, master, rates, deliveries)
     _record_status(spark, output_dir, {"state": "complete", "master_columns": master.columns, **asdict(report)})
     log.info("Study written to %s: %s", output_dir, report)
     return StudyRun(report, master)
@@ -115,35 +116,43 @@ def _open(spark: SparkSession, path: str, layout: Layout, options: StudyOptions)
 
 
 def _encounters(delivery: Delivery, options: StudyOptions) -> DataFrame:
-    rows = delivered_encounters(delivery)
+    clean = partial(clean_encounters, legacy_nan=options.legacy_nan)
+    if not options.site_files and "enc_date" not in delivery.totals.supplied_fields:
+        return clean(delivered_encounters(delivery).drop("enc_date"))
     if options.site_files and not options.date_formats:
-        rows = parse_dates_per_file(rows.drop("encounter_key"))
-    if not options.site_files and "enc_date" not in delivery.supplied_fields():
-        rows = rows.drop("enc_date")
-    return clean_encounters(rows, date_formats=options.date_formats, legacy_nan=options.legacy_nan)
-
-
-def _report(deliveries: Sequence[Delivery], master: DataFrame, rates: DataFrame) -> StudyReport:
-    accepted = F.col("accepted")
-    read = {
-        delivery.layout.name: delivery.files.agg(
-            F.zeroifnull(F.sum(F.when(accepted, F.col("records")))).alias("rows"),
-            F.count_if(~accepted).alias("set_aside"),
-        ).first()
-        for delivery in deliveries
-    }
-    patients = master.count()
+        return clean(encounters_dated_per_file(delivery))
+    formats = options.date_formats or date_formats_of_extract(delivery)
+    return clean(delivered_encounters(delivery), date_formats=formats)
+
+
+def _report(deliveries: Sequence[Delivery], master: DataFrame) -> StudyReport:
     # One row per label of the smoking rules at most.
-    smoking_groups = one_summary(rates, "smoking_group").collect()
+    smoking_groups = dict(master.groupBy("smoking_group").count().collect())
+    patients = sum(smoking_groups.values())
     return StudyReport(
-        rows_read={name: totals.rows for name, totals in read.items()},
-        files_set_aside={name: totals.set_aside for name, totals in read.items()},
+        rows_read={delivery.layout.name: delivery.totals.records for delivery in deliveries},
+        files_set_aside={delivery.layout.name: delivery.totals.files_set_aside for delivery in deliveries},
         patients=patients,
-        duplicates_dropped=read[deliveries[0].layout.name].rows - patients,
-        smoking_groups=sorted(row.smoking_group for row in smoking_groups),
+        duplicates_dropped=deliveries[0].totals.records - patients,
+        smoking_groups=sorted(smoking_groups),
     )
 
 
+def _write_outputs(output_dir: str, master: DataFrame, rates: DataFrame, deliveries: Sequence[Delivery]) -> None:
+    tables = {
+        "patients_clean": master.select(*CLEAN_COLUMNS),
+        "patient_master": master,
+        "_run/header_matches": _union([delivery.header_matches() for delivery in deliveries]),
+        "_run/file_problems": _union([delivery.problems() for delivery in deliveries]),
+    }
+    writes = [partial(write_table, table, f"{output_dir}/{name}") for name, table in tables.items()]
+    writes += [
+        partial(write_summary, one_summary(rates, dimension), dimension, f"{output_dir}/{name}")
+        for name, dimension in STUDY_SUMMARIES.items()
+    ]
+    run_together(master.sparkSession, writes)
+
+
 def _record_status(spark: SparkSession, output_dir: str, status: dict[str, object]) -> None:
     files.write_text(spark, f"{output_dir}/{STATUS_FILE}", json.dumps(status, indent=2))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A measured table with few rows per key, for any number of joins."""
+
+    table: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, stored: DataFrame) -> Lookup:
+        """Measure a table that is cheap to read again, such as a materialized one."""
+        return cls(stored, fits_broadcast(stored))
+
+    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table; ``how`` is ``inner`` or a left join. Null keys match.
+
+        A small table is broadcast, so ``rows`` is not shuffled. Otherwise the rows of hot keys are spread over
+        several tasks by a hash of their other columns.
+        """
+        if self.is_small:
+            return join_null_safe(rows, F.broadcast(self.table), keys, how)
+        return _salted_join(rows, self.table, keys, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with few rows per key; ``how`` is ``inner`` or a left join. Null keys match.
-
-    The lookup is computed once and measured. A small one is broadcast, so ``rows`` is not shuffled.
-    Otherwise the rows of hot keys are spread over several tasks by a hash of their other columns.
-    """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    """Compute ``lookup`` once and join ``rows`` to it, as ``Lookup.join_to`` does."""
+    return Lookup.of(materialize(lookup)).join_to(rows, keys, how)
 
 
 def fits_broadcast(df: DataFrame) -> bool:

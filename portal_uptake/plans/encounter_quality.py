@@ -24,13 +24,12 @@ def loose_id(patient_id: Column) -> Column:
 def find_orphans(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
     """The totals of ids that no patient has, with the one patient whose id is loosely the same, if any."""
     loose = loose_id(F.col("patient_id"))
-    lookalikes = (
-        patient_ids.groupBy(loose.alias("loose_id"))
-        .agg(F.count("*").alias("candidates"), F.min("patient_id").alias("candidate"))
+    lookalikes = patient_ids.groupBy(loose.alias("loose_id")).agg(
+        F.count("*").alias("candidates"), F.min("patient_id").alias("candidate")
     )
     return (
-        roll_up(encounters)
-        .join(patient_ids, "patient_id", "left_anti")
+        _mark_listed(roll_up(encounters), patient_ids)
+        .where(~F.col("listed"))
         .join(lookalikes, loose == F.col("loose_id"), "left")
         .select(
             "patient_id",
@@ -50,14 +49,13 @@ def find_repeated_keys(encounters: DataFrame) -> DataFrame:
     """
     keyed = encounters.where(F.col("encounter_key").isNotNull())
     keyed = keyed.select("encounter_key", "source_order", "patient_id", "enc_date")
-    repeated = keyed.groupBy("encounter_key").count().where(F.col("count") > 1).drop("count")
     kind = (
         F.when(F.col("patient_ids") > 1, "several patients")
         .when(F.col("dates") > 1, "several dates")
         .otherwise("resent")
     )
     return (
-        join_lookup(keyed, repeated, ["encounter_key"], "left_semi")
+        join_lookup(keyed, _keys_on_several_rows(keyed), ["encounter_key"], "left_semi")
         .groupBy("encounter_key")
         .agg(
             F.count("*").alias("row_count"),
@@ -79,13 +77,13 @@ def reconcile(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
         F.count_if(F.col("enc_date").isNull()).alias("undated"),
         F.count_if(days_to_arrive > LATE_AFTER_DAYS).alias("late"),
     )
-    rows, no_id, listed = F.col("rows"), F.col("patient_id").isNull(), F.col("listed").isNotNull()
+    rows, no_id, listed = F.col("rows"), F.col("patient_id").isNull(), F.col("listed")
 
     def total(count: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
     return (
-        per_id.join(patient_ids.withColumn("listed", F.lit(True)), "patient_id", "left")
+        _mark_listed(per_id, patient_ids)
         .groupBy("received_month")
         .agg(
             F.sum(rows).alias("rows_read"),
@@ -112,7 +110,7 @@ def recover_dates(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
             F.count("recovered").alias("recovered_rows"),
         )
         .where(latest_recovered.isNotNull() & (latest.isNull() | (latest_recovered > latest)))
-        .join(patient_ids, "patient_id", "left_semi")
+        .join(patient_ids, "patient_id")
     )
 
 
@@ -123,20 +121,21 @@ def link_ids(encounters: DataFrame) -> DataFrame:
     would, with one edge per id.
     """
     filed = encounters.select("encounter_key", "patient_id", "source_order").dropna()
-    keys = materialize(
-        filed.groupBy("encounter_key").agg(
-            F.min("patient_id").alias("anchor"), (F.min("patient_id") != F.max("patient_id")).alias("shared")
-        )
-    )
-    edges = (
-        join_lookup(filed, keys.where("shared"), ["encounter_key"])
-        .select(F.col("anchor").alias("a"), F.col("patient_id").alias("b"))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+    # Only a repeated key can link ids, so an id's other keys are merely counted.
+    repeated = _keys_on_several_rows(filed).withColumn("repeated_key", F.col("encounter_key"))
+    filings = materialize(
+        join_lookup(filed, repeated, ["encounter_key"], "left").groupBy("patient_id", "repeated_key").count()
     )
-    # All ids of a key are in one family, so counting the key under its anchor counts it once.
-    anchored_keys = keys.groupBy(F.col("anchor").alias("node")).agg(F.count("*").alias("keys"))
-    members = materialize(connected_components(edges).join(anchored_keys, "node", "left"))
+    repeats = filings.where(F.col("repeated_key").isNotNull())
+    anchors = repeats.groupBy("repeated_key").agg(F.min("patient_id").alias("a"))
+    links = join_lookup(repeats, anchors, ["repeated_key"]).select("a", F.col("patient_id").alias("b"))
+    edges = links.where(F.col("a") != F.col("b")).distinct()
+
+    # All ids of a key are in one family, so counting the key under its lowest id counts it once.
+    anchored_keys = links.where(F.col("a") == F.col("b")).select("a", F.lit(1))
+    single_keys = filings.where(F.col("repeated_key").isNull()).select("patient_id", "count")
+    keys = single_keys.union(anchored_keys).toDF("node", "keys").groupBy("node").agg(F.sum("keys").alias("keys"))
+    members = materialize(connected_components(edges).join(keys, "node", "left"))
     families = members.groupBy("component").agg(
         F.min("node").alias("family_id"),
         F.count("*").alias("family_size"),
@@ -172,5 +171,15 @@ def linked_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_ids(load_undated_encounters(spark, data_dir))
 
 
+def _keys_on_several_rows(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("encounter_key").count().where(F.col("count") > 1).drop("count")
+
+
+def _mark_listed(totals: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    # Spark would move a semi- or anti-join below the aggregate, where a catch-all id fills a single task.
+    marked = totals.join(patient_ids.withColumn("listed", F.lit(True)), "patient_id", "left")
+    return marked.fillna({"listed": False})
+
+
 def _patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_ids(read_patient_rows(spark, data_dir))

@@ -35,7 +35,9 @@ def clean_encounters(
     ``date_text`` and is parsed with ``date_formats``, which are detected unless given.
     """
     patient_id = null_to_nan(F.col("patient_id")) if legacy_nan else F.col("patient_id")
-    columns = {"patient_id": trimmed(patient_id)}
+    # Joins make Spark push a null check on the id down to the scan, as several copies of everything that
+    # computes the id. A generator of one row stops the check here.
+    columns = {"patient_id": F.explode(F.array(trimmed(patient_id)))}
     if "counted" not in rows.columns:
         has_keys = "encounter_key" in rows.columns
         columns["counted"] = F.col("encounter_key").isNotNull() if has_keys else F.lit(True)

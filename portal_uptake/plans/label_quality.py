@@ -17,7 +17,7 @@ from portal_uptake.plans.groups import activation_rate, by_dimension, count_cell
 from portal_uptake.plans.patients import clean_rows, load_patients
 from portal_uptake.session import materialize
 
-_ZERO_WIDTH_SPACE = "​"
+_ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 
 def count_labels(patients: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 ROWS_PER_TASK = "spark.portalUptake.rowsPerTask"
 BROADCAST_BYTES = "spark.portalUptake.broadcastBytes"
 
@@ -19,6 +24,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         SparkSession.builder.appName("portal-uptake")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Plans can hold patient labels as literals, so they are not served as web pages.
+        .config("spark.ui.enabled", "false")
+        # Recording the Python line behind every column expression doubles the time to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -57,3 +67,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent Spark actions side by side, so that a small one does not leave the cluster idle.
+
+    All of them have ended when this returns their results, in order, or raises the first one's error.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampNTZType
 
+from portal_uptake.sources import files
+
 # Spark would otherwise escape with backslashes, trim values and rewrite line breaks inside quotes.
 CSV_DIALECT = {
     "header": "true",
@@ -18,9 +20,17 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Everything that a finished or an interrupted write leaves in its folder.
+_WRITTEN_NAMES = "{part-*.csv,_*,.*}"
+
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV parts in parallel, replacing the older output of that name."""
+    """Write a folder of headed CSV parts in parallel, replacing the older output of that name.
+
+    A folder that holds anything else is left as it is, so that a mistyped path cannot cost data.
+    """
+    if not files.holds_only(df.sparkSession, path, _WRITTEN_NAMES):
+        raise FileExistsError(f"{path} is not an earlier output, so it is not replaced.")
     as_text = df.select(*(_as_text(field).alias(field.name) for field in df.schema))
     as_text.write.mode("overwrite").options(**CSV_DIALECT, emptyValue="").csv(path)
 

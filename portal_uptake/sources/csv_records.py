@@ -6,7 +6,7 @@ as ordinary splits of lines:
 
 1. One scan sums up each split: its quotes, and its records for both cases of starting inside or outside a
    quoted field. A running total over a file's splits settles which case holds.
-2. A second scan gathers the headers and the records that span lines. Only their lines are shuffled.
+2. A second scan gathers each file's first records and those that span lines. Only these are shuffled.
 3. Every other line is a whole record and is used where it is read.
 
 A file whose quotes do not pair up is flagged and read as one record per line, so that a stray quote cannot
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from portal_uptake.functions.csv_text import ends_in_open_field, has_odd_quotes, split_fields, unquoted
 from portal_uptake.operators.joins import fits_broadcast
-from portal_uptake.operators.numbering import place_in_task
+from portal_uptake.operators.numbering import place_among, place_in_task
 from portal_uptake.session import materialize
 
 # The ways to read a split. Records begin on the non-blank lines that follow an even number of the task's
@@ -34,16 +34,20 @@ _READINGS = _AFTER_EVEN, _AFTER_ODD, _EVERY_LINE = 0, 1, 2
 # A quoted field that covers whole splits of this many bytes is taken for a quote that was never closed.
 _RUNAWAY_FIELD_BYTES = 64 * 1024 * 1024
 
+OPENING_RECORDS = 100
+
 
 @dataclass(frozen=True)
 class CsvFiles:
     """``files`` has ``file``, ``header``, ``records`` and ``broken_quoting``, one row per file.
 
     ``records`` has ``file``, ``record_no`` from 1 and the still quoted ``fields``, one row per data record.
+    ``openings`` repeats the first ``OPENING_RECORDS`` of each file and can be read without scanning the files.
     """
 
     files: DataFrame
     records: DataFrame
+    openings: DataFrame
 
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
@@ -54,13 +58,14 @@ def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     splits = materialize(_settle_splits(_summarize_splits(lines)))
     placed = _place_lines(lines, F.broadcast(splits) if fits_broadcast(splits) else splits)
 
-    spans_lines, is_header = F.col("span").isNotNull(), F.col("record_no") == 0
-    gathered = materialize(_gather(placed.where(spans_lines | is_header)))
-    one_line = placed.where(~spans_lines & ~is_header).select(*gathered.columns)
-    records = one_line.unionByName(gathered.where(~is_header))
+    record_no = F.col("record_no")
+    record = ("file", "record_no", split_fields(F.col("text")).alias("fields"))
+    to_gather = F.col("span").isNotNull() | (record_no <= OPENING_RECORDS)
+    gathered = materialize(_gather(placed.where(to_gather)).select(*record))
     return CsvFiles(
-        files=_describe_files(text, splits, gathered.where(is_header)),
-        records=records.select("file", "record_no", split_fields(F.col("text")).alias("fields")),
+        files=_describe_files(text, splits, headers=gathered.where(record_no == 0)),
+        records=placed.where(~to_gather).select(*record).unionByName(gathered.where(record_no > 0)),
+        openings=gathered.where(record_no.between(1, OPENING_RECORDS)),
     )
 
 
@@ -88,8 +93,7 @@ def _pick(reading: Column, columns: Sequence[str]) -> Column:
 def _counted_lines(text: DataFrame) -> DataFrame:
     """Add running counts that each task keeps over its own lines, which it reads in file order."""
     toggles, filled = F.col("toggles"), ~F.col("text").isin("", "\r")
-    # A branch counts only the lines that take it, so either count gives the toggling lines so far.
-    toggles_before = F.when(toggles, place_in_task()).otherwise(F.col("line") - place_in_task())
+    toggles_before = F.coalesce(place_among(toggles), F.col("line") - place_among(~toggles))
     after_odd = F.col("toggles_before") % 2 == 1
     begins_record = {_AFTER_EVEN: filled & ~after_odd, _AFTER_ODD: filled & after_odd, _EVERY_LINE: filled}
     return (
@@ -101,7 +105,7 @@ def _counted_lines(text: DataFrame) -> DataFrame:
             place_in_task().alias("line"),
         )
         .withColumn("toggles_before", toggles_before)
-        .withColumns({f"record_{r}": F.when(begins, place_in_task()) for r, begins in begins_record.items()})
+        .withColumns({f"record_{r}": place_among(begins) for r, begins in begins_record.items()})
     )
 
 
@@ -163,10 +167,10 @@ def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     changed = F.raise_error("The CSV files, or Spark's split size, changed while they were being read.")
     reading, toggles_before = F.col("split.reading"), F.col("toggles_before") + F.col("split.toggle_shift")
     spans_lines = (reading != _EVERY_LINE) & (F.col("toggles") | (toggles_before % 2 == 1))
-    record_no = _pick(reading, [f"record_{r}" for r in _READINGS]) + F.col("split.record_shift")
+    counted = _pick(reading, [f"record_{r}" for r in _READINGS]) + F.col("split.record_shift")
+    record_no = F.when(as_summarized, counted).otherwise(changed)
     return (
         lines.join(splits, ["path", "offset"], "left")
-        .withColumn("split", F.when(as_summarized, F.col("split")).otherwise(changed))
         .withColumns({"record_no": record_no, "span": F.when(spans_lines, F.shiftright(toggles_before, 1))})
         .select("split.file", "split.split_no", "line", "text", "record_no", "span")
     )
@@ -174,17 +178,16 @@ def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _gather(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split_no", "line", "text")))
-    return (
-        lines.groupBy("file", "span")
-        .agg(F.max("record_no").alias("record_no"), F.array_join(in_order["text"], "\n").alias("text"))
-        .drop("span")
+    single_line_record = F.when(F.col("span").isNull(), F.col("record_no"))
+    return lines.groupBy("file", "span", single_line_record).agg(
+        F.max("record_no").alias("record_no"), F.array_join(in_order["text"], "\n").alias("text")
     )
 
 
 def _describe_files(text: DataFrame, splits: DataFrame, headers: DataFrame) -> DataFrame:
     # A file of zero bytes has no split, so its name has to come from the listing that Spark planned with.
     listing = text.sparkSession.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    header = F.transform(split_fields(F.col("text")), unquoted).alias("header")
+    header = F.transform("fields", unquoted).alias("header")
     return (
         splits.select("split.file", "split.reading", "records")
         .unionByName(headers.select("file", header), allowMissingColumns=True)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.csv_text import unquoted
-from portal_uptake.functions.dates import fitting_format, parse_date_as
+from portal_uptake.functions.dates import DATE_FORMATS, fitting_format, parse_date_as
 from portal_uptake.functions.text import marker_to_null, names_where
-from portal_uptake.operators.joins import join_lookup
+from portal_uptake.operators.joins import Lookup, join_lookup
 from portal_uptake.operators.numbering import number_rows
 from portal_uptake.session import materialize
-from portal_uptake.sources.csv_records import natural_order, read_csv_files
+from portal_uptake.sources.csv_records import OPENING_RECORDS, natural_order, read_csv_files
 from portal_uptake.sources.layouts import Layout, MissingColumnError
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,17 @@ log = logging.getLogger(__name__)
 _RECORDS_PER_FILE = 1 << 40
 
 
+@dataclass(frozen=True)
+class DeliveryTotals:
+    """``records`` and ``supplied_fields`` are those of the accepted files."""
+
+    files: int
+    files_set_aside: int
+    files_with_broken_quoting: int
+    records: int
+    supplied_fields: list[str]
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Files count as delivered in the natural order of their names.
@@ -34,6 +46,7 @@ class Delivery:
     layout: Layout
     files: DataFrame
     records: DataFrame
+    openings: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: Layout) -> Delivery:
@@ -46,7 +59,23 @@ class Delivery:
             .withColumn("lacking", names_where(unmatched, otherwise=None))
             .withColumn("accepted", F.col("lacking").isNull())
         )
-        return cls(layout, number_rows(files, natural_order("file"), "file_no"), csv.records)
+        return cls(layout, number_rows(files, natural_order("file"), "file_no"), csv.records, csv.openings)
+
+    @cached_property
+    def totals(self) -> DeliveryTotals:
+        accepted = F.col("accepted")
+        supplied = (
+            F.when(F.bool_or(accepted & F.col("column_no")[name].isNotNull()), name)
+            for name in self.layout.field_names
+        )
+        totals = self.files.agg(
+            F.count("*").alias("files"),
+            F.count_if(~accepted).alias("files_set_aside"),
+            F.count_if("broken_quoting").alias("files_with_broken_quoting"),
+            F.zeroifnull(F.sum(F.when(accepted, F.col("records")))).alias("records"),
+            F.array_compact(F.array(*supplied)).alias("supplied_fields"),
+        )
+        return DeliveryTotals(**totals.first().asDict())
 
     def rows(self) -> DataFrame:
         """The records of accepted files, as untrimmed text under the layout's field names.
@@ -54,21 +83,11 @@ class Delivery:
         Null markers and absent columns or fields are null. Each row also has its ``file_no``, ``record_no``
         and ``source_order``, and its file's ``column_no``.
         """
-        accepted = self.files.where("accepted").select("file", "file_no", "column_no")
-        names = self.layout.field_names
-        source_order = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
-        return (
-            join_lookup(self.records, accepted, ["file"])
-            .withColumns({name: unquoted(F.get("fields", F.col("column_no")[name] - 1)) for name in names})
-            .withColumns({name: marker_to_null(F.col(name)) for name in names})
-            .select("file_no", "record_no", source_order.alias("source_order"), "column_no", *names)
-        )
+        return self._conformed(self.records)
 
-    def supplied_fields(self) -> list[str]:
-        """The fields for which at least one accepted file has a column."""
-        counts = (F.count(F.col("column_no")[name]).alias(name) for name in self.layout.field_names)
-        files_with = self.files.where("accepted").agg(*counts).first()
-        return [name for name in self.layout.field_names if files_with[name]]
+    def opening_rows(self) -> DataFrame:
+        """The first few ``rows`` of every file, which are at hand without another scan."""
+        return self._conformed(self.openings)
 
     def header_matches(self) -> DataFrame:
         """Per file and field: the header that supplies it, its place, and whether the file is usable."""
@@ -120,6 +139,8 @@ class Delivery:
         return flawed.select(self._extract_name(), "file", "records", "lacking", "broken_quoting")
 
     def log_problems(self) -> None:
+        if not self.totals.files_set_aside and not self.totals.files_with_broken_quoting:
+            return
         for problem in self.problems().toLocalIterator():
             if problem.lacking:
                 log.warning("Set aside %s: no column for %s", problem.file, problem.lacking)
@@ -128,11 +149,26 @@ class Delivery:
 
     def require_all_accepted(self) -> None:
         """Fail unless there are files and every one of them has the required columns."""
-        worst = self.files.orderBy("accepted", "file_no").first()
-        if worst is None:
+        if not self.totals.files:
             raise FileNotFoundError(f"The {self.layout.name} extract has no files.")
-        if not worst.accepted:
-            raise MissingColumnError(f"{worst.file} has no column for {worst.lacking}.")
+        if self.totals.files_set_aside:
+            rejected = self.files.where(~F.col("accepted")).orderBy("file_no").first()
+            raise MissingColumnError(f"{rejected.file} has no column for {rejected.lacking}.")
+
+    @cached_property
+    def _accepted_files(self) -> Lookup:
+        return Lookup.of(self.files.where("accepted").select("file", "file_no", "column_no"))
+
+    def _conformed(self, records: DataFrame) -> DataFrame:
+        names = self.layout.field_names
+        source_order = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
+        return (
+            self._accepted_files.join_to(records, ["file"])
+            .withColumns({name: F.try_element_at("fields", f"column_no.{name}") for name in names})
+            .withColumns({name: unquoted(F.col(name)) for name in names})
+            .withColumns({name: marker_to_null(F.col(name)) for name in names})
+            .select("file_no", "record_no", source_order.alias("source_order"), "column_no", *names)
+        )
 
     def _extract_name(self) -> Column:
         return F.lit(self.layout.name).alias("extract_name")
@@ -144,15 +180,33 @@ def delivered_encounters(delivery: Delivery) -> DataFrame:
     return delivery.rows().withColumn("counted", counted).drop("column_no")
 
 
-def parse_dates_per_file(rows: DataFrame) -> DataFrame:
-    """Parse ``enc_date`` with the format of its own file's first date. The text moves to ``date_text``."""
-    rows = materialize(rows.withColumnRenamed("enc_date", "date_text"))
-    text = F.col("date_text")
-    formats = (
-        rows.where(text.isNotNull())
-        .groupBy("file_no")
-        .agg(F.min_by(text, "record_no").alias("date_text"))
-        .select("file_no", fitting_format(text).alias("date_format"))
-    )
-    with_formats = join_lookup(rows, formats, ["file_no"], "left")
-    return with_formats.withColumn("enc_date", parse_date_as(text, F.col("date_format"))).drop("date_format")
+def date_format_per_file(delivery: Delivery) -> DataFrame:
+    """For every ``file_no`` with a date: the ``date_format`` that its first date fits, null if none does.
+
+    The files are scanned only if one of them has no date among its opening records.
+    """
+    text, first_date = F.col("enc_date"), F.col("first_date")
+
+    def first_dates(rows: DataFrame) -> DataFrame:
+        earliest = F.min_by(text, F.when(text.isNotNull(), F.col("record_no")))
+        dated_files = rows.where(F.col("column_no.enc_date").isNotNull()).groupBy("file_no")
+        return materialize(dated_files.agg(earliest.alias("first_date"), F.count("*").alias("searched")))
+
+    found = first_dates(delivery.opening_rows())
+    if not found.where(first_date.isNull() & (F.col("searched") == OPENING_RECORDS)).isEmpty():
+        found = first_dates(delivery.rows())
+    return found.where(first_date.isNotNull()).select("file_no", fitting_format(first_date).alias("date_format"))
+
+
+def date_formats_of_extract(delivery: Delivery) -> tuple[str, ...]:
+    """The formats for files that together are one extract: that of its very first date, or else all."""
+    first = date_format_per_file(delivery).orderBy("file_no").first()
+    return (first.date_format,) if first and first.date_format else DATE_FORMATS
+
+
+def encounters_dated_per_file(delivery: Delivery) -> DataFrame:
+    """``delivered_encounters`` with each file's dates in its own format. The text moves to ``date_text``."""
+    rows = join_lookup(delivered_encounters(delivery), date_format_per_file(delivery), ["file_no"], "left")
+    text = F.col("enc_date")
+    dated = rows.withColumns({"date_text": text, "enc_date": parse_date_as(text, F.col("date_format"))})
+    return dated.drop("date_format")

@@ -24,6 +24,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def holds_only(spark: SparkSession, folder: str, name_pattern: str) -> bool:
+    """Whether every name directly inside a folder matches a glob pattern. True if there is no such folder."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return True
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(name_pattern)
+    return len(file_system.listStatus(target, matching)) == len(file_system.listStatus(target))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, target = _resolve(spark, path)
     return file_system.getContentSummary(target).getLength()
@@ -50,6 +59,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder, which is how a finished delivery appears all at once in a watched folder."""
+    file_system, target = _resolve(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):
+        raise OSError(f"Could not move {source} to {destination}.")
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     file_system, target = _resolve(spark, path)
     file_system.delete(target, True)

@@ -21,18 +21,18 @@ ENCOUNTER_SCHEMA = (
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
-    """Stream the Parquet files that land in ``folder``. Options such as ``maxBytesPerTrigger`` pass on."""
-    return spark.readStream.schema(schema).options(**options).parquet(str(folder))
+    """Stream the Parquet files that land under ``folder``. Options such as ``maxBytesPerTrigger`` pass on."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(str(folder))
 
 
 def watch_csv(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
-    """Stream the headed CSV files that land in ``folder``; a header unlike ``schema`` stops the stream.
+    """Stream the headed CSV files that land under ``folder``; a header unlike ``schema`` stops the stream.
 
     Quoted line breaks make each file one task, so large extracts should land as many files. Where no field
     spans lines, ``multiLine="false"`` lets Spark split the files too.
     """
-    dialect = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", **options}
-    return spark.readStream.schema(schema).options(**dialect).csv(str(folder))
+    dialect = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
+    return spark.readStream.schema(schema).options(**dialect | options).csv(str(folder))
 
 
 class StoredStream(ABC):
