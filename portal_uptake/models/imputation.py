@@ -154,3 +154,6 @@ def _pool(completed: DataFrame, imputations: int) -> DataFrame:
         high.alias("rate_high"),
         lost.alias("missing_information"),
     )
+
+
+REPORTS = (imputed_activation_rates,)

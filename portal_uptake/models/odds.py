@@ -53,3 +53,6 @@ def adjusted_odds(patients: DataFrame, dimensions: Sequence[str] = DEMOGRAPHICS)
 def activation_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each characteristic relates to activation when the others are held equal."""
     return adjusted_odds(load_patients(spark, data_dir))
+
+
+REPORTS = (activation_odds_model,)

@@ -66,3 +66,6 @@ def _errors(scored_cells: DataFrame) -> Row:
         (F.sum("error") / F.sum(size)).alias("held_out_error"),
         (F.sum(activated * (1 - activated / size)) / F.sum(size)).alias("age_only_error"),
     ).first()
+
+
+REPORTS = (activation_propensity,)

@@ -61,3 +61,6 @@ def _sweep_in_one_task(cells: DataFrame, dimensions: Sequence[str], sweeps: int)
         yield table.append_column("weight", pa.array(weights))
 
     return cells.coalesce(1).mapInArrow(sweep, cells.withColumn("weight", F.lit(1.0)).schema)
+
+
+REPORTS = (raked_portal_weights,)

@@ -100,3 +100,6 @@ def _sides(rows: Sequence[Row]) -> Iterator[tuple[list[str], int, int]]:
     yield from singles
     for order in (singles, singles[::-1]):
         yield from accumulate(order, lambda run, more: (run[0] + more[0], run[1] + more[1], run[2] + more[2]))
+
+
+REPORTS = (activation_rule_tree,)

@@ -79,3 +79,6 @@ def _modes(cells: DataFrame, dimensions: Sequence[str], profiles: Sequence[Profi
     for segment_no, _, label in sorted(modes.collect()):
         found[segment_no] = (*found.get(segment_no, ()), label)
     return list(dict.fromkeys(found.values()))
+
+
+REPORTS = (patient_segments,)

@@ -1,5 +1,5 @@
 """The study's tables and reports.
 
 Every module has two kinds of function. Those that take DataFrames hold the logic and work on any source.
-Those that take ``(spark, data_dir)`` run one report on a folder of raw Parquet tables.
+Those in its ``REPORTS`` take ``(spark, data_dir)`` and run on a folder of raw Parquet tables.
 """

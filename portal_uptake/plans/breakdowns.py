@@ -94,3 +94,6 @@ def status_mix_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def lowest_activation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 demographic segments that fall short of the overall activation rate by the most patients."""
     return weakest_segments(load_patients(spark, data_dir))
+
+
+REPORTS = (activation_cube, status_mix_by_group, lowest_activation_segments)

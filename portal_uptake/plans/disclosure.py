@@ -65,3 +65,6 @@ def _covers_for_exposed_lines(cells: DataFrame, line: str, crossing: str) -> Dat
         .where((F.col("hidden_cells") == 1) & F.col(crossing).isNotNull())
         .select(line, crossing)
     )
+
+
+REPORTS = (publishable_age_race_table,)

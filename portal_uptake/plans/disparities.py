@@ -174,3 +174,12 @@ def _stratified_counts(patients: DataFrame, dimensions: Sequence[str], strata: S
         F.sum("patients").alias("stratum_patients"), F.sum("activated").alias("stratum_activated")
     )
     return join_lookup(_with_overall_counts(counts), stratum_totals, ["dimension", *strata])
+
+
+REPORTS = (
+    activation_gaps,
+    activation_association,
+    age_standardized_activation,
+    stratified_activation_odds,
+    cohort_balance_table,
+)

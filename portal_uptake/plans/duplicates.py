@@ -67,3 +67,6 @@ def dropped_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each group's activation rate depends on keeping the first of a patient's conflicting rows."""
     return rates_by_duplicate_rule(clean_rows(read_patient_rows(spark, data_dir)))
+
+
+REPORTS = (dropped_duplicate_rows, duplicate_rule_sensitivity)

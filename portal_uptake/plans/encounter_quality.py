@@ -183,3 +183,12 @@ def _mark_listed(totals: DataFrame, patient_ids: DataFrame) -> DataFrame:
 
 def _patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_ids(read_patient_rows(spark, data_dir))
+
+
+REPORTS = (
+    orphan_encounters,
+    repeated_encounter_keys,
+    encounter_reconciliation,
+    date_format_loss,
+    linked_patient_ids,
+)

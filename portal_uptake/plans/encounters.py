@@ -80,3 +80,6 @@ def encounter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _has_date_text(rows: DataFrame) -> bool:
     return ("enc_date", "string") in rows.dtypes
+
+
+REPORTS = (encounter_dates, encounter_rollup)

@@ -111,3 +111,6 @@ def approx_encounter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch-all or test ids that hold an implausible share of the encounters: one in a thousand or more."""
     return heavy_ids(load_undated_encounters(spark, data_dir))
+
+
+REPORTS = (approx_patients_seen, approx_encounter_quantiles, approx_heavy_patient_ids)

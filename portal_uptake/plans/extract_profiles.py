@@ -72,3 +72,6 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         return cells.select(F.lit(table).alias("table_name"), "*")
 
     return profile("patients_raw", PATIENTS).unionByName(profile("encounters_raw", ENCOUNTERS))
+
+
+REPORTS = (row_audit, missing_value_profile)

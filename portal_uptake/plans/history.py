@@ -150,6 +150,11 @@ def status_at_encounters(encounters: DataFrame, versions: DataFrame) -> DataFram
     )
 
 
+def load_version_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean base rows and updates of a data folder, repeats included, for ``latest_versions`` to pick from."""
+    return _version_candidates(read_patient_rows(spark, data_dir), read_update_rows(spark, data_dir))
+
+
 def load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return patient_versions(read_patient_rows(spark, data_dir), read_update_rows(spark, data_dir))
 
@@ -167,8 +172,7 @@ def patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's activation at every month's end, with the patients gained and lost during the month."""
-    rows, updates = read_patient_rows(spark, data_dir), read_update_rows(spark, data_dir)
-    return monthly_trend(_version_candidates(rows, updates))
+    return monthly_trend(load_version_candidates(spark, data_dir))
 
 
 def activation_at_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +198,6 @@ def _group_moves(month_ends: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .select(*dimensions, F.inline(F.array(*moves)))
         .where(F.col("month").isNotNull())
     )
+
+
+REPORTS = (patient_status_history, patient_changes, activation_trend, activation_at_encounter)

@@ -13,7 +13,14 @@ from portal_uptake.functions.statistics import exact_product
 from portal_uptake.functions.text import MISSING, WHITESPACE, names_where
 from portal_uptake.operators.joins import join_lookup
 from portal_uptake.operators.numbering import number_rows
-from portal_uptake.plans.groups import activation_rate, by_dimension, count_cells, of_largest_group
+from portal_uptake.plans.groups import (
+    activation_rate,
+    by_dimension,
+    count_cells,
+    count_groups,
+    of_largest_group,
+    summed_counts,
+)
 from portal_uptake.plans.patients import clean_rows, load_patients
 from portal_uptake.session import materialize
 
@@ -61,6 +68,17 @@ def spelling_variants(patients: DataFrame, fields: Sequence[str]) -> DataFrame:
     return variants.select("field", "label", "patients", "family_patients", "usual_label")
 
 
+def rates_across_spellings(patients: DataFrame, dimensions: Sequence[str] = DEMOGRAPHICS) -> DataFrame:
+    """Each group's activation rate with all spellings of its label pooled under the usual one."""
+    return (
+        count_groups(patients, dimensions)
+        .withColumn("family", _folded(F.col("label")))
+        .groupBy("dimension", "family")
+        .agg(of_largest_group("label").alias("label"), F.count("*").alias("spellings"), *summed_counts())
+        .select("dimension", "label", "spellings", "patients", activation_rate())
+    )
+
+
 def cross_race_fields(patients: DataFrame) -> DataFrame:
     """Patients and activation per pair of reporting race and first answer, and whether the two agree."""
     pairs = materialize(count_cells(patients, ["omb_race", "first_race"]))
@@ -127,6 +145,11 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(load_patients(spark, data_dir), entered_by_hand)
 
 
+def harmonized_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five demographic summaries without the splinter groups that differences in spelling create."""
+    return rates_across_spellings(load_patients(spark, data_dir))
+
+
 def race_field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disagreement between the two race fields, and differences in activation that the race summary hides."""
     return cross_race_fields(load_patients(spark, data_dir))
@@ -139,3 +162,6 @@ def _folded(label: Column) -> Column:
         return labels.str.normalize("NFC")
 
     return F.translate(F.lower(composed(label)), WHITESPACE + _ZERO_WIDTH_SPACE, "")
+
+
+REPORTS = (distinct_categories, missing_patterns, label_spelling_variants, harmonized_summaries, race_field_agreement)

@@ -64,3 +64,6 @@ def patient_master_legacy_nan(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = clean_patients(read_patient_rows(spark, data_dir), legacy_nan=True)
     encounters = clean_encounters(read_encounter_rows(spark, data_dir), legacy_nan=True)
     return build_master(patients, encounters)
+
+
+REPORTS = (patient_master, patient_master_no_encounters, patient_master_legacy_nan)

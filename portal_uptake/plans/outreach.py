@@ -46,3 +46,6 @@ def outreach_list(spark: SparkSession, data_dir: str, reporting_day: date = REPO
 
 def _days_since_seen(reporting_day: date) -> Column:
     return F.datediff(F.lit(reporting_day), F.col("last_encounter_date").cast("date"))
+
+
+REPORTS = (activation_by_recency, outreach_list)

@@ -34,8 +34,8 @@ def standardize(rows: DataFrame, *, legacy_nan: bool = False) -> DataFrame:
             return F.lit(None).cast("string")
         return null_to_nan(F.col(name)) if legacy_nan else F.col(name)
 
-    unpadded = rows.withColumns({name: trimmed(raw(name)) for name in ("patient_id", *RAW_CATEGORIES)})
-    return unpadded.withColumns({name: standard_label(F.col(name)) for name in RAW_CATEGORIES})
+    labels = {name: standard_label(raw(name)) for name in RAW_CATEGORIES}
+    return rows.withColumns({"patient_id": trimmed(raw("patient_id")), **labels})
 
 
 def clean_rows(
@@ -112,3 +112,6 @@ def activation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
         .select("status", activated_flag(F.col("status")).alias("activated_flag"), "row_count")
     )
+
+
+REPORTS = (patients_clean, standardize_missing, smoking_recode, activation_flag)

@@ -64,3 +64,6 @@ def _recode_by_join(patients: DataFrame, rules: DataFrame) -> DataFrame:
         joined = join_lookup(patients, lookup, [field], "left")
         patients = joined.withColumn(field, F.coalesce("new_label", field)).drop("new_label")
     return patients
+
+
+REPORTS = (recode_by_rules,)

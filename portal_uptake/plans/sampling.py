@@ -58,3 +58,6 @@ def stratified_patient_sample(spark: SparkSession, data_dir: str, seed: int = 0)
 def matched_patient_pairs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Pairs of an activated and a not activated patient alike in all demographics, with their encounters."""
     return match_pairs(load_undated_master(spark, data_dir), DEMOGRAPHICS, seed)
+
+
+REPORTS = (stratified_patient_sample, matched_patient_pairs)

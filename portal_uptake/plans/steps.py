@@ -103,3 +103,20 @@ def order_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age, race and smoking summaries in one table, each ranked from its highest rate down."""
     rates = group_rates(load_patients(spark, data_dir), list(STUDY_SUMMARIES.values()))
     return number_rows(rates, [F.desc("activation_rate"), "label"], "position", within=["dimension"])
+
+
+REPORTS = (
+    conform_columns,
+    normalize_key,
+    normalize_status,
+    recode_smoking,
+    dedup_keep_first,
+    parse_encounter_date,
+    encounter_count_keys,
+    encounter_count_rows,
+    last_encounter_date,
+    attach_encounters,
+    zero_fill_count,
+    bucket_encounter_count,
+    order_by_rate,
+)

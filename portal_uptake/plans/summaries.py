@@ -116,3 +116,14 @@ def _published_summary(spark: SparkSession, data_dir: str, output_dir: str | Non
     summary = ranked_summary(load_patients(spark, data_dir), dimension)
     write_summary(summary, dimension, f"{output_dir or new_work_folder(spark, 'outputs')}/{name}")
     return summary
+
+
+REPORTS = (
+    summary_age,
+    summary_race,
+    summary_smoking,
+    summary_ethnicity,
+    summary_sex,
+    summary_encounter_group,
+    engagement_extremes,
+)

@@ -130,3 +130,6 @@ def _visit_sequences(
     return calendars.select("birth_year_bin", "activated_flag", steps).withColumns(
         {"visit": F.col("step.visits"), "next_visit": F.col("step.successors")}
     )
+
+
+REPORTS = (encounter_load_by_group, active_panel_activation, follow_up_gaps)
