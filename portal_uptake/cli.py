@@ -165,7 +165,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    headers, dates, delivery, stored, batch = (ArgumentParser(add_help=False) for _ in range(5))
+    headers, dates, delivery, stored, batch, inbox = (ArgumentParser(add_help=False) for _ in range(6))
     headers.add_argument(
         "--header",
         action="append",
@@ -182,6 +182,8 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--export", metavar="PATH", help="also write the resulting table here as CSV")
     batch.add_argument("batch_no", type=int, help="counts from 0; a number that was applied before is skipped")
     batch.add_argument("path", help="the batch's raw rows as Parquet")
+    inbox.add_argument("kind", choices=("patients", "encounters", *_STREAMS_ON_PATIENTS))
+    inbox.add_argument("inbox", help="folder in which files land: CSV for patients, otherwise Parquet")
 
     study = command("study", _study, headers, dates)
     study.add_argument("patients", help="CSV file, folder or glob")
@@ -206,8 +208,6 @@ def _parser() -> ArgumentParser:
     command("merge-updates", _merge_updates, stored, batch)
     command("add-encounters", _add_encounters, stored, batch, dates)
 
-    stream = command("stream", _stream, stored, dates)
-    stream.add_argument("kind", choices=("patients", "encounters", *_STREAMS_ON_PATIENTS))
-    stream.add_argument("inbox", help="folder in which files land: CSV for patients, otherwise Parquet")
+    stream = command("stream", _stream, inbox, stored, dates)
     stream.add_argument("--interval", help="keep running, such as '5 minutes'; otherwise stop once caught up")
     return parser

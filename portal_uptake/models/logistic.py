@@ -19,6 +19,7 @@ from portal_uptake.session import materialize
 MAX_NEWTON_TERMS = 1000
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-7
+_ROUNDING = 1e-10
 
 INTERCEPT = 0
 
@@ -53,19 +54,19 @@ def fit_logistic(
 
 def _fit_by_newton(cells: DataFrame, models: int, size: int) -> np.ndarray:
     penalty = np.ones(size)
-    penalty[INTERCEPT] = 0.0
+    # A trace of a penalty keeps the intercept finite when all outcomes are equal.
+    penalty[INTERCEPT] = 1e-9
     coefficients, step = np.zeros((models, size)), np.zeros((models, size))
     best_loss = np.inf
     for _ in range(_MAX_NEWTON_STEPS):
         trial = coefficients - step
         loss, gradient, hessian = _derivatives(cells, trial)
         loss += (penalty * trial**2).sum() / 2
-        if loss > best_loss * (1 + 1e-12):
+        if loss > best_loss * (1 + _ROUNDING):
             step /= 2
             continue
         coefficients, best_loss = trial, loss
-        # The trace of curvature keeps the solve defined, and ends the search, when all outcomes are equal.
-        curvature = hessian + np.diag(penalty + 1e-9)
+        curvature = hessian + np.diag(penalty)
         step = np.linalg.solve(curvature, (gradient + penalty * trial)[..., None])[..., 0]
         if np.abs(step).max() < _TOLERANCE:
             return coefficients - step

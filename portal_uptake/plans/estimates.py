@@ -71,13 +71,13 @@ def heavy_ids(encounters: DataFrame, one_in: int = 1000) -> DataFrame:
     3.5 rows in as many as they have counters, which here is less than a quarter of the threshold.
     """
     counters = 16 * one_in
-    groups = (
-        encounters.where(F.col("patient_id").isNotNull())
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .agg(
-            F.call_function("approx_top_k_accumulate", "patient_id", F.lit(counters)).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
+    ids = encounters.select("patient_id").dropna()
+    if ids.isEmpty():
+        # Spark cannot merge zero sketches.
+        return ids.sparkSession.createDataFrame([], "patient_id string, rows_estimate bigint, total_rows bigint")
+    groups = ids.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+        F.call_function("approx_top_k_accumulate", "patient_id", F.lit(counters)).alias("sketch"),
+        F.count("*").alias("rows"),
     )
     merged = groups.agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),

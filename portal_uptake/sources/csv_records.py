@@ -26,6 +26,7 @@ from portal_uptake.functions.csv_text import ends_in_open_field, has_odd_quotes,
 from portal_uptake.operators.joins import fits_broadcast
 from portal_uptake.operators.numbering import place_among, place_in_task
 from portal_uptake.session import materialize
+from portal_uptake.sources.files import matches_anything
 
 # The ways to read a split. Records begin on the non-blank lines that follow an even number of the task's
 # toggling lines, or an odd number, or on all of them.
@@ -52,6 +53,8 @@ class CsvFiles:
 
 def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     """Read a file, a glob or a folder. A folder named ``*.parts`` is one file cut into numbered pieces."""
+    if not matches_anything(spark, path):
+        raise FileNotFoundError(f"There is nothing to read at {path}.")
     _pin_split_size(spark)
     text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     lines = _counted_lines(text)

@@ -7,7 +7,7 @@ import pytest
 
 from portal_uptake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from tests import made_up
-from tests.support import settings
+from tests.support import settings, sql_rows
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Tiny tables never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
@@ -67,3 +69,9 @@ def as_if_huge(spark):
 def at_any_size(request):
     if request.param != "small":
         request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def master_rows(data_dir):
+    """The patient master of ``data_dir`` as SQL defines it, for brute-force checks."""
+    return sql_rows("patient_master", data_dir)

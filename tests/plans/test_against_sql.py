@@ -1,5 +1,6 @@
 """Every report that SQL can state returns exactly what its SQL definition returns."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -25,11 +26,28 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name in DEFINED])
-def test_report_matches_its_sql(spark, name, data_dir):
+def compare(spark, name, data_dir):
     assert_matches_sql(REPORTS[name](spark, data_dir), sql_definition(name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The outcomes of all selected comparisons. They run side by side, as each one leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    folders = {data: request.getfixturevalue(f"{data}_dir") for data in {case["data"] for case in cases}}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (case["name"], case["data"]): pool.submit(compare, spark, case["name"], folders[case["data"]])
+            for case in cases
+        }
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in REPORTS if name in DEFINED])
+def test_report_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_report_matches_its_sql_on_the_paths_for_huge_data(spark, name, odd_dir, as_if_huge):
-    assert_matches_sql(REPORTS[name](spark, odd_dir), sql_definition(name), odd_dir)
+    compare(spark, name, odd_dir)

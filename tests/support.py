@@ -2,9 +2,13 @@
 
 import math
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import Row
+
+from portal_uptake.sql_definitions import sql_definition
 
 
 @contextmanager
@@ -38,16 +42,37 @@ def assert_same_rows(actual, expected):
 
 def assert_matches_sql(df, sql, data_dir):
     """Compare column names, types and rows with DuckDB's result over the folder's tables."""
-    with duckdb.connect() as database:
-        for table in Path(data_dir).glob("*.parquet"):
-            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
-        expected = database.sql(sql).to_arrow_table()
-    actual = df.toArrow()
+    actual, expected = df.toArrow(), _run_sql(sql, data_dir)
     found, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert found == wanted, f"{found} instead of {wanted}"
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
+def sql_rows(name, data_dir):
+    """The rows of an SQL definition over the folder's tables."""
+    return [Row(**row) for row in _run_sql(sql_definition(name), data_dir).to_pylist()]
+
+
+def grouped(rows, *columns):
+    """Lists of rows by the tuple of their values in ``columns``."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[name] for name in columns), []).append(row)
+    return groups
+
+
+def rate(patients):
+    return sum(patient.activated_flag for patient in patients) / len(patients)
+
+
+@cache
+def _run_sql(sql, data_dir):
+    with duckdb.connect() as database:
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
+        return database.sql(sql).to_arrow_table()
+
+
 def _sort_key(row):
     return [f"{round(value, 6) + 0.0}" if isinstance(value, float) else repr(value) for value in row]
 
