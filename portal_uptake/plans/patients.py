@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,7 @@ def standardize(rows: DataFrame, *, legacy_nan: bool = False) -> DataFrame:
     A category that the extract lacks is added as ``Missing``. With ``legacy_nan``, nulls in the columns that
     it has become the text ``nan`` instead. Other columns pass through.
     """
-
-    def raw(name: str) -> Column:
-        if name not in rows.columns:
-            return F.lit(None).cast("string")
-        return null_to_nan(F.col(name)) if legacy_nan else F.col(name)
-
-    labels = {name: standard_label(raw(name)) for name in RAW_CATEGORIES}
-    return rows.withColumns({"patient_id": trimmed(raw("patient_id")), **labels})
+    return rows.withColumns(_standard_columns(tuple(rows.columns), legacy_nan))
 
 
 def clean_rows(
@@ -43,13 +37,9 @@ def clean_rows(
 ) -> DataFrame:
     """Give every conformed row the ten clean columns, followed by any other columns that it came with."""
     others = [name for name in rows.columns if name not in CLEAN_COLUMNS]
-    derived = {
-        "smoking_group": smoking_group(F.col("smoking_status"), smoking_rules),
-        "activated_flag": activated_flag(F.col("portal_status")),
-    }
     return (
         standardize(rows, legacy_nan=legacy_nan)
-        .withColumns(derived)
+        .withColumns(_derived_columns(tuple(smoking_rules)))
         .withColumn("smoking_status", F.col("smoking_group"))
         .select(*CLEAN_COLUMNS, *others)
     )
@@ -114,4 +104,23 @@ def activation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Building these expressions takes hundreds of calls into the JVM, and streams need them for every batch.
+@lru_cache
+def _standard_columns(present: tuple[str, ...], legacy_nan: bool) -> dict[str, Column]:
+    def raw(name: str) -> Column:
+        if name not in present:
+            return F.lit(None).cast("string")
+        return null_to_nan(F.col(name)) if legacy_nan else F.col(name)
+
+    return {"patient_id": trimmed(raw("patient_id")), **{name: standard_label(raw(name)) for name in RAW_CATEGORIES}}
+
+
+@lru_cache
+def _derived_columns(smoking_rules: tuple[Rule, ...]) -> dict[str, Column]:
+    return {
+        "smoking_group": smoking_group(F.col("smoking_status"), smoking_rules),
+        "activated_flag": activated_flag(F.col("portal_status")),
+    }
+
+
 REPORTS = (patients_clean, standardize_missing, smoking_recode, activation_flag)

@@ -168,6 +168,9 @@ class Delivery:
             .withColumns({name: unquoted(F.col(name)) for name in names})
             .withColumns({name: marker_to_null(F.col(name)) for name in names})
             .select("file_no", "record_no", source_order.alias("source_order"), "column_no", *names)
+            # A generator of one row makes Spark compile what follows as a method of its own. Parsing and
+            # cleaning in one method are too long for the JVM to compile, and run at half the speed.
+            .select(F.inline(F.array(F.struct("*"))))
         )
 
     def _extract_name(self) -> Column:

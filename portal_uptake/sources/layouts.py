@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 from portal_uptake.functions.text import marker_to_null
 
 _IGNORED_IN_HEADERS = "[^a-z0-9]"
+_DATE_TYPES = (DateType, TimestampType, TimestampNTZType)
 
 
 class MissingColumnError(ValueError):
@@ -107,19 +109,23 @@ def conform(raw: DataFrame, layout: Layout, keep: Sequence[str] = ("source_order
 
     Fields become text with null markers as nulls, except that real dates and timestamps remain such.
     """
-    by_position = raw.toDF(*(f"_{position}" for position in range(len(raw.columns))))
-
-    def value(position: int) -> Column:
-        column = F.col(f"_{position}")
-        if isinstance(raw.schema[position].dataType, (DateType, TimestampType, TimestampNTZType)):
-            return column.cast("timestamp_ntz")
-        return marker_to_null(column.cast("string"))
-
-    fields = [value(position).alias(name) for name, position in match_columns(raw.columns, layout).items()]
-    absent = [name for name in keep if name not in raw.columns]
+    headers = raw.columns
+    fields = [
+        _field_value(position, isinstance(raw.schema[position].dataType, _DATE_TYPES)).alias(name)
+        for name, position in match_columns(headers, layout).items()
+    ]
+    absent = [name for name in keep if name not in headers]
     if absent:
         raise MissingColumnError(f"The {layout.name} extract has no column named {', '.join(absent)}.")
-    return by_position.select(*(F.col(f"_{raw.columns.index(name)}").alias(name) for name in keep), *fields)
+    # Spark cannot address columns whose names differ only in case, so they go by position.
+    by_position = raw.toDF(*(f"_{position}" for position in range(len(headers))))
+    return by_position.select(*(F.col(f"_{headers.index(name)}").alias(name) for name in keep), *fields)
+
+
+@lru_cache
+def _field_value(position: int, is_date: bool) -> Column:
+    column = F.col(f"_{position}")
+    return column.cast("timestamp_ntz") if is_date else marker_to_null(column.cast("string"))
 
 
 def _bare(header: str) -> str:
