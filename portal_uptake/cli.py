@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from portal_uptake.functions.dates import ISO_DATE
 from portal_uptake.jobs import reports
 from portal_uptake.jobs.audit import audit_delivery
-from portal_uptake.jobs.ingest import ingest_encounters, ingest_patients
+from portal_uptake.jobs.ingest import ingest_encounters, ingest_patients, ingest_updates
 from portal_uptake.jobs.master_store import MasterStore
 from portal_uptake.jobs.patient_store import PatientStore
 from portal_uptake.jobs.study import StudyOptions, run_study
@@ -80,6 +80,11 @@ def _ingest(args: Namespace) -> None:
     ingest(_session(args), args.path, args.data_dir, _layout(args, args.extract))
 
 
+def _ingest_updates(args: Namespace) -> None:
+    """Add a later patient CSV extract to the raw table of updates."""
+    ingest_updates(_session(args), args.path, args.data_dir, args.extracted_on, _layout(args, PATIENTS.name))
+
+
 def _list_reports(args: Namespace) -> None:
     """Name the reports and what each is for."""
     for topic, names in reports.REPORTS_BY_TOPIC.items():
@@ -195,8 +200,13 @@ def _parser() -> ArgumentParser:
 
     command("audit", _audit, delivery, headers).add_argument("output_dir")
     command("ingest", _ingest, delivery, headers).add_argument("data_dir")
-    command("list-reports", _list_reports)
 
+    updates = command("ingest-updates", _ingest_updates, headers)
+    updates.add_argument("extracted_on", type=date.fromisoformat, help="the day on which the extract was taken")
+    updates.add_argument("path", help="CSV file, folder or glob")
+    updates.add_argument("data_dir")
+
+    command("list-reports", _list_reports)
     report = command("report", _report)
     report.add_argument("data_dir")
     report.add_argument("output_dir")

@@ -1,10 +1,17 @@
-"""Landing CSV deliveries as the raw Parquet tables on which all reports run."""
+"""Landing CSV deliveries as the raw Parquet tables on which all reports run.
+
+A table, or a day's updates, appears only when it is complete, and nothing that has landed is replaced.
+"""
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portal_uptake.sources import files
 from portal_uptake.sources.deliveries import Delivery
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, Layout
 from portal_uptake.sources.tables import table_path
@@ -16,18 +23,40 @@ _ENCOUNTER_COLUMNS = {"patient_id": "patient_durable_key", "enc_date": "encounte
 
 def ingest_patients(spark: SparkSession, csv_path: str, data_dir: str, layout: Layout = PATIENTS) -> None:
     """Create ``patients_raw`` in ``data_dir`` from CSV, with the records' order as ``source_order``."""
-    rows = _supplied_columns(spark, csv_path, layout).withColumnsRenamed(_PATIENT_COLUMNS)
-    rows.write.parquet(table_path(data_dir, "patients_raw"))
+    rows = _supplied_columns(_open(spark, csv_path, layout)).withColumnsRenamed(_PATIENT_COLUMNS)
+    _land(rows, data_dir, table_path(data_dir, "patients_raw"))
 
 
 def ingest_encounters(spark: SparkSession, csv_path: str, data_dir: str, layout: Layout = ENCOUNTERS) -> None:
     """Create ``encounters_raw`` likewise, with the present time as ``received_at``."""
-    rows = _supplied_columns(spark, csv_path, layout).withColumnsRenamed(_ENCOUNTER_COLUMNS)
-    rows.withColumn("received_at", F.localtimestamp()).write.parquet(table_path(data_dir, "encounters_raw"))
+    rows = _supplied_columns(_open(spark, csv_path, layout)).withColumnsRenamed(_ENCOUNTER_COLUMNS)
+    _land(rows.withColumn("received_at", F.localtimestamp()), data_dir, table_path(data_dir, "encounters_raw"))
+
+
+def ingest_updates(
+    spark: SparkSession, csv_path: str, data_dir: str, extracted_on: date, layout: Layout = PATIENTS
+) -> None:
+    """Add a later patient extract to ``patient_updates``, as the partition of the day that it was taken."""
+    extracted_at = F.lit(extracted_on).cast("timestamp_ntz").alias("extracted_at")
+    rows = _open(spark, csv_path, layout).rows().select("source_order", *layout.field_names, extracted_at)
+    partition = f"{table_path(data_dir, 'patient_updates')}/extracted_on={extracted_on}"
+    _land(rows.withColumnsRenamed(_PATIENT_COLUMNS), data_dir, partition)
 
 
-def _supplied_columns(spark: SparkSession, csv_path: str, layout: Layout) -> DataFrame:
+def _open(spark: SparkSession, csv_path: str, layout: Layout) -> Delivery:
     delivery = Delivery.open(spark, csv_path, layout)
     delivery.require_all_accepted()
     delivery.log_problems()
+    return delivery
+
+
+def _supplied_columns(delivery: Delivery) -> DataFrame:
     return delivery.rows().select("source_order", *delivery.totals.supplied_fields)
+
+
+def _land(rows: DataFrame, data_dir: str, path: str) -> None:
+    if files.exists(rows.sparkSession, path):
+        raise FileExistsError(f"{path} has been ingested already.")
+    unfinished = f"{data_dir}/_incoming-{uuid.uuid4().hex}"
+    rows.write.parquet(unfinished)
+    files.move(rows.sparkSession, unfinished, path)

@@ -53,6 +53,9 @@ REPORTS_BY_TOPIC = {
 }
 REPORTS = {name: report for reports in REPORTS_BY_TOPIC.values() for name, report in reports.items()}
 
+# These write their own CSV, exactly as a study run does.
+_STUDY_OUTPUTS = ("patients_clean", "patient_master", *summaries.STUDY_SUMMARIES)
+
 
 def describe(name: str) -> str:
     """What a report is for, in one line."""
@@ -68,9 +71,11 @@ def write_reports(
     """
     for name in names:
         report = REPORTS[name]
-        parameters = inspect.signature(report).parameters
-        table = report(spark, data_dir, **{key: value for key, value in settings.items() if key in parameters})
-        write_table(_in_reading_order(table), f"{output_dir}/{name}")
+        if name in _STUDY_OUTPUTS:
+            report(spark, data_dir, output_dir)
+        else:
+            own = {key: value for key, value in settings.items() if key in inspect.signature(report).parameters}
+            write_table(_in_reading_order(report(spark, data_dir, **own)), f"{output_dir}/{name}")
         log.info("Wrote %s/%s", output_dir, name)
 
 

@@ -1,10 +1,10 @@
 """Activation by race, ethnicity and sex with missing labels imputed many times, pooled by Rubin's rules.
 
-Labels are taken to be missing at random among patients of the same age, visit frequency and activation.
-Activation has to be one of these, or imputing would pull every group towards the overall rate. Each
-imputation draws such a class's label mix from its posterior and then deals out its patients without a label
-(Rubin, The Bayesian Bootstrap, 1981). Rates need counts only, so counts are drawn, and
-the cost of an imputation does not grow with the number of patients.
+Labels are taken to be missing at random among patients who agree in activation, their own first answer on
+race, age and visit frequency. Activation has to be one of these, or imputing would pull every group towards
+the overall rate. Each imputation draws such a class's label mix from its posterior and then deals out its
+patients without a label (Rubin, The Bayesian Bootstrap, 1981). Rates need counts only, so counts are drawn,
+and the cost of an imputation does not grow with the number of patients.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ from portal_uptake.session import materialize
 
 _IMPUTED = ("omb_race", "omb_ethnicity", "sex_assigned_at_birth")
 
-# What donors share with recipients, most important first. Where there is no such donor, the last ones go.
-_MATCH_ON = ("activated_flag", "birth_year_bin", "encounter_count_group")
+# What donors share with recipients, most important first. Where such donors are too few, the last ones go.
+_MATCH_ON = ("activated_flag", "first_race", "birth_year_bin", "encounter_count_group")
+
+# A handful of donors that happen to agree would make imputed labels look certain.
+_MIN_DONORS = 20
 
 LABELS_PER_DRAW = 10_000
 
@@ -75,21 +78,27 @@ def imputed_activation_rates(spark: SparkSession, data_dir: str, seed: int = 0)
 
 
 def _donors_per_class(observed: DataFrame, unlabelled: DataFrame, labels_per_draw: int) -> DataFrame:
-    """For each class with ``recipients``, the ``donors`` per label in the closest pool that has any."""
+    """For each class of ``recipients``, the ``donors`` per label in the closest pool that has enough.
+
+    Recipients of one flag who end up with the same pool are one class, so no pool is repeated more than twice.
+    """
     traits = F.array("dimension", *(F.col(name).cast("string") for name in _MATCH_ON))
     pooled = observed.withColumn("pool", _pools_of(traits))
     donors = materialize(pooled.groupBy("pool", "label").agg(F.sum("patients").alias("donors")))
-    pools = donors.groupBy("pool").agg(F.ceil(F.count("*") / labels_per_draw).alias("blocks"))
-    classes = unlabelled.select(
-        traits.alias("class"), "dimension", "activated_flag", F.col("patients").alias("recipients")
+    pools = (
+        donors.groupBy("pool")
+        .agg(F.ceil(F.count("*") / labels_per_draw).alias("blocks"), F.sum("donors").alias("donors"))
+        .where((F.col("donors") >= _MIN_DONORS) | (F.size("pool") == 1))
     )
-    closest = (
-        join_lookup(classes.withColumn("pool", _pools_of(F.col("class"))), pools, ["pool"])
-        .groupBy(*classes.columns)
+    classes = (
+        join_lookup(unlabelled.withColumn("pool", _pools_of(traits)), pools, ["pool"])
+        .groupBy(*unlabelled.columns)
         .agg(F.max_by(F.struct("pool", "blocks"), F.size("pool")).alias("closest"))
-        .select(*classes.columns, "closest.*")
+        .groupBy("dimension", "activated_flag", "closest.pool", "closest.blocks")
+        .agg(F.sum("patients").alias("recipients"))
+        .withColumn("class", F.array_append("pool", F.col("activated_flag").cast("string")))
     )
-    return join_lookup(donors, closest, ["pool"]).withColumn("block", F.pmod(F.xxhash64("label"), "blocks"))
+    return join_lookup(donors, classes, ["pool"]).withColumn("block", F.pmod(F.xxhash64("label"), "blocks"))
 
 
 def _pools_of(traits: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.operators.joins import join_lookup
+from portal_uptake.operators.joins import Lookup, fits_broadcast
 from portal_uptake.session import materialize
 
 # Newton's method needs a square matrix of this side per model, in each task and for the solve.
@@ -26,9 +26,10 @@ INTERCEPT = 0
 
 def with_terms(cells: DataFrame, terms: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Add ``terms``: per dimension the ``term`` of the cell's label, from 1, or -1 if the label has none."""
+    is_small = fits_broadcast(terms)
     for dimension in dimensions:
-        lookup = terms.where(F.col("dimension") == dimension).select("label", "term")
-        cells = join_lookup(cells, lookup.toDF(dimension, f"{dimension}_term"), [dimension], "left")
+        own = terms.where(F.col("dimension") == dimension).select("label", "term")
+        cells = Lookup(own.toDF(dimension, f"{dimension}_term"), is_small).join_to(cells, [dimension], "left")
     numbers = [f"{dimension}_term" for dimension in dimensions]
     return materialize(cells.fillna(-1, numbers).withColumn("terms", F.array(*numbers)).drop(*numbers))
 

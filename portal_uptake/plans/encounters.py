@@ -15,15 +15,18 @@ from portal_uptake.sources.tables import read_encounter_rows
 def detect_date_formats(rows: DataFrame) -> tuple[str, ...] | None:
     """The formats with which to read an extract: the one that its first date fits, or else all of them.
 
-    Returns None if the extract has no date text to judge by. One value leaves the cluster.
+    Returns None if the extract has no date text to judge by.
     """
     if not _has_date_text(rows):
         return None
-    earliest = rows.where(F.col("enc_date").isNotNull()).orderBy("source_order").limit(1)
-    first = earliest.select(fitting_format(F.col("enc_date")).alias("fits")).first()
-    if first is None:
+    dated = rows.where(F.col("enc_date").isNotNull()).select("source_order", "enc_date")
+    any_dated = dated.first()
+    if any_dated is None:
         return None
-    return (first.fits,) if first.fits else DATE_FORMATS
+    # The first date comes no later than any other, a bound that lets Parquet skip most of an ordered extract.
+    earliest = dated.where(F.col("source_order") <= any_dated.source_order).orderBy("source_order").limit(1)
+    fits = earliest.select(fitting_format(F.col("enc_date"))).first()[0]
+    return (fits,) if fits else DATE_FORMATS
 
 
 def clean_encounters(

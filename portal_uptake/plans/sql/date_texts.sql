@@ -1,4 +1,2 @@
--- Every text in either encounter table that might be a date.
-SELECT encounter_date AS date_text FROM encounters_raw
-UNION
-SELECT unnest(regexp_extract_all(line_text, '\d[^,"\r]*')) FROM encounter_csv_lines
+-- Every text that might be a date.
+SELECT DISTINCT encounter_date AS date_text FROM encounters_raw

@@ -60,7 +60,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Rename a file or folder, which is how a finished delivery appears all at once in a watched folder."""
+    """Rename a file or folder to a name that is not taken."""
     file_system, target = _resolve(spark, destination)
     file_system.mkdirs(target.getParent())
     if file_system.exists(target) or not file_system.rename(_resolve(spark, source)[1], target):

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from portal_uptake.sources import files
 
@@ -23,6 +24,7 @@ class BatchFolders:
         self.path = str(path)
         self._known_complete: set[str] = set()
         self._written_here: dict[int, str] = {}
+        self._schema: StructType | None = None
 
     def folders(self) -> dict[int, str]:
         found = {}
@@ -43,11 +45,16 @@ class BatchFolders:
         folder = f"{self.path}/batch-{batch_no:010d}-{uuid.uuid4().hex[:8]}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._written_here[batch_no] = folder
+        self._schema = rows.schema
 
     def read(self, start: int = 0, stop: int | None = None) -> DataFrame | None:
         """The rows of the batches from ``start`` and before ``stop``, or None if there is no such batch."""
         chosen = [path for no, path in self.folders().items() if no >= start and (stop is None or no < stop)]
-        return self.spark.read.parquet(*chosen) if chosen else None
+        if not chosen:
+            return None
+        rows = self.spark.read.load(chosen, "parquet", self._schema)
+        self._schema = rows.schema
+        return rows
 
     def read_latest(self) -> DataFrame | None:
         return self.read(start=max(self.folders(), default=0))

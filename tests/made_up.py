@@ -44,7 +44,6 @@ def _text(*names):
 
 _ORDER = ("source_order", pa.int64())
 _PATIENT = [_ORDER, *_text("durable_key", *_LABELS, "notes")]
-_LINES = [("line_id", pa.int64()), ("file_id", pa.int64()), ("line_text", pa.string())]
 SCHEMAS = {
     "patients_raw": pa.schema(_PATIENT),
     "patient_updates": pa.schema([*_PATIENT, ("extracted_at", pa.timestamp("us"))]),
@@ -63,8 +62,6 @@ SCHEMAS = {
             *_text("new_label"),
         ]
     ),
-    "patient_csv_lines": pa.schema(_LINES),
-    "encounter_csv_lines": pa.schema(_LINES),
 }
 
 

@@ -30,6 +30,8 @@ def masked(spark):
             "flag AS activated_flag",
             "if(id < 100, 'no donors', 'usual') AS birth_year_bin",
             "'0' AS encounter_count_group",
+            "'Missing' AS first_race",
+            "truth",
         )
     )
 
@@ -42,6 +44,12 @@ def test_imputing_recovers_rates_that_the_gaps_distort(masked, labels_per_draw):
         assert group.rate_high - group.rate_low < 0.03 and group.missing_information > 0
 
 
+def test_a_telling_first_answer_leaves_no_doubt(masked):
+    a, b = sorted(imputed_rates(masked.withColumn("first_race", masked["truth"]), ["group"]).collect())
+    assert (a.activation_rate, b.activation_rate) == pytest.approx((0.3, 0.6))
+    assert a.missing_information == b.missing_information == 0
+
+
 def test_the_same_seed_gives_the_same_imputations_in_any_row_order(masked):
     first, again = (imputed_rates(master, ["group"], seed=5).collect() for master in (masked, masked.repartition(3)))
     assert_same_rows(first, again)

@@ -16,6 +16,7 @@ OWN_HEADER = "--header=patients.portal_status=AppStatus"
 @pytest.fixture
 def run(spark, tmp_path):
     (tmp_path / "patients.csv").write_text("DurableKey,App Status\n001,Activated\n002,Declined\n001,Declined\n")
+    (tmp_path / "later.csv").write_text("DurableKey,PortalStatus\n002,Activated\n")
     (tmp_path / "encounters.csv").write_text("DurableKey,Date\n002,2023-05-01\n002,2023-06-01\n")
     return lambda command: main(command.replace("@", f"{tmp_path}/").split())
 
@@ -49,9 +50,11 @@ def test_audit_writes_its_findings_even_if_it_fails(run, tmp_path):
 def test_reports_run_on_ingested_extracts(run, tmp_path):
     assert run(f"ingest patients @patients.csv @data {OWN_HEADER}") == 0
     assert run("ingest encounters @encounters.csv @data") == 0
-    assert run("report @data @out outreach_list summary_sex --reporting-day 2023-12-31") == 0
+    assert [run("ingest-updates 2024-01-08 @later.csv @data") for _ in range(2)] == [0, 1]
+    assert run("report @data @out outreach_list summary_age status_transitions --reporting-day 2023-12-31") == 0
     assert column(tmp_path / "out" / "outreach_list", "patient_id") == ["002"]
-    assert column(tmp_path / "out" / "summary_sex", "activation_rate") == ["0.5"]
+    assert column(tmp_path / "out" / "summary_age", "activation_rate") == ["0.5"]
+    assert column(tmp_path / "out" / "status_transitions", "from_status") == ["declined"]
 
 
 def test_stored_tables_are_updated_and_exported(run, tmp_path, odd_dir):
