@@ -18,6 +18,7 @@ from portal_uptake.jobs.ingest import ingest_encounters, ingest_patients, ingest
 from portal_uptake.jobs.master_store import MasterStore
 from portal_uptake.jobs.patient_store import PatientStore
 from portal_uptake.jobs.study import StudyOptions, run_study
+from portal_uptake.jobs.study_outputs import IncompleteRunError, StudyOutputs
 from portal_uptake.plans.patients import load_patients
 from portal_uptake.plans.periods import FIRST_DAY, REPORTING_DAY
 from portal_uptake.session import build_session
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("portal_uptake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (MissingColumnError, FileNotFoundError, FileExistsError) as error:
+    except (MissingColumnError, IncompleteRunError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -66,6 +67,12 @@ def _study(args: Namespace) -> None:
     print(json.dumps(asdict(run.report), indent=2))
 
 
+def _verify(args: Namespace) -> None:
+    """Read a study's outputs back and print their control totals; fails if the last run did not finish."""
+    totals = StudyOutputs(_session(args), args.output_dir).control_totals()
+    print(json.dumps([output.asDict() for output in totals.collect()], indent=2))
+
+
 def _audit(args: Namespace) -> None:
     """Check a delivery of CSV files; fails if any of them lacks a required column."""
     totals = audit_delivery(_session(args), args.path, _layout(args, args.extract), args.output_dir)
@@ -198,6 +205,7 @@ def _parser() -> ArgumentParser:
     study.add_argument("--site-files", action="store_true", help="set unusable files aside; dates per file")
     study.add_argument("--legacy-nan", action="store_true", help="spell nulls 'nan' as older installations did")
 
+    command("verify", _verify).add_argument("output_dir")
     command("audit", _audit, delivery, headers).add_argument("output_dir")
     command("ingest", _ingest, delivery, headers).add_argument("data_dir")
 

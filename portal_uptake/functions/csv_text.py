@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether the line enters or leaves a quoted field that spans lines."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def toggles_quoting(line: Column) -> Column:
+    """Whether the line enters or leaves a quoted field that spans lines.
+
+    A lone quote that can neither open nor close a field, as in ``5" tall``, is plain text.
+    """
+    odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    closes_a_field = line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
+    return odd_quotes & (closes_a_field | ends_in_open_field(line))
 
 
 def ends_in_open_field(line: Column) -> Column:

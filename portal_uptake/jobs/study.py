@@ -9,7 +9,6 @@ from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portal_uptake.columns import CLEAN_COLUMNS
 from portal_uptake.functions.categories import SMOKING_RULES, Rule

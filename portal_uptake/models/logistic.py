@@ -35,7 +35,11 @@ def with_terms(cells: DataFrame, terms: DataFrame, dimensions: Sequence[str]) ->
 
 
 def fit_logistic(
-    cells: DataFrame, term_count: int, folds: int | None = None, max_newton_terms: int = MAX_NEWTON_TERMS
+    cells: DataFrame,
+    term_count: int,
+    folds: int | None = None,
+    max_newton_terms: int = MAX_NEWTON_TERMS,
+    lbfgs_tolerance: float = 1e-14,
 ) -> np.ndarray:
     """Minimise the summed log loss plus half the sum of the squared coefficients, the intercept's excepted.
 
@@ -43,14 +47,15 @@ def fit_logistic(
     indexed by term. With ``folds``, model k is fitted without the cells whose ``fold`` is k.
 
     Newton's method fits all models together, to full precision, in a handful of passes over the cells. With
-    too many terms for that, Spark ML's L-BFGS takes over.
+    too many terms for that, Spark ML's L-BFGS takes over; it needs hundreds of passes to get as close.
     """
     cells = cells.withColumn("fold", F.col("fold") if folds else F.lit(-1))
     cells = cells.select("terms", "fold", "patients", "activated")
     models, size = folds or 1, term_count + 1
     if term_count <= max_newton_terms:
         return _fit_by_newton(cells, models, size)
-    return np.array([_fit_by_lbfgs(cells.where(F.col("fold") != model), size) for model in range(models)])
+    training_sets = (cells.where(F.col("fold") != model) for model in range(models))
+    return np.array([_fit_by_lbfgs(training, size, lbfgs_tolerance) for training in training_sets])
 
 
 def _fit_by_newton(cells: DataFrame, models: int, size: int) -> np.ndarray:
@@ -106,7 +111,7 @@ def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> tuple[float, np.
     return loss[0], gradient.reshape(models, size), hessian.reshape(models, size, size)
 
 
-def _fit_by_lbfgs(cells: DataFrame, size: int) -> np.ndarray:
+def _fit_by_lbfgs(cells: DataFrame, size: int, tolerance: float) -> np.ndarray:
     patients = cells.agg(F.sum("patients")).first()[0]
     if not patients:
         return np.zeros(size)
@@ -118,7 +123,7 @@ def _fit_by_lbfgs(cells: DataFrame, size: int) -> np.ndarray:
     outcomes = F.stack(F.lit(2), F.lit(1.0), "activated", F.lit(0.0), F.col("patients") - F.col("activated"))
     examples = cells.select(indicators("terms").alias("features"), outcomes.alias("label", "weight"))
     model = LogisticRegression(
-        weightCol="weight", regParam=1 / patients, standardization=False, maxIter=1000, tol=1e-14
+        weightCol="weight", regParam=1 / patients, standardization=False, maxIter=1000, tol=tolerance
     ).fit(materialize(examples.where(F.col("weight") > 0)))
     coefficients = model.coefficients.toArray().copy()
     coefficients[INTERCEPT] = model.intercept

@@ -45,7 +45,9 @@ def cross_fitted_scores(master: DataFrame, folds: int = 5) -> tuple[DataFrame, R
     cells = materialize(count_cells(patients, cell))
     terms = number_rows(by_dimension(cells, _FEATURES, keep=[]).distinct(), ["dimension", "label"], "term")
     cells = with_terms(cells, terms, _FEATURES)
-    scored = materialize(held_out_scores(cells, fit_logistic(cells, terms.count(), folds)))
+    # Scores, unlike published odds ratios, do not need the coefficients' last digits.
+    coefficients = fit_logistic(cells, terms.count(), folds, lbfgs_tolerance=1e-6)
+    scored = materialize(held_out_scores(cells, coefficients))
     scores = join_lookup(patients, scored.select(*cell, "score"), cell)
     return scores.select("patient_id", "fold", "activated_flag", "score"), _errors(scored)
 

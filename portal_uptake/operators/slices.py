@@ -16,6 +16,10 @@ SLICE = "_slice"
 # cuts the slices grow evenly, each holding about 1/MAX_CUTS of all rows.
 MAX_CUTS = 50_000
 
+# Random cuts make slices of unequal length. At a tenth of a task's rows on average, one in 22,000 exceeds them.
+_SLICES_PER_TASK = 10
+_SHORTEST_MEAN_LENGTH = 5
+
 
 @dataclass(frozen=True)
 class Slicer:
@@ -34,9 +38,10 @@ class Slicer:
     def fit(cls, df: DataFrame, key: str, order_by: Sequence[str]) -> Slicer:
         """Choose cuts for ``df``. The ``order_by`` columns have a fixed width and ascend, nulls first."""
         row_hash = F.xxhash64(key, *order_by)
+        mean_length = max(rows_per_task(df.sparkSession) // _SLICES_PER_TASK, _SHORTEST_MEAN_LENGTH)
         cuts = materialize(
             df.select(key, *order_by)
-            .where(F.pmod(row_hash, F.lit(rows_per_task(df.sparkSession))) == 0)
+            .where(F.pmod(row_hash, F.lit(mean_length)) == 0)
             .orderBy(row_hash)
             .limit(MAX_CUTS)
             .groupBy(F.xxhash64(key).alias("_key_hash"))

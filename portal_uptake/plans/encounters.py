@@ -15,7 +15,7 @@ from portal_uptake.sources.tables import read_encounter_rows
 def detect_date_formats(rows: DataFrame) -> tuple[str, ...] | None:
     """The formats with which to read an extract: the one that its first date fits, or else all of them.
 
-    Returns None if the extract has no date text to judge by.
+    Returns None if the extract has no date text.
     """
     if not _has_date_text(rows):
         return None

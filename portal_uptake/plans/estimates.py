@@ -104,7 +104,7 @@ def approx_patients_seen(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def approx_encounter_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of encounters per patient by age group, to judge the fixed count groups by."""
+    """Estimated quantiles of encounters per patient by age group, to see if the fixed count groups fit."""
     return count_quantiles(load_undated_master(spark, data_dir), "birth_year_bin", (25, 50, 75, 90, 99))
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from portal_uptake.functions.csv_text import ends_in_open_field, has_odd_quotes, split_fields, unquoted
+from portal_uptake.functions.csv_text import ends_in_open_field, split_fields, toggles_quoting, unquoted
 from portal_uptake.operators.joins import fits_broadcast
 from portal_uptake.operators.numbering import place_among, place_in_task
 from portal_uptake.session import materialize
@@ -104,7 +104,7 @@ def _counted_lines(text: DataFrame) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("offset"),
             F.col("value").alias("text"),
-            has_odd_quotes(F.col("value")).alias("toggles"),
+            toggles_quoting(F.col("value")).alias("toggles"),
             place_in_task().alias("line"),
         )
         .withColumn("toggles_before", toggles_before)

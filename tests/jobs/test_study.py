@@ -13,7 +13,7 @@ from portal_uptake.jobs.study_outputs import IncompleteRunError
 from tests.support import assert_same_rows
 
 PATIENTS = """\
-DurableKey,Portal Status,Patient_Birth_Year_Bin,SmokingStatus,OMB Race,OmbEthnicity,FirstRace,Sex Assigned At Birth,Notes
+DurableKey,Portal Status,Patient_Birth_Year_Bin,SmokingStatus,OMB Race,OmbEthnicity,FirstRace,SexAssignedAtBirth,Notes
 001,Activated,1980-1989,Never,White,Not Hispanic,White,Female,"a ""quoted"",
 unused note"
 " 001 ",Inactivated,1950-1959,Former,Asian,Hispanic,Asian,Male,later duplicate

@@ -11,7 +11,7 @@ CATCH_ALL_ID = "0000000100"
 _ODD_IDS = [None, "NA", "", " ", "\u00a0", "unknown", " nan", "7", "7.0", "k007", "K007", "000", "0.0", "\u200b007"]
 _GAPS = [None, "", "NULL", " NA ", "*Unspecified", "\t", "NAN", "missing"]
 _LABELS = {
-    "portal_status": ["Activated"] * 6 + [" ACTIVATED\u3000", "Inactivated", "Pending Activation", "Activated by Proxy"],
+    "portal_status": ["Activated"] * 6 + [" ACTIVATED\u3000", "Inactivated", "Pending", "Activated by Proxy"],
     "patient_birth_year_bin": ["1940-1949", "1960-1969", "1980-1989", "1980-1989", "1980 - 1989", "2000+"],
     "smoking_status": ["Never", " former", "Every Day", "Non-smoker", "Never Smoker", "passive smoker", "some\ndays"],
     "omb_race": ["White", "White", "white", "Asian", "Métis", "Me\u0301tis", 'Other, "mixed"', "\U00020000"],

@@ -21,7 +21,8 @@ def hidden_cells(spark, corner_size):
     sizes = {(row, column): 20 for row in "abc" for column in "xyz"} | {("a", "x"): corner_size}
     rows = [(*cell, 1) for cell, size in sizes.items() for _ in range(size)]
     patients = spark.createDataFrame(rows, "row string, column string, activated_flag int")
-    return sorted(cell.row + cell.column for cell in suppressed_table(patients, "row", "column").collect() if cell.hidden)
+    hidden = suppressed_table(patients, "row", "column").where("hidden")
+    return sorted(cell.row + cell.column for cell in hidden.collect())
 
 
 def test_one_small_cell_takes_three_others_with_it(spark):

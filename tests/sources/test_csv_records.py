@@ -85,7 +85,14 @@ def test_numbered_parts_and_compressed_files_read_like_plain_ones(spark, tmp_pat
     assert [row.header for row in files.files.collect()] == [["a\nb", "c"]] * 2
 
 
-@pytest.mark.parametrize("body", ['1,5" tall\n2,x\n3,6" tall\n', '1,"never closed\n2,x\n3,y\n'])
+def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path):
+    text = 'id,note\n1,5" tall\n2,"two\nlines"\n3,O"Neil\n'
+    (tmp_path / "a.csv").write_text(text)
+    expected = [("a.csv", no, record) for no, record in enumerate(parsed(text)) if no]
+    assert_same_rows(plain(read_csv_files(spark, tmp_path).records), expected)
+
+
+@pytest.mark.parametrize("body", ['1,5"\n2,x\n3,6"\n', '1,"never closed\n2,x\n3,y\n'])
 def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, body):
     (tmp_path / "stray.csv").write_text("id,note\n" + body)
     files = read_csv_files(spark, tmp_path)

@@ -32,9 +32,12 @@ def column(folder, name):
 def test_study(run, tmp_path, capsys, caplog):
     assert run("study @patients.csv @out") == 1
     assert "no column for portal_status" in caplog.text
+    assert run("verify @out") == 1
     assert run(f"study @patients.csv @out --encounters @encounters.csv --include-encounters {OWN_HEADER}") == 0
     assert json.loads(capsys.readouterr().out)["duplicates_dropped"] == 1
     assert sorted(column(tmp_path / "out" / "patient_master", "encounter_count")) == ["0", "2"]
+    assert run("verify @out") == 0
+    assert [output["control_total"] for output in json.loads(capsys.readouterr().out)] == [1, 2, 2, 2, 2]
 
 
 def test_an_absent_extract_is_reported_in_one_line(run, caplog):
