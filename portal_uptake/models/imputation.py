@@ -146,12 +146,12 @@ def _pool(completed: DataFrame, imputations: int) -> DataFrame:
         F.avg(rate * (1 - rate) / size).alias("within"),
         ((1 + 1 / imputations) * F.var_samp(rate)).alias("between"),
     )
-    variance = F.col("within") + F.col("between")
-    lost = F.zeroifnull(F.try_divide("between", variance))
+    variance, lost = F.col("within") + F.col("between"), F.col("missing_information")
+    pooled = pooled.withColumn("missing_information", F.zeroifnull(F.try_divide("between", variance)))
     # A Wilson interval on the information that is left stays inside 0 to 1, also for small groups.
     effective_size = size * (1 - lost)
-    low, high = wilson_interval(rate * effective_size, effective_size, t_critical(lost**2 / (imputations - 1)))
-    return pooled.select(
+    low, high = wilson_interval(rate * effective_size, effective_size, F.col("t"))
+    return pooled.withColumn("t", t_critical(lost**2 / (imputations - 1))).select(
         "dimension",
         "label",
         "observed_patients",
@@ -161,7 +161,7 @@ def _pool(completed: DataFrame, imputations: int) -> DataFrame:
         F.sqrt(variance).alias("standard_error"),
         low.alias("rate_low"),
         high.alias("rate_high"),
-        lost.alias("missing_information"),
+        lost,
     )
 
 

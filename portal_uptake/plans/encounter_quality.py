@@ -114,6 +114,32 @@ def recover_dates(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
     )
 
 
+def repair_totals(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """The patients whose totals change if damaged ids are reassigned, keys count once and any date format goes."""
+    reassigned = find_orphans(encounters, patient_ids).select("patient_id", "likely_patient_id").dropna()
+    rows = encounters.select("source_order", "patient_id", "encounter_key", "enc_date", "date_text")
+    own_row = F.col("likely_patient_id").isNull()
+    # Grouping by key first spreads a catch-all id's distinct count over all tasks.
+    per_key = (
+        join_lookup(rows, reassigned, ["patient_id"], "left")
+        .groupBy(F.coalesce("likely_patient_id", "patient_id").alias("patient_id"), "encounter_key")
+        .agg(
+            F.count(F.when(own_row, F.col("encounter_key"))).alias("counted"),
+            F.max(F.when(own_row, F.col("enc_date"))).alias("strict_date"),
+            F.max(F.coalesce("enc_date", parse_date(F.col("date_text")))).alias("any_date"),
+        )
+    )
+    totals = per_key.groupBy("patient_id").agg(
+        F.sum("counted").alias("encounter_count"),
+        F.count("encounter_key").alias("repaired_count"),
+        F.max("strict_date").alias("last_encounter_date"),
+        F.max("any_date").alias("repaired_date"),
+    )
+    same_date = F.col("last_encounter_date").eqNullSafe(F.col("repaired_date"))
+    changed = totals.where((F.col("encounter_count") != F.col("repaired_count")) | ~same_date)
+    return changed.join(patient_ids, "patient_id")
+
+
 def link_ids(encounters: DataFrame) -> DataFrame:
     """Families of ids that are connected, over chains of any length, by keys filed under more than one.
 
@@ -166,6 +192,11 @@ def date_format_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return recover_dates(load_encounters(spark, data_dir), _patient_ids(spark, data_dir))
 
 
+def repaired_encounter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What resends, damaged ids and mixed date formats together do to each affected patient's totals."""
+    return repair_totals(load_encounters(spark, data_dir), _patient_ids(spark, data_dir))
+
+
 def linked_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient ids that are probably one person, because the same encounters were filed under them."""
     return link_ids(load_undated_encounters(spark, data_dir))
@@ -190,5 +221,6 @@ REPORTS = (
     repeated_encounter_keys,
     encounter_reconciliation,
     date_format_loss,
+    repaired_encounter_totals,
     linked_patient_ids,
 )

@@ -72,14 +72,12 @@ def heavy_ids(encounters: DataFrame, one_in: int = 1000) -> DataFrame:
     """
     counters = 16 * one_in
     ids = encounters.select("patient_id").dropna()
-    if ids.isEmpty():
-        # Spark cannot merge zero sketches.
-        return ids.sparkSession.createDataFrame([], "patient_id string, rows_estimate bigint, total_rows bigint")
     groups = ids.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
         F.call_function("approx_top_k_accumulate", "patient_id", F.lit(counters)).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = groups.agg(
+    # Without a grouping, Spark also merges in partitions that hold no sketch, and fails there.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

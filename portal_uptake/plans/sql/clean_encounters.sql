@@ -5,6 +5,6 @@ WITH fitted AS (
 ), chosen AS (
     SELECT date_format FROM fitted WHERE date_text IS NOT NULL ORDER BY source_order LIMIT 1
 )
-SELECT source_order, patient_id, encounter_key, clinic, received_at, meaning AS lenient_date,
+SELECT source_order, patient_id, encounter_key, encounter_type, clinic, received_at, meaning AS lenient_date,
        CASE WHEN date_format = coalesce((SELECT date_format FROM chosen), date_format) THEN meaning END AS enc_date
 FROM fitted

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portal_uptake.columns import DEMOGRAPHICS
+from portal_uptake.functions.text import marker_to_null, standard_label
+from portal_uptake.plans.encounters import load_encounters
 from portal_uptake.plans.groups import count_groups, with_dimension_totals
 from portal_uptake.plans.history import latest_versions, load_version_candidates, load_versions, status_spells
 from portal_uptake.plans.patients import load_patients
@@ -16,6 +18,7 @@ from portal_uptake.plans.periods import FIRST_DAY, REPORTING_DAY
 from portal_uptake.session import materialize
 
 INTERVAL_DAYS = 30
+FOLLOW_UP_DAYS = 30
 
 
 def count_transitions(spells: DataFrame) -> DataFrame:
@@ -42,11 +45,10 @@ def waiting_times(versions: DataFrame, first_day: date, last_day: date) -> DataF
 
     Base patients enter on the first day and later ones with their first update, which also gives the age.
     """
-    since = F.coalesce("extracted_at", F.lit("0001-01-01").cast("timestamp_ntz"))
     patients = versions.groupBy("patient_id").agg(
-        F.min_by("birth_year_bin", since).alias("birth_year_bin"),
-        F.greatest(F.min(since), F.lit(first_day).cast("timestamp_ntz")).alias("entered_at"),
-        F.min(F.when(F.col("activated_flag") == 1, since)).alias("activated_at"),
+        F.min_by("birth_year_bin", _held_since()).alias("birth_year_bin"),
+        F.greatest(F.min(_held_since()), F.lit(first_day).cast("timestamp_ntz")).alias("entered_at"),
+        _first_activation().alias("activated_at"),
     )
     entered_on, activated_on = F.col("entered_at").cast("date"), F.col("activated_at").cast("date")
     enters_waiting = F.col("activated_at").isNull() | (F.col("activated_at") > F.col("entered_at"))
@@ -74,6 +76,35 @@ def uptake_curves(waits: DataFrame, group: str) -> DataFrame:
     )
 
 
+def conversion_by_visit_type(versions: DataFrame, encounters: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per encounter type, the visits of patients who had never activated, and how many activation soon followed.
+
+    A patient has one visit per day and type. Visits too late in the period to be followed up are left out.
+    """
+    day, activated_on = F.col("day"), F.col("activated_on")
+    patients = versions.groupBy("patient_id").agg(
+        F.min(_held_since()).cast("date").alias("known_from"), _first_activation().cast("date").alias("activated_on")
+    )
+    visit_type = standard_label(marker_to_null(F.col("encounter_type"))).alias("encounter_type")
+    # The period's days and the types bound an id's rows here, so a catch-all id cannot skew the join.
+    visits = (
+        encounters.select("patient_id", F.col("enc_date").cast("date").alias("day"), visit_type)
+        .where(day.between(first_day, last_day - timedelta(days=FOLLOW_UP_DAYS)))
+        .distinct()
+    )
+    followed = F.count_if(F.datediff(activated_on, day) <= FOLLOW_UP_DAYS)
+    return (
+        visits.join(patients, "patient_id")
+        .where((day >= F.col("known_from")) & (activated_on.isNull() | (day <= activated_on)))
+        .groupBy("encounter_type")
+        .agg(
+            F.count("*").alias("visits"),
+            followed.alias("followed_by_activation"),
+            (followed / F.count("*")).alias("activation_share"),
+        )
+    )
+
+
 def split_rate_change(old: DataFrame, new: DataFrame, dimensions: Sequence[str] = DEMOGRAPHICS) -> DataFrame:
     """Kitagawa's split of the overall rate's change between two patient tables into each group's part.
 
@@ -114,10 +145,27 @@ def time_to_activation(
     return uptake_curves(waiting_times(load_versions(spark, data_dir), first_day, reporting_day), "birth_year_bin")
 
 
+def activation_after_visit(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, reporting_day: date = REPORTING_DAY
+) -> DataFrame:
+    """After which kinds of visit patients without the portal go on to activate it within 30 days."""
+    encounters = load_encounters(spark, data_dir, "encounter_type")
+    return conversion_by_visit_type(load_versions(spark, data_dir), encounters, first_day, reporting_day)
+
+
 def activation_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the updates moved the overall rate because groups activate more or because the mix changed."""
     refreshed = latest_versions(load_version_candidates(spark, data_dir))
     return split_rate_change(load_patients(spark, data_dir), refreshed)
 
 
-REPORTS = (status_transitions, time_to_activation, activation_change_breakdown)
+def _held_since() -> Column:
+    return F.coalesce("extracted_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+
+
+def _first_activation() -> Column:
+    """Aggregate over a patient's versions."""
+    return F.min(F.when(F.col("activated_flag") == 1, _held_since()))
+
+
+REPORTS = (status_transitions, time_to_activation, activation_after_visit, activation_change_breakdown)

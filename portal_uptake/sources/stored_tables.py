@@ -71,11 +71,11 @@ class BatchFolders:
 class MergedTable:
     """A snapshot plus the changes since, combined by ``merge(snapshot, changes)`` whenever it is read.
 
-    Applying a batch writes only its changes. The snapshot is rewritten once the changes reach a quarter of
+    Applying a batch writes only its changes. The snapshot is rewritten once the changes reach half of
     its size or grow too many, so a small batch does not cost a copy of a large table.
     """
 
-    REWRITE_AT_SHARE = 0.25
+    REWRITE_AT_SHARE = 0.5
     REWRITE_AT_BATCHES = 100
 
     def __init__(

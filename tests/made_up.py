@@ -50,7 +50,7 @@ SCHEMAS = {
     "encounters_raw": pa.schema(
         [
             _ORDER,
-            *_text("patient_durable_key", "encounter_key", "encounter_date", "clinic", "notes"),
+            *_text("patient_durable_key", "encounter_key", "encounter_date", "encounter_type", "clinic", "notes"),
             ("received_at", pa.timestamp("us")),
         ]
     ),
@@ -101,6 +101,7 @@ def odd_tables():
             "patient_durable_key": patient_id(known=440),
             "encounter_key": rng.choices([str(rng.randrange(4000)), rng.choice([None, "null", " ", "1 "])], [9, 1])[0],
             "encounter_date": rng.choices([day.isoformat(), rng.choice(_ODD_DATES)], [4, 1])[0],
+            "encounter_type": rng.choice(["Office Visit", "Lab", " Lab", "*Unspecified", "#N/A", None]),
             "clinic": rng.choice(["North", "North ", "South", "East", "Unknown", "NaN", None]),
             "received_at": rng.choices([received_at, None], [19, 1])[0],
         }

@@ -62,7 +62,7 @@ def check_heavy_ids(found, ids):
         assert abs(row.rows_estimate - counts[row.patient_id]) <= total / 2000
 
 
-def test_heavy_ids(spark, data_dir):
+def test_heavy_ids(spark, data_dir, at_any_size):
     ids = [row.patient_id for row in sql_rows("clean_encounters", data_dir)]
     check_heavy_ids(estimates.approx_heavy_patient_ids(spark, data_dir).collect(), ids)
 
