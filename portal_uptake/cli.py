@@ -141,7 +141,7 @@ def _stream(args: Namespace) -> None:
         else:
             kind = MasterStream if args.kind == "master" else WeeklyEncounterStream
             stream = kind(spark, args.store, patients, date_formats)
-    stream.start(source, args.interval).awaitTermination()
+    stream.start(source, args.interval, args.state_partitions).awaitTermination()
     if args.export and (result := stream.read()) is not None:
         write_table(result, args.export)
 
@@ -228,4 +228,5 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, inbox, stored, dates)
     stream.add_argument("--interval", help="keep running, such as '5 minutes'; otherwise stop once caught up")
+    stream.add_argument("--state-partitions", type=int, help="fixed at the first start; about one per core")
     return parser

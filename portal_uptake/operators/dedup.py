@@ -7,9 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portal_uptake.operators.joins import fits_broadcast, join_null_safe
-from portal_uptake.session import materialize
-
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """Keep, per key, the whole row that comes first in ``order_by``. All null keys are one key.
@@ -19,18 +16,3 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
-def unseen_rows(batch: DataFrame, seen: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not in ``seen``. Both hold each key once; null keys match.
-
-    An anti-join can only broadcast its right side, which here is the ever-growing one. So a batch whose
-    keys are small enough first picks its repeats out of ``seen``, which is then scanned but not shuffled.
-    """
-    if seen is None:
-        return batch
-    batch, seen = materialize(batch), seen.select(*keys)
-    batch_keys = batch.select(*keys)
-    if fits_broadcast(batch_keys):
-        seen = F.broadcast(join_null_safe(seen, F.broadcast(batch_keys), keys, "left_semi"))
-    return join_null_safe(batch, seen, keys, "left_anti")

@@ -1,6 +1,6 @@
 """Streams that keep stored tables current as files land in a folder.
 
-No row may be dropped for being late, so there are no watermarks, and a state store would grow forever. The
-stored Parquet tables are the state instead. Spark's checkpoint replays an interrupted batch under its old
-number, and the tables take each number once, so every row has its effect exactly once.
+No row may be dropped for being late, so there are no watermarks. Spark's checkpoint replays an interrupted
+batch under its old number and with the state from before it, and the stored tables take each number once,
+so every row has its effect exactly once.
 """

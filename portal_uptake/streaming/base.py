@@ -7,7 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from portal_uptake.session import temporary_settings
 from portal_uptake.sources.csv_outputs import CSV_DIALECT
+from portal_uptake.streaming.state import state_settings
 
 PATIENT_SCHEMA = (
     "source_order bigint, durable_key string, portal_status string, patient_birth_year_bin string, "
@@ -43,19 +45,28 @@ class StoredStream(ABC):
         self.path = str(path)
 
     @abstractmethod
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        """Store the effect of one batch of raw rows. Calling it again for the same batch must be harmless."""
+    def transform(self, raw: DataFrame) -> DataFrame:
+        """Turn the stream of raw rows into the stream whose batches are stored."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        """Store the effect of one batch. Calling it again for the same batch must be harmless.
+
+        Computing a batch is what saves its state, so a stream with state computes every batch exactly once.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame | None:
         """The current result; None if there is none before the first batch."""
 
-    def start(self, source: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume. With an ``interval`` the stream keeps running; without, it ends once caught up."""
-        writer = source.writeStream.foreachBatch(self.process)
-        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.path}/progress").start()
+    def start(
+        self, source: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume. With an ``interval`` the stream keeps running; without, it ends once caught up.
 
-    def catch_up(self, source: DataFrame) -> None:
-        """Process everything that has landed since the last run, then stop."""
-        self.start(source).awaitTermination()
+        The first start fixes ``state_partitions`` for good, by default at the session's shuffle partitions.
+        """
+        writer = self.transform(source).writeStream.outputMode("update").foreachBatch(self.store)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        with temporary_settings(self.spark, state_settings(self.spark, state_partitions)):
+            return writer.option("checkpointLocation", f"{self.path}/progress").start()

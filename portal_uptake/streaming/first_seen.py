@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import ISO_DATE
-from portal_uptake.operators.dedup import keep_first, unseen_rows
 from portal_uptake.plans.encounters import clean_encounters
 from portal_uptake.plans.patients import clean_rows
+from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.streaming.base import StoredStream
+from portal_uptake.streaming.state import first_arrivals
+
+_ENCOUNTER = ["patient_id", "encounter_key"]
 
 
 class CleanPatientStream(StoredStream):
@@ -23,8 +26,11 @@ class CleanPatientStream(StoredStream):
         super().__init__(spark, path)
         self._patients = BatchFolders(spark, f"{path}/patients")
 
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        _append_first_seen(self._patients, batch_no, clean_rows(conform(raw, PATIENTS)), ["patient_id"])
+    def transform(self, raw: DataFrame) -> DataFrame:
+        return first_arrivals(clean_rows(conform(raw, PATIENTS)), ["patient_id"])
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self._patients.write_once(batch_no, materialize(batch))
 
     def read(self) -> DataFrame | None:
         return self._patients.read()
@@ -42,14 +48,16 @@ class DistinctEncounterStream(StoredStream):
         self._encounters = BatchFolders(spark, f"{path}/encounters")
         self._quarantine = BatchFolders(spark, f"{path}/quarantine")
 
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        keys = ["patient_id", "encounter_key"]
+    def transform(self, raw: DataFrame) -> DataFrame:
         rows = clean_encounters(conform(raw, ENCOUNTERS), date_formats=self._date_formats)
-        identified = F.col("patient_id").isNotNull() & F.col("encounter_key").isNotNull()
-        unidentified = rows.where(~identified).select(*keys, "source_order", "date_text")
-        self._quarantine.write_once(batch_no, unidentified)
-        encounters = rows.where(identified).select(*keys, "source_order", "enc_date")
-        _append_first_seen(self._encounters, batch_no, encounters, keys)
+        identified = rows.where(_is_identified()).select(*_ENCOUNTER, "source_order", "enc_date")
+        unidentified = rows.where(~_is_identified()).select(*identified.columns, "date_text")
+        return first_arrivals(identified, _ENCOUNTER).unionByName(unidentified, allowMissingColumns=True)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        rows = materialize(batch)
+        self._quarantine.write_once(batch_no, rows.where(~_is_identified()))
+        self._encounters.write_once(batch_no, rows.where(_is_identified()).drop("date_text"))
 
     def read(self) -> DataFrame | None:
         return self._encounters.read()
@@ -58,6 +66,5 @@ class DistinctEncounterStream(StoredStream):
         return self._quarantine.read()
 
 
-def _append_first_seen(table: BatchFolders, batch_no: int, rows: DataFrame, keys: Sequence[str]) -> None:
-    if not table.holds(batch_no):
-        table.write_once(batch_no, unseen_rows(keep_first(rows, keys, ["source_order"]), table.read(), keys))
+def _is_identified() -> Column:
+    return F.col("patient_id").isNotNull() & F.col("encounter_key").isNotNull()

@@ -23,11 +23,14 @@ class MasterStream(StoredStream):
         self, spark: SparkSession, path: str, patients: DataFrame, date_formats: Sequence[str] = (ISO_DATE,)
     ) -> None:
         super().__init__(spark, path)
-        self._store = MasterStore(spark, path, date_formats)
-        self._store.create_once(patients)
+        self._master = MasterStore(spark, path, date_formats)
+        self._master.create_once(patients)
 
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        self._store.add(batch_no, conform(raw, ENCOUNTERS))
+    def transform(self, raw: DataFrame) -> DataFrame:
+        return conform(raw, ENCOUNTERS)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self._master.add(batch_no, batch)
 
     def read(self) -> DataFrame:
-        return self._store.read()
+        return self._master.read()

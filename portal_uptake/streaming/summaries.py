@@ -20,13 +20,16 @@ class SummaryStream(StoredStream):
 
     def __init__(self, spark: SparkSession, path: str, patients: DataFrame) -> None:
         super().__init__(spark, path)
-        self._store = PatientStore(spark, path)
-        self._store.create_once(patients)
+        self._patients = PatientStore(spark, path)
+        self._patients.create_once(patients)
         self._editions = BatchFolders(spark, f"{path}/summaries")
 
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        self._store.merge(batch_no, conform_updates(raw))
-        self._editions.write_once(batch_no, group_rates(self._store.read(), list(STUDY_SUMMARIES.values())))
+    def transform(self, raw: DataFrame) -> DataFrame:
+        return conform_updates(raw)
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self._patients.merge(batch_no, batch)
+        self._editions.write_once(batch_no, group_rates(self._patients.read(), list(STUDY_SUMMARIES.values())))
 
     def read(self) -> DataFrame | None:
         return self._editions.read_latest()

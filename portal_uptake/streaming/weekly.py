@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import ISO_DATE, week_start
-from portal_uptake.operators.dedup import unseen_rows
 from portal_uptake.plans.encounters import clean_encounters
 from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.streaming.base import StoredStream
+from portal_uptake.streaming.state import first_arrivals
 
 _VISITOR = ["week_start", "patient_id"]
 
@@ -30,21 +30,30 @@ class WeeklyEncounterStream(StoredStream):
     ) -> None:
         super().__init__(spark, path)
         self._date_formats = date_formats
-        self._visitors = BatchFolders(spark, f"{path}/visitors")
         self._totals = BatchFolders(spark, f"{path}/totals")
         flags = BatchFolders(spark, f"{path}/flags")
         flags.write_once(0, patients.select("patient_id", "activated_flag"))
         self._flags = flags.read()
 
-    def process(self, raw: DataFrame, batch_no: int) -> None:
-        if self._totals.holds(batch_no):
-            return
-        visits = materialize(self._weekly_visits(raw))
-        visitors = unseen_rows(visits.drop("encounter_count"), self._visitors.read(stop=batch_no), _VISITOR)
-        self._visitors.write_once(batch_no, visitors)
+    def transform(self, raw: DataFrame) -> DataFrame:
+        visits = (
+            clean_encounters(conform(raw, ENCOUNTERS), date_formats=self._date_formats)
+            .select(week_start(F.col("enc_date")).alias("week_start"), "patient_id", "counted")
+            .dropna()
+        )
+        new_visitors = first_arrivals(visits.select(*_VISITOR), _VISITOR).withColumn("new_visitor", F.lit(True))
+        return visits.unionByName(new_visitors, allowMissingColumns=True)
 
-        new_visitors = self._visitors.read(batch_no, batch_no + 1).withColumn("patients", F.lit(1))
-        counts = visits.unionByName(new_visitors, allowMissingColumns=True)
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        flag = F.col("activated_flag")
+        cohort = F.when(flag == 1, "activated").when(flag == 0, "not activated").otherwise("unlisted")
+        # An id has one row per week here, so catch-all ids cannot skew the join.
+        per_visitor = materialize(
+            batch.groupBy(*_VISITOR).agg(
+                F.count_if("counted").alias("encounter_count"), F.count_if("new_visitor").alias("patients")
+            )
+        )
+        counts = per_visitor.join(self._flags, "patient_id", "left").withColumn("cohort", cohort)
         previous = self._totals.read_latest()
         if previous is not None:
             counts = counts.unionByName(previous, allowMissingColumns=True)
@@ -55,15 +64,3 @@ class WeeklyEncounterStream(StoredStream):
 
     def read(self) -> DataFrame | None:
         return self._totals.read_latest()
-
-    def _weekly_visits(self, raw: DataFrame) -> DataFrame:
-        flag = F.col("activated_flag")
-        cohort = F.when(flag == 1, "activated").when(flag == 0, "not activated").otherwise("unlisted")
-        return (
-            clean_encounters(conform(raw, ENCOUNTERS), date_formats=self._date_formats)
-            .groupBy(week_start(F.col("enc_date")).alias("week_start"), "patient_id")
-            .agg(F.count_if("counted").alias("encounter_count"))
-            .dropna(subset=_VISITOR)
-            .join(self._flags, "patient_id", "left")
-            .select(*_VISITOR, cohort.alias("cohort"), "encounter_count")
-        )

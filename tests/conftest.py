@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from portal_uptake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
+from portal_uptake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, temporary_settings
 from tests import made_up
-from tests.support import settings, sql_rows
+from tests.support import sql_rows
 
 
 @pytest.fixture(scope="session")
@@ -61,7 +61,7 @@ def as_if_huge(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with settings(spark, tiny_limits):
+    with temporary_settings(spark, tiny_limits):
         yield
 
 

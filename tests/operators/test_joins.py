@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from portal_uptake.operators.joins import fits_broadcast, join_lookup
-from portal_uptake.session import BROADCAST_BYTES
-from tests.support import assert_same_rows, settings
+from portal_uptake.session import BROADCAST_BYTES, temporary_settings
+from tests.support import assert_same_rows
 
 ROWS = [("hot" if number % 3 else [None, "a", "b", "stranger"][number % 4], number) for number in range(600)]
 LOOKUP = {"hot": 1, None: 2, "a": 3, "b": 4, "unused": 5}
@@ -31,6 +31,6 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
 
 
 def test_size_is_measured_in_bytes_and_not_in_rows(spark):
-    with settings(spark, {BROADCAST_BYTES: "1000"}):
+    with temporary_settings(spark, {BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(spark.range(10))
         assert not fits_broadcast(spark.range(1).select(F.array(F.repeat(F.lit("x"), 2000)).alias("texts")))

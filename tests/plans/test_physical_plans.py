@@ -5,7 +5,7 @@ import re
 import pytest
 
 from portal_uptake.jobs.reports import REPORTS
-from tests.support import settings
+from portal_uptake.session import temporary_settings
 
 # HotSpot does not compile a method with more bytecode than this, and it then runs several times slower.
 JIT_LIMIT = 8000
@@ -13,8 +13,10 @@ JIT_LIMIT = 8000
 
 @pytest.fixture
 def explain(spark, sample_dir, capsys):
+    fixed_plans = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
     def plan_of(name, mode="formatted"):
-        with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with temporary_settings(spark, fixed_plans):
             REPORTS[name](spark, sample_dir).explain(mode)
         return capsys.readouterr().out
 

@@ -7,8 +7,9 @@ import random
 
 import pytest
 
+from portal_uptake.session import temporary_settings
 from portal_uptake.sources.csv_records import OPENING_RECORDS, read_csv_files
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 PIECES = ["a", "é", "\U0001f600", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", '",\n"', "long " * 30]
 
@@ -54,7 +55,7 @@ def test_records_are_the_same_wherever_the_files_are_split(spark, tmp_path, vari
     tables = {name: parsed(text) or [[]] for name, text in texts.items()}
     expected = [(name, no, record) for name, table in tables.items() for no, record in enumerate(table) if no]
 
-    with settings(spark, variant):
+    with temporary_settings(spark, variant):
         files = read_csv_files(spark, tmp_path)
         assert_same_rows(plain(files.records), expected)
     assert_same_rows(plain(files.openings), [record for record in expected if record[1] <= OPENING_RECORDS])
@@ -66,7 +67,7 @@ def test_records_are_the_same_wherever_the_files_are_split(spark, tmp_path, vari
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + '1,"two\nlines"\n3,4\n' * 2000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         records = read_csv_files(spark, tmp_path).records.selectExpr("fields[0] AS a", "spark_partition_id() AS task")
         tasks = [row.task for row in records.collect() if row.a == "3"]
     assert len(tasks) == 2000 and max(map(tasks.count, set(tasks))) < 300
@@ -103,5 +104,6 @@ def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, bo
 def test_splitting_differently_between_scans_fails_instead_of_misnumbering(spark, tmp_path):
     (tmp_path / "file.csv").write_text("a\n" * 500)
     files = read_csv_files(spark, tmp_path)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}), pytest.raises(Exception, match="changed while"):
+    smaller_splits = temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"})
+    with smaller_splits, pytest.raises(Exception, match="changed while"):
         files.records.collect()

@@ -49,8 +49,8 @@ def feed(spark, tmp_path, monkeypatch):
                 stream = reopened()
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
                     patch.setattr(BatchFolders, "write_once", write_and_crash)
-                    stream.catch_up(SOURCES[table](spark, inbox))
-            reopened().catch_up(SOURCES[table](spark, inbox))
+                    stream.start(SOURCES[table](spark, inbox)).awaitTermination()
+            reopened().start(SOURCES[table](spark, inbox), state_partitions=2).awaitTermination()
         return reopened()
 
     return run
@@ -60,6 +60,17 @@ def test_each_patient_is_appended_once(feed, odd_dir):
     assert_matches_sql(feed(CleanPatientStream, "patients_raw").read(), sql_definition("kept_rows"), odd_dir)
 
 
+def test_batches_in_quick_succession_are_told_apart(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, keys in enumerate(["a", "ab", "", "abc"]):
+        rows = [{"source_order": number, "patient_durable_key": "1", "encounter_key": key} for key in keys]
+        made_up.write_rows(tmp_path / "inbox" / f"{number}.parquet", "encounters_raw", rows)
+    stream = DistinctEncounterStream(spark, tmp_path / "stream")
+    source = SOURCES["encounters_raw"](spark, tmp_path / "inbox", maxFilesPerTrigger="1")
+    stream.start(source, state_partitions=2).awaitTermination()
+    assert sorted(row.encounter_key for row in stream.read().collect()) == ["a", "b", "c"]
+
+
 def test_the_master_counts_every_row_once(spark, feed, odd_dir):
     stream = feed(MasterStream, "encounters_raw", load_patients(spark, odd_dir))
     assert_matches_sql(stream.read(), sql_definition("patient_master"), odd_dir)

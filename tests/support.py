@@ -1,7 +1,6 @@
 """Comparing tables, and running the SQL definitions."""
 
 import math
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -11,21 +10,6 @@ from pyspark.sql import Row
 from portal_uptake.sql_definitions import sql_definition
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def evaluate(spark, expression, values, kind="string"):
     """Map each of ``values`` to what the function ``expression`` makes of a column that holds it."""
     df = spark.createDataFrame([(value,) for value in values], f"value {kind}")
