@@ -147,7 +147,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _session(args: Namespace) -> SparkSession:
-    return build_session(args.master)
+    return build_session(args.master, dict(args.conf))
 
 
 def _layout(args: Namespace, extract: str) -> Layout:
@@ -158,6 +158,13 @@ def _layout(args: Namespace, extract: str) -> Layout:
     return _LAYOUTS[extract].with_aliases(aliases)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not value:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
 def _header_alias(text: str) -> tuple[str, str, str]:
     target, _, header = text.partition("=")
     known = [f"{name}.{field}" for name, layout in _LAYOUTS.items() for field in layout.field_names]
@@ -170,6 +177,7 @@ def _header_alias(text: str) -> tuple[str, str, str]:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="portal-uptake", description="Measure who has activated the patient portal.")
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as NAME=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:

@@ -1,4 +1,4 @@
 -- uses: clean_encounters, patient_versions
 SELECT source_order, visit.patient_id, enc_date, portal_status, activated_flag, extracted_at AS version_at
 FROM clean_encounters AS visit
-LEFT JOIN patient_versions AS known ON visit.patient_id = known.patient_id AND since <= enc_date AND enc_date < until
+ASOF LEFT JOIN patient_versions AS known ON visit.patient_id = known.patient_id AND enc_date >= since

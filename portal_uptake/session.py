@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Plans can hold patient labels as literals, so they are not served as web pages.
         .config("spark.ui.enabled", "false")
-        # Recording the Python line behind every column expression doubles the time to build a plan.
+        # Recording the Python line behind every column expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
@@ -64,14 +65,14 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it gets a temporary folder.
+    Only a local session may leave the setting out; it gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="portal-uptake-"))
+        context.setCheckpointDir(configured or _temporary_folder().name)
     return configured or context.getCheckpointDir()
 
 
@@ -95,3 +96,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in started]
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="portal-uptake-", ignore_cleanup_errors=True)

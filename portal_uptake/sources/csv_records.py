@@ -2,10 +2,20 @@
 
 Spark's CSV source either breaks such records or, with ``multiLine``, reads every file in a single task. It
 also hides a record's place and its number of fields, both of which the study needs. So the files are read
-as ordinary splits of lines:
+as ordinary splits of lines. A line *toggles* if it enters or leaves a quoted field, and a record begins
+wherever the file's toggling lines so far are even in number::
 
-1. One scan sums up each split: its quotes, and its records for both cases of starting inside or outside a
-   quoted field. A running total over a file's splits settles which case holds.
+    line            toggles   toggles before   begins record
+    id,note         no        0                0 (the header)
+    7,"called,      yes       0                1
+    no answer       no        1
+    twice"          yes       1
+    8,moved         no        2                2
+
+A task sees only its own splits, so the counts for the whole file take three steps:
+
+1. One scan sums up each split: its toggling lines, and its records for both cases of starting inside or
+   outside a quoted field. A running total over a file's splits settles which case holds.
 2. A second scan gathers each file's first records and those that span lines. Only these are shuffled.
 3. Every other line is a whole record and is used where it is read.
 
@@ -86,16 +96,19 @@ def _pin_split_size(spark: SparkSession) -> None:
 
 
 def _file_of(path: str) -> Column:
+    """The file that a path is or is a piece of, in one spelling for both the scan's and the listing's paths."""
     return F.regexp_replace(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), r"\.parts/[^/]+\z", "")
 
 
 def _pick(reading: Column, columns: Sequence[str]) -> Column:
+    """Of one column per reading, the value for this ``reading``."""
     return F.coalesce(*(F.when(reading == choice, F.col(name)) for choice, name in enumerate(columns)))
 
 
 def _counted_lines(text: DataFrame) -> DataFrame:
     """Add running counts that each task keeps over its own lines, which it reads in file order."""
     toggles, filled = F.col("toggles"), ~F.col("text").isin("", "\r")
+    # A line that does not toggle knows how many earlier ones did not either, and all the others did.
     toggles_before = F.coalesce(place_among(toggles), F.col("line") - place_among(~toggles))
     after_odd = F.col("toggles_before") % 2 == 1
     begins_record = {_AFTER_EVEN: filled & ~after_odd, _AFTER_ODD: filled & after_odd, _EVERY_LINE: filled}
@@ -113,6 +126,7 @@ def _counted_lines(text: DataFrame) -> DataFrame:
 
 
 def _summarize_splits(lines: DataFrame) -> DataFrame:
+    """One row per split with its totals, and with where its task's counts stood when the split began."""
     opens_nothing = F.col("toggles") & ~ends_in_open_field(F.col("text"))
     return lines.groupBy("path", "offset").agg(
         F.min("line").alias("first_line"),
@@ -180,6 +194,7 @@ def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _gather(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record. A group is one record, never more."""
     in_order = F.sort_array(F.collect_list(F.struct("split_no", "line", "text")))
     single_line_record = F.when(F.col("span").isNull(), F.col("record_no"))
     return lines.groupBy("file", "span", single_line_record).agg(

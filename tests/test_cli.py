@@ -48,6 +48,8 @@ def test_an_absent_extract_is_reported_in_one_line(run, caplog):
 def test_audit_writes_its_findings_even_if_it_fails(run, tmp_path):
     assert run("audit patients @patients.csv @out") == 1
     assert column(tmp_path / "out" / "file_audit", "lacking") == ["portal_status"]
+    assert run(f"audit patients @[lp]*.csv @out {OWN_HEADER}") == 0
+    assert sorted(column(tmp_path / "out" / "file_drift", "records")) == ["1"] * 6 + ["3"] * 6
 
 
 def test_reports_run_on_ingested_extracts(run, tmp_path):
@@ -83,7 +85,9 @@ def test_every_report_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(REPORTS)
 
 
-@pytest.mark.parametrize("command", ["report a b no_such_report", "study a b --header status=x", "stream weekly a b"])
+@pytest.mark.parametrize(
+    "command", ["report a b no_such_report", "study a b --header status=x", "stream weekly a b", "--conf x verify a"]
+)
 def test_wrong_arguments_are_refused(command):
     with pytest.raises(SystemExit):
         main(command.split())
