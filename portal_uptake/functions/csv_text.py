@@ -16,7 +16,7 @@ def toggles_quoting(line: Column) -> Column:
     """
     odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
     closes_a_field = line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
-    return odd_quotes & (closes_a_field | ends_in_open_field(line))
+    return line.contains('"') & odd_quotes & (closes_a_field | ends_in_open_field(line))
 
 
 def ends_in_open_field(line: Column) -> Column:

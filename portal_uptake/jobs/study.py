@@ -84,18 +84,14 @@ def run_study(
     output, so a stopped run is simply started again. ``_run`` in the output folder holds the header matches,
     the files with problems and a status that turns ``complete`` last, with the report.
     """
-    extracts = [(patients_path, options.patient_layout)]
+    readers = [partial(_read_patients, spark, patients_path, options)]
     if options.include_encounters and encounters_path and files.matches_anything(spark, encounters_path):
-        extracts.append((encounters_path, options.encounter_layout))
+        readers.append(partial(_read_encounters, spark, encounters_path, options))
     elif options.include_encounters:
         log.warning("No encounter extract at %s; the master is built from patients only", encounters_path)
-    deliveries = run_together(spark, (partial(_open, spark, path, layout, options) for path, layout in extracts))
+    deliveries, clean_extracts = zip(*run_together(spark, readers))
 
-    patients = clean_patients(
-        deliveries[0].rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules
-    )
-    encounters = _encounters(deliveries[1], options) if len(deliveries) > 1 else None
-    master = materialize(build_master(patients, encounters))
+    master = materialize(build_master(*clean_extracts))
     rates = materialize(group_rates(master, list(STUDY_SUMMARIES.values())))
     report = _report(deliveries, master)
 
@@ -106,6 +102,22 @@ def run_study(
     return StudyRun(report, master)
 
 
+def _read_patients(spark: SparkSession, path: str, options: StudyOptions) -> tuple[Delivery, DataFrame]:
+    delivery = _open(spark, path, options.patient_layout, options)
+    return delivery, clean_patients(delivery.rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules)
+
+
+def _read_encounters(spark: SparkSession, path: str, options: StudyOptions) -> tuple[Delivery, DataFrame]:
+    delivery, formats = _open(spark, path, options.encounter_layout, options), options.date_formats
+    if options.site_files:
+        rows = delivered_encounters(delivery) if formats else encounters_dated_per_file(delivery)
+    elif "enc_date" in delivery.totals.supplied_fields:
+        rows, formats = delivered_encounters(delivery), formats or date_formats_of_extract(delivery)
+    else:
+        rows = delivered_encounters(delivery).drop("enc_date")
+    return delivery, clean_encounters(rows, date_formats=formats, legacy_nan=options.legacy_nan)
+
+
 def _open(spark: SparkSession, path: str, layout: Layout, options: StudyOptions) -> Delivery:
     delivery = Delivery.open(spark, path, layout)
     if not options.site_files:
@@ -114,16 +126,6 @@ def _open(spark: SparkSession, path: str, layout: Layout, options: StudyOptions)
     return delivery
 
 
-def _encounters(delivery: Delivery, options: StudyOptions) -> DataFrame:
-    clean = partial(clean_encounters, legacy_nan=options.legacy_nan)
-    if not options.site_files and "enc_date" not in delivery.totals.supplied_fields:
-        return clean(delivered_encounters(delivery).drop("enc_date"))
-    if options.site_files and not options.date_formats:
-        return clean(encounters_dated_per_file(delivery))
-    formats = options.date_formats or date_formats_of_extract(delivery)
-    return clean(delivered_encounters(delivery), date_formats=formats)
-
-
 def _report(deliveries: Sequence[Delivery], master: DataFrame) -> StudyReport:
     # One row per label of the smoking rules at most.
     smoking_groups = dict(master.groupBy("smoking_group").count().collect())

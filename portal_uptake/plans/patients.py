@@ -23,26 +23,26 @@ from portal_uptake.sources.csv_outputs import write_table
 from portal_uptake.sources.tables import read_patient_rows
 
 
+def trim_ids(rows: DataFrame, *, legacy_nan: bool = False) -> DataFrame:
+    """Trim the ids of conformed rows, keeping case and leading zeros. With ``legacy_nan``, null reads ``nan``."""
+    patient_id = F.col("patient_id")
+    return rows.withColumn("patient_id", trimmed(null_to_nan(patient_id) if legacy_nan else patient_id))
+
+
 def standardize(rows: DataFrame, *, legacy_nan: bool = False) -> DataFrame:
     """Trim the id and the categories of conformed rows, and label every gap ``Missing``.
 
     A category that the extract lacks is added as ``Missing``. With ``legacy_nan``, nulls in the columns that
     it has become the text ``nan`` instead. Other columns pass through.
     """
-    return rows.withColumns(_standard_columns(tuple(rows.columns), legacy_nan))
+    return trim_ids(rows, legacy_nan=legacy_nan).withColumns(_standard_labels(tuple(rows.columns), legacy_nan))
 
 
 def clean_rows(
     rows: DataFrame, *, legacy_nan: bool = False, smoking_rules: Sequence[Rule] = SMOKING_RULES
 ) -> DataFrame:
     """Give every conformed row the ten clean columns, followed by any other columns that it came with."""
-    others = [name for name in rows.columns if name not in CLEAN_COLUMNS]
-    return (
-        standardize(rows, legacy_nan=legacy_nan)
-        .withColumns(_derived_columns(tuple(smoking_rules)))
-        .withColumn("smoking_status", F.col("smoking_group"))
-        .select(*CLEAN_COLUMNS, *others)
-    )
+    return _clean_categories(trim_ids(rows, legacy_nan=legacy_nan), legacy_nan, smoking_rules)
 
 
 def first_per_patient(rows: DataFrame) -> DataFrame:
@@ -54,13 +54,13 @@ def clean_patients(
     rows: DataFrame, *, legacy_nan: bool = False, smoking_rules: Sequence[Rule] = SMOKING_RULES
 ) -> DataFrame:
     """One clean row per patient from conformed rows. All null ids together are one patient."""
-    cleaned = clean_rows(rows, legacy_nan=legacy_nan, smoking_rules=smoking_rules)
-    return first_per_patient(cleaned).select(*CLEAN_COLUMNS)
+    kept = first_per_patient(trim_ids(rows, legacy_nan=legacy_nan))
+    return _clean_categories(kept, legacy_nan, smoking_rules).select(*CLEAN_COLUMNS)
 
 
 def listed_ids(rows: DataFrame) -> DataFrame:
     """The non-null ids of ``clean_patients``, found without sorting."""
-    return rows.select(trimmed(F.col("patient_id")).alias("patient_id")).dropna().distinct()
+    return trim_ids(rows).select("patient_id").dropna().distinct()
 
 
 def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,15 +104,25 @@ def activation_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _clean_categories(rows: DataFrame, legacy_nan: bool, smoking_rules: Sequence[Rule]) -> DataFrame:
+    others = [name for name in rows.columns if name not in CLEAN_COLUMNS]
+    return (
+        rows.withColumns(_standard_labels(tuple(rows.columns), legacy_nan))
+        .withColumns(_derived_columns(tuple(smoking_rules)))
+        .withColumn("smoking_status", F.col("smoking_group"))
+        .select(*CLEAN_COLUMNS, *others)
+    )
+
+
 # Building these expressions takes hundreds of calls into the JVM, and streams need them for every batch.
 @lru_cache
-def _standard_columns(present: tuple[str, ...], legacy_nan: bool) -> dict[str, Column]:
+def _standard_labels(present: tuple[str, ...], legacy_nan: bool) -> dict[str, Column]:
     def raw(name: str) -> Column:
         if name not in present:
             return F.lit(None).cast("string")
         return null_to_nan(F.col(name)) if legacy_nan else F.col(name)
 
-    return {"patient_id": trimmed(raw("patient_id")), **{name: standard_label(raw(name)) for name in RAW_CATEGORIES}}
+    return {name: standard_label(raw(name)) for name in RAW_CATEGORIES}
 
 
 @lru_cache

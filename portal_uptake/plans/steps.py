@@ -11,7 +11,7 @@ from portal_uptake.functions.text import trimmed
 from portal_uptake.operators.numbering import number_rows
 from portal_uptake.plans.encounters import load_encounters, load_undated_encounters, roll_up
 from portal_uptake.plans.master import attach_totals, load_undated_master
-from portal_uptake.plans.patients import first_per_patient, load_patients, standardize
+from portal_uptake.plans.patients import first_per_patient, load_patients, standardize, trim_ids
 from portal_uptake.plans.summaries import STUDY_SUMMARIES, group_rates
 from portal_uptake.sources.tables import read_encounter_rows, read_patient_rows
 
@@ -52,8 +52,7 @@ def recode_smoking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row that stands for each patient, with its place in the extract and its uncleaned categories."""
-    rows = read_patient_rows(spark, data_dir)
-    return first_per_patient(rows.withColumn("patient_id", trimmed(F.col("patient_id"))))
+    return first_per_patient(trim_ids(read_patient_rows(spark, data_dir)))
 
 
 def parse_encounter_date(spark: SparkSession, data_dir: str) -> DataFrame:
