@@ -30,8 +30,8 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str)
 def watch_csv(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
     """Stream the headed CSV files that land under ``folder``; a header unlike ``schema`` stops the stream.
 
-    Quoted line breaks make each file one task, so large extracts should land as many files. Where no field
-    spans lines, ``multiLine="false"`` lets Spark split the files too.
+    Records end in LF. Quoted line breaks make each file one task, so large extracts should land as many files.
+    Where no field spans lines, ``multiLine="false"`` lets Spark split the files too.
     """
     dialect = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
     return spark.readStream.schema(schema).options(**dialect | options).csv(str(folder))
