@@ -14,11 +14,16 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from portal_uptake.sources.files import remove_folder
+
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = "spark.portalUptake.rowsPerTask"
 BROADCAST_BYTES = "spark.portalUptake.broadcastBytes"
 
+# Row groups stay small even where single rows hold megabytes.
+_WORK_TABLE_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for the study's jobs. Without ``master``, the one given to spark-submit is used."""
@@ -87,6 +92,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and read it back.
+
+    Unlike ``materialize``, this replaces the plan's size estimate with the size of the files. Loops need that:
+    an estimate that is multiplied in every step soon takes longer to work out than the step itself.
+    """
+    return _write_and_read(df, new_work_folder(df.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``store``, whose tables are removed when the ``with`` block ends."""
+    folder = new_work_folder(spark, "scratch")
+    try:
+        yield lambda df: _write_and_read(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove_folder(spark, folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions side by side, so that a small one does not leave the cluster idle.
 
@@ -98,6 +122,14 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in started]
 
 
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    spark = df.sparkSession
+    # Nothing reads the shuffles behind a written table again, so their disk space is given back at once.
+    with temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.options(**_WORK_TABLE_OPTIONS).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="portal-uptake-", ignore_cleanup_errors=True)
