@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.operators.joins import join_lookup
-from portal_uptake.session import materialize, rows_per_task
+from portal_uptake.operators.joins import Lookup
+from portal_uptake.session import rows_per_task, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,15 +20,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of
     passes. Once the edges that remain fit into one task, that task finishes the job.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = store(edges.select("a", "b"))
     merges: list[DataFrame] = []
     while edges.count() > rows_per_task(edges.sparkSession):
-        merges.append(materialize(_lowest_neighbour(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(store(_lowest_neighbour(edges, seed=len(merges))))
+        edges = store(_contract(edges, merges[-1]))
 
     components = _components_of_small_graph(edges)
     for merged in reversed(merges):
-        found = join_lookup(merged, components.withColumnRenamed("node", "into"), ["into"], "left")
+        found = Lookup.of(store(components.withColumnRenamed("node", "into"))).join_to(merged, ["into"], "left")
         components = found.select("node", F.coalesce("component", "into").alias("component"))
     return components
 
@@ -43,8 +43,9 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    is_small = Lookup.of(merged).is_small
     for end in ("a", "b"):
-        edges = join_lookup(edges, merged.toDF(end, f"{end}_into"), [end])
+        edges = Lookup(merged.toDF(end, f"{end}_into"), is_small).join_to(edges, [end])
     return (
         edges.where(F.col("a_into") != F.col("b_into"))
         .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))

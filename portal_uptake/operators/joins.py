@@ -36,20 +36,26 @@ class Lookup:
         """Measure a table that is cheap to read again, such as a materialized one."""
         return cls(stored, fits_broadcast(stored))
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows`` to the table; ``how`` is ``inner`` or a left join. Null keys match.
 
         A small table is broadcast, so ``rows`` is not shuffled. Otherwise the rows of hot keys are spread over
-        several tasks by a hash of their other columns.
+        several tasks by a hash of their other columns. Hot keys are found in ``key_counts``, a table of the keys
+        and their number of ``rows``. Without it, ``rows`` is computed once more to draw a sample.
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), keys, how)
-        return _salted_join(rows, self.table, keys, how)
+        hot_keys = _hot_keys(_sampled_counts(rows, keys) if key_counts is None else key_counts, keys)
+        return _salted_join(rows, self.table, keys, how, F.broadcast(hot_keys))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Compute ``lookup`` once and join ``rows`` to it, as ``Lookup.join_to`` does."""
-    return Lookup.of(materialize(lookup)).join_to(rows, keys, how)
+    return Lookup.of(materialize(lookup)).join_to(rows, keys, how, key_counts)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -63,9 +69,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size <= broadcast_bytes(df.sparkSession)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: DataFrame) -> DataFrame:
     def with_salt_count(df: DataFrame) -> DataFrame:
         marked = df.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.fillna({"_salts": 1}).drop("_key_hash")
@@ -75,15 +79,18 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_null_safe(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hashes of the keys that need more than one task, with how many. The sample affects balance only."""
-    task_rows = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
-    tasks_needed = F.ceil(F.count("*") / (fraction * task_rows))
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimated rows per key. The sample affects balance only."""
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return sample.groupBy(*keys).agg((F.count("*") / fraction).alias("rows"))
+
+
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys that need more than one task, with how many."""
+    tasks_needed = F.ceil(F.sum("rows") / rows_per_task(key_counts.sparkSession))
     return materialize(
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        key_counts.groupBy(F.xxhash64(*keys).alias("_key_hash"))
         .agg(F.least(tasks_needed, F.lit(_MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
