@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -78,6 +78,10 @@ def in_blocks(
             yield batch.slice(start, end - start)
 
 
+def columns_of(rows: Sequence[Sequence[Any]], *names: str) -> Columns:
+    return {name: [row[place] for row in rows] for place, name in enumerate(names)}
+
+
 def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that turns columns by name into an Arrow batch of a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

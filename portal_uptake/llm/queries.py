@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from portal_uptake.llm.bpe_encoding import decode, encode
 from portal_uptake.llm.bpe_vocabulary import tokenizer_path
 from portal_uptake.llm.decontamination import find_leaks
+from portal_uptake.llm.jaccard_join import Similarity, near_duplicate_classes
+from portal_uptake.llm.katz import score, train
 from portal_uptake.llm.licenses import common_notices, find_licenses
 from portal_uptake.llm.quality import assess_quality
 from portal_uptake.llm.secret_scan import LEARNED, PATTERNS, find_secrets, label_examples, learn_formats
 from portal_uptake.llm.sharding import assign_shards
+from portal_uptake.llm.substring_dedup import remove_repeated_substrings
 from portal_uptake.llm.token_counts import count_tokens
 from portal_uptake.operators.joins import join_null_safe
 from portal_uptake.sources.tables import read_table
@@ -65,6 +68,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "matched_tokens")
 
 
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a Katz backoff model that was trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
+    model = train(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and reject the short, the repetitive and those that are mostly boilerplate."""
     statistics = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -72,6 +86,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *statistics, "base_failed", "kept", "n_removed_lines", "n_words_left")
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of 85% similarity in their 4-word shingles connect."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4, percent=85))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the 100-byte strings that occurred earlier, and give a digest of what is left."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licenses whose usual notices each document quotes, with the highest containment among them."""
     docs = read_table(spark, data_dir, "documents")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.documents import Columns, in_blocks, map_blocks, texts_of, with_text
+from portal_uptake.llm.documents import Columns, columns_of, in_blocks, map_blocks, texts_of, with_text
 from portal_uptake.llm.secret_formats import Automaton, infer_automaton
 
 # Per kind: the pattern, the group that holds the secret, and the fewest characters that this group must have.
@@ -71,7 +71,7 @@ def label_examples(docs: DataFrame) -> DataFrame:
         rows = [(kind, value, True) for kind, value in secrets]
         rows += [("word", value, False) for value in others if value.isalpha()]
         rows += [("number", value, False) for value in others if value.isdigit()]
-        return {name: [row[place] for row in rows] for place, name in enumerate(("label", "value", "is_secret"))}
+        return columns_of(rows, "label", "value", "is_secret")
 
     return map_blocks(texts_of(docs).select("text"), work, "label string, value string, is_secret boolean")
 
