@@ -3,7 +3,8 @@
 A suffix is of type S if it is smaller than the next one, and otherwise of type L. The S suffixes that follow an L
 suffix are seeds. They are sorted by recursion on a text of at most half the length. One rising scan then induces the
 order of the L suffixes from them, and one falling scan that of the S suffixes. The tuples in the queues also carry
-each suffix's common prefix with its neighbour.
+each suffix's common prefix with its neighbour. The recursion ends at a text that can be sorted within the memory
+budget.
 
 The text and the seeds' names are held in memory. The suffix and common-prefix arrays are not: they exist only as
 streams of batches, and as the queues' content.
@@ -23,6 +24,8 @@ from portal_uptake.llm.spilling_queue import RunLists, SpillingQueue, SpillSpace
 Batch = tuple[np.ndarray, np.ndarray]
 
 _NEVER = np.iinfo(np.int32).max
+_BATCH_ROWS = 32_768
+_DOUBLING_BYTES_PER_NAME = 40
 
 
 def falling_suffixes(symbols: np.ndarray, space: SpillSpace) -> Iterator[Batch]:
@@ -47,8 +50,8 @@ def _rising_seeds(text: np.ndarray, seeds: np.ndarray, space: SpillSpace) -> Ite
     if not len(seeds):
         return
     names = _name_seeds(text, seeds)
-    if names.max() + 1 == len(seeds):
-        batches: Iterable[Batch] = [(stable_order(names), np.zeros_like(names))]
+    if names.max() + 1 == len(seeds) or _DOUBLING_BYTES_PER_NAME * len(names) <= space.memory_bytes:
+        batches = _rising_by_doubling(names)
     else:
         batches = _reversed(falling_suffixes(names, space), space)
     previous = len(text) - 1
@@ -59,6 +62,28 @@ def _rising_seeds(text: np.ndarray, seeds: np.ndarray, space: SpillSpace) -> Ite
         previous = positions[-1]
 
 
+def _rising_by_doubling(names: np.ndarray) -> Iterator[Batch]:
+    """Sort in memory the suffixes of a text whose last symbol is unique, by prefixes that double in length."""
+    ranks = np.zeros_like(names)
+    tied, depth = _split_ties(ranks, np.arange(len(names), dtype=np.int32), names), 1
+    while len(tied):
+        keys = np.cumsum(run_starts(ranks[tied])) * len(names) + ranks[tied + depth]
+        tied, depth = _split_ties(ranks, tied, keys), 2 * depth
+    text, order = np.append(names, np.int32(-1)), np.full(len(names) + 1, len(names))
+    order[ranks + 1] = np.arange(len(names))
+    for start in range(0, len(names), _BATCH_ROWS):
+        part = order[start : start + _BATCH_ROWS + 1]
+        yield part[1:], _extend(text, part[1:], part[:-1], np.zeros(len(part) - 1, np.int32))
+
+
+def _split_ties(ranks: np.ndarray, tied: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Refine ``ranks``, the numbers of smaller items, by keys that rise with them. Returns what is still tied."""
+    order = stable_order(keys)
+    tied, splits, places = tied[order], run_starts(keys[order]), np.arange(len(tied), dtype=np.int32)
+    ranks[tied] += np.maximum.accumulate(places * splits) - np.maximum.accumulate(places * run_starts(ranks[tied]))
+    return tied[~(splits & np.append(splits[1:], True))]
+
+
 def _name_seeds(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Rank the stretches from each seed to the next, a few symbols at a time. Equal stretches get equal names.
 
@@ -67,7 +92,6 @@ def _name_seeds(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     ends = np.append(seeds[1:], np.int32(len(text) - 1))
     padding = int(text.max()) + 2
     symbol_bits = padding.bit_length()
-    # A stretch's rank is the number of smaller ones. ``tied`` lists those that may still differ from their peers.
     ranks, tied, depth = np.zeros(len(seeds), np.int32), np.arange(len(seeds), dtype=np.int32), 0
     while len(tied):
         keys = np.cumsum(run_starts(ranks[tied])) - 1
@@ -76,10 +100,8 @@ def _name_seeds(text: np.ndarray, seeds: np.ndarray) -> np.ndarray:
             keys <<= symbol_bits
             keys |= np.where(starts + depth <= stops, text.take(starts + depth, mode="clip") + 1, padding)
             depth += 1
-        order = stable_order(keys)
-        tied, splits, places = tied[order], run_starts(keys[order]), np.arange(len(tied), dtype=np.int32)
-        ranks[tied] += np.maximum.accumulate(places * splits) - np.maximum.accumulate(places * run_starts(ranks[tied]))
-        tied = tied[~(splits & np.append(splits[1:], True)) & (starts + depth <= stops + 1)[order]]
+        tied = _split_ties(ranks, tied, keys)
+        tied = tied[seeds[tied] + depth <= ends[tied] + 1]
     is_rank = np.zeros(len(seeds), bool)
     is_rank[ranks] = True
     return (np.cumsum(is_rank, dtype=np.int32) - 1)[ranks]
@@ -165,10 +187,12 @@ def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) ->
 
 def _extend(text: np.ndarray, positions: np.ndarray, others: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Lengthen known common prefixes, in place, up to the first difference."""
-    growing = np.flatnonzero(text[positions + common] == text[others + common])
+    growing, here, there = np.arange(len(common)), positions + common, others + common
+    steps = 0
     while len(growing):
+        same = np.flatnonzero(text[steps:].take(here) == text[steps:].take(there))
+        growing, here, there, steps = growing.take(same), here.take(same), there.take(same), steps + 1
         common[growing] += 1
-        growing = growing[text[positions[growing] + common[growing]] == text[others[growing] + common[growing]]]
     return common
 
 

@@ -40,7 +40,7 @@ _SPANS = "array<struct<start long, end long>>"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, window: int = 100, sort_bytes: int = 4 * 1024 * 1024, queue_bytes: int = 32 * 1024 * 1024
+    docs: DataFrame, window: int = 100, sort_bytes: int = 4 * 1024 * 1024, queue_bytes: int = 64 * 1024 * 1024
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``window`` bytes which also starts earlier.
 
