@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from portal_uptake.llm.arrays import bytes_of
-from portal_uptake.llm.bpe_vocabulary import Memo, Vocabulary, byte_letters, share_tokenizer
+from portal_uptake.llm.bpe_vocabulary import Memo, Vocabulary, byte_letters, map_chunks, share_tokenizer
 from portal_uptake.llm.documents import Columns, in_blocks, map_batches, texts_of
 
 TOKEN_ID = np.dtype("<u4")
@@ -31,10 +31,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vocabulary = Vocabulary(tokenizer.value)
         encoder = PrefixEncoder(vocabulary)
-        ids_of = vocabulary.fold(lambda word: _packed(*encoder.encode(word)), _packed, b"".join)
+        ids_of = vocabulary.chunk_function(lambda word: _packed(*encoder.encode(word)), _packed, b"".join)
         for block in in_blocks(batches, "text"):
-            token_ids = [ids_of(text) for text in block["text"].to_pylist()]
-            counts = [len(ids) // TOKEN_ID.itemsize for ids in token_ids]
+            token_ids = pc.binary_join(map_chunks(block["text"], ids_of, pa.binary()), b"")
+            counts = pc.divide(pc.binary_length(token_ids), TOKEN_ID.itemsize)
             yield {"doc_id": block["doc_id"], "n_tokens": counts, "token_ids": token_ids}
 
     return map_batches(texts_of(docs), work, "doc_id long, n_tokens long, token_ids binary")
@@ -73,8 +73,8 @@ class PrefixEncoder:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._merges = vocabulary.merges
         # Each token's rank and its two parts. Single symbols exist before the first merge.
-        self._origin = dict.fromkeys(vocabulary.symbols, (-1, None, None))
-        spellings = {symbol: _letters([symbol]) for symbol in vocabulary.symbols}
+        self._origin = dict.fromkeys(vocabulary.symbols.values(), (-1, None, None))
+        spellings = {symbol: letter for letter, symbol in vocabulary.symbols.items()}
         for (left, right), (rank, token) in self._merges.items():
             # A token whose parts never meet, because an earlier merge takes their bytes, is in no encoding.
             if left in spellings and right in spellings and self._stay_apart((left, right), until=rank):
@@ -87,17 +87,17 @@ class PrefixEncoder:
         self._suffixes.make_automaton()
         self._compatible = Memo(self._stay_apart)
 
-    def encode(self, symbols: list[int]) -> list[int]:
+    def encode(self, word: str) -> list[int]:
         compatible = self._compatible
         # For the prefix that ends at each symbol: its last token, and that token's length.
-        last: list[tuple[int, int] | None] = [None] * len(symbols)
-        for end, match in self._suffixes.iter(_letters(symbols)):
+        last: list[tuple[int, int] | None] = [None] * len(word)
+        for end, match in self._suffixes.iter(word):
             if last[end] is None:
                 token, length = match
                 if length > end or compatible[last[end - length][0], token]:
                     last[end] = match
 
-        tokens, end = [], len(symbols) - 1
+        tokens, end = [], len(word) - 1
         while end >= 0:
             token, length = last[end]
             tokens.append(token)
@@ -122,10 +122,6 @@ class PrefixEncoder:
         return False
 
 
-def _letters(symbols: list[int]) -> str:
-    return "".join([chr(symbol + 1) for symbol in symbols])
-
-
 def _packed(*tokens: int) -> bytes:
     return struct.pack(f"<{len(tokens)}I", *tokens)
 

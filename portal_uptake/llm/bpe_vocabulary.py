@@ -5,19 +5,27 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Hashable, Iterable
+import string
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any, TypeVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from portal_uptake.llm.arrays import bytes_of
+
 Value = TypeVar("Value")
 
-# Unicode's white space. A chunk is a run of other characters with the white space before it.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
+_IS_SPACE, _IS_STOP, _IS_LETTER = (
+    np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, ".,;:!?", string.ascii_letters)
+)
+# The last but one bytes of the white space characters beyond ASCII.
+_MAY_LEAD_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _PROBE = "It's 12.5%  up.\n\n\tNew:\r\n é "
 
 
@@ -33,15 +41,35 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     return spark.sparkContext.broadcast(content)
 
 
+def map_chunks(texts: pa.Array, function: Callable[[str], Any], kind: pa.DataType) -> pa.ListArray:
+    """For each text, the list of what ``function`` makes of its chunks. It is called once per distinct chunk.
+
+    Texts are cut only where no word of a tokenizer can continue: before white space that follows something else, and
+    between a letter and a stop.
+    """
+    data, offsets = bytes_of(texts)
+    ends = np.flatnonzero((_IS_SPACE | _IS_STOP)[data])
+    last, last_but_one = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends] = _IS_LETTER[last] | (_IS_SPACE[data[ends]] & ~_IS_SPACE[last] & ~_MAY_LEAD_SPACE[last_but_one])
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    values = pa.array(list(map(function, chunks.dictionary.to_numpy(zero_copy_only=False))), kind)
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), values.take(chunks.indices))
+
+
 class Memo(dict):
-    """Remembers a function's results, and starts afresh once it holds ``limit`` of them."""
+    """Remembers a function's results, and starts afresh once they take about ``max_bytes``."""
 
-    def __init__(self, function: Callable[[Any], Any], limit: int = 400_000) -> None:
-        self._function, self._limit = function, limit
+    def __init__(self, function: Callable[[Any], Any], max_bytes: int = 64 * 1024 * 1024) -> None:
+        self._function, self._max_bytes, self._bytes = function, max_bytes, 0
 
-    def __missing__(self, key: Hashable) -> Any:
-        if len(self) >= self._limit:
+    def __missing__(self, key: str | tuple) -> Any:
+        if self._bytes >= self._max_bytes:
             self.clear()
+            self._bytes = 0
+        self._bytes += 120 + 4 * len(key)
         value = self[key] = self._function(key)
         return value
 
@@ -61,7 +89,8 @@ class Vocabulary:
         flags = ("normalized", "single_word", "lstrip", "rstrip")
         added = spec["added_tokens"]
         _require(not any(token[flag] for token in added for flag in flags), "has added tokens that depend on context")
-        _require(not any(re.search(r"\s", token["content"]) for token in added), "has added tokens with white space")
+        divisible = any(re.search(r"[\s.,;:!?]", token["content"]) for token in added)
+        _require(not divisible, "has added tokens with white space or stops")
 
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         self.special: dict[str, int] = {token["content"]: token["id"] for token in added}
@@ -78,30 +107,31 @@ class Vocabulary:
 
         letters = byte_letters()
         _require(all(letter in ids and letter + word_end in ids for letter in letters), "lacks tokens for some bytes")
-        self._inner = {letter: ids[letter] for letter in letters}
-        self._final = {letter: ids[letter + word_end] for letter in letters}
-        self.symbols = {*self._inner.values(), *self._final.values()}
+        # The single symbols that words start out as, by their letter. A word's last letter is shifted to mark it.
+        self._end_shift = 512 if word_end else 0
+        self.symbols = {letter: ids[letter] for letter in letters}
+        self.symbols |= {self._marked(letter): ids[letter + word_end] for letter in letters}
 
         front = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        by_chunks = [word for chunk in _CHUNK.findall(_PROBE) for word in self._words(chunk)]
-        _require(by_chunks == self._words(_PROBE), "has words that reach across white space")
-
-    def spell(self, word: str) -> list[int]:
-        """The symbols that a word starts out as, one per byte."""
-        return [*map(self._inner.__getitem__, word[:-1]), self._final[word[-1]]]
+        by_chunks = map_chunks(pa.array([_PROBE]), self._words, pa.list_(pa.string())).flatten(recursive=True)
+        _require(by_chunks.to_pylist() == self._words(_PROBE), "has words that reach across white space")
+        _require(len(self._words(" miXed")) == 1, "splits a run of letters, or the space before it from it")
 
-    def fold(
+    def chunk_function(
         self,
-        of_word: Callable[[list[int]], Value],
+        of_word: Callable[[str], Value],
         of_special: Callable[[int], Value],
         combine: Callable[[Iterable[Value]], Value],
     ) -> Callable[[str], Value]:
-        """A function that combines, in order, the values of a text's words and special tokens."""
-        word_values = Memo(lambda word: of_word(self.spell(word)))
+        """A function that combines, in order, the values of a chunk's words and special tokens.
+
+        ``of_word`` gets a word in the letters of ``symbols``.
+        """
+        word_values = Memo(lambda word: of_word(self._marked(word)))
 
         def of_chunk(chunk: str) -> Value:
             values = []
@@ -112,8 +142,16 @@ class Vocabulary:
                     values += map(word_values.__getitem__, self._words(part))
             return combine(values)
 
+        # Most chunks are one word of Latin letters. The library is asked about each letter, not each of those words.
+        spellings = {letter: "".join(self._words(letter)) for letter in _LATIN_LETTERS}
+        plain = {letter: own for letter, own in spellings.items() if self._words(f"a{letter}a") == [f"a{own}a"]}
+        is_plain = re.compile(f" ?[{''.join(plain)}]+").fullmatch
+        respelling = str.maketrans(plain | {" ": self._words(" a")[0][:-1]})
         chunk_values = Memo(of_chunk)
-        return lambda text: combine(map(chunk_values.__getitem__, _CHUNK.findall(text)))
+        return lambda chunk: word_values[chunk.translate(respelling)] if is_plain(chunk) else chunk_values[chunk]
+
+    def _marked(self, word: str) -> str:
+        return word[:-1] + chr(ord(word[-1]) + self._end_shift)
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]

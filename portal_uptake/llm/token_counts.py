@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from portal_uptake.llm.bpe_vocabulary import Vocabulary, share_tokenizer
+from portal_uptake.llm.bpe_vocabulary import Vocabulary, map_chunks, share_tokenizer
 from portal_uptake.llm.documents import Columns, in_blocks, map_batches, texts_of
 
 
@@ -24,24 +25,25 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         vocabulary = Vocabulary(tokenizer.value)
-        count = vocabulary.fold(lambda word: len(word) - count_merges(word, vocabulary.merges), lambda _: 1, sum)
+        count = vocabulary.chunk_function(lambda word: len(word) - count_merges(word, vocabulary), lambda _: 1, sum)
         for block in in_blocks(batches, "text"):
-            counts = [count(text) for text in block["text"].to_pylist()]
+            per_chunk = map_chunks(block["text"], count, pa.int64())
+            counts = np.diff(np.append(0, np.cumsum(per_chunk.values))[per_chunk.offsets])
             yield {"doc_id": block["doc_id"], "n_bytes": pc.binary_length(block["text"]), "n_tokens": counts}
 
     return map_batches(texts_of(docs), work, "doc_id long, n_bytes long, n_tokens long")
 
 
-def count_merges(word: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> int:
+def count_merges(word: str, vocabulary: Vocabulary) -> int:
     """How many merges a word's symbols go through, lowest rank first and leftmost among equals.
 
     The symbols form a doubly linked list and their adjacent pairs wait in a heap, so n symbols take O(n log n).
     A pair that has lost one of its symbols stays in the heap and is skipped when it comes up.
     """
     # The final None stands both after the last symbol and, as index -1, before the first.
-    symbols = [*word, None]
+    symbols, merges = [*map(vocabulary.symbols.get, word), None], vocabulary.merges
     before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
-    heap = [(merge, place) for place, merge in enumerate(map(merges.get, pairwise(word))) if merge]
+    heap = [(merge, place) for place, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
     heapify(heap)
     done = 0
     while heap:

@@ -4,16 +4,17 @@ import hashlib
 import json
 import random
 import struct
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from portal_uptake.llm.bpe_encoding import PrefixEncoder, decode, encode
-from portal_uptake.llm.bpe_vocabulary import Memo, Vocabulary, byte_letters, tokenizer_path
+from portal_uptake.llm.bpe_vocabulary import Memo, Vocabulary, byte_letters, map_chunks, tokenizer_path
 from portal_uptake.llm.queries import TOKENIZER, bpe_round_trip, document_token_counts
 from portal_uptake.llm.token_counts import count_merges, count_tokens
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, frame, sample_rows
@@ -31,9 +32,14 @@ def content_of(name):
 def tools(content):
     """The library's tokenizer, and this package's functions from a text to its ids and to their number."""
     vocabulary = Vocabulary(content)
-    ids_of = vocabulary.fold(PrefixEncoder(vocabulary).encode, lambda token: [token], lambda parts: sum(parts, []))
-    count = vocabulary.fold(lambda word: len(word) - count_merges(word, vocabulary.merges), lambda _: 1, sum)
-    return Tokenizer.from_str(content), ids_of, count
+    ids_of = vocabulary.chunk_function(PrefixEncoder(vocabulary).encode, lambda token: [token], lambda ids: sum(ids, []))
+    count = vocabulary.chunk_function(lambda word: len(word) - count_merges(word, vocabulary), lambda _: 1, sum)
+
+    def values(function, kind, text):
+        return map_chunks(pa.array([text]), function, kind).flatten(recursive=True).to_pylist()
+
+    library = Tokenizer.from_str(content)
+    return library, partial(values, ids_of, pa.list_(pa.int64())), lambda text: sum(values(count, pa.int64(), text))
 
 
 def expected_round_trip(name, text):
@@ -58,6 +64,14 @@ def test_any_text_gets_the_ids_of_the_library(name, text):
     assert (ids_of(text), count(text)) == (ids, len(ids))
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, BYTE_TOKENIZER])
+def test_latin_letters_and_white_space_in_every_position(name):
+    library, ids_of, _ = tools(content_of(name))
+    characters = [character for character in map(chr, range(0x3001)) if ord(character) < 0x260 or character.isspace()]
+    text = "".join(f"{c}{c} a{c}  {c}a{c}. x{c}\n{c}'s " for c in characters)
+    assert ids_of(text) == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(10))
 def test_random_merges_with_ties_and_unreachable_tokens(seed):
     draw, tokens, merges = random.Random(seed), ["a", "b"], []
@@ -77,8 +91,8 @@ def test_a_token_that_is_used_before_it_is_made_is_refused():
 
 
 def test_the_memo_stays_within_its_limit():
-    memo = Memo(str, limit=3)
-    assert [memo[number] for number in range(10)] == list("0123456789") and len(memo) <= 3
+    memo = Memo(int, max_bytes=300)
+    assert [memo[digit] for digit in "0123456789"] == list(range(10)) and len(memo) <= 3
 
 
 @pytest.mark.parametrize("name", [TOKENIZER, BYTE_TOKENIZER])
