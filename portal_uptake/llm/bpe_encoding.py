@@ -18,6 +18,10 @@ from portal_uptake.llm.documents import Columns, in_blocks, map_batches, texts_o
 
 TOKEN_ID = np.dtype("<u4")
 
+_ENCODED = "doc_id long, n_tokens long, token_ids binary"
+# Ids and decoded text take several times the space of the input.
+_BLOCK_BYTES = 2 * 1024 * 1024
+
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every whole text, without adding special tokens. Those spelled out in a text become their ids.
@@ -27,17 +31,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     empty text has no tokens. Nothing is shuffled.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        vocabulary = Vocabulary(tokenizer.value)
-        encoder = PrefixEncoder(vocabulary)
-        ids_of = vocabulary.chunk_function(lambda word: _packed(*encoder.encode(word)), _packed, b"".join)
-        for block in in_blocks(batches, "text"):
-            token_ids = pc.binary_join(map_chunks(block["text"], ids_of, pa.binary()), b"")
-            counts = pc.divide(pc.binary_length(token_ids), TOKEN_ID.itemsize)
-            yield {"doc_id": block["doc_id"], "n_tokens": counts, "token_ids": token_ids}
-
-    return map_batches(texts_of(docs), work, "doc_id long, n_tokens long, token_ids binary")
+    return map_batches(texts_of(docs), lambda batches: _encoded(batches, Vocabulary(tokenizer.value)), _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -49,17 +43,24 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     tokenizer = share_tokenizer(encoded.sparkSession, tokenizer_file)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        pieces, separator = _pieces(Vocabulary(tokenizer.value))
+        decoder = _Decoder(Vocabulary(tokenizer.value))
         for block in in_blocks(batches, "token_ids"):
-            data, offsets = bytes_of(block["token_ids"].fill_null(b""))
-            tokens = pieces.take(np.minimum(data.view(TOKEN_ID), len(pieces) - 1))
-            known_before = np.append(0, np.cumsum(tokens.is_valid().to_numpy(zero_copy_only=False)))
-            per_text = pa.ListArray.from_arrays(known_before[offsets // TOKEN_ID.itemsize], tokens.drop_null())
-            texts = [text.decode(errors="replace") for text in pc.binary_join(per_text, separator).to_pylist()]
-            yield dict(zip(block.column_names, block.columns), text=texts)
+            yield dict(zip(block.column_names, block.columns), text=decoder.decode(block["token_ids"]))
 
-    schema = "doc_id long, n_tokens long, token_ids binary, text string"
-    return map_batches(encoded.select("doc_id", "n_tokens", "token_ids"), work, schema)
+    return map_batches(encoded.select("doc_id", "n_tokens", "token_ids"), work, f"{_ENCODED}, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``decode(encode(docs))`` with one Python process per task instead of two."""
+    tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        vocabulary = Vocabulary(tokenizer.value)
+        decoder = _Decoder(vocabulary)
+        for block in _encoded(batches, vocabulary):
+            yield dict(block, text=decoder.decode(block["token_ids"]))
+
+    return map_batches(texts_of(docs), work, f"{_ENCODED}, text string")
 
 
 class PrefixEncoder:
@@ -122,15 +123,32 @@ class PrefixEncoder:
         return False
 
 
-def _packed(*tokens: int) -> bytes:
-    return struct.pack(f"<{len(tokens)}I", *tokens)
+class _Decoder:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        # What each id spells, with a final None for the ids beyond the vocabulary.
+        pieces = [vocabulary.names.get(token) for token in range(max(vocabulary.names) + 2)]
+        if vocabulary.decoder:
+            byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
+            pieces = [bytes(map(byte_of.get, own)) if own and byte_of.keys() >= set(own) else own for own in pieces]
+        self._pieces = pa.array(pieces, pa.binary())
+        self._separator = b"" if vocabulary.decoder else b" "
+
+    def decode(self, token_ids: pa.Array) -> list[str]:
+        data, offsets = bytes_of(token_ids.fill_null(b""))
+        tokens = self._pieces.take(np.minimum(data.view(TOKEN_ID), len(self._pieces) - 1))
+        known_before = np.append(0, np.cumsum(np.asarray(tokens.is_valid())))
+        per_text = pa.ListArray.from_arrays(known_before[offsets // TOKEN_ID.itemsize], tokens.drop_null())
+        return [text.decode(errors="replace") for text in pc.binary_join(per_text, self._separator).to_pylist()]
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Columns]:
+    encoder = PrefixEncoder(vocabulary)
+    ids_of = vocabulary.chunk_function(lambda word: _packed(*encoder.encode(word)), _packed, b"".join)
+    for block in in_blocks(batches, "text", _BLOCK_BYTES):
+        token_ids = pc.binary_join(map_chunks(block["text"], ids_of, pa.binary()), b"")
+        counts = pc.divide(pc.binary_length(token_ids), TOKEN_ID.itemsize)
+        yield {"doc_id": block["doc_id"], "n_tokens": counts, "token_ids": token_ids}
 
 
-def _pieces(vocabulary: Vocabulary) -> tuple[pa.Array, bytes]:
-    """What each id spells, with a final null for ids beyond the vocabulary, and what stands between two tokens."""
-    names = [vocabulary.names.get(token) for token in range(max(vocabulary.names) + 2)]
-    if vocabulary.decoder is None:
-        return pa.array(names, pa.binary()), b" "
-    byte_of = {letter: byte for byte, letter in enumerate(byte_letters())}
-    spelled = [bytes(map(byte_of.get, name)) if name and byte_of.keys() >= set(name) else name for name in names]
-    return pa.array(spelled, pa.binary()), b""
+def _packed(*tokens: int) -> bytes:
+    return struct.pack(f"<{len(tokens)}I", *tokens)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.bpe_encoding import decode, encode
+from portal_uptake.llm.bpe_encoding import round_trip
 from portal_uptake.llm.bpe_vocabulary import tokenizer_path
 from portal_uptake.llm.decontamination import find_leaks
 from portal_uptake.llm.jaccard_join import Similarity, near_duplicate_classes
@@ -26,8 +26,7 @@ SHARDS = 8
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    tokenizer = tokenizer_path(TOKENIZER)
-    return decode(encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer).select(
+    return round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER)).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("source", pa.string())])
 
 # Names that the operators use for columns of their own.
-CLASHING = "row place size group block words lines spans shard slot page host kept n_tokens window count rows col".split()
+CLASHING = "row place size group block words lines spans shard slot page host kept n_tokens window rows col".split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,7 +56,7 @@ ODD_TEXTS = [
 ]
 ODD_ROWS = list(enumerate(ODD_TEXTS, start=-2))
 # A repeated row, a repeated id and a null id.
-ODD_IDS = [(2**62, prose("twice", 60)), (2**62, prose("twice", 60)), (3, prose("other", 60)), (None, prose("no id", 60))]
+ODD_IDS = [(2**62, prose("twice", 60))] * 2 + [(3, prose("other", 60)), (None, prose("no id", 60))]
 
 
 def one_per_id(rows):

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from portal_uptake.llm.bpe_encoding import PrefixEncoder, decode, encode
+from portal_uptake.llm.bpe_encoding import PrefixEncoder, decode, encode, round_trip
 from portal_uptake.llm.bpe_vocabulary import Memo, Vocabulary, byte_letters, map_chunks, tokenizer_path
 from portal_uptake.llm.queries import TOKENIZER, bpe_round_trip, document_token_counts
 from portal_uptake.llm.token_counts import count_merges, count_tokens
@@ -32,7 +32,7 @@ def content_of(name):
 def tools(content):
     """The library's tokenizer, and this package's functions from a text to its ids and to their number."""
     vocabulary = Vocabulary(content)
-    ids_of = vocabulary.chunk_function(PrefixEncoder(vocabulary).encode, lambda token: [token], lambda ids: sum(ids, []))
+    ids_of = vocabulary.chunk_function(PrefixEncoder(vocabulary).encode, lambda one: [one], lambda ids: sum(ids, []))
     count = vocabulary.chunk_function(lambda word: len(word) - count_merges(word, vocabulary), lambda _: 1, sum)
 
     def values(function, kind, text):
@@ -100,6 +100,7 @@ def test_odd_rows_are_encoded_decoded_and_counted(spark, name):
     rows, path = ODD_ROWS + ODD_IDS, tokenizer_path(name)
     expected = [(doc_id, *expected_round_trip(name, text)) for doc_id, text in rows]
     assert_same_rows(decode(encode(frame(spark, rows), path), path).collect(), expected)
+    assert_same_rows(round_trip(frame(spark, rows), path).collect(), expected)
     counts = [(doc_id, len((text or "").encode()), found[1]) for (doc_id, text), found in zip(rows, expected)]
     assert_same_rows(count_tokens(frame(spark, rows), path).collect(), counts)
     if name == BYTE_TOKENIZER:

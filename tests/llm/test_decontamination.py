@@ -14,8 +14,8 @@ SHORT = "name the largest known moon"
 
 
 def benchmark(spark):
-    rows = [(1, ITEM), (1, ITEM), (2, SHORT), (3, None), (4, ""), (5, "Yes."), (6, "1 2 Ann 3 km"), (None, prose(9, 40))]
-    return spark.createDataFrame(rows, "item_id long, text string")
+    rows = [(1, ITEM), (1, ITEM), (2, SHORT), (3, None), (4, ""), (5, "Yes."), (6, "1 2 Ann 3 km")]
+    return spark.createDataFrame([*rows, (None, prose(9, 40))], "item_id long, text string")
 
 
 def embedded(passage):

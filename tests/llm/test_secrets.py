@@ -68,7 +68,8 @@ def test_held_out_strings_are_told_apart(spark):
 def test_a_format_learned_from_assignments_is_found_bare(spark):
     bare = made_up("prefixed", 1)[0]
     rows = [(number, f"api_key = '{value}'") for number, value in enumerate(made_up("prefixed", 80))]
-    docs = frame(spark, [*rows, (100, f"é use {bare}."), (101, "internationalisation 4111111111111111 a/b/c-d_e.f/g/h/i")])
+    harmless = "internationalisation 4111111111111111 a/b/c-d_e.f/g/h/i"
+    docs = frame(spark, [*rows, (100, f"é use {bare}."), (101, harmless)])
     found = dict(find_secrets(docs, learn_formats(label_examples(docs))).collect())
     assert [span[:4] for span in found[100]] == [("format", 6, 6 + len(bare), "assign")]
     assert found[101] == []
