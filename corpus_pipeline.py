@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.bpe_encoding import decode, encode
+from portal_uptake.llm.bpe_encoding import round_trip
 from portal_uptake.llm.bpe_vocabulary import tokenizer_path
 from portal_uptake.llm.decontamination import drop_contaminated
 from portal_uptake.llm.jaccard_join import Similarity, drop_near_duplicates
@@ -42,9 +42,8 @@ def secret_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``token_ids``, with digests of them and of the text that they decode to. Null counts as empty."""
-    tokenizer = tokenizer_path(TOKENIZER)
     digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("text", 256)}
-    return decode(encode(docs, tokenizer), tokenizer).withColumns(digests).drop("text")
+    return round_trip(docs, tokenizer_path(TOKENIZER)).withColumns(digests).drop("text")
 
 
 STAGES = [
