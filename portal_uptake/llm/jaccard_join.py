@@ -218,9 +218,7 @@ def _set_summaries(texts: DataFrame, similarity: Similarity, keep: Keep) -> Data
         schema = "doc_ids array<long>, sizes array<long>, digests array<string>, shingles binary"
         blocks = briefly(numbered(map_blocks(texts, shingle, schema)))
         total = blocks.select(F.explode("sizes")).agg(F.sum("col")).first()[0] or 0
-        shared = reduce_by_key(
-            blocks.select("shingles"), lambda block: counted(unpack(block["shingles"])), total, finish=only_repeated
-        )
+        shared = reduce_by_key(blocks, lambda block: counted(unpack(block["shingles"])), total, finish=only_repeated)
         schema = "doc_id long, size long, digest string, probes array<struct<shingle long, reach long>>"
         return keep(look_up(blocks, [shared], lambda block: [unpack(block["shingles"])], summarize, schema))
 

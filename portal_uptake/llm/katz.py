@@ -181,8 +181,8 @@ def _contexts(counts: PackedTable, discounts: np.ndarray, shorter: Sequence[Leve
             counts.parts,
             lambda part: unpack(part["keys"])[1:],
             shorter,
-            lambda *found: as_part(combine_entries(terms(*found))),
-            "keys binary, values binary",
+            lambda part, *found: as_part(combine_entries(terms(part, *found))) | {"block": [part["block"]]},
+            "block long, keys binary, values binary",
         )
         return reduce_by_key(scratch(sums), entries_in, ngrams, value_columns=2, finish=weigh)
 

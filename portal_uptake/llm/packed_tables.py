@@ -4,11 +4,15 @@ A Spark row per key would shuffle many times the size of the text. Here the keys
 one partition of a table travel together, as one compressed row. A block sends each distinct key once, and the whole
 key picks the partition, so neither a frequent key nor a frequent part of one can overload a task.
 
+Between very many blocks and partitions such parcels would be nearly empty. They then go through relays, each of which
+merges the parcels of some senders for one range of hashes and splits them into narrower ranges.
+
 Keys are non-negative integers and values 64-bit integers or floats, both as arrays of shape (columns, entries).
 """
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -22,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portal_uptake.llm.arrays import hash_columns, run_starts, stable_order
-from portal_uptake.llm.documents import Columns, batch_maker, map_batches
-from portal_uptake.session import rows_per_task, store
+from portal_uptake.llm.documents import Columns, batch_maker, columns_of, map_batches
+from portal_uptake.session import materialize, rows_per_task, store
 
 Block = Mapping[str, Any]
 Entries = tuple[np.ndarray, np.ndarray]
@@ -32,6 +36,9 @@ Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # A packed entry takes so much less memory than a row that a task can hold several times as many.
 _ENTRIES_PER_ROW = 4
 _HEADER = "<cqqB?"
+# Questions and replies of a lookup. ``block`` is who asked.
+_MAIL = "table int, receiver long, block long, content binary"
+_MAIL_COLUMNS = ("table", "receiver", "block", "content")
 
 
 @dataclass(frozen=True)
@@ -110,7 +117,7 @@ def reduce_by_key(
     combine: Combine = add_up,
     finish: Callable[[Entries, int, int], Entries] | None = None,
 ) -> PackedTable:
-    """Combine the values of equal keys, first within each block and then across them, and store the result.
+    """Combine the values of equal keys, first within each stored, numbered block and then across them.
 
     ``finish`` may rework a complete partition, given also its number and the number of partitions.
     ``value_columns`` is the number of values per key in the end.
@@ -119,19 +126,26 @@ def reduce_by_key(
     schema = "block long, keys binary, values binary"
     as_batch = batch_maker(schema)
 
-    def send(block: Block) -> Columns:
-        keys, values = combine_entries(entries_of(block), combine)
-        targets, order, cuts = _routes(keys, partitions)
-        return {"block": targets, "keys": _parcels(keys, order, cuts), "values": _parcels(values, order, cuts)}
+    def exchange(senders: DataFrame, read: Callable[[Block], Entries], hop: _Hop, is_last: bool) -> DataFrame:
+        def send(block: Block) -> Columns:
+            keys, values = combine_entries(read(block), combine)
+            targets, order, cuts = _routes(keys, hop.ranges)
+            receivers = hop.receivers(block["block"], targets)
+            return {"block": receivers, "keys": _parcels(keys, order, cuts), "values": _parcels(values, order, cuts)}
+
+        def receive(parcels: pa.Table) -> pa.Table:
+            number = parcels["block"][0].as_py()
+            entries = combine_entries((_opened(parcels["keys"]), _opened(parcels["values"])), combine)
+            part = as_part(finish(entries, number, partitions) if finish and is_last else entries)
+            return pa.table(as_batch(part | {"block": [number]}))
 
-    def receive(parcels: pa.Table) -> pa.Table:
-        partition = parcels["block"][0].as_py()
-        entries = combine_entries((_opened(parcels["keys"]), _opened(parcels["values"])), combine)
-        part = as_part(finish(entries, partition, partitions) if finish else entries)
-        return pa.table(as_batch(part | {"block": [partition]}))
+        sent = map_batches(senders, lambda batches: map(send, each_block(batches)), schema)
+        return sent.groupBy("block").applyInArrow(receive, schema)
 
-    sent = map_batches(blocks, lambda batches: map(send, each_block(batches)), schema)
-    return PackedTable(store(sent.groupBy("block").applyInArrow(receive, schema)), partitions, value_columns)
+    for relay in _relay_hops(blocks, partitions):
+        blocks, entries_of = exchange(blocks, entries_of, relay, is_last=False), entries_in
+    parts = exchange(blocks, entries_of, _Hop(partitions, 1), is_last=True)
+    return PackedTable(store(parts), partitions, value_columns)
 
 
 def only_repeated(entries: Entries, *_: int) -> Entries:
@@ -152,53 +166,121 @@ def look_up(
     ``keys_of`` gives one array of keys per table, repeats allowed. ``use`` gets their values in the same order, with
     zeros for the keys that a table lacks.
     """
-    shapes = [(table.partitions, table.value_columns) for table in tables]
-    mail = "table int, partition long, block long, content binary"
-    as_mail, as_result = batch_maker(mail), batch_maker(schema)
+    hops = _relay_hops(blocks, max(table.partitions for table in tables))
+    return _look_up(blocks, tables, keys_of, use, schema, hops)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """Keys go to one of ``ranges`` ranges of hashes. Each range has a receiver for each of ``groups`` of senders."""
+
+    ranges: int
+    groups: int
+
+    def receivers(self, sender: int, targets: np.ndarray) -> np.ndarray:
+        return targets * self.groups + int(hash_columns([np.array([sender])], 1)[0]) % self.groups
+
+
+def _relay_hops(blocks: DataFrame, partitions: int) -> list[_Hop]:
+    """The fewest relays with which nobody sends or gets more parcels than a parcel has entries."""
+    max_parcels = max(math.isqrt(_ENTRIES_PER_ROW * rows_per_task(blocks.sparkSession)), 2)
+    senders = blocks.count()
+    widest = max(senders, partitions, 2)
+    steps = math.ceil(math.log(widest, max_parcels))
+    spread = math.ceil(widest ** (1 / steps))
+    return [_Hop(spread**step, math.ceil(max(senders, 1) / spread**step)) for step in range(1, steps)]
+
+
+def _look_up(
+    blocks: DataFrame,
+    tables: Sequence[PackedTable],
+    keys_of: Callable[[Block], Iterable[np.ndarray]],
+    use: Callable[[Block, list[np.ndarray]], Columns],
+    schema: str,
+    relay_hops: Sequence[_Hop],
+) -> DataFrame:
+    hops = [relay_hops[0] if relay_hops else _Hop(table.partitions, 1) for table in tables]
+    value_columns = [table.value_columns for table in tables]
+    as_result = batch_maker(schema)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in each_block(batches):
-            for table, keys in enumerate(keys_of(block)):
+            for table, (keys, hop) in enumerate(zip(keys_of(block), hops)):
                 order, is_first = _grouped(keys)
                 distinct = keys.take(order[is_first], axis=1)
-                targets, order, cuts = _routes(distinct, shapes[table][0])
-                sender = {"table": [table] * len(targets), "block": [block["block"]] * len(targets)}
-                yield sender | {"partition": targets, "content": _parcels(distinct, order, cuts)}
-
-    def answer(questions: pa.Table, part: pa.Table) -> pa.Table:
-        if not (len(questions) and len(part)):
-            return pa.table(as_mail(dict.fromkeys(("table", "partition", "block", "content"), [])))
-        asked = [unpack(content.as_py()) for content in questions["content"]]
-        found = _values_of(np.hstack(asked), _opened(part["keys"]), _opened(part["values"]))
-        replies = np.split(found, np.cumsum([keys.shape[1] for keys in asked[:-1]], dtype=np.int64), axis=1)
-        return pa.table(as_mail(questions.drop_columns("content").to_pydict() | {"content": list(map(pack, replies))}))
+                targets, order, cuts = _routes(distinct, hop.ranges)
+                yield {
+                    "table": [table] * len(targets),
+                    "receiver": hop.receivers(block["block"], targets),
+                    "block": [block["block"]] * len(targets),
+                    "content": _parcels(distinct, order, cuts),
+                }
 
     def collect(own_row: pa.Table, replies: pa.Table) -> pa.Table:
         (block,) = own_row.to_pylist()
-        received = {(reply["table"], reply["partition"]): reply["content"] for reply in replies.to_pylist()}
+        received = {(reply["table"], reply["receiver"]): reply["content"] for reply in replies.to_pylist()}
         found = []
-        for table, keys in enumerate(keys_of(block)):
-            partitions, value_columns = shapes[table]
+        for table, (keys, hop) in enumerate(zip(keys_of(block), hops)):
             order, is_first = _grouped(keys)
-            targets, sent_order, cuts = _routes(keys.take(order[is_first], axis=1), partitions)
-            values = np.zeros((value_columns, len(sent_order)), np.int64)
-            for target, places in zip(targets.tolist(), np.split(sent_order, cuts[1:])):
-                if content := received.get((table, target)):
-                    reply = unpack(content)
+            targets, sent_order, cuts = _routes(keys.take(order[is_first], axis=1), hop.ranges)
+            values = np.zeros((value_columns[table], len(sent_order)), np.int64)
+            for receiver, places in zip(hop.receivers(block["block"], targets), np.split(sent_order, cuts[1:])):
+                if (content := received.get((table, receiver))) and (reply := unpack(content)).any():
+                    # Zeros look the same in both types, so only a reply with other values tells which one it is.
                     values = values.view(reply.dtype)
                     values[:, places] = reply
             found.append(values.take(_group_numbers(order, is_first), axis=1))
         return pa.table(as_result(use(block, found)))
 
-    parts = reduce(
-        DataFrame.unionByName,
-        (table.parts.withColumn("table", F.lit(number)) for number, table in enumerate(tables)),
-    ).withColumnRenamed("block", "partition")
-    questions = map_batches(blocks, ask, mail).groupBy("table", "partition")
-    replies = questions.cogroup(parts.groupBy("table", "partition")).applyInArrow(answer, mail)
+    questions = map_batches(blocks, ask, _MAIL)
+    replies = _relayed_replies(questions, tables, relay_hops[1:]) if relay_hops else _replies(questions, tables)
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(collect, schema)
 
 
+def _replies(questions: DataFrame, tables: Sequence[PackedTable]) -> DataFrame:
+    as_mail = batch_maker(_MAIL)
+
+    def answer(parcels: pa.Table, part: pa.Table) -> pa.Table:
+        if not (len(parcels) and len(part)):
+            return pa.table(as_mail(dict.fromkeys(_MAIL_COLUMNS, [])))
+        asked = [unpack(content.as_py()) for content in parcels["content"]]
+        found = _values_of(np.hstack(asked), _opened(part["keys"]), _opened(part["values"]))
+        return pa.table(as_mail(parcels.drop_columns("content").to_pydict() | {"content": _cut_like(asked, found)}))
+
+    parts = (table.parts.withColumn("table", F.lit(number)) for number, table in enumerate(tables))
+    by_partition = reduce(DataFrame.unionByName, parts).groupBy("table", "block")
+    return questions.groupBy("table", "receiver").cogroup(by_partition).applyInArrow(answer, _MAIL)
+
+
+def _relayed_replies(questions: DataFrame, tables: Sequence[PackedTable], later_hops: Sequence[_Hop]) -> DataFrame:
+    """A relay is a block in its turn: it looks up all the keys that it got, and hands the values back."""
+    numbers = range(len(tables))
+
+    def parcels_for(relay: Block, table: int) -> list[Block]:
+        return [parcel for parcel in relay["parcels"] if parcel["table"] == table]
+
+    def keys_of(relay: Block) -> Iterator[np.ndarray]:
+        for table in numbers:
+            asked = [unpack(parcel["content"]) for parcel in parcels_for(relay, table)]
+            yield np.hstack(asked) if asked else np.zeros((0, 0), np.int64)
+
+    def hand_back(relay: Block, found: list[np.ndarray]) -> Columns:
+        rows = []
+        for table, values in enumerate(found):
+            parcels = parcels_for(relay, table)
+            replies = _cut_like([unpack(parcel["content"]) for parcel in parcels], values)
+            rows += [(table, relay["block"], parcel["block"], reply) for parcel, reply in zip(parcels, replies)]
+        return columns_of(rows, *_MAIL_COLUMNS)
+
+    relays = questions.groupBy("receiver").agg(F.collect_list(F.struct("table", "block", "content")))
+    return _look_up(materialize(relays.toDF("block", "parcels")), tables, keys_of, hand_back, _MAIL, later_hops)
+
+
+def _cut_like(asked: Sequence[np.ndarray], values: np.ndarray) -> list[bytes]:
+    ends = np.cumsum([keys.shape[1] for keys in asked], dtype=np.int64)
+    return [pack(part) for part in np.split(values, ends, axis=1)[:-1]]
+
+
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the keys, and which of the sorted keys are the first of their kind."""
     fused, free_bits = [np.zeros(keys.shape[1], np.int64)], 63
@@ -228,9 +310,9 @@ def _values_of(asked: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.nd
     return by_group.take(of_asked, axis=1)
 
 
-def _routes(keys: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The partitions that get any keys, the order that brings their keys together, and where each one's start."""
-    targets = (hash_columns(keys, keys.shape[1]) % np.uint64(partitions)).view(np.int64)
+def _routes(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ranges of hashes that have any keys, the order that brings their keys together, and where each starts."""
+    targets = (hash_columns(keys, keys.shape[1]) >> np.uint64(33)).view(np.int64) * ranges >> 31
     order = stable_order(targets)
     cuts = np.flatnonzero(run_starts(targets[order]))
     return targets[order[cuts]], order, cuts

@@ -1,4 +1,4 @@
-"""Packing and the array helpers behind it."""
+"""Packing, and grouping and joining on packed keys."""
 
 from collections import Counter
 
@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from portal_uptake.llm.arrays import stable_order
-from portal_uptake.llm.packed_tables import combine_entries, counted, pack, unpack
+from portal_uptake.llm.packed_tables import combine_entries, counted, look_up, numbered, pack, reduce_by_key, unpack
+from portal_uptake.session import ROWS_PER_TASK, store, temporary_settings
 
 DRAW = np.random.default_rng(0)
 
@@ -32,3 +33,30 @@ def test_keys_of_any_width_are_sorted_and_counted(highest):
     np.testing.assert_array_equal(stable_order(keys[0]), np.argsort(keys[0], kind="stable"))
     distinct, (counts,) = combine_entries(counted(keys))
     assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*keys)).items())
+
+
+@pytest.mark.parametrize("rows_per_task", [250_000, 25, 4], ids=["direct", "one relay", "two relays"])
+def test_every_key_finds_its_count_by_any_route(spark, rows_per_task):
+    rows = [(DRAW.zipf(1.6, (2, size)) % 50, DRAW.zipf(1.6, (2, size % 7)) % 50) for size in range(60)]
+    blocks = spark.createDataFrame([tuple(map(pack, row)) for row in rows], "counted binary, asked binary")
+    blocks = store(numbered(blocks))
+
+    def halves(block):
+        keys = unpack(block["counted"])[:1]
+        return keys, np.full(keys.shape, 0.5)
+
+    with temporary_settings(spark, {ROWS_PER_TASK: str(rows_per_task)}):
+        pairs = reduce_by_key(blocks, lambda block: counted(unpack(block["counted"])), 800)
+        found = look_up(
+            blocks,
+            [pairs, reduce_by_key(blocks, halves, 900)],
+            lambda block: [unpack(block["asked"]), unpack(block["asked"])[:1]],
+            lambda block, values: {"asked": [block["asked"]], "pairs": list(values[0]), "halves": list(values[1])},
+            "asked binary, pairs array<long>, halves array<double>",
+        ).collect()
+
+    counts = Counter(key for keys, _ in rows for key in (*zip(*keys), *keys[0]))
+    assert len(found) == len(rows)
+    for row in found:
+        assert row.pairs == [counts[pair] for pair in zip(*unpack(row.asked))]
+        assert row.halves == [counts[first] / 2 for first in unpack(row.asked)[0]]
