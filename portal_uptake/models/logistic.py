@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portal_uptake.operators.joins import Lookup, fits_broadcast
-from portal_uptake.session import materialize
+from portal_uptake.session import broadcast_bytes, local_table, materialize
 
-# Newton's method needs a square matrix of this side per model, in each task and for the solve.
-MAX_NEWTON_TERMS = 1000
 _MAX_NEWTON_STEPS = 100
 _TOLERANCE = 1e-7
 _ROUNDING = 1e-10
@@ -24,120 +21,132 @@ _ROUNDING = 1e-10
 INTERCEPT = 0
 
 
+@dataclass(frozen=True)
+class _Curvature:
+    """A sparse symmetric matrix. Only terms that some patient has together have an entry."""
+
+    diagonal: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        above = np.bincount(self.rows, self.values * vector[self.columns], len(vector))
+        return self.diagonal * vector + above + np.bincount(self.columns, self.values * vector[self.rows], len(vector))
+
+    def solve(self, target: np.ndarray) -> np.ndarray:
+        """Conjugate gradients, scaled by the diagonal."""
+        solution, residual, direction = np.zeros_like(target), target, target / self.diagonal
+        first_size = size = residual @ direction
+        for _ in range(10 * len(target) + 100):
+            if size <= _ROUNDING**2 * first_size:
+                return solution
+            effect = self.times(direction)
+            length = size / (direction @ effect)
+            solution, residual = solution + length * direction, residual - length * effect
+            previous_size, size = size, residual @ (residual / self.diagonal)
+            direction = residual / self.diagonal + size / previous_size * direction
+        raise ArithmeticError("A step of the logistic model did not converge.")
+
+
 def with_terms(cells: DataFrame, terms: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Add ``terms``: per dimension the ``term`` of the cell's label, from 1, or -1 if the label has none."""
+    """Add the struct ``terms``: per dimension the ``term`` of the cell's label, from 1, or null if it has none."""
     is_small = fits_broadcast(terms)
     for dimension in dimensions:
         own = terms.where(F.col("dimension") == dimension).select("label", "term")
         cells = Lookup(own.toDF(dimension, f"{dimension}_term"), is_small).join_to(cells, [dimension], "left")
     numbers = [f"{dimension}_term" for dimension in dimensions]
-    return materialize(cells.fillna(-1, numbers).withColumn("terms", F.array(*numbers)).drop(*numbers))
+    return materialize(cells.withColumn("terms", F.struct(*numbers)).drop(*numbers))
 
 
-def fit_logistic(
-    cells: DataFrame,
-    term_count: int,
-    folds: int | None = None,
-    max_newton_terms: int = MAX_NEWTON_TERMS,
-    lbfgs_tolerance: float = 1e-14,
-) -> np.ndarray:
+def fit_logistic(cells: DataFrame, term_count: int, folds: int | None = None) -> np.ndarray:
     """Minimise the summed log loss plus half the sum of the squared coefficients, the intercept's excepted.
 
     ``cells`` have ``terms``, ``patients`` and ``activated``. The result has a row of coefficients per model,
     indexed by term. With ``folds``, model k is fitted without the cells whose ``fold`` is k.
 
-    Newton's method fits all models together, to full precision, in a handful of passes over the cells. With
-    too many terms for that, Spark ML's L-BFGS takes over; it needs hundreds of passes to get as close.
+    Newton's method fits all models together, to full precision, in a handful of passes over the cells, and raises
+    ``ArithmeticError`` if it does not converge. Spark sums the derivatives. They are sparse, so the same solver serves
+    any number of labels.
     """
-    cells = cells.withColumn("fold", F.col("fold") if folds else F.lit(-1))
-    cells = cells.select("terms", "fold", "patients", "activated")
-    models, size = folds or 1, term_count + 1
-    if term_count <= max_newton_terms:
-        return _fit_by_newton(cells, models, size)
-    training_sets = (cells.where(F.col("fold") != model) for model in range(models))
-    return np.array([_fit_by_lbfgs(training, size, lbfgs_tolerance) for training in training_sets])
-
-
-def _fit_by_newton(cells: DataFrame, models: int, size: int) -> np.ndarray:
-    penalty = np.ones(size)
+    models = folds or 1
+    used = F.array_remove(F.lit(list(range(models))), F.col("fold") if folds else -1)
+    cells = cells.select("terms", "patients", "activated", F.explode(used).alias("model"))
+    penalty = np.ones((models, term_count + 1))
     # A trace of a penalty keeps the intercept finite when all outcomes are equal.
-    penalty[INTERCEPT] = 1e-9
-    coefficients, step = np.zeros((models, size)), np.zeros((models, size))
-    best_loss = np.inf
+    penalty[:, INTERCEPT] = 1e-9
+    coefficients, step, best_loss = np.zeros_like(penalty), np.zeros_like(penalty), np.inf
     for _ in range(_MAX_NEWTON_STEPS):
         trial = coefficients - step
-        loss, gradient, hessian = _derivatives(cells, trial)
-        loss += (penalty * trial**2).sum() / 2
+        loss, gradient, curvature = _derivatives(cells, trial, penalty)
         if loss > best_loss * (1 + _ROUNDING):
             step /= 2
             continue
         coefficients, best_loss = trial, loss
-        curvature = hessian + np.diag(penalty)
-        step = np.linalg.solve(curvature, (gradient + penalty * trial)[..., None])[..., 0]
+        step = curvature.solve(gradient).reshape(trial.shape)
         if np.abs(step).max() < _TOLERANCE:
             return coefficients - step
     raise ArithmeticError(f"The logistic model did not converge in {_MAX_NEWTON_STEPS} steps.")
 
 
-def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss of all models, and each model's gradient and Hessian, summed over the cells."""
-    models, size = coefficients.shape
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One spare term at the end, with coefficient 0, takes up the labels that have no term.
-        padded = np.pad(coefficients, ((0, 0), (0, 1)))
-        loss, gradient, hessian = 0.0, np.zeros_like(padded), np.zeros((models, size + 1, size + 1))
-        for batch in batches:
-            terms = np.pad(batch["terms"].flatten().to_numpy().reshape(len(batch), -1), ((0, 0), (1, 0)))
-            for model in range(models):
-                used = batch["fold"].to_numpy() != model
-                at, patients = terms[used], batch["patients"].to_numpy()[used]
-                activated = batch["activated"].to_numpy()[used]
-                log_odds = padded[model, at].sum(axis=1)
-                yes_loss, no_loss = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-                yes, no = np.exp(-yes_loss), np.exp(-no_loss)
-                loss += activated @ yes_loss + (patients - activated) @ no_loss
-                np.add.at(gradient[model], at, ((patients - activated) * yes - activated * no)[:, None])
-                np.add.at(hessian[model], (at[:, :, None], at[:, None, :]), (patients * yes * no)[:, None, None])
-        sums = np.concatenate([[loss], gradient[:, :-1].ravel(), hessian[:, :-1, :-1].ravel()])
-        slots = np.flatnonzero(sums)
-        yield pa.record_batch({"slot": slots, "value": sums[slots]})
-
-    partial = cells.mapInArrow(sum_partition, "slot bigint, value double")
-    summed = partial.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
-    totals = np.zeros(1 + models * size * (1 + size))
-    totals[summed["slot"].to_numpy()] = summed["value"].to_numpy()
-    loss, gradient, hessian = np.split(totals, [1, 1 + models * size])
-    return loss[0], gradient.reshape(models, size), hessian.reshape(models, size, size)
-
-
-def _fit_by_lbfgs(cells: DataFrame, size: int, tolerance: float) -> np.ndarray:
-    patients = cells.agg(F.sum("patients")).first()[0]
-    if not patients:
-        return np.zeros(size)
-
-    @F.udf(VectorUDT(), useArrow=False)
-    def indicators(terms: list[int]) -> SparseVector:
-        return SparseVector(size, {term: 1.0 for term in terms if term > 0})
-
-    outcomes = F.stack(F.lit(2), F.lit(1.0), "activated", F.lit(0.0), F.col("patients") - F.col("activated"))
-    examples = cells.select(indicators("terms").alias("features"), outcomes.alias("label", "weight"))
-    model = LogisticRegression(
-        weightCol="weight", regParam=1 / patients, standardization=False, maxIter=1000, tol=tolerance
-    ).fit(materialize(examples.where(F.col("weight") > 0)))
-    coefficients = model.coefficients.toArray().copy()
-    coefficients[INTERCEPT] = model.intercept
-    return coefficients
-
-
 def held_out_scores(cells: DataFrame, coefficients: np.ndarray) -> DataFrame:
     """Add ``score``: the chance of activation under the model that was fitted without the cell's ``fold``."""
-    padded = np.pad(coefficients, ((0, 0), (0, 1)))
-    intercepts = padded[:, INTERCEPT]
-
-    @F.pandas_udf("double")
-    def log_odds(fold: pd.Series, terms: pd.Series) -> pd.Series:
-        model = fold.to_numpy()
-        return pd.Series(intercepts[model] + padded[model[:, None], np.stack(terms)].sum(axis=1))
-
-    return cells.withColumn("score", 1 / (1 + F.exp(-log_odds("fold", "terms"))))
+    scored = _with_log_odds(cells.withColumn("model", F.col("fold")), coefficients)
+    return scored.select(*cells.columns, (1 / (1 + F.exp(-F.col("log_odds")))).alias("score"))
+
+
+def _with_log_odds(cells: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """Add each cell's ``log_odds`` under its ``model``. Coefficients too many to broadcast are joined term by term."""
+    spark, names, size = cells.sparkSession, cells.schema["terms"].dataType.names, coefficients.shape[1]
+    if coefficients.nbytes <= broadcast_bytes(spark):
+        per_model = local_table(spark, enumerate(coefficients), "model int, coefficients array<double>")
+        parts = (f"zeroifnull(coefficients[{term}])" for term in (INTERCEPT, *(f"terms.`{name}`" for name in names)))
+        joined = cells.join(F.broadcast(per_model), "model")
+        return joined.withColumn("log_odds", F.expr(" + ".join(parts))).drop("coefficients")
+
+    table = pa.table({"slot": np.arange(coefficients.size), "coefficient": coefficients.ravel()})
+    lookup = Lookup(spark.createDataFrame(table), is_small=False)
+    summed = cells.withColumn("log_odds", F.lit(coefficients[:, INTERCEPT].tolist())[F.col("model")])
+    for name in names:
+        slot = (F.col("model") * size + F.col("terms")[name]).alias("slot")
+        slot_counts = cells.groupBy(slot).agg(F.count("*").alias("rows"))
+        summed = lookup.join_to(summed.select("*", slot), ["slot"], "left", slot_counts)
+        summed = summed.withColumn("log_odds", F.expr("log_odds + zeroifnull(coefficient)")).drop("slot", "coefficient")
+    return summed
+
+
+def _derivatives(
+    cells: DataFrame, coefficients: np.ndarray, penalty: np.ndarray
+) -> tuple[float, np.ndarray, _Curvature]:
+    """The penalised loss of all models, and its derivatives by their coefficients laid end to end."""
+    terms = [f"{INTERCEPT}L", *(f"terms.`{name}`" for name in cells.schema["terms"].dataType.names)]
+    pairs = ", ".join(f"struct({a} AS row, {b} AS column)" for a, b in combinations_with_replacement(terms, 2))
+    rounding_off = "log1p(exp(-abs(log_odds)))"
+    sums = (
+        _with_log_odds(cells, coefficients)
+        .selectExpr(
+            "*",
+            "patients - activated AS others",
+            f"greatest(-log_odds, 0) + {rounding_off} AS yes_loss",
+            f"greatest(log_odds, 0) + {rounding_off} AS no_loss",
+        )
+        .selectExpr(
+            "model",
+            "terms",
+            "activated * yes_loss + others * no_loss AS loss",
+            "others * exp(-yes_loss) - activated * exp(-no_loss) AS slope",
+            "patients * exp(-yes_loss - no_loss) AS curvature",
+        )
+        .selectExpr("*", f"inline(array({pairs}))")
+        .dropna(subset=["row", "column"])
+        .groupBy("model", "row", "column")
+        .sum("loss", "slope", "curvature")
+    )
+    model, row, column, loss, slope, curvature = (values.to_numpy() for values in sums.toArrow().columns)
+    own, first_slot = row == column, model * coefficients.shape[1]
+    row_slot, column_slot = first_slot + row, first_slot + column
+    gradient, diagonal = (penalty * coefficients).ravel(), penalty.flatten()
+    gradient[row_slot[own]] += slope[own]
+    diagonal[row_slot[own]] += curvature[own]
+    total = loss[own & (row == INTERCEPT)].sum() + (penalty * coefficients**2).sum() / 2
+    return total, gradient, _Curvature(diagonal, row_slot[~own], column_slot[~own], curvature[~own])

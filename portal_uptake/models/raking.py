@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portal_uptake.operators.joins import join_lookup
+from portal_uptake.operators.joins import Lookup, fits_broadcast, join_lookup
 from portal_uptake.plans.groups import count_cells
 from portal_uptake.plans.patients import load_patients
-from portal_uptake.session import materialize, rows_per_task
+from portal_uptake.session import materialize, rows_per_task, scratch_tables, store
 
 
 def rake(patients: DataFrame, dimensions: Sequence[str], sweeps: int) -> DataFrame:
@@ -39,11 +39,15 @@ def raked_portal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sweep_with_joins(cells: DataFrame, dimensions: Sequence[str], sweeps: int) -> DataFrame:
     cells = cells.withColumn("weight", F.lit(1.0))
     factor = F.try_divide(F.sum("patients"), F.sum(F.col("weight") * F.col("activated")))
-    for dimension in list(dimensions) * sweeps:
-        factors = cells.groupBy(dimension).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
-        scaled = join_lookup(cells, factors, [dimension]).withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = materialize(scaled.drop("factor"))
-    return cells
+    # A dimension's factors have one row per label in every step, so they are measured once.
+    labels = {name: materialize(cells.groupBy(name).agg(F.count("*").alias("rows"))) for name in dimensions}
+    is_small = {name: fits_broadcast(labels[name]) for name in dimensions}
+    with scratch_tables(cells.sparkSession) as scratch:
+        for name in list(dimensions) * sweeps:
+            factors = cells.groupBy(name).agg(F.coalesce(factor, F.lit(1.0)).alias("factor"))
+            scaled = Lookup(factors, is_small[name]).join_to(cells, [name], key_counts=labels[name])
+            cells = scratch(scaled.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"))
+        return store(cells)
 
 
 def _sweep_in_one_task(cells: DataFrame, dimensions: Sequence[str], sweeps: int) -> DataFrame:

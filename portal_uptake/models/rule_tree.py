@@ -2,54 +2,40 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portal_uptake.columns import DEMOGRAPHICS
+from portal_uptake.operators.joins import join_lookup
 from portal_uptake.operators.numbering import number_rows
 from portal_uptake.plans.groups import activation_rate, by_dimension, count_cells, summed_counts
 from portal_uptake.plans.patients import load_patients
-from portal_uptake.session import materialize
+from portal_uptake.session import store
 
 # The column that lists a rule's labels, per dimension.
 _LISTS = dict(zip(DEMOGRAPHICS, ("birth_year_bins", "omb_races", "omb_ethnicities", "smoking_groups", "sexes")))
 
-# Labels rarer than one patient in this many are too rare to split on, and always stay with the rest. That
-# also bounds the counts from which splits are chosen, however many labels there are.
-_RAREST_SPLIT_LABEL = 1000
-
-
-@dataclass(frozen=True)
-class _Split:
-    """Moves the patients of ``leaf`` who have one of ``labels`` to a new leaf."""
-
-    gain: float
-    leaf: int
-    dimension: str
-    labels: Sequence[str]
-
 
 def learn_rules(patients: DataFrame, max_rules: int = 8, min_percent: int = 1) -> DataFrame:
     """Split the patients into at most ``max_rules`` groups of at least ``min_percent`` each, best split first.
 
     A rule lists the labels of its patients in the dimensions that it restricts; a null list admits all.
     """
-    cells = materialize(count_cells(patients, DEMOGRAPHICS))
+    cells = store(count_cells(patients, DEMOGRAPHICS).withColumn("leaf", F.lit(0)))
     total = cells.agg(F.sum("patients")).first()[0] or 0
-    cells = cells.withColumn("leaf", F.lit(0))
     restricted: list[set[str]] = [set()]
     while len(restricted) < max_rules:
-        candidates = _candidate_splits(cells, total, min_size=total * min_percent / 100)
-        best = max(candidates, key=lambda split: split.gain, default=None)
-        if best is None or best.gain == 0:
+        labels = by_dimension(cells, DEMOGRAPHICS, ["leaf", "patients", "activated"])
+        labels = labels.groupBy("leaf", "dimension", "label").agg(*summed_counts()).select("*", activation_rate())
+        best = _best_split(labels, min_size=max(total * min_percent / 100, 1))
+        if best is None:
             break
-        moves = (F.col("leaf") == best.leaf) & F.col(best.dimension).isin(*best.labels)
-        cells = cells.withColumn("leaf", F.when(moves, len(restricted)).otherwise(F.col("leaf")))
+        up_to_rate = F.col("activation_rate") <= best.activation_rate
+        chosen = up_to_rate if best.label is None else F.col("label") == best.label
+        moved = labels.where((F.col("leaf") == best.leaf) & (F.col("dimension") == best.dimension) & chosen)
+        moved = moved.select("leaf", F.col("label").alias(best.dimension), F.lit(len(restricted)).alias("new_leaf"))
+        cells = join_lookup(cells, moved, ["leaf", best.dimension], "left")
+        cells = store(cells.withColumn("leaf", F.coalesce("new_leaf", "leaf")).drop("new_leaf"))
         restricted[best.leaf].add(best.dimension)
         restricted.append(set(restricted[best.leaf]))
 
@@ -68,38 +54,29 @@ def activation_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return learn_rules(load_patients(spark, data_dir))
 
 
-def _candidate_splits(cells: DataFrame, total: int, min_size: float) -> Iterator[_Split]:
-    common = F.when(F.col("patients") * _RAREST_SPLIT_LABEL >= total, F.col("label"))
-    counts = (
-        by_dimension(cells, DEMOGRAPHICS, ["leaf", "patients", "activated"])
-        .groupBy("leaf", "dimension", "label")
-        .agg(*summed_counts())
-        .groupBy("leaf", "dimension", common.alias("label"))
-        .agg(*summed_counts())
-    )
-    tables = defaultdict(list)
-    for row in counts.collect():
-        tables[row.leaf, row.dimension].append(row)
-
-    for (leaf, dimension), rows in sorted(tables.items()):
-        size, activated = sum(row.patients for row in rows), sum(row.activated for row in rows)
-        for labels, side_size, side_activated in _sides([row for row in rows if row.label is not None]):
-            if min(side_size, size - side_size) >= max(min_size, 1):
-                gain = (side_activated * size - activated * side_size) ** 2 / (side_size * (size - side_size) * size)
-                yield _Split(gain, leaf, dimension, labels)
-
+def _best_split(labels: DataFrame, min_size: float) -> Row | None:
+    """The split of a ``leaf`` in a ``dimension`` that lowers the squared error most, if any does.
 
-def _sides(rows: Sequence[Row]) -> Iterator[tuple[list[str], int, int]]:
-    """The label sets worth trying, with their patients and activations.
-
-    For squared error, the best set is a run of the lowest or of the highest rates. A minimum size can rule
-    that one out, so single labels are tried as well.
+    It splits off one ``label`` or, if that is null, all labels up to an ``activation_rate``. The best of all sets is
+    of the second kind, but a minimum size can rule that one out. Every label is scored, however rare. Labels of equal
+    rate are summed first, so a window holds only distinct rates, of which n patients have about n^(2/3) at most.
     """
-    by_rate = sorted(rows, key=lambda row: (row.activated / row.patients, row.label))
-    singles = [([row.label], row.patients, row.activated) for row in by_rate]
-    yield from singles
-    for order in (singles, singles[::-1]):
-        yield from accumulate(order, lambda run, more: (run[0] + more[0], run[1] + more[1], run[2] + more[2]))
+    table = Window.partitionBy("leaf", "dimension")
+    so_far = table.orderBy("activation_rate")
+    rates = labels.groupBy("leaf", "dimension", "activation_rate").agg(*summed_counts())
+    runs = rates.withColumns({name: F.sum(name).over(so_far) for name in ("patients", "activated")})
+    # One row per leaf and dimension.
+    leaves = rates.groupBy("leaf", "dimension").agg(*summed_counts()).toDF("leaf", "dimension", "size", "all_activated")
+    side, rest = F.col("patients"), F.col("size") - F.col("patients")
+    rate_gap = F.col("activated") / side - F.try_divide(F.col("all_activated") - F.col("activated"), rest)
+    return (
+        runs.unionByName(labels, allowMissingColumns=True)
+        .join(F.broadcast(leaves), ["leaf", "dimension"])
+        .withColumn("gain", rate_gap**2 * side * rest / F.col("size"))
+        .where((F.least(side, rest) >= min_size) & (F.col("gain") > 0))
+        .orderBy(F.desc("gain"), "leaf", "dimension", "activation_rate", "label")
+        .first()
+    )
 
 
 REPORTS = (activation_rule_tree,)

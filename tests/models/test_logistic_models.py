@@ -1,13 +1,15 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from portal_uptake.columns import DEMOGRAPHICS
-from portal_uptake.models.logistic import fit_logistic
+from portal_uptake.models import logistic
 from portal_uptake.models.odds import activation_odds_model, adjusted_odds
 from portal_uptake.models.propensity import activation_propensity, cross_fitted_scores
+from portal_uptake.session import BROADCAST_BYTES, temporary_settings
 from tests.support import assert_same_rows, grouped, rate, sql_rows
 
 
@@ -39,10 +41,28 @@ def test_there_are_no_odds_if_everybody_is_activated(spark):
     assert_same_rows(adjusted_odds(patients, ["group"]).collect(), expected)
 
 
-def test_both_solvers_find_the_same_coefficients(spark):
-    rows = [([-1, -1], 90, 50), ([1, -1], 40, 10), ([-1, 2], 30, 25), ([1, 2], 7, 0), ([3, 2], 1, 1)]
-    cells = spark.createDataFrame(rows, "terms array<bigint>, patients bigint, activated bigint").coalesce(2)
-    np.testing.assert_allclose(fit_logistic(cells, 3, max_newton_terms=0), fit_logistic(cells, 3), atol=1e-5)
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_two_thousand_labels_reach_the_optimum_too(spark, broadcast_limit):
+    patients = spark.range(12_000, numPartitions=2).selectExpr(
+        "string(id % 2000) AS code",
+        "string(id % 7) AS site",
+        "int(pmod(hash(id), 9) < id % 7 + id % 2) AS activated_flag",
+    )
+    with temporary_settings(spark, {BROADCAST_BYTES: broadcast_limit}):
+        terms = {row[:2]: row for row in adjusted_odds(patients, ["code", "site"]).collect()}
+    slopes = Counter({key: math.log(term.odds_ratio) for key, term in terms.items()})
+    for code, site, flag in patients.collect():
+        odds = terms["code", code].baseline_odds * terms["code", code].odds_ratio * terms["site", site].odds_ratio
+        slopes.update(dict.fromkeys([("code", code), ("site", site), "intercept"], odds / (1 + odds) - flag))
+    free = [slope for key, slope in slopes.items() if key == "intercept" or not terms[key].is_reference]
+    assert len(free) == 2006 and max(map(abs, free)) < 1e-6
+
+
+def test_a_model_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_NEWTON_STEPS", 1)
+    patients = spark.createDataFrame([("a", 1), ("a", 1), ("b", 0)], "group string, activated_flag int")
+    with pytest.raises(ArithmeticError):
+        adjusted_odds(patients, ["group"])
 
 
 def test_every_patient_gets_the_score_of_their_fold_and_traits(spark, data_dir, master_rows):

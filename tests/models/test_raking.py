@@ -1,5 +1,6 @@
 from portal_uptake.models.raking import rake, raked_portal_weights
 from portal_uptake.plans.patients import load_patients
+from portal_uptake.session import ROWS_PER_TASK, temporary_settings
 from tests.support import assert_same_rows, grouped, sql_rows
 
 DIMENSIONS = ("birth_year_bin", "omb_race", "sex_assigned_at_birth")
@@ -20,6 +21,12 @@ def test_weights_equal_those_of_a_plain_loop(spark, data_dir, master_rows):
     assert_same_rows(raked_portal_weights(spark, data_dir).collect(), raked_patient_by_patient(master_rows, 20))
 
 
-def test_cells_too_many_for_one_task_give_the_same_weights(spark, odd_dir, as_if_huge):
+def test_cells_too_many_for_one_task_give_the_same_weights_after_all_sweeps(spark, odd_dir):
+    with temporary_settings(spark, {ROWS_PER_TASK: "7"}):
+        weights = raked_portal_weights(spark, odd_dir).collect()
+    assert_same_rows(weights, raked_patient_by_patient(sql_rows("patients_clean", odd_dir), 20))
+
+
+def test_labels_too_many_to_broadcast_give_the_same_weights(spark, odd_dir, as_if_huge):
     weights = rake(load_patients(spark, odd_dir), DIMENSIONS, sweeps=2)
     assert_same_rows(weights.collect(), raked_patient_by_patient(sql_rows("patients_clean", odd_dir), 2))

@@ -1,7 +1,7 @@
 import pytest
 
 from portal_uptake.columns import DEMOGRAPHICS
-from portal_uptake.models.rule_tree import activation_rule_tree
+from portal_uptake.models.rule_tree import activation_rule_tree, learn_rules
 from tests.support import grouped, rate
 
 
@@ -29,3 +29,13 @@ def test_rules_divide_the_patients_and_beat_every_single_label(spark, data_dir,
         size, activated = len(group), sum(patient.activated_flag for patient in group)
         if min(size, total - size) >= total / 100:
             assert error <= squared_error(size, activated) + squared_error(total - size, total_activated - activated)
+
+
+@pytest.mark.parametrize("labels", [1000, 2000, 20_000])
+def test_rare_labels_are_split_like_common_ones(spark, labels):
+    constant = (f"'x' AS {dimension}" for dimension in DEMOGRAPHICS if dimension != "omb_race")
+    patients = spark.range(20_000).selectExpr(
+        *constant, f"string(id % {labels}) AS omb_race", "int(id % 2) AS activated_flag"
+    )
+    rules = learn_rules(patients).selectExpr("rule_no", "size(omb_races)", "patients", "activation_rate")
+    assert sorted(rules.collect()) == [(1, labels // 2, 10_000, 1.0), (2, labels // 2, 10_000, 0.0)]
