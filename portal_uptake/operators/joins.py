@@ -58,6 +58,14 @@ def join_lookup(
     return Lookup.of(materialize(lookup)).join_to(rows, keys, how, key_counts)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table without hot keys that match a row of ``keys``, which must be cheap to read again.
+
+    If the keys measure small, the table is not shuffled.
+    """
+    return join_null_safe(table, F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and tell whether it is small enough to copy to every executor."""
     variable = (StringType, ArrayType, MapType, StructType)
@@ -74,7 +82,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         marked = df.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left")
         return marked.fillna({"_salts": 1}).drop("_key_hash")
 
-    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.col("_salts")))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.col("_salts")))
     copied = with_salt_count(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return join_null_safe(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portal_uptake.operators.joins import join_lookup
 from portal_uptake.plans.groups import activation_rate, count_cells
 from portal_uptake.plans.patients import load_patients
-from portal_uptake.session import materialize
+from portal_uptake.session import store
 
 LARGEST_SMALL_COUNT = 10
 
@@ -26,13 +26,13 @@ def suppressed_table(
     """
     activated, not_activated = F.col("activated"), F.col("patients") - F.col("activated")
     small = activated.between(1, largest_small) | not_activated.between(1, largest_small)
-    cells = materialize(count_cells(patients, [rows, columns]).withColumns({"small": small, "hidden": small}))
+    cells = store(count_cells(patients, [rows, columns]).withColumns({"small": small, "hidden": small}))
 
     for turn, (line, crossing) in enumerate(cycle([(rows, columns), (columns, rows)])):
-        covers = materialize(_covers_for_exposed_lines(cells, line, crossing))
+        covers = store(_covers_for_exposed_lines(cells, line, crossing))
         if not covers.isEmpty():
             covered = cells.join(covers.withColumn("cover", F.lit(True)), [rows, columns], "left")
-            cells = materialize(covered.withColumn("hidden", F.coalesce("cover", "hidden")).drop("cover"))
+            cells = store(covered.withColumn("hidden", F.coalesce("cover", "hidden")).drop("cover"))
         elif turn > 0:
             break
 

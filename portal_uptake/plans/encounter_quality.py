@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import month_start, parse_date
 from portal_uptake.operators.components import connected_components
-from portal_uptake.operators.joins import join_lookup
+from portal_uptake.operators.joins import Lookup, join_lookup
 from portal_uptake.plans.encounters import load_encounters, load_undated_encounters, roll_up
 from portal_uptake.plans.patients import listed_ids
 from portal_uptake.session import materialize
@@ -23,12 +23,16 @@ def loose_id(patient_id: Column) -> Column:
 
 def find_orphans(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
     """The totals of ids that no patient has, with the one patient whose id is loosely the same, if any."""
+    return _orphans(roll_up(encounters), patient_ids)
+
+
+def _orphans(totals: DataFrame, patient_ids: DataFrame) -> DataFrame:
     loose = loose_id(F.col("patient_id"))
     lookalikes = patient_ids.groupBy(loose.alias("loose_id")).agg(
         F.count("*").alias("candidates"), F.min("patient_id").alias("candidate")
     )
     return (
-        _mark_listed(roll_up(encounters), patient_ids)
+        _mark_listed(totals, patient_ids)
         .where(~F.col("listed"))
         .join(lookalikes, loose == F.col("loose_id"), "left")
         .select(
@@ -54,8 +58,10 @@ def find_repeated_keys(encounters: DataFrame) -> DataFrame:
         .when(F.col("dates") > 1, "several dates")
         .otherwise("resent")
     )
+    repeated = _keys_on_several_rows(keyed)
     return (
-        join_lookup(keyed, _keys_on_several_rows(keyed), ["encounter_key"], "left_semi")
+        Lookup.of(repeated.drop("rows"))
+        .join_to(keyed, ["encounter_key"], "left_semi", key_counts=repeated)
         .groupBy("encounter_key")
         .agg(
             F.count("*").alias("row_count"),
@@ -116,12 +122,14 @@ def recover_dates(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
 
 def repair_totals(encounters: DataFrame, patient_ids: DataFrame) -> DataFrame:
     """The patients whose totals change if damaged ids are reassigned, keys count once and any date format goes."""
-    reassigned = find_orphans(encounters, patient_ids).select("patient_id", "likely_patient_id").dropna()
+    per_id = materialize(roll_up(encounters))
+    reassigned = _orphans(per_id, patient_ids).select("patient_id", "likely_patient_id").dropna()
     rows = encounters.select("source_order", "patient_id", "encounter_key", "enc_date", "date_text")
+    rows = rows.where(F.col("patient_id").isNotNull())
     own_row = F.col("likely_patient_id").isNull()
     # Grouping by key first spreads a catch-all id's distinct count over all tasks.
     per_key = (
-        join_lookup(rows, reassigned, ["patient_id"], "left")
+        join_lookup(rows, reassigned, ["patient_id"], "left", per_id.withColumnRenamed("row_count", "rows"))
         .groupBy(F.coalesce("likely_patient_id", "patient_id").alias("patient_id"), "encounter_key")
         .agg(
             F.count(F.when(own_row, F.col("encounter_key"))).alias("counted"),
@@ -148,10 +156,10 @@ def link_ids(encounters: DataFrame) -> DataFrame:
     """
     filed = encounters.select("encounter_key", "patient_id", "source_order").dropna()
     # Only a repeated key can link ids, so an id's other keys are merely counted.
-    repeated = _keys_on_several_rows(filed).withColumn("repeated_key", F.col("encounter_key"))
-    filings = materialize(
-        join_lookup(filed, repeated, ["encounter_key"], "left").groupBy("patient_id", "repeated_key").count()
-    )
+    repeated = _keys_on_several_rows(filed)
+    marks = Lookup.of(repeated.selectExpr("encounter_key", "encounter_key AS repeated_key"))
+    marked = marks.join_to(filed, ["encounter_key"], "left", key_counts=repeated)
+    filings = materialize(marked.groupBy("patient_id", "repeated_key").count())
     repeats = filings.where(F.col("repeated_key").isNotNull())
     anchors = repeats.groupBy("repeated_key").agg(F.min("patient_id").alias("a"))
     links = join_lookup(repeats, anchors, ["repeated_key"]).select("a", F.col("patient_id").alias("b"))
@@ -203,7 +211,7 @@ def linked_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keys_on_several_rows(keyed: DataFrame) -> DataFrame:
-    return keyed.groupBy("encounter_key").count().where(F.col("count") > 1).drop("count")
+    return materialize(keyed.groupBy("encounter_key").agg(F.count("*").alias("rows")).where(F.col("rows") > 1))
 
 
 def _mark_listed(totals: DataFrame, patient_ids: DataFrame) -> DataFrame:

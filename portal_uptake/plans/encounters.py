@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import DATE_FORMATS, fitting_format, parse_date
 from portal_uptake.functions.text import null_to_nan, trimmed
+from portal_uptake.session import materialize
 from portal_uptake.sources.tables import read_encounter_rows
 
 
@@ -44,10 +45,15 @@ def clean_encounters(
     if "counted" not in rows.columns:
         has_keys = "encounter_key" in rows.columns
         columns["counted"] = F.col("encounter_key").isNotNull() if has_keys else F.lit(True)
-    if _has_date_text(rows):
-        formats = date_formats or detect_date_formats(rows) or DATE_FORMATS
-        columns |= {"date_text": F.col("enc_date"), "enc_date": parse_date(F.col("enc_date"), formats)}
-    return rows.withColumns(columns)
+    return with_parsed_dates(rows, date_formats).withColumns(columns)
+
+
+def with_parsed_dates(rows: DataFrame, date_formats: Sequence[str] | None = None) -> DataFrame:
+    """The part of ``clean_encounters`` that concerns dates, which does not need the ids to be read."""
+    if not _has_date_text(rows):
+        return rows
+    formats = date_formats or detect_date_formats(rows) or DATE_FORMATS
+    return rows.withColumns({"date_text": F.col("enc_date"), "enc_date": parse_date(F.col("enc_date"), formats)})
 
 
 def roll_up(encounters: DataFrame) -> DataFrame:
@@ -61,6 +67,37 @@ def roll_up(encounters: DataFrame) -> DataFrame:
     return encounters.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(*totals)
 
 
+def roll_up_delivery(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over a delivery's clean encounters: their ``roll_up``, and the undated rows per ``file_no``.
+
+    Those are counted as ``undated_rows``, and as ``misfit_rows`` if they have a date text. ``first_misfit`` is one.
+    """
+    undated = (F.when(F.col("enc_date").isNull(), F.col(name)).alias(name) for name in ("file_no", "date_text"))
+    parts = materialize(
+        encounters.groupBy("patient_id", *undated).agg(
+            F.count("*").alias("rows"),
+            F.count_if("counted").alias("counted"),
+            F.max("enc_date").alias("latest"),
+            F.min("record_no").alias("first_record"),
+        )
+    )
+    totals = parts.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+    is_misfit = F.col("date_text").isNotNull()
+    files = parts.where(F.col("file_no").isNotNull()).groupBy("file_no")
+    return (
+        totals.agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("counted").alias("encounter_count"),
+            F.max("latest").alias("last_encounter_date"),
+        ),
+        files.agg(
+            F.sum("rows").alias("undated_rows"),
+            F.sum(F.when(is_misfit, F.col("rows")).otherwise(0)).alias("misfit_rows"),
+            F.min_by("date_text", F.when(is_misfit, F.col("first_record"))).alias("first_misfit"),
+        ),
+    )
+
+
 def load_encounters(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The clean encounter rows of a data folder, as a plan for other reports to build on."""
     return clean_encounters(read_encounter_rows(spark, data_dir, *extra))
@@ -73,7 +110,7 @@ def load_undated_encounters(spark: SparkSession, data_dir: str, *extra: str) ->
 
 def encounter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every encounter's date, parsed with the format of the extract's first date; misfits are null."""
-    return load_encounters(spark, data_dir).select("source_order", "enc_date")
+    return with_parsed_dates(read_encounter_rows(spark, data_dir)).select("source_order", "enc_date")
 
 
 def encounter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.text import is_null_marker, is_placeholder, trimmed
+from portal_uptake.session import local_table
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, Layout, conform, match_columns
 from portal_uptake.sources.tables import read_table
 
@@ -43,11 +44,14 @@ def profile_cells(raw: DataFrame, layout: Layout) -> DataFrame:
     def cells_where(condition: Column, count: str) -> Column:
         return F.sum(F.when(condition, F.col(count)).otherwise(0))
 
+    # These give every column its row of zeros, even if the table is empty.
+    names = local_table(raw.sparkSession, [(name,) for name in used], "column_name string")
     return (
         raw.unpivot([], [f"`{name}`" for name in used], "column_name", "text")
         .withColumn("value", trimmed(text))
         .groupBy("column_name", cell_class.alias("class"), "value")
         .agg(F.count("*").alias("cells"), F.count_if(text != value).alias("padded"))
+        .unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             *(cells_where(F.col("class") == name, "cells").alias(f"{name}_cells") for name in _CELL_CLASSES),

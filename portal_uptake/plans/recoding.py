@@ -51,11 +51,13 @@ def recode_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def _recode_by_join(patients: DataFrame, rules: DataFrame) -> DataFrame:
     values = by_dimension(patients, RAW_CATEGORIES, keep=[]).toDF("field_name", "value").distinct()
     value, phrase = F.lower("value"), F.lower("phrase")
-    found = F.when(F.col("match_kind") == "equals", value == phrase).otherwise(value.contains(phrase))
+    exact_rules = rules.where(F.col("match_kind") == "equals").withColumn("lowered", phrase)
+    exact = join_lookup(values.withColumn("lowered", value), exact_rules, ["field_name", "lowered"]).drop("lowered")
+    searched = join_lookup(values, rules.where(F.col("match_kind") == "contains"), ["field_name"])
     blocked = F.exists("blockers", lambda blocker: value.contains(F.lower(blocker)))
     new_labels = materialize(
-        join_lookup(values, rules, ["field_name"])
-        .where(found & ~blocked)
+        exact.unionByName(searched.where(value.contains(phrase)))
+        .where(~blocked)
         .groupBy("field_name", "value")
         .agg(F.min_by("new_label", "rule_id").alias("new_label"))
     )

@@ -24,5 +24,9 @@ SELECT table_name, column_name,
        count(*) FILTER (class = 'filled') AS filled_cells,
        count(*) FILTER (class = 'filled' AND bare <> text) AS padded_cells,
        count(DISTINCT bare) FILTER (class = 'filled') AS distinct_values
-FROM classed
+FROM (SELECT 'patients_raw' AS table_name, unnest(['durable_key', 'portal_status', 'patient_birth_year_bin',
+             'smoking_status', 'omb_race', 'omb_ethnicity', 'first_race', 'sex_assigned_at_birth']) AS column_name
+      UNION ALL
+      SELECT 'encounters_raw', unnest(['patient_durable_key', 'encounter_key', 'encounter_date']))
+LEFT JOIN classed USING (table_name, column_name)
 GROUP BY ALL

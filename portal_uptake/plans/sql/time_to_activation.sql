@@ -6,13 +6,15 @@ WITH patients AS (
     FROM patient_versions WHERE patient_id IS NOT NULL GROUP BY patient_id
 ), waits AS (
     SELECT birth_year_bin, activated_at < TIMESTAMP '2025-01-01' AS activates,
-           ((least(activated_at::DATE, DATE '2024-12-31') - entered_at::DATE) // 30 * 30)::INTEGER AS ends_from
+           least(activated_at::DATE, DATE '2024-12-31') - entered_at::DATE AS waited
     FROM patients WHERE activated_at > entered_at AND entered_at < TIMESTAMP '2025-01-01'
-), intervals AS (
-    SELECT birth_year_bin, from_day, count(*) AS waiting, count(*) FILTER (activates AND ends_from = from_day) AS activated
-    FROM (SELECT DISTINCT birth_year_bin, ends_from AS from_day FROM waits) JOIN waits USING (birth_year_bin)
-    WHERE ends_from >= from_day
-    GROUP BY birth_year_bin, from_day
+), daily AS (
+    SELECT birth_year_bin, day, count(*) AS waiting, count(*) FILTER (activates AND waited = day) AS activated
+    FROM (SELECT DISTINCT birth_year_bin, waited AS day FROM waits) JOIN waits USING (birth_year_bin)
+    WHERE waited >= day
+    GROUP BY birth_year_bin, day
 )
-SELECT *, 1 - product(1 - activated / waiting) OVER (PARTITION BY birth_year_bin ORDER BY from_day) AS activated_share
-FROM intervals
+SELECT birth_year_bin, (day // 30 * 30)::INTEGER AS from_day, max(waiting) AS waiting, sum(activated)::BIGINT AS activated,
+       1 - product(product(1 - activated / waiting)) OVER (PARTITION BY birth_year_bin ORDER BY from_day) AS activated_share
+FROM daily
+GROUP BY birth_year_bin, from_day

@@ -60,19 +60,23 @@ def waiting_times(versions: DataFrame, first_day: date, last_day: date) -> DataF
 
 
 def uptake_curves(waits: DataFrame, group: str) -> DataFrame:
-    """Kaplan-Meier estimate of the share that has activated, per interval in which somebody's wait ended.
+    """Kaplan-Meier estimate of the share that has activated by the end of each interval in which a wait ended.
 
-    Patients count for as long as they were observed, so recent arrivals do not pull the share down. A window
-    holds one row per interval of the period.
+    The product is taken day by day, so patients count for exactly as long as they were observed. ``waiting`` is their
+    number at the start of the interval. A window holds one row per day of the period.
     """
-    interval = (F.floor(F.col("days") / INTERVAL_DAYS) * INTERVAL_DAYS).cast("int").alias("from_day")
-    ended = waits.groupBy(group, interval).agg(F.count("*").alias("ended"), F.count_if("activates").alias("activated"))
+    ended = waits.groupBy(group, "days").agg(F.count("*").alias("ended"), F.count_if("activates").alias("activated"))
     in_group = Window.partitionBy(group)
-    still_waiting = F.product(1 - F.col("activated") / F.col("waiting")).over(in_group.orderBy("from_day"))
+    still_waiting = F.product(1 - F.col("activated") / F.col("waiting")).over(in_group.orderBy("days"))
     return (
-        ended.withColumn("waiting", F.sum("ended").over(in_group.orderBy(F.desc("from_day"))))
+        ended.withColumn("waiting", F.sum("ended").over(in_group.orderBy(F.desc("days"))))
         .withColumn("activated_share", 1 - still_waiting)
-        .select(group, "from_day", "waiting", "activated", "activated_share")
+        .groupBy(group, (F.floor(F.col("days") / INTERVAL_DAYS) * INTERVAL_DAYS).cast("int").alias("from_day"))
+        .agg(
+            F.max("waiting").alias("waiting"),
+            F.sum("activated").alias("activated"),
+            F.max("activated_share").alias("activated_share"),
+        )
     )
 
 

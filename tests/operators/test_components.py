@@ -1,6 +1,8 @@
 from collections import defaultdict
 
+from portal_uptake.operators import components
 from portal_uptake.operators.components import connected_components
+from portal_uptake.session import ROWS_PER_TASK, temporary_settings
 
 
 def test_chains_stars_and_rings_become_one_component_each(spark, at_any_size):
@@ -18,3 +20,19 @@ def test_chains_stars_and_rings_become_one_component_each(spark, at_any_size):
     expected = [sorted({f"{shape} {end}" for edge in ends for end in edge}) for shape, ends in shapes.items()]
     assert sorted(map(sorted, found.values())) == sorted(expected)
     assert all(component in nodes for component, nodes in found.items())
+
+
+def test_many_passes_do_not_inflate_the_size_estimates(spark, monkeypatch):
+    estimates = []
+
+    def shrink_by_one(edges, seed):
+        """The slowest possible contraction of a chain: only its first two nodes merge."""
+        estimates.append(int(edges._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+        return nodes.selectExpr("node", f"greatest(node, {seed + 1}) AS into")
+
+    monkeypatch.setattr(components, "_lowest_neighbour", shrink_by_one)
+    with temporary_settings(spark, {ROWS_PER_TASK: "2"}):
+        found = connected_components(spark.range(24, numPartitions=1).selectExpr("id AS a", "id + 1 AS b")).collect()
+    assert len(estimates) == 22 and max(estimates) < 100_000
+    assert len(found) == 25 and len({row.component for row in found}) == 1

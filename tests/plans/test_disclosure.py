@@ -31,3 +31,10 @@ def test_one_small_cell_takes_three_others_with_it(spark):
 
 def test_nothing_is_hidden_without_a_small_cell(spark):
     assert hidden_cells(spark, corner_size=11) == []
+
+
+def test_a_staircase_is_hidden_one_cell_a_turn_to_its_end(spark):
+    steps = [(f"{step // 2:02}", f"{(step + 1) // 2:02}") for step in range(24)]
+    rows = [(*cell, 1) for cell in steps for _ in range(5 if cell == steps[0] else 20)]
+    patients = spark.createDataFrame(rows, "row string, column string, activated_flag int")
+    assert suppressed_table(patients, "row", "column").where("hidden").count() == 24

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from portal_uptake.functions.dates import ISO_DATE
 from portal_uptake.jobs.reports import REPORTS
-from portal_uptake.session import temporary_settings
+from portal_uptake.plans.encounter_quality import find_repeated_keys, link_ids, repair_totals
+from portal_uptake.plans.encounters import clean_encounters
+from portal_uptake.session import BROADCAST_BYTES, temporary_settings
+from portal_uptake.sources.tables import read_encounter_rows
+from tests import made_up
+from tests.support import stages_of
 
 # HotSpot does not compile a method with more bytecode than this, and it then runs several times slower.
 JIT_LIMIT = 8000
@@ -37,6 +43,18 @@ def test_the_master_reads_and_shuffles_each_extract_once(explain):
 
 def test_a_report_reads_only_the_columns_that_it_needs(explain):
     assert re.findall(r"ReadSchema: (.*)", explain("smoking_recode")) == ["struct<smoking_status:string>"]
+    schemas = re.findall(r"ReadSchema: (.*)", explain("encounter_dates"))
+    assert schemas == ["struct<source_order:bigint,encounter_date:string>"]
+
+
+@pytest.mark.parametrize("report", [find_repeated_keys, link_ids, repair_totals])
+def test_salted_joins_scan_the_encounters_twice(spark, tmp_path, report):
+    rows = [{"source_order": n, "patient_durable_key": f"0{n % 3}", "encounter_key": f"{n % 999}"} for n in range(1000)]
+    raw = read_encounter_rows(spark, made_up.write_tables(tmp_path, encounters_raw=rows))
+    listed = [spark.sql("SELECT '1' AS patient_id")] if report is repair_totals else []
+    with temporary_settings(spark, {BROADCAST_BYTES: "0"}):
+        stages = stages_of(spark, lambda: report(clean_encounters(raw, date_formats=[ISO_DATE]), *listed).collect())
+    assert sum(stage.inputRecords() for stage in stages) // len(rows) == 2
 
 
 @pytest.mark.parametrize(

@@ -13,6 +13,11 @@ def test_patients_count_only_while_they_are_observed(spark):
     )
 
 
+def test_a_patient_who_is_lost_early_in_an_interval_is_not_at_risk_later_in_it(spark):
+    waits = spark.createDataFrame([("x", 1, False), ("x", 20, True)], "group string, days int, activates boolean")
+    assert uptake_curves(waits, "group").collect() == [("x", 0, 2, 1, 1.0)]
+
+
 def test_the_effects_of_every_dimension_add_up_to_the_overall_change(spark, odd_dir):
     change = rate(sql_rows("latest_versions", odd_dir)) - rate(sql_rows("patients_clean", odd_dir))
     dimensions = grouped(activation_change_breakdown(spark, odd_dir).collect(), "dimension").values()

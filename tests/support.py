@@ -1,6 +1,7 @@
 """Comparing tables, and running the SQL definitions."""
 
 import math
+import uuid
 from functools import cache
 from pathlib import Path
 
@@ -37,6 +38,22 @@ def sql_rows(name, data_dir):
     return [Row(**row) for row in _run_sql(sql_definition(name), data_dir).to_pylist()]
 
 
+def stages_of(spark, action):
+    """Run ``action`` and return what Spark recorded about each stage of its jobs, such as ``inputRecords()``."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in core.statusTracker().getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def grouped(rows, *columns):
     """Lists of rows by the tuple of their values in ``columns``."""
     groups = {}
