@@ -17,15 +17,17 @@ from portal_uptake.jobs.audit import audit_delivery
 from portal_uptake.jobs.ingest import ingest_encounters, ingest_patients, ingest_updates
 from portal_uptake.jobs.master_store import MasterStore
 from portal_uptake.jobs.patient_store import PatientStore
+from portal_uptake.jobs.site_tables import SiteTables
 from portal_uptake.jobs.study import StudyOptions, run_study
 from portal_uptake.jobs.study_outputs import IncompleteRunError, StudyOutputs
 from portal_uptake.plans.patients import load_patients
 from portal_uptake.plans.periods import FIRST_DAY, REPORTING_DAY
 from portal_uptake.session import build_session
 from portal_uptake.sources.csv_outputs import write_table
-from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, Layout, MissingColumnError, conform
+from portal_uptake.sources.deliveries import UnclosedQuoteError
+from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, VISITS, Layout, MissingColumnError, conform
 from portal_uptake.sources.tables import conform_updates
-from portal_uptake.streaming.base import ENCOUNTER_SCHEMA, PATIENT_SCHEMA, UPDATE_SCHEMA, watch_csv, watch_parquet
+from portal_uptake.streaming.base import ENCOUNTER_SCHEMA, UPDATE_SCHEMA, watch_files, watch_parquet
 from portal_uptake.streaming.first_seen import CleanPatientStream, DistinctEncounterStream
 from portal_uptake.streaming.master import MasterStream
 from portal_uptake.streaming.summaries import SummaryStream
@@ -33,7 +35,7 @@ from portal_uptake.streaming.weekly import WeeklyEncounterStream
 
 log = logging.getLogger(__name__)
 
-_LAYOUTS = {layout.name: layout for layout in (PATIENTS, ENCOUNTERS)}
+_LAYOUTS = {layout.name: layout for layout in (PATIENTS, VISITS)}
 _STREAMS_ON_PATIENTS = ("master", "summaries", "weekly")
 
 
@@ -47,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("portal_uptake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (MissingColumnError, IncompleteRunError, FileNotFoundError, FileExistsError) as error:
+    except (MissingColumnError, UnclosedQuoteError, IncompleteRunError, FileNotFoundError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -74,9 +76,11 @@ def _verify(args: Namespace) -> None:
 
 
 def _audit(args: Namespace) -> None:
-    """Check a delivery of CSV files; fails if any of them lacks a required column."""
+    """Check a delivery of CSV files; fails if any of them lacks a required column or ends inside quotes."""
     totals = audit_delivery(_session(args), args.path, _layout(args, args.extract), args.output_dir)
     print(json.dumps(asdict(totals), indent=2))
+    if totals.files_with_broken_quoting:
+        raise UnclosedQuoteError(f"{totals.files_with_broken_quoting} of {totals.files} files end inside quotes.")
     if totals.files_set_aside:
         raise MissingColumnError(f"{totals.files_set_aside} of {totals.files} files lack a required column.")
 
@@ -92,6 +96,14 @@ def _ingest_updates(args: Namespace) -> None:
     ingest_updates(_session(args), args.path, args.data_dir, args.extracted_on, _layout(args, PATIENTS.name))
 
 
+def _load_sites(args: Namespace) -> None:
+    """Load the sites' CSV files into stored patient and encounter tables."""
+    tables = SiteTables(_session(args), args.store)
+    tables.load(args.patients, args.encounters, _layout(args, PATIENTS.name), _layout(args, ENCOUNTERS.name))
+    if args.export:
+        write_table(tables.master(), args.export)
+
+
 def _list_reports(args: Namespace) -> None:
     """Name the reports and what each is for."""
     for topic, names in reports.REPORTS_BY_TOPIC.items():
@@ -131,7 +143,7 @@ def _stream(args: Namespace) -> None:
     spark, date_formats = _session(args), args.date_format or (ISO_DATE,)
     patients = load_patients(spark, args.data_dir) if args.kind in _STREAMS_ON_PATIENTS else None
     if args.kind == "patients":
-        stream, source = CleanPatientStream(spark, args.store), watch_csv(spark, args.inbox, PATIENT_SCHEMA)
+        stream, source = CleanPatientStream(spark, args.store), watch_files(spark, args.inbox)
     elif args.kind == "summaries":
         stream, source = SummaryStream(spark, args.store, patients), watch_parquet(spark, args.inbox, UPDATE_SCHEMA)
     else:
@@ -222,6 +234,12 @@ def _parser() -> ArgumentParser:
     updates.add_argument("path", help="CSV file, folder or glob")
     updates.add_argument("data_dir")
 
+    sites = command("load-sites", _load_sites, headers)
+    sites.add_argument("patients", help="folder or glob of CSV files")
+    sites.add_argument("encounters", help="folder or glob of CSV files")
+    sites.add_argument("store", help="folder of the stored tables")
+    sites.add_argument("--export", metavar="PATH", help="also write the master of the stored tables here as CSV")
+
     command("list-reports", _list_reports)
     report = command("report", _report)
     report.add_argument("data_dir")

@@ -1,37 +1,17 @@
-"""Expressions over the text of CSV lines and records: commas, doubled quotes, plain backslashes."""
+"""Expressions over the text of whole CSV records: commas, doubled quotes, plain backslashes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack on very long fields.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+def parse_record(record: Column, schema: str) -> Column:
+    """The record's fields by position, as a struct. Absent and empty fields are null, and surplus ones are ignored."""
+    return F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
 
-def toggles_quoting(line: Column) -> Column:
-    """Whether the line enters or leaves a quoted field that spans lines.
 
-    A lone quote that can neither open nor close a field, as in ``5" tall``, is plain text.
-    """
-    odd_quotes = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    closes_a_field = line.rlike(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
-    return line.contains('"') & odd_quotes & (closes_a_field | ends_in_open_field(line))
-
-
-def ends_in_open_field(line: Column) -> Column:
-    """Whether the line is whole fields followed by the start of a quoted one."""
-    return line.rlike(rf'\A(?:(?:"{_QUOTED_TEXT}"|[^,"]*+),)*+"{_QUOTED_TEXT}\z')
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still quoted, so that only those in use need ``unquoted``."""
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    field = F.lit(rf',((?:"{_QUOTED_TEXT}")?+[^,]*+)')
-    respecting_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), field, 1)
-    return F.when(record.contains('"'), respecting_quotes).otherwise(F.split(text, ","))
-
-
-def unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def count_fields(record: Column) -> Column:
+    """How many fields the record has, which Spark's parser does not tell."""
+    # Possessive quantifiers keep matching linear and off the stack on very long fields.
+    return F.regexp_count(F.concat(F.lit(","), record), F.lit(r',(?:"(?:[^"]++|"")*+")?+[^,]*+'))

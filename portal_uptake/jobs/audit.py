@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from portal_uptake.plans.label_quality import drift_between_sources
+from portal_uptake.session import local_table
 from portal_uptake.sources.csv_outputs import write_table
 from portal_uptake.sources.deliveries import Delivery, DeliveryTotals
 from portal_uptake.sources.layouts import PATIENTS, Layout
@@ -18,5 +19,6 @@ def audit_delivery(spark: SparkSession, path: str, layout: Layout, output_dir: s
     write_table(delivery.audit(), f"{output_dir}/file_audit")
     if layout.name == PATIENTS.name:
         drift = drift_between_sources(delivery.rows(), "file_no")
-        write_table(delivery.files.select("file_no", "file").join(drift, "file_no"), f"{output_dir}/file_drift")
+        names = local_table(spark, [(file.file_no, file.name) for file in delivery.files], "file_no long, file string")
+        write_table(names.join(drift, "file_no"), f"{output_dir}/file_drift")
     return delivery.totals

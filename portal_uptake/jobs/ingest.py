@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.sources import files
-from portal_uptake.sources.deliveries import Delivery
-from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, Layout
+from portal_uptake.sources.deliveries import Delivery, delivered_encounters
+from portal_uptake.sources.layouts import PATIENTS, VISITS, Layout
 from portal_uptake.sources.tables import table_path
 
 # Raw column names that differ from the study's field names.
@@ -23,14 +23,21 @@ _ENCOUNTER_COLUMNS = {"patient_id": "patient_durable_key", "enc_date": "encounte
 
 def ingest_patients(spark: SparkSession, csv_path: str, data_dir: str, layout: Layout = PATIENTS) -> None:
     """Create ``patients_raw`` in ``data_dir`` from CSV, with the records' order as ``source_order``."""
-    rows = _supplied_columns(_open(spark, csv_path, layout)).withColumnsRenamed(_PATIENT_COLUMNS)
-    _land(rows, data_dir, table_path(data_dir, "patients_raw"))
+    delivery = _open(spark, csv_path, layout)
+    rows = delivery.rows().select("source_order", *delivery.supplied_fields).withColumnsRenamed(_PATIENT_COLUMNS)
+    land(rows, data_dir, table_path(data_dir, "patients_raw"))
 
 
-def ingest_encounters(spark: SparkSession, csv_path: str, data_dir: str, layout: Layout = ENCOUNTERS) -> None:
-    """Create ``encounters_raw`` likewise, with the present time as ``received_at``."""
-    rows = _supplied_columns(_open(spark, csv_path, layout)).withColumnsRenamed(_ENCOUNTER_COLUMNS)
-    _land(rows.withColumn("received_at", F.localtimestamp()), data_dir, table_path(data_dir, "encounters_raw"))
+def ingest_encounters(spark: SparkSession, csv_path: str, data_dir: str, layout: Layout = VISITS) -> None:
+    """Create ``encounters_raw`` likewise, with the present time as ``received_at``.
+
+    It always has a clinic and a type, and marks the rows that a study run on the same files would count.
+    """
+    delivery = _open(spark, csv_path, layout)
+    fields = [f.name for f in layout.fields if f.name != "enc_date" or f.name in delivery.supplied_fields]
+    rows = delivered_encounters(delivery).select("source_order", *fields, "counted")
+    rows = rows.withColumnsRenamed(_ENCOUNTER_COLUMNS).withColumn("received_at", F.localtimestamp())
+    land(rows, data_dir, table_path(data_dir, "encounters_raw"))
 
 
 def ingest_updates(
@@ -40,23 +47,19 @@ def ingest_updates(
     extracted_at = F.lit(extracted_on).cast("timestamp_ntz").alias("extracted_at")
     rows = _open(spark, csv_path, layout).rows().select("source_order", *layout.field_names, extracted_at)
     partition = f"{table_path(data_dir, 'patient_updates')}/extracted_on={extracted_on}"
-    _land(rows.withColumnsRenamed(_PATIENT_COLUMNS), data_dir, partition)
-
-
-def _open(spark: SparkSession, csv_path: str, layout: Layout) -> Delivery:
-    delivery = Delivery.open(spark, csv_path, layout)
-    delivery.require_all_accepted()
-    delivery.log_problems()
-    return delivery
-
+    land(rows.withColumnsRenamed(_PATIENT_COLUMNS), data_dir, partition)
 
-def _supplied_columns(delivery: Delivery) -> DataFrame:
-    return delivery.rows().select("source_order", *delivery.totals.supplied_fields)
 
-
-def _land(rows: DataFrame, data_dir: str, path: str) -> None:
+def land(rows: DataFrame, data_dir: str, path: str) -> None:
+    """Write a new Parquet table inside ``data_dir``, which appears at ``path`` only when it is complete."""
     if files.exists(rows.sparkSession, path):
         raise FileExistsError(f"{path} has been ingested already.")
     unfinished = f"{data_dir}/_incoming-{uuid.uuid4().hex}"
     rows.write.parquet(unfinished)
     files.move(rows.sparkSession, unfinished, path)
+
+
+def _open(spark: SparkSession, csv_path: str, layout: Layout) -> Delivery:
+    delivery = Delivery.open(spark, csv_path, layout)
+    delivery.require_all_readable()
+    return delivery

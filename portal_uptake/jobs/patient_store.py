@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portal_uptake.operators.joins import rows_with_keys
 from portal_uptake.plans.history import as_base_versions, clean_updates, is_usable_update, latest_versions
+from portal_uptake.session import materialize
 from portal_uptake.sources.stored_tables import BatchFolders, MergedTable
 
 
@@ -29,6 +31,12 @@ class PatientStore:
             self._quarantine.write_once(batch_no, update_rows.where(~is_usable_update()))
             self._table.apply(batch_no, latest_versions(clean_updates(update_rows)))
 
+    def preview(self, update_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The patients whom a batch names: as they are stored now, and as merging the batch would leave them."""
+        updates = materialize(latest_versions(clean_updates(update_rows)))
+        before = materialize(self._table.read(lambda rows: rows_with_keys(rows, updates.select("patient_id"))))
+        return before, latest_versions(before.unionByName(updates))
+
     def read(self) -> DataFrame:
         """The ten clean columns and the version's ``extracted_at``, which is null for a base row."""
         return self._table.read().drop("source_order")

@@ -27,6 +27,7 @@ from portal_uptake.plans import (
     patients,
     recoding,
     sampling,
+    sharing,
     steps,
     summaries,
     uptake,
@@ -44,7 +45,7 @@ def _reports_in(*modules: ModuleType) -> dict[str, Report]:
 
 
 REPORTS_BY_TOPIC = {
-    "Patient tables and summaries": _reports_in(patients, encounters, master, summaries, recoding),
+    "Patient tables and summaries": _reports_in(patients, encounters, master, summaries, recoding, sharing),
     "Data quality": _reports_in(extract_profiles, label_quality, duplicates, encounter_quality),
     "Analyses": _reports_in(breakdowns, disparities, clinics, disclosure, outreach, visits, sampling, estimates),
     "Patients over time": _reports_in(history, uptake),
@@ -53,8 +54,8 @@ REPORTS_BY_TOPIC = {
 }
 REPORTS = {name: report for reports in REPORTS_BY_TOPIC.values() for name, report in reports.items()}
 
-# These write their own CSV, exactly as a study run does.
-_STUDY_OUTPUTS = ("patients_clean", "patient_master", *summaries.STUDY_SUMMARIES)
+# These write their own CSV.
+_STUDY_OUTPUTS = ("patients_clean", "patient_master", "shareable_patient_table", *summaries.STUDY_SUMMARIES)
 
 
 def describe(name: str) -> str:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portal_uptake.columns import CLEAN_COLUMNS
 from portal_uptake.functions.categories import SMOKING_RULES, Rule
-from portal_uptake.plans.encounters import clean_encounters
-from portal_uptake.plans.master import build_master
+from portal_uptake.jobs.file_report import FILE_REPORT, FILE_REPORT_SCHEMA, DateFindings, FileOutcome, file_outcomes
+from portal_uptake.plans.encounters import clean_encounters, roll_up_delivery
+from portal_uptake.plans.master import attach_totals, with_count_group
 from portal_uptake.plans.patients import clean_patients
 from portal_uptake.plans.summaries import STUDY_SUMMARIES, group_rates, one_summary, write_summary
-from portal_uptake.session import materialize, run_together
+from portal_uptake.session import local_table, materialize, run_together
 from portal_uptake.sources import files
 from portal_uptake.sources.csv_outputs import write_table
 from portal_uptake.sources.deliveries import (
     Delivery,
+    date_format_per_file,
     date_formats_of_extract,
     delivered_encounters,
     encounters_dated_per_file,
@@ -37,15 +39,17 @@ class StudyOptions:
     """How a run treats its inputs.
 
     include_encounters: add encounter totals to the master, if the encounter extract exists.
-    site_files: the inputs are deliveries from many sites. Files that lack a required column are set aside
-        instead of failing the run, each file has its own date format, and the master always has a date.
+    site_files: the inputs are deliveries from many sites. Files that lack a required column or end inside quotes
+        are set aside instead of failing the run, each file has its own date format, and the master always has a date.
     date_formats: read dates with these formats instead of detecting one.
+    max_misfit_share: warn of an encounter file in which a larger share of the records has a date that does not parse.
     legacy_nan: spell nulls ``nan``, as older installations did.
     """
 
     include_encounters: bool = False
     site_files: bool = False
     date_formats: Sequence[str] | None = None
+    max_misfit_share: float = 0.05
     legacy_nan: bool = False
     smoking_rules: Sequence[Rule] = SMOKING_RULES
     patient_layout: Layout = PATIENTS
@@ -61,6 +65,7 @@ class StudyReport:
     patients: int
     duplicates_dropped: int
     smoking_groups: list[str]
+    undated_encounters: int
 
 
 @dataclass(frozen=True)
@@ -80,53 +85,66 @@ def run_study(
 ) -> StudyRun:
     """Write ``patients_clean``, ``patient_master`` and the three summaries as CSV under ``output_dir``.
 
-    All headers are checked, and all tables computed, before anything is written. Every run replaces every
-    output, so a stopped run is simply started again. ``_run`` in the output folder holds the header matches,
-    the files with problems and a status that turns ``complete`` last, with the report.
+    All headers are checked before any record is read, and all tables are computed before anything is written. Each
+    extract is read twice: to find its records, and to parse them. Every run replaces every output, so a stopped run
+    is simply started again. ``_run`` in the output folder holds the header matches, what became of each file, and a
+    status that turns ``complete`` last, with the report.
     """
-    readers = [partial(_read_patients, spark, patients_path, options)]
+    extracts = [(patients_path, options.patient_layout)]
     if options.include_encounters and encounters_path and files.matches_anything(spark, encounters_path):
-        readers.append(partial(_read_encounters, spark, encounters_path, options))
+        extracts.append((encounters_path, options.encounter_layout))
     elif options.include_encounters:
         log.warning("No encounter extract at %s; the master is built from patients only", encounters_path)
-    deliveries, clean_extracts = zip(*run_together(spark, readers))
-
-    master = materialize(build_master(*clean_extracts))
-    rates = materialize(group_rates(master, list(STUDY_SUMMARIES.values())))
-    report = _report(deliveries, master)
+    deliveries = [_open(spark, path, layout, options) for path, layout in extracts]
+    run_together(spark, (partial(_find_records, delivery, options) for delivery in deliveries))
+
+    patients, *encounters = deliveries
+    master = clean_patients(patients.rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules)
+    outcomes = list(file_outcomes(patients, None, options.max_misfit_share))
+    for delivery in encounters:
+        totals, dates = _encounter_totals(delivery, options)
+        master = with_count_group(attach_totals(master, totals))
+        outcomes += file_outcomes(delivery, dates, options.max_misfit_share)
+    master = materialize(master)
+    summarize = partial(materialize, group_rates(master, list(STUDY_SUMMARIES.values())))
+    rates, report = run_together(spark, [summarize, partial(_report, deliveries, outcomes, master)])
 
     _record_status(spark, output_dir, {"state": "writing"})
-    _write_outputs(output_dir, master, rates, deliveries)
+    _write_outputs(output_dir, master, rates, deliveries, outcomes)
     _record_status(spark, output_dir, {"state": "complete", "master_columns": master.columns, **asdict(report)})
     log.info("Study written to %s: %s", output_dir, report)
     return StudyRun(report, master)
 
 
-def _read_patients(spark: SparkSession, path: str, options: StudyOptions) -> tuple[Delivery, DataFrame]:
-    delivery = _open(spark, path, options.patient_layout, options)
-    return delivery, clean_patients(delivery.rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules)
-
-
-def _read_encounters(spark: SparkSession, path: str, options: StudyOptions) -> tuple[Delivery, DataFrame]:
-    delivery, formats = _open(spark, path, options.encounter_layout, options), options.date_formats
-    if options.site_files:
-        rows = delivered_encounters(delivery) if formats else encounters_dated_per_file(delivery)
-    elif "enc_date" in delivery.totals.supplied_fields:
-        rows, formats = delivered_encounters(delivery), formats or date_formats_of_extract(delivery)
-    else:
-        rows = delivered_encounters(delivery).drop("enc_date")
-    return delivery, clean_encounters(rows, date_formats=formats, legacy_nan=options.legacy_nan)
-
-
 def _open(spark: SparkSession, path: str, layout: Layout, options: StudyOptions) -> Delivery:
     delivery = Delivery.open(spark, path, layout)
-    if not options.site_files:
+    # Setting aside the one file that was asked for by name would leave a complete run of nothing.
+    if not options.site_files or files.is_file(spark, path):
         delivery.require_all_accepted()
-    delivery.log_problems()
     return delivery
 
 
-def _report(deliveries: Sequence[Delivery], master: DataFrame) -> StudyReport:
+def _find_records(delivery: Delivery, options: StudyOptions) -> None:
+    if not options.site_files or len(delivery.accepted) == len(delivery.files) == 1:
+        delivery.require_all_readable()
+    delivery.log_problems()
+
+
+def _encounter_totals(delivery: Delivery, options: StudyOptions) -> tuple[DataFrame, DateFindings]:
+    if options.site_files and not options.date_formats:
+        formats, used = None, date_format_per_file(delivery)
+        rows = encounters_dated_per_file(delivery, used)
+    else:
+        formats = options.date_formats or date_formats_of_extract(delivery)
+        used = {file.file_no: formats[0] for file in delivery.accepted if len(formats) == 1}
+        rows = delivered_encounters(delivery)
+    totals, undated = roll_up_delivery(clean_encounters(rows, date_formats=formats, legacy_nan=options.legacy_nan))
+    if not options.site_files and "enc_date" not in delivery.supplied_fields:
+        totals = totals.drop("last_encounter_date")
+    return totals, DateFindings(used, {file.file_no: file[1:] for file in undated.collect()})
+
+
+def _report(deliveries: Sequence[Delivery], outcomes: Sequence[FileOutcome], master: DataFrame) -> StudyReport:
     # One row per label of the smoking rules at most.
     smoking_groups = dict(master.groupBy("smoking_group").count().collect())
     patients = sum(smoking_groups.values())
@@ -136,15 +154,22 @@ def _report(deliveries: Sequence[Delivery], master: DataFrame) -> StudyReport:
         patients=patients,
         duplicates_dropped=deliveries[0].totals.records - patients,
         smoking_groups=sorted(smoking_groups),
+        undated_encounters=sum(outcome.undated_rows or 0 for outcome in outcomes),
     )
 
 
-def _write_outputs(output_dir: str, master: DataFrame, rates: DataFrame, deliveries: Sequence[Delivery]) -> None:
+def _write_outputs(
+    output_dir: str,
+    master: DataFrame,
+    rates: DataFrame,
+    deliveries: Sequence[Delivery],
+    outcomes: Sequence[FileOutcome],
+) -> None:
     tables = {
         "patients_clean": master.select(*CLEAN_COLUMNS),
         "patient_master": master,
-        "_run/header_matches": _union([delivery.header_matches() for delivery in deliveries]),
-        "_run/file_problems": _union([delivery.problems() for delivery in deliveries]),
+        "_run/header_matches": _union([delivery.header_matches() for delivery in deliveries]).coalesce(1),
+        FILE_REPORT: local_table(master.sparkSession, outcomes, FILE_REPORT_SCHEMA).coalesce(1),
     }
     writes = [partial(write_table, table, f"{output_dir}/{name}") for name, table in tables.items()]
     writes += [

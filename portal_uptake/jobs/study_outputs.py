@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.columns import CLEAN_COLUMNS
+from portal_uptake.jobs.file_report import FILE_REPORT, FILE_REPORT_SCHEMA
 from portal_uptake.jobs.study import STATUS_FILE
 from portal_uptake.operators.numbering import place_in_task
 from portal_uptake.plans.summaries import STUDY_SUMMARIES
@@ -63,6 +64,10 @@ class StudyOutputs:
         )
         return reduce(DataFrame.unionByName, tables)
 
+    def file_report(self) -> DataFrame:
+        """What became of each delivered file, as ``FileOutcome`` describes it."""
+        return read_written(self.spark, f"{self.output_dir}/{FILE_REPORT}", FILE_REPORT_SCHEMA)
+
     def control_totals(self) -> DataFrame:
         """Rows, columns and one column's sum per output, all measured on the files."""
         return reduce(DataFrame.unionByName, map(self._measure, self.columns))

@@ -18,11 +18,6 @@ def place_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
 
 
-def place_among(condition: Column) -> Column:
-    """Count from 0 a task's rows that meet ``condition``; null for its other rows."""
-    return F.when(condition, place_in_task())
-
-
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],

@@ -1,219 +1,205 @@
 """Numbered records of CSV files, read in parallel even though quoted fields may span lines.
 
-Spark's CSV source either breaks such records or, with ``multiLine``, reads every file in a single task. It
-also hides a record's place and its number of fields, both of which the study needs. So the files are read
-as ordinary splits of lines. A line *toggles* if it enters or leaves a quoted field, and a record begins
-wherever the file's toggling lines so far are even in number::
-
-    line            toggles   toggles before   begins record
-    id,note         no        0                0 (the header)
-    7,"called,      yes       0                1
-    no answer       no        1
-    twice"          yes       1
-    8,moved         no        2                2
-
-A task sees only its own splits, so the counts for the whole file take three steps:
-
-1. One scan sums up each split: its toggling lines, and its records for both cases of starting inside or
-   outside a quoted field. A running total over a file's splits settles which case holds.
-2. A second scan gathers each file's first records and those that span lines. Only these are shuffled.
-3. Every other line is a whole record and is used where it is read.
-
-A file whose quotes do not pair up is flagged and read as one record per line, so that a stray quote cannot
-swallow the rows after it.
+Spark's CSV source either breaks such records or, with ``multiLine``, reads every file in a single task. It also hides
+a record's place in its file, which decides the row that stands for a patient. So the files are read as ordinary
+splits of lines, in two passes:
+
+1. Each split is summed up for both cases, that it starts inside quotes and that it does not. A running total over a
+   file's splits then settles which case holds, and how many records came before.
+2. Each split gives its own records with their numbers. The few that cross a border are put together from what the
+   first pass kept, and are all that is shuffled.
+
+A file that ends inside quotes gives no records at all, since there is no telling which of its quotes is wrong.
+
+Lines must keep the order of the scan, so what is joined to them is broadcast. It has at most a short row per split,
+which is less than Spark itself holds to plan the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import closing, suppress
 from dataclasses import dataclass
+from itertools import islice
+from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from portal_uptake.session import local_table, materialize
+from portal_uptake.sources.csv_boundaries import SPLIT, Reading, by_split
+from portal_uptake.sources.files import matches_anything, read_lines
 
-from portal_uptake.functions.csv_text import ends_in_open_field, split_fields, toggles_quoting, unquoted
-from portal_uptake.operators.joins import fits_broadcast
-from portal_uptake.operators.numbering import place_among, place_in_task
-from portal_uptake.session import materialize
-from portal_uptake.sources.files import matches_anything
+# The first pass keeps the parts of a record at a split's borders up to this size. Larger ones are read again if needed.
+_KEPT_EDGE_BYTES = 1024 * 1024
 
-# The ways to read a split. Records begin on the non-blank lines that follow an even number of the task's
-# toggling lines, or an odd number, or on all of them.
-_READINGS = _AFTER_EVEN, _AFTER_ODD, _EVERY_LINE = 0, 1, 2
 
-# A quoted field that covers whole splits of this many bytes is taken for a quote that was never closed.
-_RUNAWAY_FIELD_BYTES = 64 * 1024 * 1024
+@dataclass(frozen=True)
+class CsvFile:
+    """A file by its URI, and its ``pieces``: itself, or the numbered files of a folder named ``*.parts``."""
 
-OPENING_RECORDS = 100
+    file_no: int
+    name: str
+    pieces: tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class CsvFiles:
-    """``files`` has ``file``, ``header``, ``records`` and ``broken_quoting``, one row per file.
+class CsvRecords:
+    """``records`` has ``file_no``, ``record_no`` from 1 and the ``text`` of every record after a header.
 
-    ``records`` has ``file``, ``record_no`` from 1 and the still quoted ``fields``, one row per data record.
-    ``openings`` repeats the first ``OPENING_RECORDS`` of each file and can be read without scanning the files.
+    ``counts`` has their number by file, and ``unclosed`` the files that end inside quotes.
     """
 
-    files: DataFrame
     records: DataFrame
-    openings: DataFrame
-
-
-def read_csv_files(spark: SparkSession, path: str) -> CsvFiles:
-    """Read a file, a glob or a folder. A folder named ``*.parts`` is one file cut into numbered pieces."""
-    if not matches_anything(spark, path):
-        raise FileNotFoundError(f"There is nothing to read at {path}.")
-    _pin_split_size(spark)
-    text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    lines = _counted_lines(text)
-    splits = materialize(_settle_splits(_summarize_splits(lines)))
-    placed = _place_lines(lines, F.broadcast(splits) if fits_broadcast(splits) else splits)
-
-    record_no = F.col("record_no")
-    record = ("file", "record_no", split_fields(F.col("text")).alias("fields"))
-    to_gather = F.col("span").isNotNull() | (record_no <= OPENING_RECORDS)
-    gathered = materialize(_gather(placed.where(to_gather)).select(*record))
-    return CsvFiles(
-        files=_describe_files(text, splits, headers=gathered.where(record_no == 0)),
-        records=placed.where(~to_gather).select(*record).unionByName(gathered.where(record_no > 0)),
-        openings=gathered.where(record_no.between(1, OPENING_RECORDS)),
-    )
-
-
-def natural_order(name: str) -> list[Column]:
-    """Sort columns that put ``site9`` before ``site10``."""
-    padded = F.regexp_replace(name, r"(\d+)", "0" * 20 + "$1")
-    return [F.regexp_replace(padded, r"0*(\d{20,})", "$1"), F.col(name)]
-
-
-def _pin_split_size(spark: SparkSession) -> None:
-    """All scans must cut the files alike, but by default the cuts follow the number of live executors."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-
-
-def _file_of(path: str) -> Column:
-    """The file that a path is or is a piece of, in one spelling for both the scan's and the listing's paths."""
-    return F.regexp_replace(F.regexp_replace(path, r"\A(\w+):///", "$1:/"), r"\.parts/[^/]+\z", "")
-
-
-def _pick(reading: Column, columns: Sequence[str]) -> Column:
-    """Of one column per reading, the value for this ``reading``."""
-    return F.coalesce(*(F.when(reading == choice, F.col(name)) for choice, name in enumerate(columns)))
+    counts: dict[int, int]
+    unclosed: set[int]
 
 
-def _counted_lines(text: DataFrame) -> DataFrame:
-    """Add running counts that each task keeps over its own lines, which it reads in file order."""
-    toggles, filled = F.col("toggles"), ~F.col("text").isin("", "\r")
-    # A line that does not toggle knows how many earlier ones did not either, and all the others did.
-    toggles_before = F.coalesce(place_among(toggles), F.col("line") - place_among(~toggles))
-    after_odd = F.col("toggles_before") % 2 == 1
-    begins_record = {_AFTER_EVEN: filled & ~after_odd, _AFTER_ODD: filled & after_odd, _EVERY_LINE: filled}
-    return (
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.col("value").alias("text"),
-            toggles_quoting(F.col("value")).alias("toggles"),
-            place_in_task().alias("line"),
+class CsvFiles:
+    """The files at some paths, each a file, a glob or a folder, numbered from 1 in the natural order of their names."""
+
+    def __init__(self, spark: SparkSession, *paths: str) -> None:
+        for path in paths:
+            if not matches_anything(spark, path):
+                raise FileNotFoundError(f"There is nothing to read at {path}.")
+        self.spark = spark
+        self._text = _with_fixed_splits(spark).read.text(list(map(str, paths)), lineSep="\n", recursiveFileLookup=True)
+        pieces = defaultdict(list)
+        for path in sorted(self._text.inputFiles(), key=_natural_order):
+            piece = re.sub(r"\A(\w+):///", r"\1:/", path)
+            pieces[re.sub(r"\.parts/[^/]+\Z", "", piece)].append(piece)
+        self.files = [CsvFile(no, name, tuple(own)) for no, (name, own) in enumerate(pieces.items(), start=1)]
+
+    def first_records(self, file: CsvFile, count: int) -> list[list[str]]:
+        """Up to ``count`` records from the header on, without a Spark job. It stops early at a huge or broken field."""
+
+        def lines() -> Iterator[str]:
+            for piece in file.pieces:
+                yield from read_lines(self.spark, unquote(piece), _KEPT_EDGE_BYTES)
+
+        records = []
+        with closing(lines()) as text, suppress(csv.Error, OverflowError):
+            records.extend(islice(filter(None, csv.reader(text)), count))
+        return records
+
+    def read(self, skipped: Collection[CsvFile] = ()) -> CsvRecords:
+        """Find the records now, and return the plan that reads them. The ``skipped`` files are never opened."""
+        lines = self._lines(skipped)
+        splits = _settle(_summarize(lines, _KEPT_EDGE_BYTES))
+        lacks_edge = F.col("reading.head").isNull() | F.col("reading.tail").isNull()
+        totals = splits.groupBy("file_no", "unclosed").agg(
+            F.sum("reading.records").alias("records"), F.count("*").alias("splits"), F.bool_or(lacks_edge).alias("gaps")
         )
-        .withColumn("toggles_before", toggles_before)
-        .withColumns({f"record_{r}": place_among(begins) for r, begins in begins_record.items()})
-    )
-
+        totals = totals.collect()
+        sound = [file for file in totals if not file.unclosed]
+
+        splits = splits.where(~F.col("unclosed"))
+        if any(file.gaps for file in sound):
+            in_full = _summarize(lines.join(F.broadcast(splits.where(lacks_edge).select(SPLIT)), SPLIT), float("inf"))
+            splits = _settle(splits.where(~lacks_edge).select(*in_full.columns).unionByName(in_full))
+        starts = F.broadcast(splits.select(*SPLIT, "starts_inside", "records_before"))
+
+        unclosed = {file.file_no for file in totals if file.unclosed}
+        placed = lines.where(~F.col("file_no").isin(unclosed)).join(starts, SPLIT, "left")
+        records = _records_within_splits(placed).unionByName(_records_across_splits(splits)).where("record_no > 0")
+        text = F.col("text").cast("string")
+        without_cr = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        counts = {file.file_no: max(file.records - 1, 0) for file in sound}
+        return CsvRecords(records.withColumn("text", without_cr), counts, unclosed)
+
+    def _lines(self, skipped: Collection[CsvFile]) -> DataFrame:
+        rows = [(piece, file.file_no, no) for file in self.files for no, piece in enumerate(file.pieces)]
+        pieces = local_table(self.spark, rows, "path string, file_no long, piece_no int")
+        wanted = ~F.col("_metadata.file_path").isin([piece for file in skipped for piece in file.pieces])
+        lines = self._text.where(wanted).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS offset",
+            "_metadata.file_block_length AS length",
+            "binary(value) AS line",
+        )
+        # With the caller's table on the left, the result belongs to the caller's session.
+        return F.broadcast(pieces).join(lines, "path").select(*SPLIT, "line")
 
-def _summarize_splits(lines: DataFrame) -> DataFrame:
-    """One row per split with its totals, and with where its task's counts stood when the split began."""
-    opens_nothing = F.col("toggles") & ~ends_in_open_field(F.col("text"))
-    return lines.groupBy("path", "offset").agg(
-        F.min("line").alias("first_line"),
-        F.max("line").alias("last_line"),
-        F.min("toggles_before").alias("first_toggle"),
-        F.count_if("toggles").alias("toggles"),
-        F.sum(F.octet_length("text") + 1).alias("bytes"),
-        *(F.count(f"record_{r}").alias(f"records_{r}") for r in _READINGS),
-        *(F.min(f"record_{r}").alias(f"first_record_{r}") for r in _READINGS),
-        *(
-            F.bool_or(F.col(f"record_{r}").isNotNull() & opens_nothing).alias(f"stray_quote_{r}")
-            for r in (_AFTER_EVEN, _AFTER_ODD)
-        ),
-    )
 
+def _natural_order(name: str) -> tuple[Sequence[str], str]:
+    """A sort key that puts ``site9`` before ``site10``."""
+    return re.sub(r"\d+", lambda number: number[0].zfill(20), unquote(name)), name
 
-def _settle_splits(summaries: DataFrame) -> DataFrame:
-    """Decide how each split is read, and what turns its task's counts into counts within the file."""
-    whole_file = Window.partitionBy("file")
-    so_far = whole_file.orderBy(*natural_order("path"), "offset")
-    toggles_earlier, reading = F.col("toggles_earlier"), F.col("reading")
-    toggle_shift = toggles_earlier - F.col("first_toggle")
-    by_quotes = F.pmod(toggle_shift, F.lit(2))
 
-    all_in_one_field = (toggles_earlier % 2 == 1) & (F.col("toggles") == 0)
-    field_bytes = F.sum(F.when(all_in_one_field, F.col("bytes")).otherwise(0))
-    suspect = _pick(by_quotes, ["stray_quote_0", "stray_quote_1"]) | (
-        field_bytes.over(Window.partitionBy("file", "toggles_earlier")) > _RUNAWAY_FIELD_BYTES
-    )
-    broken_quoting = F.bool_or("suspect").over(whole_file) | (F.sum("toggles").over(whole_file) % 2 == 1)
-
-    records_earlier = F.sum("records").over(so_far) - F.col("records")
-    split = F.struct(
-        "file",
-        "first_line",
-        "last_line",
-        "reading",
-        F.row_number().over(so_far).alias("split_no"),
-        toggle_shift.alias("toggle_shift"),
-        (records_earlier - _pick(reading, [f"first_record_{r}" for r in _READINGS])).alias("record_shift"),
-    )
-    return (
-        summaries.withColumn("file", _file_of("path"))
-        .withColumn("toggles_earlier", F.sum("toggles").over(so_far) - F.col("toggles"))
-        .withColumn("suspect", suspect)
-        .withColumn("reading", F.when(broken_quoting, _EVERY_LINE).otherwise(by_quotes))
-        .withColumn("records", _pick(reading, [f"records_{r}" for r in _READINGS]))
-        .select("path", "offset", "records", split.alias("split"))
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans all cut the files alike. By default the cuts follow the live executors."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(name, value)
+    setting = "spark.sql.files.minPartitionNum"
+    copy.conf.set(setting, spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    return copy
+
+
+def _summarize(lines: DataFrame, max_edge_bytes: float) -> DataFrame:
+    """One row per split, with its reading ``if_outside`` and ``if_inside`` quotes at its start."""
+    reading = "struct<ends_inside boolean, records long, head binary, tail binary>"
+    schema = f"file_no long, piece_no int, offset long, length long, if_outside {reading}, if_inside {reading}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, parts in by_split(batches):
+            outside, inside = Reading(False, max_edge_bytes), Reading(True, max_edge_bytes)
+            for part in parts:
+                outside.feed(part)
+                inside.feed(part)
+            row = split | {"if_outside": vars(outside), "if_inside": vars(inside)}
+            yield pa.RecordBatch.from_pylist([row], arrow_schema)
+
+    return lines.mapInArrow(summarize, schema)
+
+
+def _settle(summaries: DataFrame) -> DataFrame:
+    """Add each split's true ``reading`` and what came before it in its file."""
+    in_order = Window.partitionBy("file_no").orderBy("piece_no", "offset")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Like a line, a split keeps the state, flips it, or sets it whatever it was.
+    from_outside, from_inside, flipped = map(F.col, ("if_outside.ends_inside", "if_inside.ends_inside", "flipped"))
+    last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(earlier)
+    return materialize(
+        summaries.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
+        .withColumn("starts_inside", F.coalesce(last_set, F.lit(False)) != flipped)
+        .withColumn("reading", F.expr("if(starts_inside, if_inside, if_outside)"))
+        .withColumn("records_before", F.zeroifnull(F.sum("reading.records").over(earlier)))
+        .withColumn("unclosed", F.last("reading.ends_inside").over(whole_file))
     )
 
 
-def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Add ``record_no`` to lines that begin a record, and ``span`` to all lines of a multi-line record."""
-    as_summarized = F.col("line").between(F.col("split.first_line"), F.col("split.last_line"))
-    changed = F.raise_error("The CSV files, or Spark's split size, changed while they were being read.")
-    reading, toggles_before = F.col("split.reading"), F.col("toggles_before") + F.col("split.toggle_shift")
-    spans_lines = (reading != _EVERY_LINE) & (F.col("toggles") | (toggles_before % 2 == 1))
-    counted = _pick(reading, [f"record_{r}" for r in _READINGS]) + F.col("split.record_shift")
-    record_no = F.when(as_summarized, counted).otherwise(changed)
-    return (
-        lines.join(splits, ["path", "offset"], "left")
-        .withColumns({"record_no": record_no, "span": F.when(spans_lines, F.shiftright(toggles_before, 1))})
-        .select("split.file", "split.split_no", "line", "text", "record_no", "span")
-    )
-
+def _records_within_splits(lines: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, parts in by_split(batches):
+            if split["starts_inside"] is None:
+                raise OSError("The CSV files changed while they were being read.")
+            reading = Reading(split["starts_inside"])
+            for texts in map(reading.feed, parts):
+                numbers = split["records_before"] + np.arange(reading.records - len(texts), reading.records)
+                file_no = np.full(len(texts), split["file_no"])
+                yield pa.record_batch({"file_no": file_no, "record_no": numbers, "text": texts})
 
-def _gather(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record. A group is one record, never more."""
-    in_order = F.sort_array(F.collect_list(F.struct("split_no", "line", "text")))
-    single_line_record = F.when(F.col("span").isNull(), F.col("record_no"))
-    return lines.groupBy("file", "span", single_line_record).agg(
-        F.max("record_no").alias("record_no"), F.array_join(in_order["text"], "\n").alias("text")
-    )
+    return lines.mapInArrow(read, "file_no long, record_no long, text binary")
 
 
-def _describe_files(text: DataFrame, splits: DataFrame, headers: DataFrame) -> DataFrame:
-    # A file of zero bytes has no split, so its name has to come from the listing that Spark planned with.
-    listing = text.sparkSession.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    header = F.transform("fields", unquoted).alias("header")
+def _records_across_splits(splits: DataFrame) -> DataFrame:
+    """Join the tails and heads that belong together. A group is one record, never more."""
+    edges = splits.selectExpr(
+        *SPLIT, "stack(2, records_before, reading.head, records_before + reading.records, reading.tail) AS (no, edge)"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("piece_no", "offset", F.col("edge").cast("string").alias("edge"))))
     return (
-        splits.select("split.file", "split.reading", "records")
-        .unionByName(headers.select("file", header), allowMissingColumns=True)
-        .unionByName(listing.select(_file_of("path").alias("file")), allowMissingColumns=True)
-        .groupBy("file")
-        .agg(
-            F.coalesce(F.max("header"), F.array()).alias("header"),
-            F.greatest(F.sum("records") - 1, F.lit(0)).alias("records"),
-            F.bool_or(F.col("reading").eqNullSafe(_EVERY_LINE)).alias("broken_quoting"),
-        )
+        edges.where(F.length("edge") > 0)
+        .groupBy("file_no", F.col("no").alias("record_no"))
+        .agg(F.array_join(in_order["edge"], "").cast("binary").alias("text"))
     )

@@ -3,30 +3,53 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from portal_uptake.functions.csv_text import unquoted
+from portal_uptake.functions.csv_text import count_fields, parse_record
 from portal_uptake.functions.dates import DATE_FORMATS, fitting_format, parse_date_as
-from portal_uptake.functions.text import marker_to_null, names_where
-from portal_uptake.operators.joins import Lookup, join_lookup
-from portal_uptake.operators.numbering import number_rows
-from portal_uptake.session import materialize
-from portal_uptake.sources.csv_records import OPENING_RECORDS, natural_order, read_csv_files
+from portal_uptake.functions.text import NULL_MARKERS, marker_to_null
+from portal_uptake.operators.joins import Lookup
+from portal_uptake.session import broadcast_bytes, local_table
+from portal_uptake.sources.csv_records import CsvFile, CsvFiles, CsvRecords
 from portal_uptake.sources.layouts import Layout, MissingColumnError
 
 log = logging.getLogger(__name__)
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# How far into a file its first date is looked for before a scan has to find it.
+OPENING_RECORDS = 100
+
 # source_order holds the record's number in its low bits: a trillion records in each of 8 million files.
 _RECORDS_PER_FILE = 1 << 40
+_BYTES_PER_FILE_ROW = 128
+
+
+class UnclosedQuoteError(ValueError):
+    """A file ends inside quotes, so its records cannot be told apart."""
+
+
+@dataclass(frozen=True)
+class DeliveredFile(CsvFile):
+    """A file with its ``header``, the ``positions`` of its fields, and the required ones it is ``lacking``."""
+
+    header: list[str]
+    positions: dict[str, int]
+    lacking: str | None
 
 
 @dataclass(frozen=True)
 class DeliveryTotals:
-    """``records`` and ``supplied_fields`` are those of the accepted files."""
+    """Files are set aside for their header or their quoting. ``records`` are those of the others."""
 
     files: int
     files_set_aside: int
@@ -35,181 +58,201 @@ class DeliveryTotals:
     supplied_fields: list[str]
 
 
-@dataclass(frozen=True)
 class Delivery:
     """Files count as delivered in the natural order of their names.
 
-    ``files`` has one row per file: ``file``, ``file_no``, ``header``, ``records``, ``broken_quoting``, the
-    ``column_no`` of each field, the required fields that it is ``lacking``, and whether it is ``accepted``.
+    Opening a delivery reads only the start of each file. The records of ``accepted`` files, those with all required
+    columns, are found when they are first needed.
     """
 
-    layout: Layout
-    files: DataFrame
-    records: DataFrame
-    openings: DataFrame
+    def __init__(self, csv: CsvFiles, layout: Layout) -> None:
+        def with_header(file: CsvFile) -> DeliveredFile:
+            header = next(iter(csv.first_records(file, 1)), [])
+            positions = {f.name: place for f in layout.fields if (place := f.position_in(header)) is not None}
+            lacking = ",".join(f.name for f in layout.fields if f.required and f.name not in positions)
+            return DeliveredFile(file.file_no, file.name, file.pieces, header, positions, lacking or None)
+
+        self.spark, self.layout, self._csv = csv.spark, layout, csv
+        self.files = _for_each_file(with_header, csv.files)
+        self.accepted = [file for file in self.files if not file.lacking]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, layout: Layout) -> Delivery:
-        """Scan the files at ``path`` and match their headers to ``layout``."""
-        csv = read_csv_files(spark, path)
-        column_no = F.struct(*(field.column_no(F.col("header")).alias(field.name) for field in layout.fields))
-        unmatched = {f.name: F.col("column_no")[f.name].isNull() for f in layout.fields if f.required}
-        files = (
-            csv.files.withColumn("column_no", column_no)
-            .withColumn("lacking", names_where(unmatched, otherwise=None))
-            .withColumn("accepted", F.col("lacking").isNull())
-        )
-        return cls(layout, number_rows(files, natural_order("file"), "file_no"), csv.records, csv.openings)
+        """Match the headers of the files at ``path`` to ``layout``."""
+        return cls(CsvFiles(spark, path), layout)
 
     @cached_property
+    def content(self) -> CsvRecords:
+        return self._csv.read(skipped=[file for file in self.files if file.lacking])
+
+    @property
+    def supplied_fields(self) -> list[str]:
+        return [name for name in self.layout.field_names if any(name in file.positions for file in self.accepted)]
+
+    @property
     def totals(self) -> DeliveryTotals:
-        accepted = F.col("accepted")
-        supplied = (
-            F.when(F.bool_or(accepted & F.col("column_no")[name].isNotNull()), name)
-            for name in self.layout.field_names
-        )
-        totals = self.files.agg(
-            F.count("*").alias("files"),
-            F.count_if(~accepted).alias("files_set_aside"),
-            F.count_if("broken_quoting").alias("files_with_broken_quoting"),
-            F.zeroifnull(F.sum(F.when(accepted, F.col("records")))).alias("records"),
-            F.array_compact(F.array(*supplied)).alias("supplied_fields"),
-        )
-        return DeliveryTotals(**totals.first().asDict())
+        unclosed, records = len(self.content.unclosed), sum(self.content.counts.values())
+        return DeliveryTotals(len(self.files), len(self._set_aside()), unclosed, records, self.supplied_fields)
 
     def rows(self) -> DataFrame:
-        """The records of accepted files, as untrimmed text under the layout's field names.
+        """The records of the files that are not set aside, as untrimmed text under the layout's field names.
 
-        Null markers and absent columns or fields are null. Each row also has its ``file_no``, ``record_no``
-        and ``source_order``, and its file's ``column_no``.
+        Null markers and absent columns or fields are null. Each row also has its ``file_no``, ``record_no`` and
+        ``source_order``, and its file's ``positions``.
         """
-        return self._conformed(self.records)
+        names = self.layout.field_names
+        positions = {file.file_no: tuple(map(file.positions.get, names)) for file in self.accepted}
+        kind = f"struct<{', '.join(f'{name} int' for name in names)}>"
+        width = max((len(file.header) for file in self.accepted), default=1)
+        fields = parse_record(F.col("text"), ", ".join(f"_{place} string" for place in range(width)))
 
-    def opening_rows(self) -> DataFrame:
-        """The first few ``rows`` of every file, which are at hand without another scan."""
-        return self._conformed(self.openings)
+        def picked(name: str) -> str:
+            places = sorted({file.positions[name] for file in self.accepted if name in file.positions})
+            cases = " ".join(f"WHEN {place} THEN fields._{place}" for place in places)
+            return f"CASE positions.{name} {cases} END AS {name}" if places else f"string(NULL) AS {name}"
 
-    def header_matches(self) -> DataFrame:
-        """Per file and field: the header that supplies it, its place, and whether the file is usable."""
+        source_order = f"file_no * {_RECORDS_PER_FILE} + record_no AS source_order"
+        return (
+            self.with_file_values(self.content.records, f"positions {kind}", positions)
+            .withColumn("fields", fields)
+            .selectExpr("file_no", "record_no", source_order, "positions", *map(picked, names))
+            # A generator of one row keeps Spark from moving filters below the parser, which each would run again.
+            .select(F.inline(F.array(F.struct("*"))))
+            .withColumns({name: marker_to_null(F.col(name)) for name in names})
+        )
 
-        def match(name: str, required: bool) -> Column:
-            column_no = F.col("column_no")[name]
-            return F.struct(
-                F.lit(name).alias("field"),
-                F.get("header", column_no - 1).alias("header"),
-                column_no.alias("column_no"),
-                F.lit(required).alias("required"),
-            )
+    def with_file_values(self, rows: DataFrame, column: str, values: Mapping[int, object]) -> DataFrame:
+        """Add to the delivery's ``rows`` a column, declared as ``name type``, of values by ``file_no``."""
+        table = local_table(self.spark, values.items(), f"file_no long, {column}")
+        if len(values) * _BYTES_PER_FILE_ROW <= broadcast_bytes(self.spark):
+            return Lookup(table, is_small=True).join_to(rows, ["file_no"], "left")
+        sizes = local_table(self.spark, self.content.counts.items(), "file_no long, rows long")
+        return Lookup(table, is_small=False).join_to(rows, ["file_no"], "left", sizes)
+
+    def first_values(self, field: str) -> dict[int, str]:
+        """By ``file_no``, a field's first value that is not null. Only files that start without one are scanned."""
+
+        def search_opening(file: DeliveredFile) -> tuple[str | None, bool]:
+            records, place = self._csv.first_records(file, 1 + OPENING_RECORDS)[1:], file.positions[field]
+            values = [record[place] for record in records if place < len(record) and record[place] not in NULL_MARKERS]
+            return next(iter(values), None), len(records) < self.content.counts[file.file_no]
+
+        files = [file for file in self.accepted if field in file.positions and self.content.counts.get(file.file_no)]
+        openings = dict(zip((file.file_no for file in files), _for_each_file(search_opening, files)))
+        found = {file_no: value for file_no, (value, _) in openings.items() if value}
+        if open_files := [file_no for file_no, (value, goes_on) in openings.items() if goes_on and not value]:
+            filled = self.rows().where(F.col("file_no").isin(open_files) & F.col(field).isNotNull())
+            found |= dict(filled.groupBy("file_no").agg(F.min_by(field, "record_no")).collect())
+        return found
 
-        matches = F.array(*(match(field.name, field.required) for field in self.layout.fields))
-        return self.files.select(
-            self._extract_name(), "file", F.inline(matches), F.col("accepted").alias("file_accepted")
-        )
+    def header_matches(self) -> DataFrame:
+        """Per file and field: the header that supplies it, its place, and whether the file is usable."""
+        rows = []
+        for file in self.files:
+            for field in self.layout.fields:
+                place = file.positions.get(field.name)
+                match = (None, None) if place is None else (file.header[place], place + 1)
+                rows.append((self.layout.name, file.name, field.name, *match, field.required, not file.lacking))
+        columns = "field string, header string, column_no int, required boolean, file_accepted boolean"
+        return local_table(self.spark, rows, f"extract_name string, file string, {columns}")
 
     def audit(self) -> DataFrame:
-        """Per file: its shape, its ragged records and the required columns that it lacks."""
-        header_columns = F.size("header").alias("header_columns")
-        matched = sum(F.col("column_no")[name].isNotNull().cast("int") for name in self.layout.field_names)
-        ragged = (
-            self.records.groupBy("file", F.size("fields").alias("width"))
-            .count()
-            .join(self.files.select("file", header_columns), "file")
-            .groupBy("file")
+        """Per file, accepted or not: its shape, its ragged records and the required columns that it lacks."""
+        content = self.content if self.accepted == self.files else self._csv.read()
+        shapes = local_table(
+            self.spark,
+            [(f.file_no, f.name, len(f.header), len(f.positions), f.lacking) for f in self.files],
+            "file_no long, file string, header_columns int, matched_columns int, lacking string",
+        )
+        widths = content.records.groupBy("file_no", count_fields(F.col("text")).alias("width")).count()
+        return (
+            shapes.join(widths, "file_no", "left")
+            .groupBy(*shapes.columns)
             .agg(
-                F.sum(F.when(F.col("width") < F.col("header_columns"), F.col("count"))).alias("short"),
-                F.sum(F.when(F.col("width") > F.col("header_columns"), F.col("count"))).alias("long"),
+                F.zeroifnull(F.sum("count")).alias("records"),
+                F.expr("sum(if(width < header_columns, count, 0))").alias("short_records"),
+                F.expr("sum(if(width > header_columns, count, 0))").alias("long_records"),
+            )
+            .select(
+                F.lit(self.layout.name).alias("extract_name"),
+                *("file", "header_columns", "matched_columns", "records", "short_records", "long_records", "lacking"),
+                F.col("lacking").isNull().alias("accepted"),
+                F.col("file_no").isin(content.unclosed).alias("broken_quoting"),
             )
-        )
-        return self.files.join(ragged, "file", "left").select(
-            self._extract_name(),
-            "file",
-            header_columns,
-            matched.alias("matched_columns"),
-            "records",
-            F.zeroifnull("short").alias("short_records"),
-            F.zeroifnull("long").alias("long_records"),
-            "lacking",
-            "accepted",
-            "broken_quoting",
         )
 
     def problems(self) -> DataFrame:
-        """The files that were set aside for ``lacking`` a column, or that have ``broken_quoting``."""
-        flawed = self.files.where(~F.col("accepted") | F.col("broken_quoting"))
-        return flawed.select(self._extract_name(), "file", "records", "lacking", "broken_quoting")
+        """The files that were set aside, for ``lacking`` a column or for ``broken_quoting``."""
+        rows = [(self.layout.name, file.name, file.lacking, not file.lacking) for file in self._set_aside()]
+        return local_table(self.spark, rows, "extract_name string, file string, lacking string, broken_quoting boolean")
 
     def log_problems(self) -> None:
-        if not self.totals.files_set_aside and not self.totals.files_with_broken_quoting:
-            return
-        for problem in self.problems().toLocalIterator():
-            if problem.lacking:
-                log.warning("Set aside %s: no column for %s", problem.file, problem.lacking)
-            else:
-                log.warning("Read %s line by line: its quotes do not pair up", problem.file)
+        for file in self._set_aside():
+            reason = f"no column for {file.lacking}" if file.lacking else "it ends inside quotes"
+            log.warning("Set aside %s: %s", file.name, reason)
 
     def require_all_accepted(self) -> None:
-        """Fail unless there are files and every one of them has the required columns."""
-        if not self.totals.files:
+        """Fail, before any record is read, unless there are files and every one of them has the required columns."""
+        if not self.files:
             raise FileNotFoundError(f"The {self.layout.name} extract has no files.")
-        if self.totals.files_set_aside:
-            rejected = self.files.where(~F.col("accepted")).orderBy("file_no").first()
-            raise MissingColumnError(f"{rejected.file} has no column for {rejected.lacking}.")
+        for file in self.files:
+            if file.lacking:
+                raise MissingColumnError(f"{file.name} has no column for {file.lacking}.")
 
-    @cached_property
-    def _accepted_files(self) -> Lookup:
-        return Lookup.of(self.files.where("accepted").select("file", "file_no", "column_no"))
+    def require_all_readable(self) -> None:
+        """Fail unless every file is accepted and none ends inside quotes."""
+        self.require_all_accepted()
+        _require_closed(self.files, self.content)
+
+    def _set_aside(self) -> list[DeliveredFile]:
+        return [file for file in self.files if file.lacking or file.file_no in self.content.unclosed]
 
-    def _conformed(self, records: DataFrame) -> DataFrame:
-        names = self.layout.field_names
-        source_order = F.col("file_no") * _RECORDS_PER_FILE + F.col("record_no")
-        return (
-            self._accepted_files.join_to(records, ["file"])
-            .withColumns({name: F.try_element_at("fields", f"column_no.{name}") for name in names})
-            .withColumns({name: unquoted(F.col(name)) for name in names})
-            .withColumns({name: marker_to_null(F.col(name)) for name in names})
-            .select("file_no", "record_no", source_order.alias("source_order"), "column_no", *names)
-            # A generator of one row makes Spark compile what follows as a method of its own. Parsing and
-            # cleaning in one method are too long for the JVM to compile, and run at half the speed.
-            .select(F.inline(F.array(F.struct("*"))))
-        )
 
-    def _extract_name(self) -> Column:
-        return F.lit(self.layout.name).alias("extract_name")
+def read_declared(csv: CsvFiles, schema: str) -> DataFrame:
+    """The records of files whose headers all name the columns of ``schema``, in any case, with those types."""
+    names = StructType.fromDDL(schema).names
+    for file, opening in zip(csv.files, _for_each_file(lambda file: csv.first_records(file, 1), csv.files)):
+        if opening and [header.lower() for header in opening[0]] != [name.lower() for name in names]:
+            raise MissingColumnError(f"The header of {file.name} is not {','.join(names)}.")
+    content = csv.read()
+    _require_closed(csv.files, content)
+    return content.records.select(F.inline(F.array(parse_record(F.col("text"), schema))))
 
 
 def delivered_encounters(delivery: Delivery) -> DataFrame:
     """The rows of an encounter delivery; ``counted`` if they have a key or their file has no key column."""
-    counted = F.col("encounter_key").isNotNull() | F.col("column_no.encounter_key").isNull()
-    return delivery.rows().withColumn("counted", counted).drop("column_no")
+    counted = F.col("encounter_key").isNotNull() | F.col("positions.encounter_key").isNull()
+    return delivery.rows().withColumn("counted", counted).drop("positions")
 
 
-def date_format_per_file(delivery: Delivery) -> DataFrame:
-    """For every ``file_no`` with a date: the ``date_format`` that its first date fits, null if none does.
-
-    The files are scanned only if one of them has no date among its opening records.
-    """
-    text, first_date = F.col("enc_date"), F.col("first_date")
-
-    def first_dates(rows: DataFrame) -> DataFrame:
-        earliest = F.min_by(text, F.when(text.isNotNull(), F.col("record_no")))
-        dated_files = rows.where(F.col("column_no.enc_date").isNotNull()).groupBy("file_no")
-        return materialize(dated_files.agg(earliest.alias("first_date"), F.count("*").alias("searched")))
-
-    found = first_dates(delivery.opening_rows())
-    if not found.where(first_date.isNull() & (F.col("searched") == OPENING_RECORDS)).isEmpty():
-        found = first_dates(delivery.rows())
-    return found.where(first_date.isNotNull()).select("file_no", fitting_format(first_date).alias("date_format"))
+def date_format_per_file(delivery: Delivery) -> dict[int, str | None]:
+    """For every ``file_no`` with a date: the format that its first date fits, or None if none does."""
+    dates = local_table(delivery.spark, delivery.first_values("enc_date").items(), "file_no long, text string")
+    return dict(dates.select("file_no", fitting_format(F.col("text"))).collect())
 
 
 def date_formats_of_extract(delivery: Delivery) -> tuple[str, ...]:
     """The formats for files that together are one extract: that of its very first date, or else all."""
-    first = date_format_per_file(delivery).orderBy("file_no").first()
-    return (first.date_format,) if first and first.date_format else DATE_FORMATS
+    _, first = min(date_format_per_file(delivery).items(), default=(None, None))
+    return (first,) if first else DATE_FORMATS
 
 
-def encounters_dated_per_file(delivery: Delivery) -> DataFrame:
+def encounters_dated_per_file(delivery: Delivery, formats: Mapping[int, str | None] | None = None) -> DataFrame:
     """``delivered_encounters`` with each file's dates in its own format. The text moves to ``date_text``."""
-    rows = join_lookup(delivered_encounters(delivery), date_format_per_file(delivery), ["file_no"], "left")
+    formats = date_format_per_file(delivery) if formats is None else formats
+    rows = delivery.with_file_values(delivered_encounters(delivery), "date_format string", formats)
     text = F.col("enc_date")
     dated = rows.withColumns({"date_text": text, "enc_date": parse_date_as(text, F.col("date_format"))})
     return dated.drop("date_format")
+
+
+def _for_each_file(read: Callable[[Item], Result], files: Sequence[Item]) -> list[Result]:
+    """Opening a file is mostly waiting for the store, so many are opened at once."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(read, files))
+
+
+def _require_closed(files: Sequence[CsvFile], content: CsvRecords) -> None:
+    for file in files:
+        if file.file_no in content.unclosed:
+            raise UnclosedQuoteError(f"{file.name} ends inside quotes.")

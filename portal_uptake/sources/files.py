@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target) and file_system.getFileStatus(target).isFile()
+
+
 def matches_anything(spark: SparkSession, path_or_glob: str) -> bool:
     file_system, pattern = _resolve(spark, path_or_glob)
     return bool(file_system.globStatus(pattern))
@@ -50,6 +58,27 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_lines(spark: SparkSession, path: str, max_length: int) -> Iterator[str]:
+    """The lines of a UTF-8 file, compressed or not, read only as far as they are used.
+
+    A line that is much longer than ``max_length`` raises ``OverflowError``.
+    """
+    file_system, target = _resolve(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(target)
+    stream = codec.createInputStream(file_system.open(target)) if codec else file_system.open(target)
+    try:
+        rest = ""
+        for text in codecs.iterdecode(iter(lambda: bytes(stream.readNBytes(16_384)), b""), "utf-8-sig", "replace"):
+            *lines, rest = (rest + text).split("\n")
+            yield from (f"{line}\n" for line in lines)
+            if len(rest) > max_length:
+                raise OverflowError(f"{path} has a line of over {max_length} characters.")
+        if rest:
+            yield f"{rest}\n"
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     file_system, target = _resolve(spark, path)
     stream = file_system.create(target, True)

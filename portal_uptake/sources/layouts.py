@@ -2,8 +2,7 @@
 
 A header matches an alias if the two are equal in lower case with everything but a-z and 0-9 removed. The
 first alias with a match decides. Exact repeats of a header are ignored, and of the matches left the last
-one wins. The rule exists twice: for the column names of one table, and as an expression for the headers of
-any number of files.
+one wins.
 """
 
 from __future__ import annotations
@@ -39,18 +38,6 @@ class Field:
         matches = (header for alias in self.aliases for header in candidates if _bare(header) == _bare(alias))
         return next(map(headers.index, matches), None)
 
-    def column_no(self, headers: Column) -> Column:
-        """The place, from 1, of the header that supplies this field in an array of headers, or null."""
-
-        def last_match(alias: str) -> Column:
-            matches = F.filter(
-                F.array_distinct(headers),
-                lambda header: F.regexp_replace(F.lower(header), _IGNORED_IN_HEADERS, "") == _bare(alias),
-            )
-            return F.try_element_at(matches, F.lit(-1))
-
-        return F.array_position(headers, F.coalesce(*map(last_match, self.aliases))).cast("int")
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -92,6 +79,9 @@ ENCOUNTERS = Layout(
         Field("encounter_key", ("EncounterKey",)),
     ),
 )
+# The study itself does not use these two, but the reports on visits do.
+VISIT_FIELDS = (Field("clinic", ("Clinic",)), Field("encounter_type", ("EncounterType", "Type")))
+VISITS = replace(ENCOUNTERS, fields=(*ENCOUNTERS.fields, *VISIT_FIELDS))
 
 
 def match_columns(headers: Sequence[str], layout: Layout) -> dict[str, int]:

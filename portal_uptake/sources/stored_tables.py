@@ -92,11 +92,12 @@ class MergedTable:
         if not self._snapshots.folders():
             self._snapshots.write_once(0, rows)
 
-    def read(self) -> DataFrame:
+    def read(self, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``choose`` may pick some keys, so that only their rows have to be merged."""
         snapshot_no = self._snapshot_no()
-        snapshot = self._snapshots.read(snapshot_no, snapshot_no + 1)
+        snapshot = choose(self._snapshots.read(snapshot_no, snapshot_no + 1))
         changes = self._changes.read(snapshot_no)
-        return snapshot if changes is None else self._merge(snapshot, changes)
+        return snapshot if changes is None else self._merge(snapshot, choose(changes))
 
     def needs(self, batch_no: int) -> bool:
         """False for a batch that is applied already. Batches count from 0, and skipping one is an error."""

@@ -21,8 +21,13 @@ def read_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_encounter_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The encounter extract under the study's field names, with ``source_order`` and ``extra`` columns."""
-    return conform(read_table(spark, data_dir, "encounters_raw"), ENCOUNTERS, keep=("source_order", *extra))
+    """The encounter extract under the study's field names, with ``source_order`` and ``extra`` columns.
+
+    An ingested extract also says which rows are ``counted``, since that depends on the file that each came from.
+    """
+    raw = read_table(spark, data_dir, "encounters_raw")
+    counted = ["counted"] if "counted" in raw.columns else []
+    return conform(raw, ENCOUNTERS, keep=("source_order", *counted, *extra))
 
 
 def read_update_rows(spark: SparkSession, data_dir: str) -> DataFrame:

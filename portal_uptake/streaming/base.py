@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from portal_uptake.session import temporary_settings
-from portal_uptake.sources.csv_outputs import CSV_DIALECT
+from portal_uptake.session import local_table, temporary_settings
+from portal_uptake.sources.csv_records import CsvFiles
+from portal_uptake.sources.deliveries import read_declared
 from portal_uptake.streaming.state import state_settings
 
 PATIENT_SCHEMA = (
@@ -27,14 +29,20 @@ def watch_parquet(spark: SparkSession, folder: str, schema: str, **options: str)
     return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(str(folder))
 
 
-def watch_csv(spark: SparkSession, folder: str, schema: str, **options: str) -> DataFrame:
-    """Stream the headed CSV files that land under ``folder``; a header unlike ``schema`` stops the stream.
+def watch_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Stream the ``path`` of each file that lands under ``folder``, without reading it."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listing).options(recursiveFileLookup="true", **options)
+    return reader.load(str(folder)).select("path")
 
-    Records end in LF. Quoted line breaks make each file one task, so large extracts should land as many files.
-    Where no field spans lines, ``multiLine="false"`` lets Spark split the files too.
+
+def read_landed_csv(spark: SparkSession, batch: DataFrame, schema: str) -> DataFrame:
+    """The records of a batch of ``watch_files``. A header unlike ``schema``, or an unclosed quote, is an error.
+
+    Records may end in LF or CRLF and span lines, and a large file is still read by many tasks.
     """
-    dialect = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false", "recursiveFileLookup": "true"}
-    return spark.readStream.schema(schema).options(**dialect | options).csv(str(folder))
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", landed.path) for landed in batch.collect()]
+    return read_declared(CsvFiles(spark, *paths), schema) if paths else local_table(spark, [], schema)
 
 
 class StoredStream(ABC):

@@ -8,29 +8,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import ISO_DATE
+from portal_uptake.operators.joins import join_null_safe, rows_with_keys
 from portal_uptake.plans.encounters import clean_encounters
-from portal_uptake.plans.patients import clean_rows
+from portal_uptake.plans.patients import clean_rows, first_per_patient
 from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
-from portal_uptake.streaming.base import StoredStream
-from portal_uptake.streaming.state import first_arrivals
+from portal_uptake.streaming.base import PATIENT_SCHEMA, StoredStream, read_landed_csv
+from portal_uptake.streaming.state import with_first_arrivals
 
 _ENCOUNTER = ["patient_id", "encounter_key"]
 
 
 class CleanPatientStream(StoredStream):
-    """Cleans arriving patient rows and appends each patient once, with the kept row's ``source_order``."""
+    """Cleans arriving CSV files and appends each patient once, with the kept row's ``source_order``.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Its source is ``watch_files``, and ``schema`` declares the files' columns. Stored ids are only compared with those
+    of the batch, so a small batch shuffles none of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str = PATIENT_SCHEMA) -> None:
         super().__init__(spark, path)
+        self._schema = schema
         self._patients = BatchFolders(spark, f"{path}/patients")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return first_arrivals(clean_rows(conform(raw, PATIENTS)), ["patient_id"])
+        return raw
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._patients.write_once(batch_no, materialize(batch))
+        if self._patients.holds(batch_no):
+            return
+        arrived = first_per_patient(clean_rows(conform(read_landed_csv(self.spark, batch, self._schema), PATIENTS)))
+        if (stored := self._patients.read()) is not None:
+            arrived = materialize(arrived)
+            known = rows_with_keys(stored.select("patient_id"), arrived.select("patient_id"))
+            arrived = join_null_safe(arrived, known, ["patient_id"], "left_anti")
+        self._patients.write_once(batch_no, arrived)
 
     def read(self) -> DataFrame | None:
         return self._patients.read()
@@ -50,14 +63,24 @@ class DistinctEncounterStream(StoredStream):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         rows = clean_encounters(conform(raw, ENCOUNTERS), date_formats=self._date_formats)
-        identified = rows.where(_is_identified()).select(*_ENCOUNTER, "source_order", "enc_date")
-        unidentified = rows.where(~_is_identified()).select(*identified.columns, "date_text")
-        return first_arrivals(identified, _ENCOUNTER).unionByName(unidentified, allowMissingColumns=True)
+        return with_first_arrivals(rows.select(*_ENCOUNTER, "source_order", "enc_date", "date_text"), _ENCOUNTER)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        rows = materialize(batch)
-        self._quarantine.write_once(batch_no, rows.where(~_is_identified()))
-        self._encounters.write_once(batch_no, rows.where(_is_identified()).drop("date_text"))
+        # Each unidentified row is a group of its own, so that one aggregate serves both tables.
+        apart = (F.when(~_is_identified(), F.col(name)).alias(f"own_{name}") for name in ("source_order", "date_text"))
+        groups = materialize(
+            batch.where(_is_identified() | ~F.col("is_new"))
+            .groupBy(*_ENCOUNTER, *apart)
+            .agg(
+                F.min("source_order").alias("source_order"),
+                F.min_by("enc_date", "source_order").alias("enc_date"),
+                F.bool_or("is_new").alias("is_new"),
+            )
+        )
+        columns = (*_ENCOUNTER, "source_order", "enc_date")
+        unidentified = groups.where(~_is_identified()).select(*columns, F.col("own_date_text").alias("date_text"))
+        self._quarantine.write_once(batch_no, unidentified)
+        self._encounters.write_once(batch_no, groups.where("is_new").select(*columns))
 
     def read(self) -> DataFrame | None:
         return self._encounters.read()

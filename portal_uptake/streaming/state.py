@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +17,20 @@ _STATE_ON_DISK = {
 }
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From a stream in update mode, each key once: in the first batch that has it. All null keys are one key.
+def with_first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to a stream one row per key, marked ``is_new``, in the first batch that has the key.
 
-    Other columns come from that batch's row with the lowest ``source_order``. ``dropDuplicates`` would keep
-    an arbitrary row, and would send all rows of a hot key to one task instead of reducing them first.
+    The state holds nothing but the keys. They are made distinct within each task first, since ``dropDuplicates`` alone
+    would send all rows of a hot key to one task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    # In a stream this is the time of the batch, and it stays the same when the batch is replayed.
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    in_one_batch_only = F.min("batch_time") == F.max("batch_time")
-    return (
-        stamped.groupBy(*keys)
-        .agg(in_one_batch_only.alias("is_new"), *(F.min_by(name, "source_order").alias(name) for name in others))
-        .where("is_new")
-        .select(*rows.columns)
-    )
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(keys, use_threads=False).aggregate([]).to_batches()
+
+    own_keys = rows.select(*keys)
+    new_keys = own_keys.mapInArrow(distinct, own_keys.schema).dropDuplicates().withColumn("is_new", F.lit(True))
+    return rows.withColumn("is_new", F.lit(False)).unionByName(new_keys, allowMissingColumns=True)
 
 
 def state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:

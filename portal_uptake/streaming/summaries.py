@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portal_uptake.jobs.patient_store import PatientStore
-from portal_uptake.plans.summaries import STUDY_SUMMARIES, group_rates
+from portal_uptake.plans.groups import activation_rate, by_dimension, summed_counts
+from portal_uptake.plans.summaries import STUDY_SUMMARIES
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.sources.tables import conform_updates
 from portal_uptake.streaming.base import StoredStream
@@ -14,22 +16,46 @@ from portal_uptake.streaming.base import StoredStream
 class SummaryStream(StoredStream):
     """Merges every batch into the stored patients and publishes a new edition of the summaries.
 
-    ``patients`` are the clean patients that a new table starts from. Each edition is counted from five
-    columns of the stored table, so a patient who changes group leaves the old one and errors cannot add up.
+    ``patients`` are the clean patients that a new table starts from. They are counted once. After that a batch takes
+    the patients whom it names out of their old groups and adds them to their new ones, in whole numbers.
     """
 
     def __init__(self, spark: SparkSession, path: str, patients: DataFrame) -> None:
         super().__init__(spark, path)
         self._patients = PatientStore(spark, path)
         self._patients.create_once(patients)
+        # Edition n has the counts after n batches.
         self._editions = BatchFolders(spark, f"{path}/summaries")
+        if not self._editions.folders():
+            self._editions.write_once(0, _summed(_signed_counts(self._patients.read(), 1)))
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return conform_updates(raw)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        # The edition comes first: once the batch is merged, the old groups are no longer known.
+        if not self._editions.holds(batch_no + 1):
+            before, after = self._patients.preview(batch)
+            changes = _signed_counts(before, -1).unionByName(_signed_counts(after, 1))
+            previous = self._editions.read_latest().drop("activation_rate")
+            self._editions.write_once(batch_no + 1, _summed(previous.unionByName(changes)))
         self._patients.merge(batch_no, batch)
-        self._editions.write_once(batch_no, group_rates(self._patients.read(), list(STUDY_SUMMARIES.values())))
 
-    def read(self) -> DataFrame | None:
-        return self._editions.read_latest()
+    def read(self) -> DataFrame:
+        return self._editions.read_latest().select("dimension", "label", "n", "activation_rate")
+
+
+def _signed_counts(patients: DataFrame, sign: int) -> DataFrame:
+    """The patient with the null id is part of a group's rate but not of its ``n``."""
+    return by_dimension(patients, list(STUDY_SUMMARIES.values()), ["patient_id", "activated_flag"]).select(
+        "dimension",
+        "label",
+        (F.col("patient_id").isNotNull().cast("int") * sign).alias("n"),
+        F.lit(sign).alias("patients"),
+        (F.col("activated_flag") * sign).alias("activated"),
+    )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    groups = counts.groupBy("dimension", "label").agg(F.sum("n").alias("n"), *summed_counts())
+    return groups.where(F.col("patients") > 0).select("*", activation_rate())

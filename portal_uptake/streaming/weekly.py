@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import ISO_DATE, week_start
+from portal_uptake.operators.joins import rows_with_keys
 from portal_uptake.plans.encounters import clean_encounters
 from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.streaming.base import StoredStream
-from portal_uptake.streaming.state import first_arrivals
+from portal_uptake.streaming.state import with_first_arrivals
 
 _VISITOR = ["week_start", "patient_id"]
 
@@ -41,8 +42,7 @@ class WeeklyEncounterStream(StoredStream):
             .select(week_start(F.col("enc_date")).alias("week_start"), "patient_id", "counted")
             .dropna()
         )
-        new_visitors = first_arrivals(visits.select(*_VISITOR), _VISITOR).withColumn("new_visitor", F.lit(True))
-        return visits.unionByName(new_visitors, allowMissingColumns=True)
+        return with_first_arrivals(visits, _VISITOR)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         flag = F.col("activated_flag")
@@ -50,10 +50,11 @@ class WeeklyEncounterStream(StoredStream):
         # An id has one row per week here, so catch-all ids cannot skew the join.
         per_visitor = materialize(
             batch.groupBy(*_VISITOR).agg(
-                F.count_if("counted").alias("encounter_count"), F.count_if("new_visitor").alias("patients")
+                F.count_if("counted").alias("encounter_count"), F.count_if("is_new").alias("patients")
             )
         )
-        counts = per_visitor.join(self._flags, "patient_id", "left").withColumn("cohort", cohort)
+        flags = rows_with_keys(self._flags, per_visitor.select("patient_id"))
+        counts = flags.join(per_visitor, "patient_id", "right").withColumn("cohort", cohort)
         previous = self._totals.read_latest()
         if previous is not None:
             counts = counts.unionByName(previous, allowMissingColumns=True)

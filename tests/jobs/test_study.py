@@ -10,7 +10,8 @@ from portal_uptake.columns import CLEAN_COLUMNS
 from portal_uptake.jobs import study
 from portal_uptake.jobs.study import StudyReport
 from portal_uptake.jobs.study_outputs import IncompleteRunError
-from tests.support import assert_same_rows
+from portal_uptake.sources.deliveries import UnclosedQuoteError
+from tests.support import assert_same_rows, stages_of
 
 PATIENTS = """\
 DurableKey,Portal Status,Patient_Birth_Year_Bin,SmokingStatus,OMB Race,OmbEthnicity,FirstRace,SexAssignedAtBirth,Notes
@@ -108,6 +109,7 @@ def test_a_run_with_encounters(spark, run, output):
         patients=8,
         duplicates_dropped=2,
         smoking_groups=["Current", "Former", "Never", OTHER],
+        undated_encounters=4,
     )
     check_outputs(spark, output, MASTER)
     matches = {record["field"]: record["header"] for record in records_in(output / "_run" / "header_matches")}
@@ -152,7 +154,49 @@ def test_site_files_differ_in_header_and_date_format_and_may_be_set_aside(run, o
     patient = result.master.where("patient_id = '002'").first()
     assert patient == ("002", "Activated", GAP, OTHER, OTHER, *[GAP] * 4, 1, 2, datetime(2024, 5, 6), "2-3")
     assert result.report.files_set_aside == {"patients": 1, "encounters": 1}
-    assert [record["file"][-5:] for record in records_in(output / "_run" / "file_problems")] == ["1.csv"] * 2
+    report = StudyOutputs(result.master.sparkSession, str(output)).file_report().collect()
+    assert [(extract, file[-5:], *rest) for extract, file, *rest in report if file[-5:] != "0.csv"] == [
+        ("patients", "1.csv", "refused", None, None, None, None, None),
+        ("patients", "2.csv", "ok", 10, None, None, None, None),
+        ("encounters", "1.csv", "refused", None, None, None, None, None),
+        ("encounters", "2.csv", "date warning", 2, 4, 1, 1, "2025-01-01"),
+    ]
+
+
+def test_a_run_whose_dates_do_not_parse_says_so(run, caplog):
+    extracts = {"encounters": ["DurableKey,Date\n001,05-Jan-2024\n001,\n"], "include_encounters": True}
+    assert run(**extracts).report.undated_encounters == 2
+    assert "'05-Jan-2024'" in caplog.text and "--date-format" in caplog.text
+    caplog.clear()
+    assert run(**extracts, date_formats=["dd-MMM-yyyy"]).report.undated_encounters == 1
+    assert "--date-format" not in caplog.text
+
+
+def test_an_unclosed_quote_fails_the_run_or_sets_the_file_aside(run, output):
+    patients = [PATIENTS, 'DurableKey,PortalStatus\n8,Activated\n9,"never closed\n']
+    with pytest.raises(UnclosedQuoteError):
+        run(patients)
+    assert not output.exists()
+    assert run(patients, site_files=True).report.patients == 8
+
+
+def test_a_named_file_is_refused_before_any_record_is_read(spark, tmp_path, output):
+    (tmp_path / "patients.csv").write_text(PATIENTS)
+    (tmp_path / "encounters.csv").write_text("Date\n2024-01-01\n")
+    paths = map(str, (tmp_path / "patients.csv", output, tmp_path / "encounters.csv"))
+
+    def refused_run():
+        with pytest.raises(MissingColumnError):
+            run_study(spark, *paths, StudyOptions(include_encounters=True, site_files=True))
+
+    assert not stages_of(spark, refused_run) and not output.exists()
+
+
+def test_each_extract_is_read_twice(spark, run):
+    patients = "DurableKey,PortalStatus\n" + "1,Activated\n" * 1000
+    encounters = "DurableKey,Date\n" + "1,2024-01-02\n" * 10_000
+    stages = stages_of(spark, lambda: run([patients], [encounters], include_encounters=True))
+    assert sum(stage.inputRecords() for stage in stages) // 1000 == 22
 
 
 def test_extracts_without_records_give_outputs_without_records(spark, run, output):

@@ -4,11 +4,14 @@ import csv
 import gzip
 import io
 import random
+from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
+from portal_uptake.functions.csv_text import count_fields, parse_record
 from portal_uptake.session import temporary_settings
-from portal_uptake.sources.csv_records import OPENING_RECORDS, read_csv_files
+from portal_uptake.sources.csv_records import CsvFiles
 from tests.support import assert_same_rows
 
 PIECES = ["a", "é", "\U0001f600", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", '",\n"', "long " * 30]
@@ -29,11 +32,15 @@ def parsed(text):
 
 
 def name_of(file):
-    return file.rpartition("/")[2]
+    return unquote(file.rpartition("/")[2])
 
 
-def plain(records):
-    return [(name_of(file), no, parsed(",".join(fields))[0]) for file, no, fields in records.collect()]
+def plain(files):
+    """Every record as its file's name, its number and its fields."""
+    names = {file.file_no: name_of(file.name) for file in files.files}
+    fields = parse_record(F.col("text"), "a string, b string, c string, d string")
+    records = files.read().records.select("file_no", "record_no", fields, count_fields(F.col("text"))).collect()
+    return [(names[file], no, [field or "" for field in row[:width]]) for file, no, row, width in records]
 
 
 @pytest.mark.parametrize(
@@ -43,9 +50,9 @@ def plain(records):
         {"spark.sql.files.maxPartitionBytes": "400"},
         {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"},
         {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.codegen.wholeStage": "false"},
-        {"spark.sql.files.maxPartitionBytes": "3000", "spark.portalUptake.broadcastBytes": "0"},
+        {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"},
     ],
-    ids=["whole files", "tiny splits", "splits packed into tasks", "no generated stages", "no broadcast"],
+    ids=["whole files", "tiny splits", "splits packed into tasks", "no generated stages", "tiny batches"],
 )
 def test_records_are_the_same_wherever_the_files_are_split(spark, tmp_path, variant):
     rng = random.Random(len(str(variant)))
@@ -56,54 +63,64 @@ def test_records_are_the_same_wherever_the_files_are_split(spark, tmp_path, vari
     expected = [(name, no, record) for name, table in tables.items() for no, record in enumerate(table) if no]
 
     with temporary_settings(spark, variant):
-        files = read_csv_files(spark, tmp_path)
-        assert_same_rows(plain(files.records), expected)
-    assert_same_rows(plain(files.openings), [record for record in expected if record[1] <= OPENING_RECORDS])
-    assert_same_rows(
-        [(name_of(file), *rest) for file, *rest in files.files.collect()],
-        [(name, table[0], len(table) - 1, False) for name, table in tables.items()],
-    )
+        files = CsvFiles(spark, tmp_path)
+        assert_same_rows(plain(files), expected)
+        content = files.read()
+    assert not content.unclosed and len(files.files) == len(texts)
+    for file in files.files:
+        assert files.first_records(file, 30) == parsed(texts[name_of(file.name)])[:30]
+        assert content.counts.get(file.file_no, 0) == len(tables[name_of(file.name)]) - 1
 
 
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + '1,"two\nlines"\n3,4\n' * 2000)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        records = read_csv_files(spark, tmp_path).records.selectExpr("fields[0] AS a", "spark_partition_id() AS task")
-        tasks = [row.task for row in records.collect() if row.a == "3"]
-    assert len(tasks) == 2000 and max(map(tasks.count, set(tasks))) < 300
+        records = CsvFiles(spark, tmp_path).read().records
+        tasks = [task for (task,) in records.select(F.spark_partition_id()).collect()]
+    assert len(tasks) == 4000 and max(map(tasks.count, set(tasks))) < 600
 
 
 def test_numbered_parts_and_compressed_files_read_like_plain_ones(spark, tmp_path):
     lines = ['"a\n', 'b",c\n'] + [line for no in range(6) for line in (f'{no},"x\n', 'y"\n')]
-    (tmp_path / "cut up.csv.parts").mkdir()
+    (tmp_path / "cut up é.csv.parts").mkdir()
     for no, line in enumerate(lines):
-        (tmp_path / "cut up.csv.parts" / f"piece{no}").write_text(line)
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("".join(lines).encode()))
+        (tmp_path / "cut up é.csv.parts" / f"piece{no}").write_text(line)
+    (tmp_path / "100%.csv.gz").write_bytes(gzip.compress("".join(lines).encode()))
 
-    files = read_csv_files(spark, tmp_path)
-    expected = [(name, no + 1, [str(no), "x\ny"]) for name in ("cut%20up.csv", "packed.csv.gz") for no in range(6)]
-    assert_same_rows(plain(files.records), expected)
-    assert [row.header for row in files.files.collect()] == [["a\nb", "c"]] * 2
+    files = CsvFiles(spark, tmp_path)
+    expected = [(name, no + 1, [str(no), "x\ny"]) for name in ("cut up é.csv", "100%.csv.gz") for no in range(6)]
+    assert_same_rows(plain(files), expected)
+    assert [files.first_records(file, 1) for file in files.files] == [[["a\nb", "c"]]] * 2
 
 
-def test_a_quote_inside_an_unquoted_field_is_plain_text(spark, tmp_path):
-    text = 'id,note\n1,5" tall\n2,"two\nlines"\n3,O"Neil\n'
+@pytest.mark.parametrize("split_bytes", [9, 25, 60, 10_000])
+def test_a_quote_inside_an_unquoted_field_is_plain_text_even_at_its_end(spark, tmp_path, split_bytes):
+    text = 'id,note\n1,"called,\nno answer\ntwice"\n2,height 5\'11"\n3,5" tall\n4,a"",b","c\n"\n5, "x\n6,O"Neil\n'
     (tmp_path / "a.csv").write_text(text)
-    expected = [("a.csv", no, record) for no, record in enumerate(parsed(text)) if no]
-    assert_same_rows(plain(read_csv_files(spark, tmp_path).records), expected)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        found = plain(CsvFiles(spark, tmp_path))
+    assert sorted(found) == [("a.csv", no, record) for no, record in enumerate(parsed(text)) if no] and len(found) == 6
 
 
-@pytest.mark.parametrize("body", ['1,5"\n2,x\n3,6"\n', '1,"never closed\n2,x\n3,y\n'])
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, body):
-    (tmp_path / "stray.csv").write_text("id,note\n" + body)
-    files = read_csv_files(spark, tmp_path)
-    assert files.files.first().broken_quoting
-    assert sorted((row.record_no, row.fields[0]) for row in files.records.collect()) == [(1, "1"), (2, "2"), (3, "3")]
+def test_a_file_that_ends_inside_quotes_gives_no_records(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,x\n2,"never closed\n3,y\n')
+    (tmp_path / "b.csv").write_text("id,note\n4,z\n")
+    files = CsvFiles(spark, tmp_path)
+    assert files.read().unclosed == {1} and plain(files) == [("b.csv", 1, ["4", "z"])]
 
 
-def test_splitting_differently_between_scans_fails_instead_of_misnumbering(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["700k", "3m", "64m"])
+def test_a_closed_field_of_any_size_is_one_record(spark, tmp_path, split_bytes):
+    note = ("x" * 999 + "\n") * 10_000
+    (tmp_path / "a.csv").write_text(f'id,note\n1,"{note}"\n2,short\n')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert sorted(plain(CsvFiles(spark, tmp_path))) == [("a.csv", 1, ["1", note]), ("a.csv", 2, ["2", "short"])]
+
+
+def test_both_passes_cut_alike_without_a_change_to_the_session(spark, tmp_path):
     (tmp_path / "file.csv").write_text("a\n" * 500)
-    files = read_csv_files(spark, tmp_path)
-    smaller_splits = temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"})
-    with smaller_splits, pytest.raises(Exception, match="changed while"):
-        files.records.collect()
+    settings = spark.conf.getAll
+    records = CsvFiles(spark, tmp_path).read().records
+    assert spark.conf.getAll == settings and records.sparkSession is spark
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert sorted(row.record_no for row in records.collect()) == list(range(1, 500))

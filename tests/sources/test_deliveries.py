@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from portal_uptake.functions.dates import DATE_FORMATS
 from portal_uptake.plans.label_quality import drift_between_sources
-from portal_uptake.sources.csv_records import OPENING_RECORDS
 from portal_uptake.sources.deliveries import (
+    OPENING_RECORDS,
     Delivery,
     DeliveryTotals,
+    UnclosedQuoteError,
     date_formats_of_extract,
     encounters_dated_per_file,
 )
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, MissingColumnError
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stages_of
 
 FILE_NAME = "substring_index(file, '/', -1)"
 
@@ -84,6 +85,29 @@ def test_files_set_aside_are_listed_and_can_fail_a_run(patients, caplog):
         patients.require_all_accepted()
 
 
+def test_headers_are_matched_without_a_scan_and_refused_files_stay_unread(spark, tmp_path):
+    (tmp_path / "refused").write_text("Other\n" + "x\n" * 1000)
+    (tmp_path / "accepted").write_text("DurableKey\n" + "1\n" * 9)
+
+    def lines_read(use):
+        stages = stages_of(spark, lambda: use(Delivery.open(spark, tmp_path, ENCOUNTERS)).collect())
+        return sum(stage.inputRecords() for stage in stages)
+
+    assert lines_read(Delivery.header_matches) == 0
+    assert 20 <= lines_read(Delivery.rows) < 30
+
+
+def test_a_file_that_ends_inside_quotes_is_set_aside(spark, tmp_path, caplog):
+    delivery = deliver(spark, tmp_path, ENCOUNTERS, sound="DurableKey\n1\n", broken='DurableKey\n2\n"3\n4\n')
+    assert [row.patient_id for row in delivery.rows().collect()] == ["1"]
+    assert delivery.totals == DeliveryTotals(2, 1, 1, 1, ["patient_id"])
+    assert delivery.problems().selectExpr(FILE_NAME, "broken_quoting").collect() == [("broken", True)]
+    delivery.log_problems()
+    assert "broken: it ends inside quotes" in caplog.text
+    with pytest.raises(UnclosedQuoteError, match="broken"):
+        delivery.require_all_readable()
+
+
 def test_a_dropped_column_shows_as_drift(patients):
     drift = drift_between_sources(patients.rows(), "file_no").where("field IN ('omb_race', 'birth_year_bin')")
     assert_same_rows(

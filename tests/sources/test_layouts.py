@@ -20,9 +20,8 @@ PATIENT_ID, ENCOUNTER_PATIENT_ID = PATIENTS.fields[0], ENCOUNTERS.fields[0]
         (PATIENT_ID, ["", "DurableKey2"], None),
     ],
 )
-def test_names_and_file_headers_are_matched_alike(spark, field, headers, position):
+def test_the_best_alias_and_then_the_last_header_wins(field, headers, position):
     assert field.position_in(headers) == position
-    assert spark.range(1).select(field.column_no(F.lit(headers)) - 1).first()[0] == position
 
 
 def test_conform_copes_with_names_that_spark_cannot_tell_apart(spark):

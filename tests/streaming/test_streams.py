@@ -1,7 +1,7 @@
 """Every stream ends with the result of a batch job, although it is stopped, crashes and is resumed."""
 
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -9,20 +9,21 @@ import pyarrow.csv
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from portal_uptake.plans.patients import load_patients
+from portal_uptake.plans.patients import clean_patients, load_patients
 from portal_uptake.plans.summaries import STUDY_SUMMARIES
+from portal_uptake.session import temporary_settings
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.sql_definitions import sql_definition
-from portal_uptake.streaming.base import ENCOUNTER_SCHEMA, PATIENT_SCHEMA, UPDATE_SCHEMA, watch_csv, watch_parquet
+from portal_uptake.streaming.base import ENCOUNTER_SCHEMA, UPDATE_SCHEMA, read_landed_csv, watch_files, watch_parquet
 from portal_uptake.streaming.first_seen import CleanPatientStream, DistinctEncounterStream
 from portal_uptake.streaming.master import MasterStream
 from portal_uptake.streaming.summaries import SummaryStream
 from portal_uptake.streaming.weekly import WeeklyEncounterStream
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, grouped, rate, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, grouped, rate, sql_rows, stages_of
 
 SOURCES = {
-    "patients_raw": partial(watch_csv, schema=PATIENT_SCHEMA),
+    "patients_raw": watch_files,
     "patient_updates": partial(watch_parquet, schema=UPDATE_SCHEMA),
     "encounters_raw": partial(watch_parquet, schema=ENCOUNTER_SCHEMA),
 }
@@ -60,6 +61,45 @@ def test_each_patient_is_appended_once(feed, odd_dir):
     assert_matches_sql(feed(CleanPatientStream, "patients_raw").read(), sql_definition("kept_rows"), odd_dir)
 
 
+def test_lf_and_crlf_files_give_the_same_patients(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    header = ",".join(made_up.SCHEMAS["patients_raw"].names)
+    for number, end in enumerate(["\n", "\r\n"]):
+        record = f'{number},{number},Activated,,,"two\r\nlines","two\nlines",,Male,5\'11"'
+        (tmp_path / "inbox" / f"site [{number}].csv").write_bytes(f"{header}{end}{record}{end}".encode())
+    stream = CleanPatientStream(spark, tmp_path / "stream")
+    stream.start(watch_files(spark, tmp_path / "inbox")).awaitTermination()
+    found = stream.read().select("patient_id", "omb_race", "omb_ethnicity", "sex_assigned_at_birth").collect()
+    assert sorted(found) == [(number, "two\r\nlines", "two\nlines", "Male") for number in "01"]
+
+    (tmp_path / "inbox" / "other.csv").write_text("source_order,name\n")
+    with pytest.raises(StreamingQueryException, match="other.csv"):
+        stream.start(watch_files(spark, tmp_path / "inbox")).awaitTermination()
+
+
+def test_one_large_landed_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("n,note\n" + '1,"two\nlines"\n' * 3000)
+    batch = spark.createDataFrame([(str(tmp_path / "large.csv"),)], "path string")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        tasks = read_landed_csv(spark, batch, "n int, note string").selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 3000 and len(set(tasks)) >= 10
+
+
+@pytest.mark.parametrize("kind", [SummaryStream, WeeklyEncounterStream])
+def test_a_small_batch_shuffles_few_of_the_patients(spark, tmp_path, kind):
+    rows = spark.range(5000).selectExpr(
+        "id AS source_order", "string(id) AS patient_id", "'Activated' AS portal_status", "string(id % 9) AS omb_race"
+    )
+    stream = kind(spark, tmp_path, clean_patients(rows))
+    if kind is SummaryStream:
+        batch = stream.transform(spark.createDataFrame([(1, *"7xxxxxxxx", datetime(2024, 1, 1))], UPDATE_SCHEMA))
+    else:
+        batch = spark.sql("SELECT DATE '2024-01-01' AS week_start, '7' AS patient_id, true AS counted, true AS is_new")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: stream.store(batch, 0))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+
+
 def test_batches_in_quick_succession_are_told_apart(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number, keys in enumerate(["a", "ab", "", "abc"]):

@@ -62,6 +62,21 @@ def test_reports_run_on_ingested_extracts(run, tmp_path):
     assert column(tmp_path / "out" / "status_transitions", "from_status") == ["declined"]
 
 
+def test_ingested_encounters_count_as_in_a_study_and_keep_their_clinic_and_type(run, tmp_path):
+    (tmp_path / "encounters2.csv").write_text(
+        "DurableKey,EncounterKey,Date,Clinic,Type\n002,7,2024-01-01,North,Lab\n002,,2023-01-01,North,Lab\n"
+    )
+    assert run(f"study @patients.csv @study --encounters @encounters*.csv --include-encounters {OWN_HEADER}") == 0
+    assert run(f"load-sites @patients.csv @encounters*.csv @sites --export @master {OWN_HEADER}") == 0
+    assert run(f"ingest patients @patients.csv @data {OWN_HEADER}") == run("ingest encounters @enc*.csv @data") == 0
+    assert run("ingest-updates 2024-01-08 @later.csv @data") == 0
+    assert run("report @data @out patient_master activation_by_clinic activation_after_visit") == 0
+    for master in ("study/patient_master", "master", "out/patient_master"):
+        assert sorted(column(tmp_path / master, "encounter_count")) == ["0", "3"]
+    assert sorted(column(tmp_path / "out" / "activation_by_clinic", "clinic")) == ["Missing", "North"]
+    assert sorted(column(tmp_path / "out" / "activation_after_visit", "activation_share")) == ["0.0", "0.5"]
+
+
 def test_stored_tables_are_updated_and_exported(run, tmp_path, odd_dir):
     start = f"--data-dir {odd_dir} --export @out"
     assert run(f"merge-updates @patients 0 {odd_dir}/patient_updates.parquet {start}") == 0
