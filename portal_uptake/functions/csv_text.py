@@ -5,12 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's parser drops a NUL inside quotes, and carries what follows U+FFFF over into the next record. Both therefore
+# pass through it as U+FFFE and a letter.
+_SHIELD = "\ufffe"
+_SHIELDED = {_SHIELD: f"{_SHIELD}e", "\uffff": f"{_SHIELD}f", "\x00": f"{_SHIELD}n"}
+
 
 def parse_record(record: Column, schema: str) -> Column:
-    """The record's fields by position, as a struct. Absent and empty fields are null, and surplus ones are ignored."""
+    """The record's fields by position, as a struct whose strings are read with ``field_text``.
+
+    Absent and empty fields are null, and surplus ones are ignored.
+    """
+    for character, stand_in in _SHIELDED.items():
+        record = F.replace(record, F.lit(character), F.lit(stand_in))
     return F.from_csv(record, schema, {"escape": '"', "mode": "PERMISSIVE"})
 
 
+def field_text(field: Column) -> Column:
+    """A string field of ``parse_record`` as it stood in the file."""
+    for character, stand_in in reversed(_SHIELDED.items()):
+        field = F.replace(field, F.lit(stand_in), F.lit(character))
+    return field
+
+
 def count_fields(record: Column) -> Column:
     """How many fields the record has, which Spark's parser does not tell."""
     # Possessive quantifiers keep matching linear and off the stack on very long fields.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from portal_uptake.functions.csv_text import count_fields, parse_record
+from portal_uptake.functions.csv_text import count_fields, field_text, parse_record
 from portal_uptake.functions.dates import DATE_FORMATS, fitting_format, parse_date_as
 from portal_uptake.functions.text import NULL_MARKERS, marker_to_null
 from portal_uptake.operators.joins import Lookup
@@ -116,6 +116,7 @@ class Delivery:
             self.with_file_values(self.content.records, f"positions {kind}", positions)
             .withColumn("fields", fields)
             .selectExpr("file_no", "record_no", source_order, "positions", *map(picked, names))
+            .withColumns({name: field_text(F.col(name)) for name in names})
             # A generator of one row keeps Spark from moving filters below the parser, which each would run again.
             .select(F.inline(F.array(F.struct("*"))))
             .withColumns({name: marker_to_null(F.col(name)) for name in names})
@@ -216,7 +217,8 @@ def read_declared(csv: CsvFiles, schema: str) -> DataFrame:
             raise MissingColumnError(f"The header of {file.name} is not {','.join(names)}.")
     content = csv.read()
     _require_closed(csv.files, content)
-    return content.records.select(F.inline(F.array(parse_record(F.col("text"), schema))))
+    rows = content.records.select(F.inline(F.array(parse_record(F.col("text"), schema))))
+    return rows.withColumns({name: field_text(rows[name]) for name, kind in rows.dtypes if kind == "string"})
 
 
 def delivered_encounters(delivery: Delivery) -> DataFrame:

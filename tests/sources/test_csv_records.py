@@ -9,12 +9,14 @@ from urllib.parse import unquote
 import pytest
 from pyspark.sql import functions as F
 
-from portal_uptake.functions.csv_text import count_fields, parse_record
+from portal_uptake.functions.csv_text import count_fields, field_text, parse_record
 from portal_uptake.session import temporary_settings
 from portal_uptake.sources.csv_records import CsvFiles
 from tests.support import assert_same_rows
 
 PIECES = ["a", "é", "\U0001f600", " ", ",", '"', '""', "\\", "\n", "\n\n", "\r\n", '",\n"', "long " * 30]
+# Characters that mean something to Spark's parser.
+PIECES += ["\x00", "\uffff", "\ufffe", "\ufffef", "#"]
 
 
 def random_csv(rng, records):
@@ -38,7 +40,8 @@ def name_of(file):
 def plain(files):
     """Every record as its file's name, its number and its fields."""
     names = {file.file_no: name_of(file.name) for file in files.files}
-    fields = parse_record(F.col("text"), "a string, b string, c string, d string")
+    record = parse_record(F.col("text"), "a string, b string, c string, d string")
+    fields = F.array(*(field_text(record[name]) for name in "abcd"))
     records = files.read().records.select("file_no", "record_no", fields, count_fields(F.col("text"))).collect()
     return [(names[file], no, [field or "" for field in row[:width]]) for file, no, row, width in records]
 
