@@ -1,8 +1,14 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text``. Other columns are never read unless a parameter names
-them, so their names cannot clash with anything. A null text counts as an empty one, and an empty table gives an empty
-result. Nothing else in the library depends on this package.
+Every operator takes a DataFrame with ``doc_id`` and ``text``. These rules hold for all of them, and each one's
+docstring adds what it makes of null ids, repeated rows and ties:
+
+- A null text counts as an empty one. A very long text is processed whole; it only has to fit into one task.
+- Other columns are not read unless a parameter names them, so nulls in them and their names do not matter. Operators
+  that return the documents themselves pass them on unchanged, except that ``n_chars`` follows the text.
+- An empty table gives an empty result with the usual columns.
+
+Nothing else in the library depends on this package.
 """
 
 import sys

@@ -28,7 +28,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Returns ``doc_id``, ``n_tokens`` and ``token_ids``: little-endian unsigned 32-bit integers end to end, as training
     loaders map them into memory. Every input row gives one row, even if its id is null or repeated, and a null or
-    empty text has no tokens. Nothing is shuffled.
+    empty text has no tokens. Of merges with equal rank, the leftmost comes first. Nothing is shuffled.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
     return map_batches(texts_of(docs), lambda batches: _encoded(batches, Vocabulary(tokenizer.value)), _ENCODED)

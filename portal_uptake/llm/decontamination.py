@@ -32,7 +32,8 @@ def find_leaks(
 
     An item shorter than a window is one window. Windows with fewer than ``window / 2`` real words would match any
     text, so an item without other windows, or without text, matches nothing. Rows that share an id, null included, are
-    searched one by one and reported under that id.
+    searched one by one and reported under that id. A null or empty document contains nothing.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     items = _item_windows(benchmark, window)
     pairs = Lookup.of(items).join_to(store(_document_windows(docs, items)), ["reading", "window"])

@@ -22,9 +22,13 @@ Columns = Mapping[str, Any]
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` as a long and ``text``, in which null becomes empty and broken UTF-8 becomes U+FFFD."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *more)
+    """``doc_id`` as a long, and ``text`` as ``readable_text`` makes it."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable_text("text").alias("text"), *more)
+
+
+def readable_text(column: str) -> Column:
+    """Null becomes empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

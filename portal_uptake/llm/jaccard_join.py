@@ -62,7 +62,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     has, which connects a group of near copies with a linear number of pairs. Then all candidate pairs that are not
     yet connected are compared, so no link that could change a class is missed.
 
-    Rows without an id are left out, and of rows that share an id, that whose text sorts first stands for all.
+    Rows without an id are left out, and of rows that share an id, that whose text sorts first stands for all. A null
+    or empty text is a class of its own, and a similarity of exactly ``percent`` links.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     with scratch_tables(docs.sparkSession) as scratch:
         join = _Join(texts_of(one_row_per_id(docs)), similarity, scratch)

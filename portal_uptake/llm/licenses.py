@@ -45,7 +45,9 @@ def find_licenses(
 
     A match is dropped if a better one explains all its shingles, so a notice of version 3 is not also reported as
     version 2. Templates without a name or with fewer than three words match nothing. Rows that share an id, null
-    included, are searched one by one and reported under that id.
+    included, are searched one by one and reported under that id. A null or empty document quotes nothing, and
+    licenses that tie are all reported.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     known = store(
         _with_shingles(templates.select("license", "text").dropna())

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.documents import texts_of, with_text
+from portal_uptake.llm.documents import readable_text, texts_of, with_text
 from portal_uptake.operators.joins import join_lookup
 from portal_uptake.session import store
 
@@ -43,6 +43,7 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
     Lines compare regardless of case, spacing and the values of numbers. Equal texts count as one document, so that
     copies of a page do not turn it into boilerplate. Null hosts form one host. Every input row gives one row, even if
     its id is null or repeated. A null or empty text has no words and fails.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return _assessed(docs, host, rules).drop("row")
 
@@ -57,8 +58,9 @@ def keep_quality_documents(docs: DataFrame, host: str = "source", rules: Quality
 def _assessed(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     keys = F.xxhash64(host).alias("host"), F.xxhash64(host, "text").alias("page")
     rows = texts_of(docs, *keys, F.struct("*").alias("row"))
-    marked = join_lookup(rows, _boilerplate_places(rows, rules), ["doc_id", "page"], "left")
-    parts = marked.select(
+    # If the join has to shuffle, each text goes through it once, inside its row.
+    marked = join_lookup(rows.drop("text"), _boilerplate_places(rows, rules), ["doc_id", "page"], "left")
+    parts = marked.withColumn("text", readable_text("row.text")).select(
         "row",
         "doc_id",
         "text",

@@ -116,3 +116,17 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and mark those that exceed the model's context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+QUERIES = (
+    bpe_round_trip,
+    balanced_shards,
+    secret_spans,
+    benchmark_leaks,
+    katz_scores,
+    quality_verdicts,
+    jaccard_classes,
+    repeated_substrings,
+    document_licenses,
+    document_token_counts,
+)

@@ -101,6 +101,7 @@ def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 10.0) -> D
     The fixed patterns give their leftmost matches that do not overlap within a kind. A candidate adds a span of the
     kind ``format`` if it scores at least ``min_bits``. Every input row gives one row, even if its id is null or
     repeated, and a null or empty text has no spans.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     schema = "doc_id long, spans array<struct<kind string, start long, end long, format string, bits double>>"
     return map_blocks(

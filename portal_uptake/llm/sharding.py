@@ -21,7 +21,8 @@ def assign_shards(docs: DataFrame, shards: int, group_by: str = "text", groups_p
 
     Also returns ``doc_id``, ``size`` (the text's UTF-8 bytes plus one separator) and ``text_crc32``. Null counts as
     the empty string, in the text and in the group. Rows with a null or repeated id get slots like any other. Slots
-    follow the ids, and the result does not depend on the input's order or partitioning.
+    follow the ids, and the result does not depend on the input's order or partitioning. Ties in size go by hash.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
 
     Only each group's total size takes part in the balancing, so a group may have any number of rows.
     """

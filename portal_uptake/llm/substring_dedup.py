@@ -53,6 +53,7 @@ def remove_repeated_substrings(
 
     A null text is empty, and a text shorter than the window loses nothing. Rows without an id are left out, and of
     rows that share an id, that whose text sorts first stands for all.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     if window < 8:
         raise ValueError("The window must have at least 8 bytes.")

@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A special token that a text spells out counts as one, and none is added. Every input row gives one row, even if
     its id is null or repeated. A null or empty text counts 0.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_file)
 

@@ -46,8 +46,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "One  TWO\nthree\n\nthree\n",
-    "no break line\u0085next\x1cfield​zero \x00 nul",
-    "ΟΔΟΣ İstanbul ǅ ẞ é ́alone 한국어 한 日本語 👩‍👩‍👧 \U0010ffff",
+    "no\u00a0break\u2028line\u0085next\x1cfield\u200bzero \x00 nul",
+    "ΟΔΟΣ İstanbul ǅ ẞ e\u0301 \u0301alone 한국어 \u1112\u1161\u11ab 日本語 👩\u200d👩\u200d👧 \U0010ffff",
     "it's we'll I'M 'tis 12345 ½ ² #$%&|<> </w> a</w>",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <|endoftext|",
     "a" * 3000,

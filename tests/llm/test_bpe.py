@@ -57,7 +57,7 @@ def with_merges(merges):
 
 @pytest.mark.parametrize("name", [TOKENIZER, BYTE_TOKENIZER])
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.text() | st.text("aest'.1 \ń \x1c") | st.just("<|endoftext|>")).map("".join))
+@given(st.lists(st.text() | st.text("aest'.1 \n\u0301\u00a0\x1c") | st.just("<|endoftext|>")).map("".join))
 def test_any_text_gets_the_ids_of_the_library(name, text):
     library, ids_of, count = tools(content_of(name))
     ids = library.encode(text, add_special_tokens=False).ids
@@ -112,7 +112,7 @@ def test_decoding_skips_unknown_ids_and_replaces_half_characters(spark):
     rows = [(1, 4, struct.pack("<4I", *ids)), (2, None, None)]
     encoded = spark.createDataFrame(rows, "doc_id long, n_tokens long, token_ids binary").coalesce(1)
     decoded = decode(encoded, tokenizer_path(BYTE_TOKENIZER))
-    assert dict(decoded.select("doc_id", "text").collect()) == {1: "Hello� world", 2: ""}
+    assert dict(decoded.select("doc_id", "text").collect()) == {1: "Hello\ufffd world", 2: ""}
 
 
 def test_the_queries_on_the_sample(spark, sample_dir):

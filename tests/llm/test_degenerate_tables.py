@@ -1,16 +1,13 @@
-"""Every query on tables without rows, and on tables whose rows hold nothing."""
-
-import inspect
+"""Every query, from the command line, on tables without rows, and on tables whose rows hold nothing."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from portal_uptake.llm import queries
+from portal_uptake.llm.__main__ import main
+from portal_uptake.llm.queries import QUERIES
 from tests.llm.corpus import SCHEMA
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if inspect.getmodule(query) is queries]
-
 
 @pytest.mark.parametrize("ids", [[], [1, 2]], ids=["no rows", "null texts"])
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
@@ -18,4 +15,5 @@ def test_every_document_gets_its_row(spark, tmp_path, query, ids):
     documents = pa.Table.from_pylist([{"doc_id": doc_id} for doc_id in ids], SCHEMA)
     pq.write_table(documents, tmp_path / "documents.parquet")
     pq.write_table(documents.rename_columns({"doc_id": "item_id"}), tmp_path / "benchmark.parquet")
-    assert sorted(row.doc_id for row in query(spark, str(tmp_path)).collect()) == ids
+    main([query.__name__, str(tmp_path), str(tmp_path / "result")])
+    assert sorted(pq.read_table(tmp_path / "result")["doc_id"].to_pylist()) == ids

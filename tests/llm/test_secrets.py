@@ -78,7 +78,7 @@ def test_a_format_learned_from_assignments_is_found_bare(spark):
 def test_the_fixed_patterns_on_odd_rows(spark):
     tricky = [
         "😀 PassWord\" :  'hunter2=' token=short token=token=abc apikey:abcdef",
-        "toKen=abcdefgh ſecret=abcdefgh token\t=abcdefgh",
+        "to\u212aen=abcdefgh \u017fecret=abcdefgh token\t=abcdefgh",
         f"AKIA{'A' * 15} AKIAAKIA{'0' * 24}f {'a' * 23} secret=AKIA{'1' * 16} token:{'f' * 24}",
     ]
     rows = [*ODD_ROWS, *ODD_IDS, *enumerate(tricky, start=100)]
