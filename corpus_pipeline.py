@@ -2,6 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the last return
 the columns of ``docs``. A stage's result is written as Parquet and read back as the next one's input.
+Every stage takes long texts whole, passes extra columns on whatever their names, and turns no rows into no rows.
 """
 
 from __future__ import annotations
