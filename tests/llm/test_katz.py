@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 
 from portal_uptake.llm.katz import good_turing_discounts, score, train
+from portal_uptake.llm.katz_files import load_model, save_model
 from portal_uptake.llm.queries import katz_scores
 from portal_uptake.session import ROWS_PER_TASK, temporary_settings
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, frame, lower_words, sample_rows
@@ -80,11 +81,12 @@ def test_the_plain_model_is_normalised():
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_from_many_partitions_equal_the_plain_model(spark, order):
+def test_scores_from_many_partitions_equal_the_plain_model(spark, tmp_path, order):
     training = [*enumerate(zipf_texts(1, 300), start=100), *ODD_ROWS[:-1]]
     scored = [*training, *enumerate(zipf_texts(2, 50), start=1000), ODD_ROWS[-1], *ODD_IDS]
     with temporary_settings(spark, {ROWS_PER_TASK: "100"}):
-        model = train(frame(spark, training), order)
+        save_model(train(frame(spark, training), order), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
     assert model.levels[-1].counts.partitions > 1
     plain = PlainKatz([text for _, text in training], order)
     assert_same_rows(score(frame(spark, scored), model).collect(), [(key, *plain.row(text)) for key, text in scored])
