@@ -95,8 +95,7 @@ def run_study(
         extracts.append((encounters_path, options.encounter_layout))
     elif options.include_encounters:
         log.warning("No encounter extract at %s; the master is built from patients only", encounters_path)
-    deliveries = [_open(spark, path, layout, options) for path, layout in extracts]
-    run_together(spark, (partial(_find_records, delivery, options) for delivery in deliveries))
+    deliveries = _open(spark, extracts, options.site_files)
 
     patients, *encounters = deliveries
     master = clean_patients(patients.rows(), legacy_nan=options.legacy_nan, smoking_rules=options.smoking_rules)
@@ -116,18 +115,15 @@ def run_study(
     return StudyRun(report, master)
 
 
-def _open(spark: SparkSession, path: str, layout: Layout, options: StudyOptions) -> Delivery:
-    delivery = Delivery.open(spark, path, layout)
+def _open(spark: SparkSession, extracts: Sequence[tuple[str, Layout]], site_files: bool) -> list[Delivery]:
+    """Check the headers of all extracts, and only then find their records."""
+    deliveries = [Delivery.open(spark, path, layout) for path, layout in extracts]
     # Setting aside the one file that was asked for by name would leave a complete run of nothing.
-    if not options.site_files or files.is_file(spark, path):
+    strict = [own for own, (path, _) in zip(deliveries, extracts) if not site_files or files.is_file(spark, path)]
+    for delivery in strict:
         delivery.require_all_accepted()
-    return delivery
-
-
-def _find_records(delivery: Delivery, options: StudyOptions) -> None:
-    if not options.site_files or len(delivery.accepted) == len(delivery.files) == 1:
-        delivery.require_all_readable()
-    delivery.log_problems()
+    run_together(spark, (own.require_all_readable if own in strict else own.log_problems for own in deliveries))
+    return deliveries
 
 
 def _encounter_totals(delivery: Delivery, options: StudyOptions) -> tuple[DataFrame, DateFindings]:

@@ -94,10 +94,8 @@ class CsvFiles:
         lines = self._lines(skipped)
         splits = _settle(_summarize(lines, _KEPT_EDGE_BYTES))
         lacks_edge = F.col("reading.head").isNull() | F.col("reading.tail").isNull()
-        totals = splits.groupBy("file_no", "unclosed").agg(
-            F.sum("reading.records").alias("records"), F.count("*").alias("splits"), F.bool_or(lacks_edge).alias("gaps")
-        )
-        totals = totals.collect()
+        by_file = splits.groupBy("file_no", "unclosed")
+        totals = by_file.agg(F.sum("reading.records").alias("records"), F.bool_or(lacks_edge).alias("gaps")).collect()
         sound = [file for file in totals if not file.unclosed]
 
         splits = splits.where(~F.col("unclosed"))
