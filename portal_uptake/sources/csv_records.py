@@ -122,8 +122,9 @@ class CsvFiles:
             "_metadata.file_block_length AS length",
             "binary(value) AS line",
         )
+        file_no = F.coalesce("file_no", F.raise_error(F.concat("path", F.lit(" was read but not listed."))))
         # With the caller's table on the left, the result belongs to the caller's session.
-        return F.broadcast(pieces).join(lines, "path").select(*SPLIT, "line")
+        return F.broadcast(pieces).join(lines, "path", "right").withColumn("file_no", file_no).select(*SPLIT, "line")
 
 
 def _natural_order(name: str) -> tuple[Sequence[str], str]:
