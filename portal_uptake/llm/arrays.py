@@ -15,6 +15,7 @@ _STEP, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings without nulls, end to end, and the offsets from 0 that delimit them."""
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
@@ -60,11 +61,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def places_in_runs(lengths: np.ndarray) -> np.ndarray:
-    """Count from 0 within consecutive runs of the given lengths."""
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers. Sorting keys with their places attached is several times faster."""
     place_bits = len(keys).bit_length()

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.arrays import hash_strings, lower_words, places_in_runs
+from portal_uptake.llm.arrays import hash_strings, lower_words
 from portal_uptake.llm.documents import Columns, map_batches, map_blocks, texts_of
 from portal_uptake.llm.packed_tables import (
     Block,
@@ -61,6 +61,27 @@ class KatzModel:
     distinct_tokens: int
 
 
+@dataclass(frozen=True)
+class _Ngrams:
+    """N-grams as ``codes``, one row per word, that index a list of word ``ids``."""
+
+    ids: np.ndarray
+    codes: np.ndarray
+
+    def keys(self, words: slice = slice(None)) -> np.ndarray:
+        """The keys made of some of the words. Those of one word or none are listed once, not for every n-gram."""
+        codes = self.codes[words]
+        return self.ids[codes] if len(codes) > 1 else self.ids[None][: len(codes)]
+
+    def key_places(self, words: slice, chosen: np.ndarray) -> np.ndarray:
+        """Where the keys of the ``chosen`` n-grams are among ``keys``."""
+        codes = self.codes[words]
+        return chosen if len(codes) > 1 else codes[:, chosen].sum(axis=0)
+
+    def counts(self) -> Entries:
+        return counted(self.keys()) if len(self.codes) > 1 else (self.keys(), np.bincount(self.codes[0])[None])
+
+
 def train(docs: DataFrame, order: int = 2, max_discounted: int = 5) -> KatzModel:
     """Count the n-grams of all rows up to length ``order``, and discount counts up to ``max_discounted``.
 
@@ -81,7 +102,7 @@ def train(docs: DataFrame, order: int = 2, max_discounted: int = 5) -> KatzModel
         sizes = []
         for length in range(1, order + 1):
             expected = entries if length == 1 else tokens
-            counts = reduce_by_key(blocks, lambda block, n=length: counted(_ngrams(block, n)), expected)
+            counts = reduce_by_key(blocks, lambda block, n=length: _ngrams(block, n).counts(), expected)
             frequencies = _counts_of_counts(counts, max_discounted + 2)
             discounts = good_turing_discounts(frequencies[:-1])
             sizes.append(sum(frequencies))
@@ -93,7 +114,9 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """Return ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training) and two log10 probabilities per text.
 
     ``score`` is the model's. ``base_score`` is that of single words with one added to every count, as a yardstick.
-    Every input row gives one row, even if its id is null or repeated. A model trained on nothing scores 0.
+    Every input row gives one row, even if its id is null or repeated. A model trained on nothing scores 0. A null
+    or empty text is just the end token.
+    Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     add_one_total = model.tokens + model.distinct_tokens + 1
 
@@ -131,7 +154,7 @@ def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
 
 def _evaluate(
     blocks: DataFrame,
-    ngrams_of: Callable[[Block], np.ndarray],
+    ngrams_of: Callable[[Block], _Ngrams],
     levels: Sequence[Level],
     use: Callable[[Block, np.ndarray, np.ndarray], Columns],
     schema: str,
@@ -142,20 +165,23 @@ def _evaluate(
     def keys_of(block: Block) -> Iterator[np.ndarray]:
         ngrams = ngrams_of(block)
         for length in range(1, len(discounts) + 1):
-            yield from (ngrams[-length:], ngrams[-length:-1])
+            yield from (ngrams.keys(slice(-length, None)), ngrams.keys(slice(-length, -1)))
 
     def finish(block: Block, found: list[np.ndarray]) -> Columns:
+        ngrams = ngrams_of(block)
+
         def probability(length: int, tokens: np.ndarray) -> np.ndarray:
             if length == 0:
                 return np.ones(len(tokens))
-            (counts,), (totals, weights) = (values[:, tokens] for values in found[2 * length - 2 : 2 * length])
+            (counts,) = found[2 * length - 2].take(ngrams.key_places(slice(-length, None), tokens), axis=1)
+            totals, weights = found[2 * length - 1].take(ngrams.key_places(slice(-length, -1), tokens), axis=1)
             result = _discounted(counts, discounts[length - 1]) / np.maximum(totals, 1)
-            unseen = counts == 0
-            result[unseen] = np.where(totals > 0, weights, 1)[unseen] * probability(length - 1, tokens[unseen])
+            unseen = np.flatnonzero(counts == 0)
+            result[unseen] = np.where(totals[unseen] > 0, weights[unseen], 1) * probability(length - 1, tokens[unseen])
             return result
 
-        (word_counts,) = found[0]
-        return use(block, probability(len(discounts), np.arange(len(word_counts))), word_counts)
+        last_words = ngrams.codes[-1]
+        return use(block, probability(len(discounts), np.arange(len(last_words))), found[0][0][last_words])
 
     tables = [table for level in levels for table in (level.counts, level.contexts)]
     return look_up(blocks, tables, keys_of, finish, schema)
@@ -169,6 +195,10 @@ def _contexts(counts: PackedTable, discounts: np.ndarray, shorter: Sequence[Leve
         columns = np.broadcast_arrays(seen, seen - _discounted(seen, discounts), shorter_probabilities)
         return unpack(part["keys"])[:-1], np.array(columns)
 
+    def suffixes(part: Block) -> _Ngrams:
+        words = unpack(part["keys"])[1:]
+        return _Ngrams(words.ravel(), np.arange(words.size).reshape(words.shape))
+
     def weigh(entries: Entries, *_: int) -> Entries:
         contexts, (total, freed, shorter_mass) = entries
         extra = freed == 0
@@ -179,7 +209,7 @@ def _contexts(counts: PackedTable, discounts: np.ndarray, shorter: Sequence[Leve
     with scratch_tables(counts.parts.sparkSession) as scratch:
         sums = _evaluate(
             counts.parts,
-            lambda part: unpack(part["keys"])[1:],
+            suffixes,
             shorter,
             lambda part, *found: as_part(combine_entries(terms(part, *found))) | {"block": [part["block"]]},
             "block long, keys binary, values binary",
@@ -248,8 +278,12 @@ def _id_blocks(words: DataFrame, word_ids: PackedTable) -> DataFrame:
     return look_up(words, [word_ids], lambda block: [unpack(block["words"])], with_ids, schema)
 
 
-def _ngrams(block: Block, length: int) -> np.ndarray:
+def _ngrams(block: Block, length: int) -> _Ngrams:
     """The n-gram that ends at each token."""
-    ids = unpack(block["ids"])[0][unpack(block["codes"])[0]]
-    places = places_in_runs(np.array(block["lengths"]))
-    return np.array([np.where(places >= back, np.roll(ids, back), _START) for back in reversed(range(length))])
+    (ids,), (codes,) = unpack(block["ids"]), unpack(block["codes"])
+    text_starts = np.cumsum([0, *block["lengths"][:-1]])
+    words = [codes]
+    for _ in range(1, length):
+        words.insert(0, np.roll(words[0], 1))
+        words[0][text_starts] = len(ids)
+    return _Ngrams(np.append(ids, _START) if length > 1 else ids, np.array(words))
