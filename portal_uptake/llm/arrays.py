@@ -11,6 +11,8 @@ from xxhash import xxh3_64_intdigest
 
 # The golden ratio and the first multiplier of the SplitMix64 generator.
 _STEP, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_STRING_BYTES = 32
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -21,18 +23,28 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, split at ASCII white space and with A-Z in lower case, and their number per text."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, split at ASCII white space and with A-Z in lower case, and their number per text."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     words = pieces.flatten()
     filled = pc.not_equal(words, "")
     owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
-    return words.filter(filled).dictionary_encode(), np.bincount(owners, minlength=len(texts))
+    return hash_strings(words.filter(filled)), np.bincount(owners, minlength=len(texts))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    """64-bit hashes. Short strings are hashed all at once, eight bytes at a time, and the few long ones singly."""
+    data, offsets = bytes_of(strings)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    lengths = np.diff(offsets)
+    hashes, unfinished = lengths.astype(np.uint64), np.arange(len(lengths))
+    for done in range(0, _SHORT_STRING_BYTES, 8):
+        left = lengths[unfinished] - done
+        part = eight_bytes[offsets[unfinished] + done] & _FIRST_BYTES.take(left, mode="clip")
+        hashes[unfinished] = hash_columns([hashes[unfinished], part], len(part))
+        unfinished = unfinished[left > 8]
+    hashes[unfinished] = [xxh3_64_intdigest(data[offsets[place] : offsets[place + 1]]) for place in unfinished]
+    return hashes
 
 
 def hash_columns(columns: Iterable[np.ndarray], rows: int) -> np.ndarray:

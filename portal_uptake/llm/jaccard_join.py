@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from portal_uptake.llm.arrays import hash_strings, hash_windows, lower_words, run_starts
+from portal_uptake.llm.arrays import hash_windows, run_starts, word_hashes
 from portal_uptake.llm.documents import Columns, columns_of, map_blocks, one_row_per_id, texts_of, without_ids
 from portal_uptake.llm.packed_tables import (
     Block,
@@ -171,8 +171,7 @@ def _possible_pairs(meetings: DataFrame) -> DataFrame:
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct 64-bit shingle hashes, in rising order."""
-    words, lengths = lower_words(texts)
-    hashes = hash_strings(words.dictionary)[words.indices.to_numpy()]
+    hashes, lengths = word_hashes(texts)
     windows = hash_windows(hashes, shingle_words)
     sets = []
     for end, length in zip(np.cumsum(lengths).tolist(), lengths.tolist()):

@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.arrays import hash_strings, lower_words
+from portal_uptake.llm.arrays import hash_strings, word_hashes
 from portal_uptake.llm.documents import Columns, map_batches, map_blocks, texts_of
 from portal_uptake.llm.packed_tables import (
     Block,
@@ -239,10 +240,10 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of texts as hashes of their distinct tokens, most frequent first, and each token's place among them."""
 
     def work(block: pa.RecordBatch) -> Columns:
-        words, lengths = lower_words(block["text"])
+        words, lengths = word_hashes(block["text"])
         # No word is empty, so the empty string can stand for the end token.
-        hashes = hash_strings(pa.concat_arrays([words.dictionary, pa.array([""])])) >> np.uint64(1)
-        codes = np.insert(words.indices.to_numpy(), np.cumsum(lengths), len(hashes) - 1)
+        tokens = np.insert(words, np.cumsum(lengths), hash_strings(pa.array([""])))
+        codes, hashes = pd.factorize(tokens >> np.uint64(1))
         by_frequency = np.argsort(-np.bincount(codes), kind="stable")
         return {
             "doc_ids": [block["doc_id"].to_pylist()],

@@ -3,9 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from portal_uptake.llm.arrays import stable_order
+from portal_uptake.llm.arrays import hash_strings, stable_order
 from portal_uptake.llm.packed_tables import combine_entries, counted, look_up, numbered, pack, reduce_by_key, unpack
 from portal_uptake.session import ROWS_PER_TASK, store, temporary_settings
 
@@ -27,6 +28,13 @@ def test_packing_loses_nothing(array):
     np.testing.assert_array_equal(unpack(pack(array)), array, strict=True)
 
 
+def test_strings_hash_by_their_whole_content_and_nothing_else():
+    strings = ["", *("a" * left + odd + "a" * right for odd in "b\x00é" for left in range(45) for right in range(45))]
+    hashes = hash_strings(pa.array(strings))
+    assert len(set(hashes)) == len(strings)
+    np.testing.assert_array_equal(hash_strings(pa.array(["x", *strings[::-1]])[1:]), hashes[::-1])
+
+
 @pytest.mark.parametrize("highest", [1, 5, 2**40, 2**63 - 1])
 def test_keys_of_any_width_are_sorted_and_counted(highest):
     keys = DRAW.choice(DRAW.integers(0, highest, 6), (3, 2000))
