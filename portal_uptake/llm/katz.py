@@ -12,11 +12,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portal_uptake.llm.arrays import hash_strings, word_hashes
-from portal_uptake.llm.documents import Columns, map_batches, map_blocks, texts_of
+from portal_uptake.llm.documents import Columns, in_blocks, map_batches, texts_of
 from portal_uptake.llm.packed_tables import (
     Block,
     Entries,
@@ -90,25 +91,8 @@ def train(docs: DataFrame, order: int = 2, max_discounted: int = 5) -> KatzModel
     shorter context, and at the shortest to the unknown word. Every context's probabilities thus sum to exactly 1. A
     context that frees nothing counts one more occurrence, so that no text is impossible. Repeated rows count each time.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
     with scratch_tables(docs.sparkSession) as scratch:
-        with scratch_tables(docs.sparkSession) as briefly:
-            words = briefly(_word_blocks(docs))
-            tokens, entries = (total or 0 for total in words.agg(F.sum("tokens"), F.sum("distinct_tokens")).first())
-            word_ids = reduce_by_key(words, _word_counts, entries, finish=_number_words)
-            blocks = scratch(_id_blocks(words, word_ids))
-
-        levels: list[Level] = []
-        sizes = []
-        for length in range(1, order + 1):
-            expected = entries if length == 1 else tokens
-            counts = reduce_by_key(blocks, lambda block, n=length: _ngrams(block, n).counts(), expected)
-            frequencies = _counts_of_counts(counts, max_discounted + 2)
-            discounts = good_turing_discounts(frequencies[:-1])
-            sizes.append(sum(frequencies))
-            levels.append(Level(counts, discounts, _contexts(counts, discounts, levels, sizes[-1])))
-    return KatzModel(word_ids, levels, tokens, sizes[0])
+        return _train(docs, F.lit(False), order, max_discounted, scratch)[0]
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -119,25 +103,19 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     or empty text is just the end token.
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    add_one_total = model.tokens + model.distinct_tokens + 1
+    with scratch_tables(docs.sparkSession) as scratch:
+        with scratch_tables(docs.sparkSession) as briefly:
+            blocks = scratch(_id_blocks(briefly(_word_blocks(docs, F.lit(True))), model.word_ids))
+        return _scores(blocks, model)
 
-    def per_text(block: Block, probabilities: np.ndarray, word_counts: np.ndarray) -> Columns:
-        lengths = np.array(block["lengths"])
-        starts = np.cumsum(lengths) - lengths
-        return {
-            "doc_id": block["doc_ids"],
-            "n_tokens": lengths,
-            "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((word_counts + 1) / add_one_total), starts),
-            "score": np.add.reduceat(np.log10(probabilities), starts),
-        }
 
-    order = len(model.levels)
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+def train_and_score(
+    docs: DataFrame, held_out: Column, order: int = 2, max_discounted: int = 5
+) -> tuple[KatzModel, DataFrame]:
+    """``train`` on the rows for which ``held_out`` is false or null, and ``score`` all, reading each text once."""
     with scratch_tables(docs.sparkSession) as scratch:
-        with scratch_tables(docs.sparkSession) as briefly:
-            blocks = scratch(_id_blocks(briefly(_word_blocks(docs)), model.word_ids))
-        return store(_evaluate(blocks, lambda block: _ngrams(block, order), model.levels, per_text, schema))
+        model, blocks = _train(docs, held_out, order, max_discounted, scratch)
+        return model, _scores(blocks, model)
 
 
 def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
@@ -153,6 +131,51 @@ def good_turing_discounts(frequencies: Sequence[int]) -> np.ndarray:
     return np.array([1.0, *np.where((factors > 0) & (factors < 1), factors, 1.0), 1.0])
 
 
+def _train(
+    docs: DataFrame, held_out: Column, order: int, max_discounted: int, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the rows that are not held out, and all rows as blocks of its word ids."""
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
+    with scratch_tables(docs.sparkSession) as briefly:
+        all_words = briefly(_word_blocks(docs, held_out))
+        words = all_words.where(~F.col("held_out"))
+        tokens, entries = (total or 0 for total in words.agg(F.sum("tokens"), F.sum("distinct_tokens")).first())
+        word_ids = reduce_by_key(words, _word_counts, entries, finish=_number_words)
+        all_blocks = keep(_id_blocks(all_words, word_ids))
+
+    blocks = all_blocks.where(~F.col("held_out"))
+    levels: list[Level] = []
+    sizes = []
+    for length in range(1, order + 1):
+        expected = entries if length == 1 else tokens
+        counts = reduce_by_key(blocks, lambda block, n=length: _ngrams(block, n).counts(), expected)
+        frequencies = _counts_of_counts(counts, max_discounted + 2)
+        discounts = good_turing_discounts(frequencies[:-1])
+        sizes.append(sum(frequencies))
+        levels.append(Level(counts, discounts, _contexts(counts, discounts, levels, sizes[-1])))
+    return KatzModel(word_ids, levels, tokens, sizes[0]), all_blocks
+
+
+def _scores(blocks: DataFrame, model: KatzModel) -> DataFrame:
+    add_one_total = model.tokens + model.distinct_tokens + 1
+
+    def per_text(block: Block, probabilities: np.ndarray, word_counts: np.ndarray) -> Columns:
+        lengths = np.array(block["lengths"])
+        starts = np.cumsum(lengths) - lengths
+        return {
+            "doc_id": block["doc_ids"],
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10((word_counts + 1) / add_one_total), starts),
+            "score": np.add.reduceat(np.log10(probabilities), starts),
+        }
+
+    order = len(model.levels)
+    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    return store(_evaluate(blocks, lambda block: _ngrams(block, order), model.levels, per_text, schema))
+
+
 def _evaluate(
     blocks: DataFrame,
     ngrams_of: Callable[[Block], _Ngrams],
@@ -236,8 +259,15 @@ def _counts_of_counts(counts: PackedTable, highest: int) -> list[int]:
     return [found.get(count, 0) for count in range(highest + 1)]
 
 
-def _word_blocks(docs: DataFrame) -> DataFrame:
-    """Blocks of texts as hashes of their distinct tokens, most frequent first, and each token's place among them."""
+def _word_blocks(docs: DataFrame, held_out: Column) -> DataFrame:
+    """Blocks of texts as hashes of their distinct tokens, most frequent first, and each token's place among them.
+
+    Either all texts of a block are ``held_out`` or none is.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        apart = (batch.filter(pc.equal(batch["held_out"], side)) for batch in batches for side in (False, True))
+        return map(work, in_blocks(apart, "text", _BLOCK_BYTES))
 
     def work(block: pa.RecordBatch) -> Columns:
         words, lengths = word_hashes(block["text"])
@@ -247,6 +277,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
         by_frequency = np.argsort(-np.bincount(codes), kind="stable")
         return {
             "doc_ids": [block["doc_id"].to_pylist()],
+            "held_out": block["held_out"][:1],
             "lengths": [lengths + 1],
             "tokens": [len(codes)],
             "distinct_tokens": [len(hashes)],
@@ -254,8 +285,11 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             "codes": [pack(np.argsort(by_frequency)[None, codes])],
         }
 
-    schema = "doc_ids array<long>, lengths array<long>, tokens long, distinct_tokens long, words binary, codes binary"
-    return numbered(map_blocks(texts_of(docs), work, schema, _BLOCK_BYTES))
+    schema = (
+        "doc_ids array<long>, held_out boolean, lengths array<long>, tokens long, distinct_tokens long, "
+        "words binary, codes binary"
+    )
+    return numbered(map_batches(texts_of(docs, held_out.eqNullSafe(True).alias("held_out")), blocks, schema))
 
 
 def _word_counts(block: Block) -> Entries:
@@ -273,9 +307,9 @@ def _id_blocks(words: DataFrame, word_ids: PackedTable) -> DataFrame:
     """The same blocks, with the model's ids in place of the hashes."""
 
     def with_ids(block: Block, found: list[np.ndarray]) -> Columns:
-        return {name: [block[name]] for name in ("block", "doc_ids", "lengths", "codes")} | {"ids": [pack(found[0])]}
+        return {name: [value] for name, value in block.items()} | {"ids": [pack(found[0])]}
 
-    schema = "block long, doc_ids array<long>, lengths array<long>, codes binary, ids binary"
+    schema = "block long, doc_ids array<long>, held_out boolean, lengths array<long>, codes binary, ids binary"
     return look_up(words, [word_ids], lambda block: [unpack(block["words"])], with_ids, schema)
 
 

@@ -9,7 +9,7 @@ from portal_uptake.llm.bpe_encoding import round_trip
 from portal_uptake.llm.bpe_vocabulary import tokenizer_path
 from portal_uptake.llm.decontamination import find_leaks
 from portal_uptake.llm.jaccard_join import Similarity, near_duplicate_classes
-from portal_uptake.llm.katz import score, train
+from portal_uptake.llm.katz import train_and_score
 from portal_uptake.llm.licenses import common_notices, find_licenses
 from portal_uptake.llm.quality import assess_quality
 from portal_uptake.llm.secret_scan import LEARNED, PATTERNS, find_secrets, label_examples, learn_formats
@@ -71,9 +71,9 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Katz backoff model that was trained on six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7).eqNullSafe(2)
-    model = train(docs.where(~held_out))
+    model, scores = train_and_score(docs, held_out)
     train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return score(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 

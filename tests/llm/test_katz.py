@@ -7,8 +7,9 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from portal_uptake.llm.katz import good_turing_discounts, score, train
+from portal_uptake.llm.katz import good_turing_discounts, score, train, train_and_score
 from portal_uptake.llm.katz_files import load_model, save_model
 from portal_uptake.llm.queries import katz_scores
 from portal_uptake.session import ROWS_PER_TASK, temporary_settings
@@ -92,6 +93,13 @@ def test_scores_from_many_partitions_equal_the_plain_model(spark, tmp_path, orde
     assert_same_rows(score(frame(spark, scored), model).collect(), [(key, *plain.row(text)) for key, text in scored])
 
 
+def test_held_out_rows_are_scored_but_not_learned_from(spark):
+    training, held_out = [*ODD_ROWS[:-1], *ODD_IDS], list(enumerate(zipf_texts(2, 50), start=1000))
+    _, found = train_and_score(frame(spark, training + held_out), F.col("doc_id").between(1000, 2000))
+    plain = PlainKatz([text for _, text in training], 2)
+    assert_same_rows(found.collect(), [(key, *plain.row(text)) for key, text in training + held_out])
+
+
 def test_a_model_of_nothing_scores_zero(spark):
     found = score(frame(spark, [(1, "some words"), (2, None)]), train(frame(spark, [])))
     assert_same_rows(found.collect(), [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)])
