@@ -74,12 +74,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers. Sorting keys with their places attached is several times faster."""
-    place_bits = len(keys).bit_length()
-    digit_bits, key_bits = 63 - place_bits, int(keys.max(initial=0)).bit_length()
-    order = places = np.arange(len(keys))
-    for shift in range(0, key_bits, digit_bits):
-        digits = (keys[order] >> shift if shift else keys).astype(np.int64) & ((1 << digit_bits) - 1)
-        moves = np.sort(digits << place_bits | places) & ((1 << place_bits) - 1)
-        order = order[moves] if shift else moves
-    return order
+    """A stable argsort of non-negative integers. Sorting keys with their places attached is several times faster.
+
+    Narrow keys get NumPy's radix sort instead. Keys that leave no room for their places are sorted by their leading
+    bits, after which a merge sort has little left to do.
+    """
+    place_bits, key_bits = len(keys).bit_length(), int(keys.max(initial=0)).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    dropped_bits = max(key_bits + place_bits - 63, 0)
+    order = (keys >> dropped_bits).astype(np.int64, copy=False) << place_bits | np.arange(len(keys))
+    order.sort()
+    order &= (1 << place_bits) - 1
+    return order[np.argsort(keys[order], kind="stable")] if dropped_bits else order

@@ -59,7 +59,7 @@ def pack(array: np.ndarray) -> bytes:
     width = (int(bits.max(initial=0)).bit_length() + 7) // 8
     planes = bits.view(np.uint8).reshape(*bits.shape, 8)[:, :, :width].transpose(0, 2, 1)
     header = struct.pack(_HEADER, array.dtype.kind.encode(), *bits.shape, width, rising)
-    return header + zstandard.compress(planes.tobytes(), 1)
+    return header + zstandard.compress(planes.copy().tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -119,8 +119,8 @@ def reduce_by_key(
 ) -> PackedTable:
     """Combine the values of equal keys, first within each stored, numbered block and then across them.
 
-    ``finish`` may rework a complete partition, given also its number and the number of partitions.
-    ``value_columns`` is the number of values per key in the end.
+    ``finish`` may rework a complete partition, given also its number and the number of partitions. It must leave the
+    keys sorted. ``value_columns`` is the number of values per key in the end.
     """
     partitions = expected_entries // (_ENTRIES_PER_ROW * rows_per_task(blocks.sparkSession)) + 1
     schema = "block long, keys binary, values binary"
@@ -281,8 +281,8 @@ def _cut_like(asked: Sequence[np.ndarray], values: np.ndarray) -> list[bytes]:
     return [pack(part) for part in np.split(values, ends, axis=1)[:-1]]
 
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and which of the sorted keys are the first of their kind."""
+def _fused(keys: np.ndarray) -> list[np.ndarray]:
+    """The keys in as few columns as can hold their bits. Their order stays the same."""
     fused, free_bits = [np.zeros(keys.shape[1], np.int64)], 63
     for column in keys:
         bits = int(column.max(initial=0)).bit_length()
@@ -290,6 +290,12 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             fused[-1], free_bits = fused[-1] << bits | column, free_bits - bits
         else:
             fused, free_bits = [*fused, column], 63 - bits
+    return fused
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and which of the sorted keys are the first of their kind."""
+    fused = _fused(keys)
     order = stable_order(fused[-1])
     for column in fused[-2::-1]:
         order = order[stable_order(column[order])]
@@ -303,11 +309,13 @@ def _group_numbers(order: np.ndarray, is_first: np.ndarray) -> np.ndarray:
 
 
 def _values_of(asked: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    order, is_first = _grouped(np.hstack([keys, asked]))
-    of_keys, of_asked = np.split(_group_numbers(order, is_first), [keys.shape[1]])
-    by_group = np.zeros((len(values), is_first.sum()), values.dtype)
-    by_group[:, of_keys] = values
-    return by_group.take(of_asked, axis=1)
+    """Search a partition's sorted ``keys``. Keys that do not fit into one integer are searched by their ranks."""
+    both = np.hstack([keys, asked])
+    fused = _fused(both)
+    held, wanted = np.split(fused[0] if len(fused) == 1 else _group_numbers(*_grouped(both)), [keys.shape[1]])
+    places = np.searchsorted(held, wanted)
+    places[np.append(held, -1)[places] != wanted] = len(held)
+    return np.pad(values, [(0, 0), (0, 1)]).take(places, axis=1)
 
 
 def _routes(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

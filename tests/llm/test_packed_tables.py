@@ -35,7 +35,7 @@ def test_strings_hash_by_their_whole_content_and_nothing_else():
     np.testing.assert_array_equal(hash_strings(pa.array(["x", *strings[::-1]])[1:]), hashes[::-1])
 
 
-@pytest.mark.parametrize("highest", [1, 5, 2**40, 2**63 - 1])
+@pytest.mark.parametrize("highest", [1, 5, 2**16, 2**17, 2**40, 2**63 - 1])
 def test_keys_of_any_width_are_sorted_and_counted(highest):
     keys = DRAW.choice(DRAW.integers(0, highest, 6), (3, 2000))
     np.testing.assert_array_equal(stable_order(keys[0]), np.argsort(keys[0], kind="stable"))
@@ -43,6 +43,22 @@ def test_keys_of_any_width_are_sorted_and_counted(highest):
     assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*keys)).items())
 
 
+def test_wide_keys_that_differ_only_in_their_last_bits_are_sorted():
+    keys = DRAW.integers(0, 3, 5000) << 61 | DRAW.integers(0, 50, 5000)
+    np.testing.assert_array_equal(stable_order(keys), np.argsort(keys, kind="stable"))
+
+
+def test_keys_wider_than_one_integer_are_looked_up(spark):
+    keys = DRAW.choice(DRAW.integers(0, 2**63 - 1, 5), (3, 400))
+    blocks = store(numbered(spark.createDataFrame([(pack(keys),)], "keys binary")))
+    table = reduce_by_key(blocks, lambda block: counted(unpack(block["keys"])[:, :100]), 100)
+    found = look_up(
+        blocks, [table], lambda block: [unpack(block["keys"])], lambda _, got: {"n": list(got[0])}, "n array<long>"
+    )
+    counts = Counter(zip(*keys[:, :100]))
+    assert found.first().n == [counts[key] for key in zip(*keys)]
+
+
 @pytest.mark.parametrize("rows_per_task", [250_000, 25, 4], ids=["direct", "one relay", "two relays"])
 def test_every_key_finds_its_count_by_any_route(spark, rows_per_task):
     rows = [(DRAW.zipf(1.6, (2, size)) % 50, DRAW.zipf(1.6, (2, size % 7)) % 50) for size in range(60)]
