@@ -7,6 +7,8 @@ Every stage takes long texts whole, passes extra columns on whatever their names
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from portal_uptake.llm.jaccard_join import Similarity, drop_near_duplicates
 from portal_uptake.llm.quality import keep_quality_documents
 from portal_uptake.llm.queries import TOKENIZER
 from portal_uptake.llm.secret_scan import label_examples, learn_formats, redact_secrets
-from portal_uptake.session import store
+from portal_uptake.session import scratch_tables, store
 from portal_uptake.sources.tables import read_table
 
 
@@ -57,8 +59,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages. An empty table gives an empty result."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Take the folder's ``documents`` through all stages. An empty table gives an empty result.
+
+    A stage's table is removed once the next is written, so the shared folder holds the corpus at most twice.
+    """
+
+    def after(stages: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        with scratch_tables(spark) as scratch:
+            return keep(stage(spark, after(stages - 1, scratch), sf_dir))
+
+    return after(len(STAGES), store)
