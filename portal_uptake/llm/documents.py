@@ -34,13 +34,15 @@ def readable_text(column: str) -> Column:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that whose text sorts first.
 
+    If the texts are equal too, the other columns decide, so the choice does not depend on the order of the rows.
     Only the ids are read to find out whether any repeat, so a sound table's texts are not shuffled.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return named
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return named.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1").select("row.*")
+    same_id = Window.partitionBy("row.doc_id").orderBy("row.text", F.xxhash64(F.col("row").cast("string")))
+    placed = named.select(F.struct("*").alias("row")).withColumn("place", F.row_number().over(same_id))
+    return placed.where("place = 1").select("row.*")
 
 
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import corpus_pipeline
 from portal_uptake.llm.bpe_vocabulary import tokenizer_path
 from portal_uptake.llm.queries import TOKENIZER
 from portal_uptake.session import store
+from portal_uptake.sources.files import exists
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, SCHEMA, frame, prose
 
 ITEM, FOOTER = prose("item", 20), prose("footer", 6)
@@ -53,6 +54,19 @@ def test_each_stage_takes_odd_rows(spark, folder, place, rows_left):
     assert store(stage(spark, frame(spark, ODD_ROWS + ODD_IDS), folder)).count() == rows_left
 
 
+def test_a_run_removes_each_table_that_it_no_longer_needs(spark, folder, monkeypatch):
+    inputs, present = [], []
+
+    def look_back(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("look_back", look_back)] * 3)
+    look_back(spark, corpus_pipeline.run(spark, folder), folder)
+    assert present == [[True], [True, True], [True, False, True], [True, False, False, True]]
+
+
 def test_a_run_without_documents(spark, folder):
     result = corpus_pipeline.run(spark, folder)
     assert result.columns == ["doc_id", "n_tokens", "token_ids", "ids_sha256", "decoded_sha256"] and result.isEmpty()
