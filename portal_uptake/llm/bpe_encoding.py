@@ -21,6 +21,8 @@ TOKEN_ID = np.dtype("<u4")
 _ENCODED = "doc_id long, n_tokens long, token_ids binary"
 # Ids and decoded text take several times the space of the input.
 _BLOCK_BYTES = 2 * 1024 * 1024
+# Stands for the last token of the empty prefix, which any token may follow.
+_START = -1
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -70,49 +72,60 @@ class PrefixEncoder:
     A sequence of tokens is a word's encoding exactly if each two neighbours are compatible, that is, are the encoding
     of their own bytes. So of the tokens that end a prefix, which an automaton lists, just one is compatible with the
     last token of the prefix before it. That one is stored, and the stored tokens lead back from the word's end.
+    Up to ``max_verdicts`` results of the compatibility test are remembered.
     """
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, max_verdicts: int = 1_000_000) -> None:
         self._merges = vocabulary.merges
         # Each token's rank and its two parts. Single symbols exist before the first merge.
         self._origin = dict.fromkeys(vocabulary.symbols.values(), (-1, None, None))
         spellings = {symbol: letter for letter, symbol in vocabulary.symbols.items()}
         for (left, right), (rank, token) in self._merges.items():
             # A token whose parts never meet, because an earlier merge takes their bytes, is in no encoding.
-            if left in spellings and right in spellings and self._stay_apart((left, right), until=rank):
+            if left in spellings and right in spellings and self._stay_apart(left, right, until=rank):
                 spellings[token] = spellings[left] + spellings[right]
                 self._origin[token] = (rank, left, right)
 
+        self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
+        # Per token, whether it is compatible with each token that has come before it so far.
+        self._verdicts: list[dict[int, bool]] = [{} for _ in spellings]
+        self._max_verdicts, self._tests = max_verdicts, 0
         self._suffixes = ahocorasick.Automaton()
-        for token, spelling in spellings.items():
-            self._suffixes.add_word(spelling, (token, len(spelling)))
+        for (token, spelling), verdicts in zip(spellings.items(), self._verdicts):
+            self._suffixes.add_word(spelling, (token, -len(spelling), verdicts))
         self._suffixes.make_automaton()
-        self._compatible = Memo(self._stay_apart)
 
     def encode(self, word: str) -> list[int]:
-        compatible = self._compatible
-        # For the prefix that ends at each symbol: its last token, and that token's length.
-        last: list[tuple[int, int] | None] = [None] * len(word)
+        # The last token of each prefix, by the prefix's length.
+        last, settled = [_START], 0
         for end, match in self._suffixes.iter(word):
-            if last[end] is None:
-                token, length = match
-                if length > end or compatible[last[end - length][0], token]:
-                    last[end] = match
-
-        tokens, end = [], len(word) - 1
-        while end >= 0:
-            token, length = last[end]
-            tokens.append(token)
-            end -= length
+            if end == settled:
+                token, back, verdicts = match
+                if (compatible := verdicts.get(last[back])) is None:
+                    compatible = verdicts[last[back]] = self._compatible(last[back], token)
+                if compatible:
+                    last.append(token)
+                    settled += 1
+
+        tokens, lengths = [], self._lengths
+        while settled:
+            tokens.append(token := last[settled])
+            settled -= lengths[token]
         return tokens[::-1]
 
-    def _stay_apart(self, pair: tuple[int, int], until: float = math.inf) -> bool:
+    def _compatible(self, left: int, right: int) -> bool:
+        self._tests += 1
+        if self._tests % self._max_verdicts == 0:
+            for verdicts in self._verdicts:
+                verdicts.clear()
+        return left == _START or self._stay_apart(left, right)
+
+    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge of a rank below ``until`` crosses the border between two tokens.
 
         The merges that built them are undone, latest first. Whichever two parts then face each other must not have
         a merge of their own that comes earlier. Of two merges of one rank, the left is the earlier.
         """
-        left, right = pair
         while (merge := self._merges.get((left, right))) is None or merge[0] >= until:
             (left_rank, _, left_end), (right_rank, right_start, _) = self._origin[left], self._origin[right]
             if left_rank > right_rank:

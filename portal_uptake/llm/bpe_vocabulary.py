@@ -6,7 +6,9 @@ import json
 import os
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Iterable
+from functools import cache
 from pathlib import Path
 from typing import Any, TypeVar
 
@@ -20,13 +22,16 @@ from portal_uptake.llm.arrays import bytes_of
 
 Value = TypeVar("Value")
 
-_IS_SPACE, _IS_STOP, _IS_LETTER = (
-    np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, ".,;:!?", string.ascii_letters)
-)
+# ASCII punctuation, but for the marks that special tokens and contractions are written with.
+_STOPS = "".join(mark for mark in string.punctuation if mark not in "<|>[]/_-'")
+_IS_SPACE, _IS_STOP = (np.isin(np.arange(256), list(members.encode())) for members in (string.whitespace, _STOPS))
 # The last but one bytes of the white space characters beyond ASCII.
 _MAY_LEAD_SPACE = np.isin(np.arange(256), [0xC2, 0x80, 0x81, 0x9A])
-_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
-_PROBE = "It's 12.5%  up.\n\n\tNew:\r\n é "
+# Those that stay letters when normalised. The dotted capital I, for one, ends in a mark once it is in lower case.
+_LATIN_LETTERS = [
+    letter for letter in map(chr, range(0x250)) if (letter + unicodedata.normalize("NFKC", letter).lower()).isalpha()
+]
+_PROBE = "It's 12.5%  up.\n\n\tNew:\r\n é, so.\nÀ\tla "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -42,16 +47,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 def map_chunks(texts: pa.Array, function: Callable[[str], Any], kind: pa.DataType) -> pa.ListArray:
-    """For each text, the list of what ``function`` makes of its chunks. It is called once per distinct chunk.
-
-    Texts are cut only where no word of a tokenizer can continue: before white space that follows something else, and
-    between a letter and a stop.
-    """
+    """For each text, the list of what ``function`` makes of its chunks. It is called once per distinct chunk."""
     data, offsets = bytes_of(texts)
-    ends = np.flatnonzero((_IS_SPACE | _IS_STOP)[data])
-    last, last_but_one = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[ends] = _IS_LETTER[last] | (_IS_SPACE[data[ends]] & ~_IS_SPACE[last] & ~_MAY_LEAD_SPACE[last_but_one])
+    is_cut = _word_borders(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
@@ -89,7 +87,7 @@ class Vocabulary:
         flags = ("normalized", "single_word", "lstrip", "rstrip")
         added = spec["added_tokens"]
         _require(not any(token[flag] for token in added for flag in flags), "has added tokens that depend on context")
-        divisible = any(re.search(r"[\s.,;:!?]", token["content"]) for token in added)
+        divisible = any(re.search(rf"[\s{re.escape(_STOPS)}]", token["content"]) for token in added)
         _require(not divisible, "has added tokens with white space or stops")
 
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -118,7 +116,7 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         by_chunks = map_chunks(pa.array([_PROBE]), self._words, pa.list_(pa.string())).flatten(recursive=True)
-        _require(by_chunks.to_pylist() == self._words(_PROBE), "has words that reach across white space")
+        _require(by_chunks.to_pylist() == self._words(_PROBE), "has words that reach across white space or stops")
         _require(len(self._words(" miXed")) == 1, "splits a run of letters, or the space before it from it")
 
     def chunk_function(
@@ -163,6 +161,35 @@ def byte_letters() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(stand_ins)) for byte in range(256)]
 
 
+def _word_borders(data: np.ndarray) -> np.ndarray:
+    """Mark places in UTF-8 text across which no word of a tokenizer can continue.
+
+    They lie before white space that follows something else, between a Latin letter and a stop, and between a lone
+    line break and a Latin letter.
+    """
+    ends = np.flatnonzero((_IS_SPACE | _IS_STOP)[data])
+    last, last_but_one = data.take(ends - 1, mode="clip"), data.take(ends - 2, mode="clip")
+    opens_space = _IS_SPACE[data[ends]] & ~_IS_SPACE[last] & ~_MAY_LEAD_SPACE[last_but_one]
+    starts_letter, ends_letter = _letter_bytes()
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[ends] = ends_letter[last_but_one, last] | opens_space
+    lines = ends[opens_space & (data[ends] == ord("\n"))] + 1
+    is_border[lines] |= starts_letter[data.take(lines, mode="clip"), data.take(lines + 1, mode="clip")]
+    return is_border
+
+
+@cache
+def _letter_bytes() -> tuple[np.ndarray, np.ndarray]:
+    """For every two bytes, whether they start with a Latin letter, and whether they end with one."""
+    starts, ends = np.zeros((2, 256, 256), bool)
+    for first, *second in map(str.encode, _LATIN_LETTERS):
+        if second:
+            starts[first, second] = ends[first, second] = True
+        else:
+            starts[first, :] = ends[:, first] = True
+    return starts, ends
+
+
 def _require(holds: bool, otherwise: str) -> None:
     if not holds:
         raise ValueError(f"This tokenizer is not supported: it {otherwise}.")

@@ -5,6 +5,7 @@ import json
 import random
 import struct
 from functools import cache, partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -90,6 +91,22 @@ def test_a_token_that_is_used_before_it_is_made_is_refused():
         Vocabulary(with_merges([["ab", "a"], ["a", "b"]]))
 
 
+@pytest.mark.parametrize("name", [TOKENIZER, BYTE_TOKENIZER])
+def test_every_short_run_of_letters_stops_and_line_breaks(name):
+    vocabulary, library = Vocabulary(content_of(name)), tools(content_of(name))[0]
+    texts = ["".join(run) for run in product("aé×.\n \u00a0\u0301\u2028", repeat=4)]
+    ids_of = vocabulary.chunk_function(PrefixEncoder(vocabulary).encode, lambda one: [one], lambda ids: sum(ids, []))
+    found = map_chunks(pa.array(texts), ids_of, pa.list_(pa.int64())).to_pylist()
+    assert [sum(ids, []) for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_forgetting_compatible_pairs_changes_no_id():
+    vocabulary = Vocabulary(content_of(BYTE_TOKENIZER))
+    word = "antidisestablishmentarianism" * 3
+    expected = tools(content_of(BYTE_TOKENIZER))[0].encode(word).ids
+    assert PrefixEncoder(vocabulary, max_verdicts=5).encode(word) == expected
+
+
 def test_the_memo_stays_within_its_limit():
     memo = Memo(int, max_bytes=300)
     assert [memo[digit] for digit in "0123456789"] == list(range(10)) and len(memo) <= 3
