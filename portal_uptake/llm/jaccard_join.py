@@ -93,6 +93,21 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
         return store(join.links(scratch(join.pairs_across(unconnected)))), store(join.members)
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """From the two tables of ``similar_pairs``, each ``doc_id`` with ``n_links``: how many others it links with.
+
+    Copies count one each, but are multiplied in, never expanded into pairs. A text without words has no links.
+    """
+    with_words = members.where("n_shingles > 0")
+    copies = store(with_words.groupBy("representative").agg(F.count("*").alias("copies")))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (representative, partner)")
+    others = Lookup.of(copies.toDF("partner", "copies")).join_to(ends, ["partner"]).drop("partner")
+    own = copies.withColumn("copies", F.col("copies") - 1)
+    totals = others.unionByName(own).groupBy("representative").agg(F.sum("copies").alias("n_links"))
+    linked = join_lookup(members, totals.where("n_links > 0"), ["representative"], "left")
+    return linked.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all columns, the row with the smallest id of each of the ``near_duplicate_classes``."""
     classes = near_duplicate_classes(docs, similarity)

@@ -1,11 +1,18 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from portal_uptake.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from portal_uptake.llm.jaccard_join import (
+    Similarity,
+    count_links,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from portal_uptake.llm.queries import jaccard_classes
 from portal_uptake.session import BROADCAST_BYTES, ROWS_PER_TASK, temporary_settings
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, frame, lower_words, one_per_id, prose, sample_rows
@@ -72,6 +79,14 @@ def test_pairs_lose_no_link_between_distinct_sets(spark):
     assert_same_rows(members.collect(), [(doc_id, len(own), first[own]) for doc_id, own in sets.items()])
 
 
+def test_links_are_counted_with_all_copies(spark):
+    texts = [text for _, text in drifting_texts()]
+    rows = list(enumerate([*texts, *texts[::3], *texts[::7], None, "", ""]))
+    ends = Counter(end for a, b, *_ in all_links(shingle_sets(rows, 5), 80) for end in (a, b))
+    found = count_links(*similar_pairs(frame(spark, rows))).collect()
+    assert_same_rows(found, [(doc_id, ends[doc_id]) for doc_id, _ in rows])
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(1, 14).split()
     stays = [(1, " ".join(text)), (4, " ".join(text[:10])), (5, None), (6, "")]
