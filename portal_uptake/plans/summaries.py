@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.columns import DEMOGRAPHICS
-from portal_uptake.operators.numbering import number_rows
+from portal_uptake.operators.numbering import number_rows, place_in_task
 from portal_uptake.plans.groups import by_dimension
 from portal_uptake.plans.master import load_undated_master
 from portal_uptake.plans.patients import load_patients
@@ -113,7 +113,10 @@ def _rate_order(dimension: str) -> list[Column]:
 
 def _published_summary(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
     dimension = STUDY_SUMMARIES[name]
-    summary = ranked_summary(load_patients(spark, data_dir), dimension)
+    rates = one_summary(group_rates(load_patients(spark, data_dir), [dimension]), dimension)
+    # The groups meet in one task for their single file anyway, so that task numbers them too.
+    in_order = rates.repartition(1).sortWithinPartitions(*_rate_order(dimension))
+    summary = materialize(in_order.withColumn("position", (place_in_task() + 1).cast("int")))
     write_summary(summary, dimension, f"{output_dir or new_work_folder(spark, 'outputs')}/{name}")
     return summary
 
