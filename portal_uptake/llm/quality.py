@@ -22,8 +22,10 @@ class QualityRules:
 
     It fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them in repeated
     3-word windows. A line is boilerplate on a host if it is in more than ``max_line_documents`` of the host's
-    documents and in more than ``max_line_share`` of them. A document that loses lines is depleted if fewer than
-    ``min_words_left`` words, or less than ``min_share_left`` of its words, remain.
+    documents and in more than ``max_line_share`` of them. Only short lines recur by chance as a host grows, so for a
+    line of ``long_line_words`` words or more the share is taken of at most ``long_line_host_size`` documents: by
+    default, such a line goes from six documents on, on any host. A document that loses lines is depleted if fewer
+    than ``min_words_left`` words, or less than ``min_share_left`` of its words, remain.
     """
 
     min_words: int = 50
@@ -32,6 +34,8 @@ class QualityRules:
     max_line_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.3
+    long_line_words: int = 4
+    long_line_host_size: int = 500
 
 
 def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -41,8 +45,9 @@ def assess_quality(docs: DataFrame, host: str = "source", rules: QualityRules =
     and decide ``base_failed``. ``n_removed_lines``, ``n_words_left`` and ``depleted`` describe ``clean_text``.
 
     Lines compare regardless of case, spacing and the values of numbers. Equal texts count as one document, so that
-    copies of a page do not turn it into boilerplate. Null hosts form one host. Every input row gives one row, even if
-    its id is null or repeated. A null or empty text has no words and fails.
+    copies of a page do not turn it into boilerplate. The lines that a group of near copies shares stay in the one with
+    the smallest id, so that the group is not lost as a whole. Null hosts form one host. Every input row gives one row,
+    even if its id is null or repeated. A null or empty text has no words and fails.
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     return _assessed(docs, host, rules).drop("row")
@@ -92,18 +97,55 @@ def _boilerplate_places(rows: DataFrame, rules: QualityRules) -> DataFrame:
     Only hashes are shuffled. Counts are summed within each task first, so a huge host or a line that is everywhere
     costs no more than others.
     """
-    normalised = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), f"{_SPACE}+", " "), "[0-9]+", "0"))
-    lines = store(
-        rows.select("doc_id", "host", "page", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .where(_has_word(F.col("line")))
-        .withColumn("line", F.xxhash64(normalised))
-    )
+    lines = store(_hashed_lines(rows))
     pages = F.count_distinct("page")
-    repeated = lines.groupBy("host", "line").agg(pages.alias("n")).where(F.col("n") > rules.max_line_documents)
+    repeated = lines.groupBy("host", "line", "words").agg(pages.alias("n")).where(F.col("n") > rules.max_line_documents)
     repeated = join_lookup(store(repeated), lines.groupBy("host").agg(pages.alias("host_pages")), ["host"])
-    boilerplate = repeated.where(F.col("n") > rules.max_line_share * F.col("host_pages")).select("host", "line")
-    found = join_lookup(lines, boilerplate, ["host", "line"])
-    return found.groupBy("doc_id", "page").agg(F.collect_set("place").alias("removed"))
+    host_size = F.least("host_pages", F.when(F.col("words") >= rules.long_line_words, rules.long_line_host_size))
+    frequent = repeated.where(F.col("n") > rules.max_line_share * host_size).select("host", "line")
+    found = store(join_lookup(lines, frequent, ["host", "line"]))
+    removed = join_lookup(found, _lines_of_originals(found, rules), ["page", "line"], "left_anti")
+    return removed.groupBy("doc_id", "page").agg(F.collect_set("place").alias("removed"))
+
+
+def _hashed_lines(rows: DataFrame) -> DataFrame:
+    """Each line that has words, with its ``place``, its hash as ``line``, its ``words`` and the ``page_words``."""
+
+    def normalised(line: Column) -> Column:
+        return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), f"{_SPACE}+", " "), "[0-9]+", "0"))
+
+    def summary(form: Column) -> Column:
+        spaces = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" ")))
+        return F.struct(F.xxhash64(form).alias("line"), F.when(form == "", 0).otherwise(spaces + 1).alias("words"))
+
+    keys = "doc_id", "host", "page"
+    page_words = F.aggregate("lines.words", F.lit(0), lambda total, count: total + count)
+    return (
+        rows.select(*keys, F.transform(F.transform(F.split("text", "\n"), normalised), summary).alias("lines"))
+        .select(*keys, "lines", page_words.alias("page_words"))
+        .select(*keys, "page_words", F.posexplode_outer("lines").alias("place", "summary"))
+        .select(*keys, "page_words", "place", "summary.*")
+        .where(F.col("words") > 0)
+    )
+
+
+def _lines_of_originals(found: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each frequent ``line`` that is the text of near copies, with the one ``page`` in which it stays.
+
+    A page counts as a copy if frequent lines hold most of its words. A line is the text of near copies if several of
+    its pages, and most of them, are copies. Pages that are too short to be kept have no say.
+    """
+    held = found.where(F.col("page_words") >= rules.min_words).groupBy("host", "page", "page_words")
+    held = held.agg(F.min("doc_id").alias("doc_id"), F.collect_set(F.struct("place", "line", "words")).alias("lines"))
+    is_copy = 2 * F.aggregate("lines.words", F.lit(0), lambda total, count: total + count) > F.col("page_words")
+    return (
+        held.withColumn("copy", F.when(is_copy, F.struct("doc_id", "page")))
+        .select("host", "copy", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("pages"), F.count("copy").alias("copies"), F.min("copy").alias("original"))
+        .where("copies > 1 AND 2 * copies > pages")
+        .select("original.page", "line")
+    )
 
 
 def _words_in_repeats(words: Column) -> Column:

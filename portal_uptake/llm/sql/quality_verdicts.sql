@@ -6,12 +6,24 @@ WITH docs AS (
            trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' ') AS form
     FROM (SELECT doc_id, source, md5(text) AS page, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE line_words > 0
+), counted_lines AS (
+    SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form)
+                  > CASE WHEN line_words >= 4 THEN 5
+                         ELSE greatest(5, 0.01 * count(DISTINCT page) OVER (PARTITION BY source)) END AS frequent
+    FROM lines
+), long_docs AS (
+    SELECT doc_id, 2 * coalesce(sum(line_words) FILTER (frequent), 0) > sum(line_words) AS is_copy
+    FROM counted_lines GROUP BY doc_id HAVING sum(line_words) >= 50
+), originals AS (
+    SELECT source AS own_source, form AS own_form, arg_min(page, doc_id) FILTER (is_copy) AS own_page
+    FROM counted_lines JOIN long_docs USING (doc_id)
+    WHERE frequent
+    GROUP BY source, form
+    HAVING count(DISTINCT page) FILTER (is_copy) > greatest(1, count(DISTINCT page) / 2)
 ), line_totals AS (
-    SELECT doc_id, count(*) - count(DISTINCT line) AS repeated, count(*) FILTER (frequent) AS removed,
-           sum(line_words) FILTER (frequent) AS removed_words
-    FROM (SELECT *, count(DISTINCT page) OVER (PARTITION BY source, form)
-                        > greatest(5, 0.01 * count(DISTINCT page) OVER (PARTITION BY source)) AS frequent
-          FROM lines)
+    SELECT doc_id, count(*) - count(DISTINCT line) AS repeated, count(*) FILTER (frequent AND own_page IS NULL) AS removed,
+           sum(line_words) FILTER (frequent AND own_page IS NULL) AS removed_words
+    FROM counted_lines LEFT JOIN originals ON source IS NOT DISTINCT FROM own_source AND form = own_form AND page = own_page
     GROUP BY doc_id
 ), repeated_windows AS (
     SELECT doc_id, start

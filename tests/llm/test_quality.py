@@ -2,11 +2,16 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from portal_uptake.llm.quality import QualityRules, assess_quality, keep_quality_documents
 from portal_uptake.llm.queries import quality_verdicts
-from tests.llm.corpus import ODD_IDS, ODD_ROWS, frame, prose, sample_rows, words
-from tests.support import assert_same_rows
+from portal_uptake.sql_definitions import sql_definition
+from tests.llm.corpus import ODD_IDS, ODD_ROWS, SCHEMA, frame, prose, sample_rows, words
+from tests.support import assert_matches_sql, assert_same_rows
 
 FOOTER = prose("footer", 48)
 HOSTED = [
@@ -27,14 +32,29 @@ def brute_force(rows, rules=QualityRules()):
             pages[host].add(text)
             with_line[host, normalised(line)].add(text)
 
+    def frequent(host, line):
+        size = len(pages[host])
+        if len(words(line)) >= rules.long_line_words:
+            size = min(size, rules.long_line_host_size)
+        return len(with_line[host, normalised(line)]) > max(rules.max_line_documents, rules.max_line_share * size)
+
+    def is_copy(host, text):
+        return 2 * sum(len(words(line)) for line in text.split("\n") if frequent(host, line)) > len(words(text))
+
+    @cache
+    def original(host, form):
+        holders = [text for text in with_line[host, form] if len(words(text)) >= rules.min_words]
+        copies = {text for text in holders if is_copy(host, text)}
+        if len(copies) > max(1, len(holders) / 2):
+            return min(row for row in rows if row[2] == host and row[1] in copies)[1]
+
     for doc_id, text, host in rows:
         found, lines = words(text), (text or "").split("\n")
         windows = list(zip(found, found[1:], found[2:]))
         counts = Counter(windows)
         repeats = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
         filled = list(filter(words, lines))
-        limit = max(rules.max_line_documents, rules.max_line_share * len(pages[host]))
-        clean = [line for line in lines if len(with_line[host, normalised(line)]) <= limit]
+        clean = [line for line in lines if not frequent(host, line) or original(host, normalised(line)) == text]
         left = len(words("\n".join(clean)))
         failed = len(found) < 50 or 100 * repeats > 50 * len(found)
         depleted = left < len(found) and left < max(rules.min_words_left, rules.min_share_left * len(found))
@@ -80,3 +100,33 @@ def test_boilerplate_goes_per_host_and_copies_are_not_boilerplate(spark):
 def test_a_line_must_exceed_both_limits(spark):
     for rules in (QualityRules(max_line_documents=7), QualityRules(max_line_share=7 / 8)):
         assert assess_quality(frame(spark, HOSTED), rules=rules).where("n_removed_lines > 0").isEmpty()
+
+
+def near_copy(number):
+    lines = [prose(f"article {place}", 15) for place in range(8)]
+    lines[number % 8] += f" {prose(f'edit {number}', 2)}"
+    return "\n".join(lines)
+
+
+# The footer, the short line and the lines of the near copies are each in under 1% of the pages.
+LARGE_HOST = [
+    (doc_id, text, "large")
+    for doc_id, text in [
+        *((n, f"{prose(n, 60)}\nThank you.\n{FOOTER}") for n in range(6)),
+        (6, f"{FOOTER}\n{prose(6, 8)}"),
+        (9, prose("article 0", 15)),
+        (10, f"{near_copy(10)}\n{FOOTER}"),
+        *((n, near_copy(n)) for n in range(11, 22)),
+        *((n, prose(n, 5)) for n in range(100, 1600)),
+    ]
+]
+
+
+def test_a_large_host_loses_its_long_lines_and_keeps_one_near_copy(spark, at_any_size):
+    kept = keep_quality_documents(frame(spark, LARGE_HOST)).select("doc_id", "text").collect()
+    assert_same_rows(kept, [*((n, f"{prose(n, 60)}\nThank you.") for n in range(6)), (10, near_copy(10))])
+
+
+def test_a_large_host_is_judged_as_in_sql(spark, tmp_path):
+    pq.write_table(pa.table(list(map(list, zip(*LARGE_HOST))), schema=SCHEMA), tmp_path / "documents.parquet")
+    assert_matches_sql(quality_verdicts(spark, str(tmp_path)), sql_definition("quality_verdicts"), str(tmp_path))
