@@ -7,16 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portal_uptake.llm.arrays import hash_windows
+from portal_uptake.llm.arrays import hash_columns, hash_windows
 from portal_uptake.llm.documents import Columns, in_blocks, map_batches, texts_of, without_ids
 from portal_uptake.llm.templates import Template, readings
 from portal_uptake.operators.joins import Lookup
 from portal_uptake.session import store
 
-_WINDOWS = "doc_id long, text_hash long, reading int, place int, window long, slots array<long>"
+_WINDOWS = "doc_id long, text_hash long, reading int, place int, window long, slots array<long>, skips boolean"
+# The numbers of the ``readings``, and one more for the literal reading where it must be a document's whole text.
+_CASELESS, _NAMED, _LITERAL, _WHOLE = range(4)
 
 
 def find_leaks(
@@ -25,32 +28,41 @@ def find_leaks(
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that the document contains.
 
     Both sides are reduced to templates, and windows of ``window`` template tokens are joined on their hashes. Windows
-    that put an item at the same place in a document form a match. It counts if it covers ``min_tokens`` tokens, or all
-    that a shorter item has, and if its slots are filled consistently: a name or number that the item repeats is
-    repeated in the document, and different ones stay different. ``consistency`` is the share of slots for which that
-    holds. Of a pair's matches the longest is reported, with ``matched_tokens``, ``item_tokens`` and ``changed_slots``.
-
-    An item shorter than a window is one window. Windows with fewer than ``window / 2`` real words would match any
-    text, so an item without other windows, or without text, matches nothing. Rows that share an id, null included, are
-    searched one by one and reported under that id. A null or empty document contains nothing.
+    that put an item at the same place in a document, give or take ``window`` tokens, form a match. It counts if it
+    covers ``min_tokens`` tokens, or all that a shorter item has, and if its slots are filled consistently: a name or
+    number that the item repeats is repeated in the document, and different ones stay different. ``consistency`` is the
+    share of slots for which that holds. Of a pair's matches the longest is reported, with ``matched_tokens``,
+    ``item_tokens`` and ``changed_slots``.
+
+    An item shorter than a window is one window. Where one inserted word could leave an item too few whole windows, the
+    document's windows may skip a token. Windows with fewer than ``window / 2`` real words would match any text, so an
+    item that has any is also searched with its literal values. If such an item is one token, or at most ``window``
+    characters besides spaces, it occurs by chance, and matches only a document that holds nothing else. An item
+    without tokens matches nothing. Rows that share an id, null included, are searched one by one and reported under
+    that id. A null or empty document contains nothing.
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
     """
-    items = _item_windows(benchmark, window)
+    fragile = F.col("item_tokens").between(window / 2, min_tokens + window - 2) & (F.col("reading") != _WHOLE)
+    items = _item_windows(benchmark, window).withColumn("fragile", fragile)
     pairs = Lookup.of(items).join_to(store(_document_windows(docs, items)), ["reading", "window"])
 
     def token(value: Column, step: Column) -> Column:
-        place = (F.col("item_place") + step).alias("place")
-        return F.struct(place, F.struct(F.col("item_slots")[step].alias("item"), value.alias("doc")).alias("fill"))
-
-    # A match has at most one window per token of its item, whatever the document's length.
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    matches = pairs.groupBy("doc_id", "text_hash", "item_id", "item_hash", "item_tokens", "reading", shift).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.transform("slots", token)))).alias("tokens")
-    )
+        places = (F.col("item_place") + step).alias("item_place"), (F.col("place") + step).alias("place")
+        return F.struct(*places, F.struct(F.col("item_slots")[step].alias("item"), value.alias("doc")).alias("fill"))
+
+    # A run has a bounded number of windows per token of its item, whatever the document's length.
+    pair = "doc_id", "text_hash", "item_id", "item_hash", "item_tokens", "reading"
+    runs = pairs.where("fragile OR NOT skips").groupBy(*pair, (F.col("place") - F.col("item_place")).alias("shift"))
+    runs = runs.agg(F.array_distinct(F.flatten(F.collect_set(F.transform("slots", token)))).alias("tokens"))
+    # Each run is also judged alone, so that a neighbour with other values cannot spoil it.
+    nearby = Window.partitionBy(*pair).orderBy("shift").rangeBetween(0, window)
+    runs = runs.withColumn("nearby", F.array_distinct(F.flatten(F.collect_list("tokens").over(nearby))))
+    matches = runs.select(*pair, F.explode(F.array_distinct(F.array("tokens", "nearby"))).alias("tokens"))
+    covered = (F.size(F.array_distinct(f"tokens.{side}")) for side in ("item_place", "place"))
     matches = matches.withColumn("fills", F.filter("tokens.fill", lambda fill: fill["item"] != 0))
     pairings, in_item, in_doc = (F.size(F.array_distinct(name)) for name in ("fills", "fills.item", "fills.doc"))
     verdict = F.struct(
-        F.size("tokens").alias("matched_tokens"),
+        F.least(*covered).alias("matched_tokens"),
         (1 - (pairings - F.least(in_item, in_doc)) / F.greatest(F.size("fills"), F.lit(1))).alias("consistency"),
         "item_tokens",
         F.size(F.filter("fills", lambda fill: fill["item"] != fill["doc"])).alias("changed_slots"),
@@ -96,15 +108,26 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
             lengths = np.diff(template.bounds)
             widths = np.minimum(lengths, window)
             words_before = np.append(0, np.cumsum(template.values == 0))
+            owners = np.repeat(np.arange(len(block)), lengths)
+            if reading == _CASELESS:
+                slot_heavy = np.zeros(len(block), bool)
+            trivial = (lengths == 1) | (pc.count_substring_regex(block["text"], r"\S").to_numpy() <= window)
             for width in np.unique(widths[widths > 0]):
                 hashes = hash_windows(template.symbols, width)
-                telling = 2 * (words_before[width:] - words_before[:-width]) >= window
-                starts = np.flatnonzero(telling & (np.repeat(widths, lengths)[: len(hashes)] == width))
-                yield _window_rows(block, reading, template, hashes, starts, width)
+                rows = owners[: len(hashes)]
+                own = (widths[rows] == width) & (rows == owners[width - 1 :])
+                if reading == _LITERAL:
+                    chosen = {_LITERAL: (slot_heavy & ~trivial)[rows], _WHOLE: (slot_heavy & trivial)[rows]}
+                else:
+                    chosen = {reading: 2 * (words_before[width:] - words_before[:-width]) >= window}
+                if reading == _CASELESS:
+                    slot_heavy[rows[own & ~chosen[reading]]] = True
+                for kind, wanted in chosen.items():
+                    yield _window_rows(block, kind, template, hashes, np.flatnonzero(own & wanted), np.arange(width))
 
     items = _with_text_hash(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
     names = ("item_id", "item_hash", "reading", "item_place", "window", "item_slots")
-    windows = map_batches(items, work, _WINDOWS).toDF(*names)
+    windows = map_batches(items, work, _WINDOWS).drop("skips").toDF(*names)
     item = "PARTITION BY item_id, item_hash, reading"
     new_tokens = f"least(size(item_slots), item_place - lag(item_place) OVER ({item} ORDER BY item_place))"
     counted = windows.withColumn("item_tokens", F.expr(new_tokens))
@@ -112,14 +135,22 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    count_by_width = dict(items.groupBy(F.size("item_slots")).count().collect())
-    wanted = docs.sparkSession.sparkContext.broadcast(_WindowFilter.of(items, sum(count_by_width.values())).words)
+    shapes = items.groupBy("reading", F.size("item_slots")).agg(F.max("fragile"), F.count("*")).collect()
+    wanted = docs.sparkSession.sparkContext.broadcast(_WindowFilter.of(items, sum(shape[-1] for shape in shapes)).words)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block, reading, template in _templates(batches):
-            for width in count_by_width:
-                hashes = hash_windows(template.symbols, width)
-                yield _window_rows(block, reading, template, hashes, _WindowFilter(wanted.value).passing(hashes), width)
+            for kind, width, fragile, _ in shapes:
+                if min(kind, _LITERAL) != reading:
+                    continue
+                for skipped in range(1 if fragile else width, width + 1):
+                    steps = np.delete(np.arange(width + 1), skipped)
+                    count = max(len(template.symbols) - steps[-1], 0)
+                    hashes = hash_columns((template.symbols[step : step + count] for step in steps), count)
+                    starts = _WindowFilter(wanted.value).passing(hashes)
+                    if kind == _WHOLE:
+                        starts = np.intersect1d(starts, template.bounds[:-1][np.diff(template.bounds) == width])
+                    yield _window_rows(block, kind, template, hashes, starts, steps)
 
     return map_batches(_with_text_hash(docs), work, _WINDOWS)
 
@@ -135,18 +166,19 @@ def _templates(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _window_rows(
-    block: pa.RecordBatch, reading: int, template: Template, hashes: np.ndarray, starts: np.ndarray, width: int
+    block: pa.RecordBatch, reading: int, template: Template, hashes: np.ndarray, starts: np.ndarray, steps: np.ndarray
 ) -> Columns:
-    """Those of the windows at ``starts`` that lie within one text."""
+    """Those of the windows at ``starts`` that lie within one text. Their tokens are ``steps`` from the start."""
     rows = np.searchsorted(template.bounds, starts, side="right") - 1
-    inside = starts + width <= template.bounds[rows + 1]
+    inside = starts + steps[-1] < template.bounds[rows + 1]
     rows, starts = rows[inside], starts[inside]
-    slots = template.values[(starts[:, None] + np.arange(width)).ravel()].view(np.int64)
+    slots = template.values[(starts[:, None] + steps).ravel()].view(np.int64)
     return {
         "doc_id": block["doc_id"].take(rows),
         "text_hash": block["text_hash"].take(rows),
         "reading": np.full(len(rows), reading),
         "place": starts - template.bounds[rows],
         "window": hashes[starts].view(np.int64),
-        "slots": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * width, slots),
+        "slots": pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(steps), slots),
+        "skips": np.full(len(rows), steps[-1] == len(steps)),
     }

@@ -52,9 +52,10 @@ class Template:
 
 
 def readings(texts: pa.Array) -> Iterator[Template]:
-    """Two templates of the texts: one that ignores case, and one in which capitalised words are names.
+    """Three templates of the texts: one that ignores case, one in which capitalised words are names, and a literal one.
 
-    The first matches a copy in other case, the second a copy with other names. Both ignore punctuation and spacing.
+    The first matches a copy in other case, the second a copy with other names. The third has no slots, and matches a
+    copy with the same values. All ignore punctuation and spacing.
     Adjacent slots of one type form one slot, so ``1,250.5`` is one number and ``Mary Ann`` one name.
     """
     tokens, bounds = _tokens(texts)
@@ -78,6 +79,7 @@ def readings(texts: pa.Array) -> Iterator[Template]:
     yield _with_slots(hashes, types, opens_text, bounds)
     types[is_name & (types == WORD)] = NAME
     yield _with_slots(hashes, types, opens_text, bounds)
+    yield Template(hashes, np.zeros_like(hashes), bounds)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -61,3 +61,24 @@ def test_the_query_finds_just_the_quoted_items_of_the_sample(spark, sample_dir):
     counts = [(doc_id, sum(item in text.upper() for item in items)) for doc_id, text in sample_rows(sample_dir)]
     found = benchmark_leaks(spark, sample_dir).select("doc_id", "contaminated", "n_items").collect()
     assert_same_rows(found, [(doc_id, count > 0, count) for doc_id, count in counts])
+
+
+def leaks_of(spark, texts, items):
+    table = frame(spark, list(enumerate(items))).selectExpr("doc_id AS item_id", "text")
+    found = find_leaks(frame(spark, list(enumerate(texts))), table)
+    return found.select("doc_id", "item_id", "matched_tokens").collect()
+
+
+def test_short_and_number_heavy_items_are_found_with_their_own_values(spark):
+    items = ["Convert 5 km to miles.", "What is 1234 * 5678 + 91?", "1234 * 8765 + 19", "Yes."]
+    others = ["Convert 7 kg to miles.", "What is 5678 * 91 + 1234?", "Yes."]
+    texts = [*map(embedded, items[:3]), "yes", *map(embedded, others)]
+    assert_same_rows(leaks_of(spark, texts, items), [(0, 0, 5), (1, 1, 5), (2, 2, 3), (3, 3, 1)])
+
+
+def test_a_word_inserted_anywhere_hides_no_item(spark):
+    items = [prose(f"item {length}", length).split() for length in range(4, 26)]
+    places = [(number, item, at) for number, item in enumerate(items) for at in range(1, len(item))]
+    texts = [embedded(" ".join([*item[:at], "inserted", *item[at:]])) for _, item, at in places]
+    found = leaks_of(spark, texts, map(" ".join, items))
+    assert_same_rows([row[:2] for row in found], [(doc_id, place[0]) for doc_id, place in enumerate(places)])
