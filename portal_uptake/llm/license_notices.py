@@ -1,9 +1,12 @@
-"""The sentences by which common licenses are usually announced, by SPDX identifier."""
+"""Common licenses by SPDX identifier: the sentences that usually announce them, their full texts and their tags."""
+
+from importlib.resources import files
 
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "Distributed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ],
@@ -55,3 +58,15 @@ NOTICES = {
     ],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
+
+
+def full_texts() -> dict[str, str]:
+    """The texts in the ``license_texts`` folder, whose files are named by SPDX identifier."""
+    paths = files("portal_uptake.llm").joinpath("license_texts").iterdir()
+    return dict(sorted((path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in paths))
+
+
+def catalogue() -> list[tuple[str, str]]:
+    """Every notice and full text with its license, and one SPDX tag for each license."""
+    wordings = [*((name, text) for name, texts in NOTICES.items() for text in texts), *full_texts().items()]
+    return [*wordings, *((name, f"SPDX-License-Identifier: {name}") for name in dict(wordings))]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portal_uptake.llm.documents import texts_of
-from portal_uptake.llm.license_notices import NOTICES
+from portal_uptake.llm.license_notices import catalogue
 from portal_uptake.operators.joins import Lookup, join_lookup
 from portal_uptake.session import store
 
@@ -17,8 +17,8 @@ _ROWS_PER_BAND = 2
 
 
 def common_notices(spark: SparkSession) -> DataFrame:
-    """The built-in templates, as ``license`` and ``text``."""
-    rows = [F.struct(F.lit(name), F.lit(text)) for name, texts in NOTICES.items() for text in texts]
+    """The built-in notices, full texts and SPDX tags, as ``license`` and ``text``."""
+    rows = [F.struct(F.lit(name), F.lit(text)) for name, text in catalogue()]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("license", "text")
 
 
@@ -51,7 +51,6 @@ def find_licenses(
     """
     known = store(
         _with_shingles(templates.select("license", "text").dropna())
-        .where(F.size("shingles") > 0)
         .select(
             "license",
             F.pow(2, F.ceil(F.log2(F.size("shingles")))).cast("int").alias("stride"),
@@ -60,6 +59,8 @@ def find_licenses(
         .distinct()
         .withColumn("template", F.xxhash64("license", "stride", "wanted"))
     )
+    # Before the table is stored, this filter would be pushed down and split a text again for each of its words.
+    known = known.where(F.size("wanted") > 0)
     windows = store(_windows(docs, known, min_containment))
 
     # Notices are quoted again and again, so each distinct window is looked up once.
@@ -72,7 +73,7 @@ def find_licenses(
         Lookup.of(known)
         .join_to(candidates, ["template"])
         .withColumn("shared", F.array_intersect("wanted", "shingles"))
-        .select("content", "license", "shared", (F.size("shared") / F.size("wanted")).alias("containment"))
+        .select("content", "license", "template", "shared", (F.size("shared") / F.size("wanted")).alias("containment"))
         .where(F.col("containment") >= min_containment)
     )
     return _best_matches(join_lookup(windows.select("doc_id", "first_word", "content"), verified, ["content"]))
@@ -127,10 +128,10 @@ def _bands(shingles: Column, bands: int) -> Column:
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    """Keep each license's best match in a document, unless another license's explains it better."""
+    """Keep each license's best match in a document, of those that no other template's match explains better."""
     strength = F.struct("containment", F.size("shared").alias("size"))
     match = F.struct(strength.alias("strength"), (-F.col("first_word")).alias("earliness"), "shared", "license")
-    best = matches.groupBy("doc_id", "license").agg(F.max(match).alias("match"))
+    best = matches.groupBy("doc_id", "template").agg(F.max(match).alias("match"))
 
     def stands(own: Column) -> Column:
         def explains(other: Column) -> Column:
@@ -141,6 +142,9 @@ def _best_matches(matches: DataFrame) -> DataFrame:
     return (
         best.groupBy("doc_id")
         .agg(F.collect_list("match").alias("matches"))
-        .select("doc_id", F.inline(F.filter("matches", stands)))
+        .select("doc_id", F.explode(F.filter("matches", stands)).alias("match"))
+        .groupBy("doc_id", "match.license")
+        .agg(F.max("match").alias("match"))
+        .select("doc_id", "match.*")
         .select("doc_id", "license", "strength.containment", (-F.col("earliness")).alias("first_word"))
     )

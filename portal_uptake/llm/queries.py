@@ -102,7 +102,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licenses whose usual notices each document quotes, with the highest containment among them."""
+    """Name the licenses whose notice, text or tag each document quotes, with the highest containment among them."""
     docs = read_table(spark, data_dir, "documents")
     found = find_licenses(docs, common_notices(spark)).groupBy("doc_id")
     found = found.agg(F.sort_array(F.collect_list("license")).alias("names"), F.max("containment").alias("containment"))

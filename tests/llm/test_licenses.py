@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from portal_uptake.llm.license_notices import NOTICES
+from portal_uptake.llm.license_notices import NOTICES, full_texts
 from portal_uptake.llm.licenses import bands_needed, common_notices, find_licenses
 from portal_uptake.llm.queries import document_licenses
 from tests.llm.corpus import ODD_IDS, ODD_ROWS, frame, prose, sample_rows
@@ -59,3 +59,17 @@ def test_the_query_on_the_sample(spark, sample_dir):
         for doc_id, text in sample_rows(sample_dir)
     ]
     assert_same_rows(document_licenses(spark, sample_dir).select("doc_id", "licenses").collect(), expected)
+
+
+def test_full_texts_and_tags_are_found_as_their_license_alone(spark):
+    texts = full_texts()
+    assert {"CC0-1.0", "LGPL-3.0", "GFDL-1.3"} <= texts.keys()
+    quoted = [
+        *texts.items(),
+        *((name, f"# SPDX-License-Identifier: {name}") for name in NOTICES | texts),
+        ("MIT", "Distributed under the MIT License."),
+        ("GFDL-1.3", f"SPDX-License-Identifier: GFDL-1.3\n{texts['GFDL-1.3'][:-300]}"),
+    ]
+    rows = [(n, f"{prose(n, 7 * n)}\n{text}\n{prose('after', 20)}") for n, (_, text) in enumerate(quoted)]
+    found = find_licenses(frame(spark, rows), common_notices(spark)).collect()
+    assert_same_rows([row[:3] for row in found], [(n, name, 1.0) for n, (name, _) in enumerate(quoted)])
