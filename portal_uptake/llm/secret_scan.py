@@ -95,18 +95,20 @@ def learn_formats(examples: DataFrame, max_examples: int = 2000, max_example_len
     return formats
 
 
-def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 10.0) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: Formats, min_bits: float = 10.0, whole_matches: bool = False) -> DataFrame:
     """Return ``doc_id`` and the ``spans`` of every whole text, by start and then kind. Nothing is shuffled.
 
     The fixed patterns give their leftmost matches that do not overlap within a kind. A candidate adds a span of the
     kind ``format`` if it scores at least ``min_bits``. Every input row gives one row, even if its id is null or
     repeated, and a null or empty text has no spans.
     Long texts are taken whole, other columns are ignored, and an empty table gives no rows.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name, such as ``password``.
     """
     schema = "doc_id long, spans array<struct<kind string, start long, end long, format string, bits double>>"
     return map_blocks(
         texts_of(docs),
-        lambda block: {"doc_id": block["doc_id"], "spans": _spans(block["text"], formats, min_bits)},
+        lambda block: {"doc_id": block["doc_id"], "spans": _spans(block["text"], formats, min_bits, whole_matches)},
         schema,
     )
 
@@ -123,10 +125,10 @@ def redact_secrets(docs: DataFrame, formats: Formats, min_bits: float = 10.0, ma
     return with_text(docs.select(F.struct("*").alias("row")), redacted(F.make_valid_utf8("row.text")))
 
 
-def _spans(texts: pa.Array, formats: Formats, min_bits: float) -> list[list[Span]]:
+def _spans(texts: pa.Array, formats: Formats, min_bits: float, whole_matches: bool = False) -> list[list[Span]]:
     spans: list[list[Span]] = [[] for _ in range(len(texts))]
     for row, kind, match, group in _pattern_matches(texts):
-        spans[row].append(Span(kind, *match.span(group)))
+        spans[row].append(Span(kind, *match.span(0 if whole_matches else group)))
     for row, match in _matches(texts, _CANDIDATE):
         bits, label = formats.score(match[0])
         if bits >= min_bits:

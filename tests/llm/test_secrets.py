@@ -30,11 +30,11 @@ def made_up(shape, count):
     return [prefix + "".join(DRAW.choices(alphabet, k=length)) for _ in range(count)]
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     assign = r"""(?ia)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -97,10 +97,24 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_all_else(spark):
     assert_same_rows(redacted.select("doc_id", "text", "n_chars").collect(), expected)
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("😀 PassWord\" : 'hunter2' token=short", (1, 0, 0), "assign:2:22"),
+        (f"secret=AKIA{'Z' * 16}", (1, 1, 0), "assign:0:27,access:7:27"),
+        (f"{'0' * 23}api_key={'f' * 24}", (1, 0, 2), "hex:0:24,assign:23:55,hex:31:55"),
+        (None, (0, 0, 0), ""),
+    ]
+    frame(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, (_, counts, listed) in zip(found, cases, strict=True):
+        assert row[1:5] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("format")) == listed
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     found = {row.doc_id: row for row in secret_spans(spark, sample_dir).collect()}
     for doc_id, text in sample_rows(sample_dir):
-        row, spans = found.pop(doc_id), pattern_spans(text)
+        row, spans = found.pop(doc_id), pattern_spans(text, whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple([span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
