@@ -11,7 +11,8 @@ from portal_uptake.operators.joins import join_lookup
 from portal_uptake.plans.encounters import load_undated_encounters
 from portal_uptake.plans.groups import activation_rate, count_cells, summed_counts
 from portal_uptake.plans.patients import load_patients
-from portal_uptake.session import materialize
+from portal_uptake.session import materialize, tasks_sized_for
+from portal_uptake.sources.tables import read_encounter_rows, read_patient_rows
 
 # The usual limit of a funnel plot, in standard deviations: by chance, one clinic in 370 lies beyond it.
 CONTROL_LIMIT = 3.0
@@ -48,7 +49,9 @@ def compare_clinics(patients: DataFrame) -> DataFrame:
 def activation_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clinics whose usual patients activate more or less often than their ages explain."""
     encounters = load_undated_encounters(spark, data_dir, "clinic")
-    return compare_clinics(with_usual_clinic(load_patients(spark, data_dir), encounters))
+    # There can be nearly as many pairs of patient and clinic as encounters, so counting them shrinks little.
+    with tasks_sized_for(read_encounter_rows(spark, data_dir), read_patient_rows(spark, data_dir)):
+        return compare_clinics(with_usual_clinic(load_patients(spark, data_dir), encounters))
 
 
 REPORTS = (activation_by_clinic,)

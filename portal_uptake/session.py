@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -26,6 +27,8 @@ BROADCAST_BYTES = "spark.portalUptake.broadcastBytes"
 
 # Row groups stay small even where single rows hold megabytes.
 _WORK_TABLE_OPTIONS = {"parquet.block.size": str(16 * 1024 * 1024), "parquet.page.size.row.check.min": "1"}
+# About what a narrow row, such as an id and a count, takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -61,10 +64,33 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one group a single task may be given before the group is split."""
+    """How many rows of one group or table a single task may be given before they are split."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """How many tasks the rows of ``tables`` need, and at least one per core. They must be cheap to count."""
+    spark, rows = tables[0].sparkSession, sum(table.count() for table in tables)
+    return max(math.ceil(rows / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
+    """Give the scans and shuffles that run inside the ``with`` block as many tasks as the rows of ``tables`` need.
+
+    Spark sizes tasks by compressed bytes. Ids and labels compress so well that a task then gets millions of rows,
+    and holds them all while it groups or sorts. A scan still reads a Parquet row group in one task.
+    """
+    spark, tasks = tables[0].sparkSession, tasks_for(*tables)
+    settings = {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(rows_per_task(spark) * _SHUFFLED_ROW_BYTES),
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is copied to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))

@@ -67,6 +67,13 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def task_limit(spark, as_if_huge):
+    """A number of rows per task that a few thousand rows far exceed in the session's own partitions."""
+    with temporary_settings(spark, {ROWS_PER_TASK: "200", "spark.sql.shuffle.partitions": "2"}):
+        yield 200
+
+
 @pytest.fixture(params=["small", "as_if_huge"])
 def at_any_size(request):
     if request.param != "small":

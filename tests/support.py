@@ -54,6 +54,12 @@ def stages_of(spark, action):
     return [core.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
+def most_rows_per_task(stages):
+    """The highest mean number of rows that the tasks of a stage read, among the stages that group, sort or join."""
+    holding = [stage for stage in stages if stage.peakExecutionMemory()]
+    return max((stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks() for stage in holding)
+
+
 def grouped(rows, *columns):
     """Lists of rows by the tuple of their values in ``columns``."""
     groups = {}
