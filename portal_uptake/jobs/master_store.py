@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from portal_uptake.functions.dates import DATE_FORMATS
 from portal_uptake.plans.encounters import clean_encounters, detect_date_formats, roll_up
 from portal_uptake.plans.master import with_count_group
+from portal_uptake.session import tasks_for
 from portal_uptake.sources import files
 from portal_uptake.sources.stored_tables import MergedTable
 
@@ -59,7 +60,9 @@ class MasterStore:
 
 
 def _add_totals(master: DataFrame, totals: DataFrame) -> DataFrame:
-    added = totals.groupBy("patient_id").agg(
+    # An id has one row per batch, so none is hot. Unless the totals are broadcast, the join keeps these partitions.
+    by_id = totals.repartition(tasks_for(master, totals), "patient_id")
+    added = by_id.groupBy("patient_id").agg(
         F.sum("encounter_count").alias("added_count"), F.max("last_encounter_date").alias("added_date")
     )
     advanced = master.join(added, "patient_id", "left").withColumns(

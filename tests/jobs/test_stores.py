@@ -9,7 +9,7 @@ from portal_uptake.sources.stored_tables import MergedTable
 from portal_uptake.sources.tables import read_encounter_rows, read_update_rows
 from portal_uptake.sql_definitions import sql_definition
 from tests.made_up import CATCH_ALL_ID
-from tests.support import assert_matches_sql, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, most_rows_per_task, sql_rows, stages_of
 
 
 def test_updates_give_the_same_table_in_any_order_and_however_often_they_come(spark, odd_dir, tmp_path):
@@ -39,6 +39,17 @@ def test_the_refreshed_master_equals_one_built_at_once(spark, odd_dir, tmp_path,
     assert_matches_sql(MasterStore(spark, str(tmp_path)).read(), sql_definition("patient_master"), odd_dir)
 
 
+def test_a_larger_master_is_merged_by_more_tasks(spark, tmp_path, monkeypatch, task_limit):
+    monkeypatch.setattr(MergedTable, "REWRITE_AT_SHARE", 1000)
+    rows = spark.range(3000).selectExpr("id AS source_order", "string(id) AS patient_id")
+    store, found = MasterStore(spark, str(tmp_path)), []
+    store.create_once(rows.select("patient_id"))
+    store.add(0, rows)
+    stages = stages_of(spark, lambda: found.extend(store.read().collect()))
+    assert most_rows_per_task(stages) <= 2 * task_limit
+    assert_same_rows(found, [(f"{n}", 1, None, "1") for n in range(3000)])
+
+
 def test_the_first_date_format_holds_for_later_batches(spark, odd_dir, tmp_path):
     MasterStore(spark, str(tmp_path)).create_once(load_patients(spark, odd_dir))
     for batch_no, text in enumerate(["1/2/2024", "2024-06-01", "1/1/2020"]):
