@@ -15,7 +15,7 @@ from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, PATIENTS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.streaming.base import PATIENT_SCHEMA, StoredStream, read_landed_csv
-from portal_uptake.streaming.state import with_first_arrivals
+from portal_uptake.streaming.state import in_small_tasks, with_first_arrivals
 
 _ENCOUNTER = ["patient_id", "encounter_key"]
 
@@ -68,15 +68,14 @@ class DistinctEncounterStream(StoredStream):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         # Each unidentified row is a group of its own, so that one aggregate serves both tables.
         apart = (F.when(~_is_identified(), F.col(name)).alias(f"own_{name}") for name in ("source_order", "date_text"))
-        groups = materialize(
-            batch.where(_is_identified() | ~F.col("is_new"))
-            .groupBy(*_ENCOUNTER, *apart)
-            .agg(
-                F.min("source_order").alias("source_order"),
-                F.min_by("enc_date", "source_order").alias("enc_date"),
-                F.bool_or("is_new").alias("is_new"),
+        with in_small_tasks(batch.where(_is_identified() | ~F.col("is_new"))) as rows:
+            groups = materialize(
+                rows.groupBy(*_ENCOUNTER, *apart).agg(
+                    F.min("source_order").alias("source_order"),
+                    F.min_by("enc_date", "source_order").alias("enc_date"),
+                    F.bool_or("is_new").alias("is_new"),
+                )
             )
-        )
         columns = (*_ENCOUNTER, "source_order", "enc_date")
         unidentified = groups.where(~_is_identified()).select(*columns, F.col("own_date_text").alias("date_text"))
         self._quarantine.write_once(batch_no, unidentified)

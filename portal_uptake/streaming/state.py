@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portal_uptake.session import rows_per_task, scratch_tables, tasks_sized_for, temporary_settings
+
 # A repeat may come at any time, so no key ever expires. State of that size belongs on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +36,21 @@ def with_first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn("is_new", F.lit(False)).unionByName(new_keys, allowMissingColumns=True)
 
 
+@contextmanager
+def in_small_tasks(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch once, and give its rows to a ``with`` block whose jobs get as many tasks as the rows need.
+
+    A batch comes in the state's partitions, and its shuffles get as many. Their number is fixed at the first start,
+    so a task that grouped the batch directly would hold a fixed share of it, however large it is.
+    """
+    spark = batch.sparkSession
+    with scratch_tables(spark) as scratch:
+        with temporary_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(rows_per_task(spark))}):
+            rows = scratch(batch)
+        with tasks_sized_for(rows):
+            yield rows
+
+
 def state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
     """The settings to start a stream under. The session's own choice of state store is kept."""
     settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_ON_DISK.items()}

@@ -14,7 +14,7 @@ from portal_uptake.session import materialize
 from portal_uptake.sources.layouts import ENCOUNTERS, conform
 from portal_uptake.sources.stored_tables import BatchFolders
 from portal_uptake.streaming.base import StoredStream
-from portal_uptake.streaming.state import with_first_arrivals
+from portal_uptake.streaming.state import in_small_tasks, with_first_arrivals
 
 _VISITOR = ["week_start", "patient_id"]
 
@@ -48,11 +48,12 @@ class WeeklyEncounterStream(StoredStream):
         flag = F.col("activated_flag")
         cohort = F.when(flag == 1, "activated").when(flag == 0, "not activated").otherwise("unlisted")
         # An id has one row per week here, so catch-all ids cannot skew the join.
-        per_visitor = materialize(
-            batch.groupBy(*_VISITOR).agg(
-                F.count_if("counted").alias("encounter_count"), F.count_if("is_new").alias("patients")
+        with in_small_tasks(batch) as rows:
+            per_visitor = materialize(
+                rows.groupBy(*_VISITOR).agg(
+                    F.count_if("counted").alias("encounter_count"), F.count_if("is_new").alias("patients")
+                )
             )
-        )
         flags = rows_with_keys(self._flags, per_visitor.select("patient_id"))
         counts = flags.join(per_visitor, "patient_id", "right").withColumn("cohort", cohort)
         previous = self._totals.read_latest()

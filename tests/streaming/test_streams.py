@@ -20,7 +20,7 @@ from portal_uptake.streaming.master import MasterStream
 from portal_uptake.streaming.summaries import SummaryStream
 from portal_uptake.streaming.weekly import WeeklyEncounterStream
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, grouped, rate, sql_rows, stages_of
+from tests.support import assert_matches_sql, assert_same_rows, grouped, most_rows_per_task, rate, sql_rows, stages_of
 
 SOURCES = {
     "patients_raw": watch_files,
@@ -100,6 +100,27 @@ def test_a_small_batch_shuffles_few_of_the_patients(spark, tmp_path, kind):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
 
 
+@pytest.mark.parametrize("kind", [DistinctEncounterStream, WeeklyEncounterStream])
+def test_a_large_batch_is_grouped_by_more_tasks_than_the_state_has(spark, tmp_path, task_limit, kind):
+    # As in a running stream, only the batch's session has the state's two partitions. The stored tables' has its own.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    batch = spark.range(0, 6000, 1, 2).selectExpr("id AS source_order", "string(id % 3000) AS patient_id")
+    batch = batch.selectExpr("*", "source_order >= 3000 AS is_new")
+    if kind is DistinctEncounterStream:
+        stream, expected = kind(session, tmp_path), [(f"{n}", "e", n, None) for n in range(3000)]
+        more = ["'e' AS encounter_key", "CAST(NULL AS timestamp_ntz) AS enc_date", "'soon' AS date_text"]
+    else:
+        stream = kind(session, tmp_path, session.sql("SELECT '7' AS patient_id, 1 AS activated_flag"))
+        monday = datetime(2024, 1, 1).date()
+        expected = [(monday, "activated", 1, 1), (monday, "unlisted", 2999, 2999)]
+        more = [f"DATE '{monday}' AS week_start", "NOT is_new AS counted"]
+    stages = stages_of(spark, lambda: stream.store(batch.selectExpr("*", *more), 0))
+    assert most_rows_per_task(stages) <= 2 * task_limit
+    assert_same_rows(stream.read().collect(), expected)
+
+
 def test_batches_in_quick_succession_are_told_apart(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for number, keys in enumerate(["a", "ab", "", "abc"]):
