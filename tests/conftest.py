@@ -12,18 +12,20 @@ from tests.support import sql_rows
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Every conftest that imports this fixture runs it again on the same session, so the settings must not differ.
+    folder = tmp_path_factory.getbasetemp()
     session = build_session(
         # A task may fail once, as it may on a cluster.
         "local[*,2]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.checkpoint.dir": str(folder / "shared"),
             "spark.driver.memory": "4g",
             # Tiny tables never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
     )
